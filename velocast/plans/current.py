@@ -278,3 +278,102 @@ def bike_rows_for_id(spark: SparkSession, base_dir: str, bike_id: int | None = N
     return b.where(F.col("id") == F.lit(bike_id).cast(T.LongType())).select(
         "partition", "offset", "id", "registration_updated_at", "status", "stolen", "frame_model"
     )
+
+
+# DuckDB reference SQL over the same tables, registered as views by table name.
+# Valid messages with typed fields (a value of another JSON type reads as null),
+# then the latest state per bike id.
+_VALID_LATEST_CTE = """
+WITH f AS (
+  SELECT partition, "offset", ts, decode(value) AS s FROM bike_feed WHERE value IS NOT NULL
+), v AS (
+  SELECT partition, "offset", ts, s FROM f
+  WHERE json_valid(s) AND json_type(s, '$.bike') = 'OBJECT' AND json_type(s, '$.bike.id') IN ('BIGINT', 'UBIGINT')
+), b AS (
+  SELECT partition, "offset", ts,
+    CAST(s->>'$.bike.id' AS BIGINT) AS id,
+    CASE WHEN json_type(s, '$.bike.registration_updated_at') IN ('BIGINT', 'UBIGINT') THEN CAST(s->>'$.bike.registration_updated_at' AS BIGINT) END AS registration_updated_at,
+    CASE WHEN json_type(s, '$.bike.date_stolen') IN ('BIGINT', 'UBIGINT') THEN CAST(s->>'$.bike.date_stolen' AS BIGINT) END AS date_stolen,
+    CASE WHEN json_type(s, '$.bike.stolen') = 'BOOLEAN' THEN CAST(s->>'$.bike.stolen' AS BOOLEAN) END AS stolen,
+    CASE WHEN json_type(s, '$.bike.status') = 'VARCHAR' THEN s->>'$.bike.status' END AS status,
+    CASE WHEN json_type(s, '$.bike.type_of_cycle') = 'VARCHAR' THEN s->>'$.bike.type_of_cycle' END AS type_of_cycle,
+    CASE WHEN json_type(s, '$.bike.year') IN ('BIGINT', 'UBIGINT') THEN CAST(s->>'$.bike.year' AS INTEGER) END AS year,
+    CASE WHEN json_type(s, '$.bike.serial') = 'VARCHAR' THEN s->>'$.bike.serial' END AS serial,
+    CASE WHEN json_type(s, '$.bike.manufacturer_name') = 'VARCHAR' THEN s->>'$.bike.manufacturer_name' END AS manufacturer_name,
+    CASE WHEN json_type(s, '$.bike.frame_model') = 'VARCHAR' THEN s->>'$.bike.frame_model' END AS frame_model,
+    CASE WHEN json_type(s, '$.bike.stolen_location') = 'VARCHAR' THEN s->>'$.bike.stolen_location' END AS stolen_location
+  FROM v
+), ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY id ORDER BY registration_updated_at DESC NULLS LAST, ts DESC, partition DESC, "offset" DESC) AS rn
+  FROM b
+), latest AS (SELECT * FROM ranked WHERE rn = 1)
+"""
+
+LATEST_BIKE_STATE_SQL = _VALID_LATEST_CTE + """
+SELECT id, partition::INTEGER AS partition, "offset"::BIGINT AS "offset", registration_updated_at, date_stolen, stolen,
+       status, type_of_cycle, year, serial, manufacturer_name, frame_model
+FROM latest
+"""
+
+DISTINCT_BIKES_SQL = _VALID_LATEST_CTE + """
+SELECT (SELECT count(*) FROM b)::BIGINT AS records, count(*)::BIGINT AS bikes,
+       count(*) FILTER (WHERE stolen)::BIGINT AS stolen_now
+FROM latest
+"""
+
+STOLEN_BY_TYPE_CURRENT_SQL = _VALID_LATEST_CTE + """
+SELECT type_of_cycle, count(*)::BIGINT AS bikes FROM latest WHERE stolen GROUP BY type_of_cycle
+"""
+
+THEFTS_BY_MONTH_SQL = _VALID_LATEST_CTE + """
+SELECT strftime(make_timestamp(date_stolen * 1000000), '%Y-%m') AS month, count(*)::BIGINT AS bikes
+FROM latest GROUP BY 1
+"""
+
+TOP_THEFT_LOCATIONS_SQL = _VALID_LATEST_CTE + """
+, loc AS (
+  SELECT regexp_replace(stolen_location, '^\\s+|\\s+$', '', 'g') AS location FROM latest WHERE stolen
+), counts AS (
+  SELECT location, count(*)::BIGINT AS bikes FROM loc WHERE location IS NOT NULL AND location <> '' GROUP BY location
+)
+SELECT CAST(row_number() OVER (ORDER BY bikes DESC, location ASC) AS INTEGER) AS rank, location, bikes
+FROM counts ORDER BY bikes DESC, location ASC LIMIT 20
+"""
+
+RECOVERED_BIKES_SQL = _VALID_LATEST_CTE + """
+, hist AS (
+  SELECT id, bool_or(coalesce(stolen, false)) AS was_stolen,
+         max(CASE WHEN stolen THEN registration_updated_at END) AS stolen_update
+  FROM b GROUP BY id
+)
+SELECT l.id, l.status, h.stolen_update, l.registration_updated_at AS recovered_update
+FROM latest l JOIN hist h ON l.id = h.id
+WHERE l.stolen = false AND h.was_stolen
+"""
+
+DISTINCT_BIKE_VERSIONS_SQL = _VALID_LATEST_CTE + """
+, g AS (
+  SELECT id, registration_updated_at, partition, "offset", ts,
+         row_number() OVER (PARTITION BY id, registration_updated_at ORDER BY ts, partition, "offset") AS rk,
+         count(*) OVER (PARTITION BY id, registration_updated_at) AS copies
+  FROM b
+)
+SELECT id, registration_updated_at, partition::INTEGER AS partition, "offset"::BIGINT AS "offset",
+       CAST(ts AT TIME ZONE 'UTC' AS TIMESTAMP) AS ts, copies::BIGINT AS copies
+FROM g WHERE rk = 1
+"""
+
+STATUS_TRANSITIONS_SQL = _VALID_LATEST_CTE + """
+, ver AS (
+  SELECT id, registration_updated_at, status,
+         row_number() OVER (PARTITION BY id, registration_updated_at ORDER BY ts, partition, "offset") AS rk
+  FROM b WHERE registration_updated_at IS NOT NULL
+), seq AS (
+  SELECT id, status, lag(status) OVER (PARTITION BY id ORDER BY registration_updated_at) AS prev,
+         row_number() OVER (PARTITION BY id ORDER BY registration_updated_at) AS n
+  FROM ver WHERE rk = 1
+)
+SELECT prev AS from_status, status AS to_status, count(*)::BIGINT AS transitions
+FROM seq WHERE n > 1 AND prev IS DISTINCT FROM status GROUP BY 1, 2
+"""

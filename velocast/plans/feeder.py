@@ -131,3 +131,103 @@ def edit_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
         "bike_id", "field", "requested_at", F.col("edits").cast("long"), F.col("values_seen").cast("long")
     )
 
+
+
+# DuckDB reference SQL over the same tables, registered as views by table name.
+# A search page succeeds when its status is 2xx and its body is an object whose
+# bikes key holds an array; each hit's id counts only when it is a JSON integer.
+_PAGES_CTE = """
+WITH p0 AS (
+  SELECT poll_id, polled_at, status, body, coalesce(json_valid(body), false) AS jv FROM search_polls
+), pages AS (
+  SELECT poll_id, polled_at,
+         coalesce(status BETWEEN 200 AND 299, false)
+           AND (CASE WHEN jv THEN coalesce(json_type(body, '$.bikes') = 'ARRAY', false) ELSE false END) AS ok,
+         body
+  FROM p0
+), hits AS (
+  SELECT poll_id, polled_at, CAST(pos AS INTEGER) AS pos,
+         json_extract(body, concat('$.bikes[', pos, ']')) AS hit
+  FROM pages, range(CAST(json_array_length(body, '$.bikes') AS BIGINT)) AS r(pos)
+  WHERE ok
+), hit_ids AS (
+  SELECT poll_id, polled_at, pos,
+         CASE WHEN json_type(hit) = 'OBJECT' AND json_type(hit, '$.id') IN ('BIGINT', 'UBIGINT')
+              THEN CAST(hit->>'$.id' AS BIGINT) END AS bike_id
+  FROM hits
+)
+"""
+
+SEARCH_HIT_IDS_SQL = _PAGES_CTE + """
+SELECT poll_id, pos, bike_id FROM hit_ids
+"""
+
+SEARCH_PRESENCE_SQL = _PAGES_CTE + """
+SELECT bike_id AS id, count(DISTINCT poll_id)::BIGINT AS polls,
+       CAST(min(polled_at) AT TIME ZONE 'UTC' AS TIMESTAMP) AS first_seen,
+       CAST(max(polled_at) AT TIME ZONE 'UTC' AS TIMESTAMP) AS last_seen
+FROM hit_ids WHERE bike_id IS NOT NULL GROUP BY bike_id
+"""
+
+NEW_BIKES_PER_POLL_SQL = _PAGES_CTE + """
+, firsts AS (
+  SELECT bike_id, arg_min(poll_id, (polled_at, poll_id)) AS first_poll FROM hit_ids
+  WHERE bike_id IS NOT NULL GROUP BY bike_id
+)
+SELECT p.poll_id, CAST(json_array_length(p.body, '$.bikes') AS INTEGER) AS hits,
+       (SELECT count(DISTINCT h.bike_id) FROM hit_ids h WHERE h.poll_id = p.poll_id)::BIGINT AS distinct_ids,
+       (SELECT count(*) FROM firsts f WHERE f.first_poll = p.poll_id)::BIGINT AS new_ids
+FROM pages p WHERE p.ok
+"""
+
+POLL_OUTCOMES_SQL = """
+WITH p0 AS (
+  SELECT poll_id, status, body, coalesce(json_valid(body), false) AS jv FROM search_polls
+), p AS (
+  SELECT poll_id,
+         coalesce(status BETWEEN 200 AND 299, false)
+           AND (CASE WHEN jv THEN coalesce(json_type(body, '$.bikes') = 'ARRAY', false) ELSE false END) AS ok,
+         body
+  FROM p0
+), pages AS (
+  SELECT poll_id, ok, CASE WHEN ok THEN CAST(json_array_length(body, '$.bikes') AS INTEGER) END AS hits FROM p
+), d AS (SELECT DISTINCT * FROM detail_fetches),
+per_poll AS (
+  SELECT poll_id,
+         count(DISTINCT CASE WHEN status BETWEEN 200 AND 299 THEN request_id END) AS fetched_ok,
+         bool_or(status IS NULL OR status NOT BETWEEN 200 AND 299) AS bad
+  FROM d GROUP BY poll_id
+), positions AS (
+  SELECT poll_id, pos, bool_or(coalesce(status BETWEEN 200 AND 299, false)) AS pos_ok FROM d GROUP BY poll_id, pos
+), pc AS (
+  SELECT x.poll_id, count(*) AS requested, count(*) FILTER (WHERE x.pos_ok) AS ok_positions
+  FROM positions x JOIN pages g ON x.poll_id = g.poll_id
+  WHERE x.pos >= 0 AND x.pos < g.hits GROUP BY x.poll_id
+)
+SELECT g.poll_id,
+       CASE WHEN NOT g.ok THEN 'search_failed'
+            WHEN g.hits = 0 THEN 'search_empty'
+            WHEN coalesce(pc.requested, 0) < g.hits OR coalesce(pp.bad, false) THEN 'detail_failed'
+            ELSE 'ok' END AS outcome,
+       g.hits,
+       coalesce(pp.fetched_ok, 0)::BIGINT AS fetched_ok,
+       (CASE WHEN pp.poll_id IS NOT NULL AND g.hits IS NOT NULL THEN g.hits - coalesce(pc.ok_positions, 0) ELSE 0 END)::BIGINT AS failed
+FROM pages g LEFT JOIN per_poll pp ON g.poll_id = pp.poll_id LEFT JOIN pc ON g.poll_id = pc.poll_id
+"""
+
+FETCH_STATUS_HOURLY_SQL = """
+WITH d AS (SELECT DISTINCT request_id, requested_at, status FROM detail_fetches)
+SELECT CAST(date_trunc('hour', requested_at AT TIME ZONE 'UTC') AS TIMESTAMP) AS hour,
+       CASE WHEN status IS NULL THEN 'none' ELSE concat(left(CAST(status AS VARCHAR), 1), 'xx') END AS status_class,
+       count(*)::BIGINT AS requests
+FROM d GROUP BY 1, 2
+"""
+
+EDIT_CONFLICTS_SQL = """
+WITH e AS (SELECT DISTINCT edit_id, bike_id, field, new_value, requested_at FROM bike_edits)
+SELECT bike_id, field, CAST(requested_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS requested_at,
+       count(DISTINCT edit_id)::BIGINT AS edits,
+       (count(DISTINCT new_value) + max(CASE WHEN new_value IS NULL THEN 1 ELSE 0 END))::BIGINT AS values_seen
+FROM e GROUP BY bike_id, field, requested_at
+HAVING count(DISTINCT new_value) + max(CASE WHEN new_value IS NULL THEN 1 ELSE 0 END) >= 2
+"""

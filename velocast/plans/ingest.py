@@ -111,3 +111,45 @@ def rejects_by_reason_daily(spark: SparkSession, base_dir: str) -> DataFrame:
         record_reason(F.col("value"), payload_text(F.col("value"))).alias("reason"),
     )
     return rejected.groupBy("day", "reason").agg(F.count(F.lit(1)).alias("rejects"))
+
+
+# DuckDB reference SQL over the same tables, registered as views by table name.
+PARTITION_OFFSET_RANGES_SQL = """
+SELECT partition::INTEGER AS partition, count(*)::BIGINT AS records,
+       min("offset")::BIGINT AS min_offset, max("offset")::BIGINT AS max_offset,
+       (max("offset") - min("offset") + 1 - count(DISTINCT "offset"))::BIGINT AS missing
+FROM bike_feed GROUP BY partition
+"""
+
+REJECTS_BY_REASON_DAILY_SQL = """
+WITH f AS (
+  SELECT ts, value, CASE WHEN value IS NULL THEN NULL ELSE decode(value) END AS s FROM bike_feed
+), c AS (
+  SELECT ts, value, s,
+         coalesce(json_valid(s), false) AS ok_json,
+         CASE WHEN coalesce(json_valid(s), false) AND json_type(s, '$.bike') = 'OBJECT'
+                   AND json_type(s, '$.bike.id') IN ('BIGINT', 'UBIGINT') THEN true ELSE false END AS valid
+  FROM f
+)
+SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day,
+       CASE WHEN value IS NULL OR trim(s) = '' OR NOT ok_json THEN 'malformed' ELSE 'no_entity' END AS reason,
+       count(*)::BIGINT AS rejects
+FROM c WHERE NOT valid GROUP BY 1, 2
+"""
+
+BIKE_REPORT_SQL = """
+WITH v AS (
+  SELECT decode(value) AS s FROM bike_feed
+  WHERE value IS NOT NULL AND json_valid(decode(value)) AND json_type(decode(value), '$.bike') = 'OBJECT'
+    AND json_type(decode(value), '$.bike.id') IN ('BIGINT', 'UBIGINT')
+), b AS (
+  SELECT CASE WHEN json_type(s, '$.bike.type_of_cycle') = 'VARCHAR' THEN s->>'$.bike.type_of_cycle' END AS type_of_cycle,
+         CASE WHEN json_type(s, '$.bike.year') IN ('BIGINT', 'UBIGINT') THEN CAST(s->>'$.bike.year' AS INTEGER) END AS year
+  FROM v
+)
+SELECT 'total' AS dimension, CAST(NULL AS VARCHAR) AS value, count(*)::BIGINT AS records FROM b
+UNION ALL
+SELECT 'type_of_cycle', type_of_cycle, count(*)::BIGINT FROM b GROUP BY type_of_cycle
+UNION ALL
+SELECT 'year', CAST(year AS VARCHAR), count(*)::BIGINT FROM b GROUP BY year
+"""

@@ -183,3 +183,14 @@ def audit_bikes(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(
         [(i, s, v, n) for i, (s, v, n) in enumerate(steps)], "step_no int, step string, version bigint, rows bigint"
     )
+
+
+# DuckDB reference SQL over the same tables, registered as views by table name.
+FIRST_BIKE_KEY_SQL = """
+WITH v AS (
+  SELECT CAST(decode(value)->>'$.bike.id' AS BIGINT) AS id FROM bike_feed
+  WHERE value IS NOT NULL AND json_valid(decode(value)) AND json_type(decode(value), '$.bike') = 'OBJECT'
+    AND json_type(decode(value), '$.bike.id') IN ('BIGINT', 'UBIGINT')
+)
+SELECT id, count(*)::BIGINT AS rows FROM v WHERE id = (SELECT min(id) FROM v) GROUP BY id
+"""
