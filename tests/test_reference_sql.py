@@ -1,0 +1,37 @@
+"""Each query with reference SQL must return exactly the rows DuckDB computes from the same tables."""
+
+import pytest
+
+from tests.compare import diff, duck, rows_of_spark, rows_of_sql
+from velocast.plans import current, feeder, ingest, streams, versions
+
+CASES = [
+    ("partition_offset_ranges", ingest.partition_offset_ranges, ingest.PARTITION_OFFSET_RANGES_SQL),
+    ("rejects_by_reason_daily", ingest.rejects_by_reason_daily, ingest.REJECTS_BY_REASON_DAILY_SQL),
+    ("bike_report", ingest.bike_report, ingest.BIKE_REPORT_SQL),
+    ("latest_bike_state", current.latest_bike_state, current.LATEST_BIKE_STATE_SQL),
+    ("upsert_current_bikes", streams.upsert_current_bikes, current.LATEST_BIKE_STATE_SQL),
+    ("distinct_bikes", current.distinct_bikes, current.DISTINCT_BIKES_SQL),
+    ("stolen_by_type_current", current.stolen_by_type_current, current.STOLEN_BY_TYPE_CURRENT_SQL),
+    ("thefts_by_month", current.thefts_by_month, current.THEFTS_BY_MONTH_SQL),
+    ("top_theft_locations", current.top_theft_locations, current.TOP_THEFT_LOCATIONS_SQL),
+    ("recovered_bikes", current.recovered_bikes, current.RECOVERED_BIKES_SQL),
+    ("distinct_bike_versions", current.distinct_bike_versions, current.DISTINCT_BIKE_VERSIONS_SQL),
+    ("status_transitions", current.status_transitions, current.STATUS_TRANSITIONS_SQL),
+    ("search_hit_ids", feeder.search_hit_ids, feeder.SEARCH_HIT_IDS_SQL),
+    ("search_presence", feeder.search_presence, feeder.SEARCH_PRESENCE_SQL),
+    ("new_bikes_per_poll", feeder.new_bikes_per_poll, feeder.NEW_BIKES_PER_POLL_SQL),
+    ("poll_outcomes", feeder.poll_outcomes, feeder.POLL_OUTCOMES_SQL),
+    ("fetch_status_hourly", feeder.fetch_status_hourly, feeder.FETCH_STATUS_HOURLY_SQL),
+    ("edit_conflicts", feeder.edit_conflicts, feeder.EDIT_CONFLICTS_SQL),
+    ("first_bike_key", versions.first_bike_key, versions.FIRST_BIKE_KEY_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_matches_reference_sql(spark, data_dir, folder, name, job, sql):
+    base = f"{data_dir}/{folder}"
+    got = rows_of_spark(job(spark, base))
+    want = rows_of_sql(duck(base), sql)
+    assert got == want, diff(got, want)

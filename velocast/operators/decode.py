@@ -124,3 +124,20 @@ def stamp_batch(df: DataFrame, batch_id: int, loaded_at) -> DataFrame:
             "loaded_at": F.lit(loaded_at).cast("timestamp"),
         }
     )
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Round-robin an input of few files over all cores before the CPU-heavy JSON parse.
+
+    A topic export of many files is left as it is, since its scan already has
+    a task per split. An input of fewer files than cores would otherwise be
+    parsed by as many tasks as it has Parquet row groups, often just one.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    try:
+        files = len(df.inputFiles())
+    except Exception:
+        return df
+    return df.repartition(cores) if 0 < files < cores else df

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velocast.operators.decode import valid_bikes
+from velocast.operators.decode import spread_small_input, valid_bikes
 from velocast.sources.tables import read_table
 
 FEED_COLUMNS = ["partition", "offset", "ts", "value"]
@@ -14,7 +14,7 @@ FEED_COLUMNS = ["partition", "offset", "ts", "value"]
 
 def feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Topic records, pruned to the columns decoding needs."""
-    return read_table(spark, base_dir, "bike_feed", FEED_COLUMNS)
+    return spread_small_input(read_table(spark, base_dir, "bike_feed", FEED_COLUMNS))
 
 
 def feed_location(base_dir: str) -> str:

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from velocast.operators import quality
+from velocast.operators.decode import spread_small_input
 from velocast.sources.tables import read_table
 
 
 def _maps(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.with_bike_map(read_table(spark, base_dir, "bike_feed", ["value"]))
+    return quality.with_bike_map(spread_small_input(read_table(spark, base_dir, "bike_feed", ["value"])))
 
 
 def schema_drift_keys(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from velocast.operators.children import extract_components, extract_images, extract_theft_records
-from velocast.operators.decode import bikes_of, decode_feed, rejects_of, stamp_batch
+from velocast.operators.decode import bikes_of, decode_feed, rejects_of, spread_small_input, stamp_batch
 from velocast.sources import fs
 from velocast.sources.tables import write_batch_partition
 from velocast.sources.topic import topic_stream
@@ -47,7 +47,7 @@ def batch_tables(batch: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
     Returns the persisted decoded frame (the caller unpersists it) and the
     table frames. Raw values are kept only for rejected records.
     """
-    decoded = decode_feed(batch, carry=BIKES_CARRY).withColumn(
+    decoded = decode_feed(spread_small_input(batch), carry=BIKES_CARRY).withColumn(
         "value", F.when(~F.col("valid"), F.col("value"))
     )
     decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
