@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from velocast.functions.geo import haversine_km
 from velocast.functions.text import normalize_serial, strip_ws
+from velocast.functions.time import epoch_month, utc_date, utc_hour
 from velocast.operators.graph import connected_components
 from velocast.operators.reports import approx_quantiles, grouped_report, top_k
 from velocast.operators.state import consecutive_versions, distinct_versions, latest_state
@@ -131,3 +132,17 @@ def test_text_and_geo_helpers(spark):
     assert r["n"] == "AB12" and r["w"] == "x y" and r["u"] is None
     d = spark.range(1).select(haversine_km(F.lit(0.0), F.lit(0.0), F.lit(0.0), F.lit(1.0)).alias("d")).first()["d"]
     assert abs(d - 111.19492664455873) < 1e-6
+
+
+def test_time_helpers_are_utc_and_null_safe(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = spark.createDataFrame([(dt.datetime(2026, 3, 1, 1, 30, tzinfo=dt.timezone.utc), 1772328600), (None, None)],
+                                   "ts timestamp, s bigint")
+        rows = df.select(utc_date(F.col("ts")).alias("d"), utc_hour(F.col("ts")).alias("h"),
+                         epoch_month(F.col("s")).alias("m")).collect()
+        assert rows[0]["d"] == dt.date(2026, 3, 1) and rows[0]["m"] == "2026-03"
+        assert rows[0]["h"].astimezone(dt.timezone.utc).replace(tzinfo=None) == dt.datetime(2026, 3, 1, 1, 0)
+        assert rows[1]["d"] is None and rows[1]["h"] is None and rows[1]["m"] is None
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

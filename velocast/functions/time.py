@@ -21,4 +21,4 @@ def utc_hour(ts: Column) -> Column:
 def epoch_month(seconds: Column) -> Column:
     """UTC `YYYY-MM` of epoch seconds; null stays null."""
     day = F.date_from_unix_date(F.floor(seconds / F.lit(86_400)).cast("int"))
-    return F.format_string("%04d-%02d", F.year(day), F.month(day))
+    return F.when(seconds.isNotNull(), F.format_string("%04d-%02d", F.year(day), F.month(day)))
