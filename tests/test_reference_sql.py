@@ -25,6 +25,19 @@ CASES = [
     ("fetch_status_hourly", feeder.fetch_status_hourly, feeder.FETCH_STATUS_HOURLY_SQL),
     ("edit_conflicts", feeder.edit_conflicts, feeder.EDIT_CONFLICTS_SQL),
     ("first_bike_key", versions.first_bike_key, versions.FIRST_BIKE_KEY_SQL),
+    ("backfill_bikes", ingest.backfill_bikes, ingest.BACKFILL_BIKES_SQL),
+    ("ingest_theft_records", ingest.ingest_theft_records, ingest.INGEST_THEFT_RECORDS_SQL),
+    ("ingest_images", ingest.ingest_images, ingest.INGEST_IMAGES_SQL),
+    ("ingest_components", ingest.ingest_components, ingest.INGEST_COMPONENTS_SQL),
+    ("apply_bike_edits", versions.apply_bike_edits, versions.APPLY_BIKE_EDITS_SQL),
+    ("bikes_history", versions.bikes_history, versions.BIKES_HISTORY_SQL),
+    ("last_commit", versions.last_commit, versions.LAST_COMMIT_SQL),
+    ("bikes_as_of", versions.bikes_as_of, versions.BIKES_AS_OF_SQL),
+    ("bikes_rows_added", versions.bikes_rows_added, versions.BIKES_ROWS_ADDED_SQL),
+    ("bikes_rows_removed", versions.bikes_rows_removed, versions.BIKES_ROWS_REMOVED_SQL),
+    ("bikes_change_feed", versions.bikes_change_feed, versions.BIKES_CHANGE_FEED_SQL),
+    ("preview_snapshot", versions.preview_snapshot, versions.PREVIEW_SNAPSHOT_SQL),
+    ("update_bike_where", versions.update_bike_where, versions.UPDATE_BIKE_WHERE_SQL),
 ]
 
 

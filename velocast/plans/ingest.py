@@ -153,3 +153,89 @@ SELECT 'type_of_cycle', type_of_cycle, count(*)::BIGINT FROM b GROUP BY type_of_
 UNION ALL
 SELECT 'year', CAST(year AS VARCHAR), count(*)::BIGINT FROM b GROUP BY year
 """
+
+
+def _typed_json(doc: str, path: str, name: str, dtype, text_from_scalars: bool = False) -> str:
+    """A DuckDB expression reading one JSON value with the decoder's typing rules."""
+    from pyspark.sql import types as T
+
+    t = f"json_type({doc}, '{path}')"
+    if isinstance(dtype, T.LongType):
+        return f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST({doc}->>'{path}' AS BIGINT) END AS {name}"
+    if isinstance(dtype, T.IntegerType):
+        return f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST({doc}->>'{path}' AS INTEGER) END AS {name}"
+    if isinstance(dtype, T.BooleanType):
+        return f"CASE WHEN {t} = 'BOOLEAN' THEN CAST({doc}->>'{path}' AS BOOLEAN) END AS {name}"
+    if isinstance(dtype, T.DoubleType):
+        return f"CASE WHEN {t} IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST({doc}->>'{path}' AS DOUBLE) END AS {name}"
+    if isinstance(dtype, T.ArrayType):
+        inner = "FLOAT" if isinstance(dtype.elementType, T.FloatType) else "VARCHAR"
+        return f"CASE WHEN {t} = 'ARRAY' THEN CAST(json_extract({doc}, '{path}') AS {inner}[]) END AS {name}"
+    if text_from_scalars:
+        return (
+            f"CASE WHEN {t} = 'VARCHAR' THEN {doc}->>'{path}' "
+            f"WHEN {t} IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN') THEN CAST(json_extract({doc}, '{path}') AS VARCHAR) END AS {name}"
+        )
+    return f"CASE WHEN {t} = 'VARCHAR' THEN {doc}->>'{path}' END AS {name}"
+
+
+_VALID_MESSAGES_CTE = """
+WITH f AS (SELECT partition, "offset", decode(value) AS s FROM bike_feed WHERE value IS NOT NULL),
+v AS (
+  SELECT partition::INTEGER AS partition, "offset"::BIGINT AS "offset", s, CAST(s->>'$.bike.id' AS BIGINT) AS bike_id
+  FROM f
+  WHERE json_valid(s) AND json_type(s, '$.bike') = 'OBJECT' AND json_type(s, '$.bike.id') IN ('BIGINT', 'UBIGINT')
+)
+"""
+
+
+def _bike_scalar_sql() -> str:
+    from velocast.schemas import BIKE_FIELDS
+
+    cols = ",\n  ".join(_typed_json("s", f"$.bike.{n}", n, t) for n, t in BIKE_FIELDS if n in SCALAR_BIKE_KEYS)
+    return _VALID_MESSAGES_CTE + f"SELECT partition, \"offset\",\n  {cols}\nFROM v"
+
+
+def _children_sql(array_key: str, fields, text_fields=()) -> str:
+    cols = ",\n  ".join(_typed_json("e", f"$.{n}", n, t, n in text_fields) for n, t in fields)
+    return _VALID_MESSAGES_CTE + f"""
+, el AS (
+  SELECT partition, "offset", bike_id, CAST(i AS INTEGER) AS pos,
+         json_extract(s, concat('$.bike.{array_key}[', i, ']')) AS e
+  FROM v, range(CAST(CASE WHEN json_type(s, '$.bike.{array_key}') = 'ARRAY'
+                          THEN json_array_length(s, '$.bike.{array_key}') ELSE 0 END AS BIGINT)) AS r(i)
+)
+SELECT partition, "offset", bike_id, pos,
+  {cols}
+FROM el WHERE json_type(e) = 'OBJECT'
+"""
+
+
+def _theft_sql() -> str:
+    from velocast.schemas import THEFT_FIELDS
+
+    cols = ",\n  ".join(_typed_json("s", f"$.bike.stolen_record.{n}", n, t) for n, t in THEFT_FIELDS)
+    return _VALID_MESSAGES_CTE + f"""
+SELECT partition, "offset", bike_id,
+  {cols}
+FROM v WHERE json_type(s, '$.bike.stolen_record') = 'OBJECT'
+"""
+
+
+def _images_sql() -> str:
+    from velocast.schemas import IMAGE_FIELDS
+
+    return _children_sql("public_images", IMAGE_FIELDS)
+
+
+def _components_sql() -> str:
+    from velocast.schemas import COMPONENT_FIELDS
+
+    return _children_sql("components", COMPONENT_FIELDS, ("serial_number", "rear", "front"))
+
+
+# DuckDB reference SQL for the stored tables, built from the declared schemas.
+BACKFILL_BIKES_SQL = _bike_scalar_sql()
+INGEST_THEFT_RECORDS_SQL = _theft_sql()
+INGEST_IMAGES_SQL = _images_sql()
+INGEST_COMPONENTS_SQL = _components_sql()

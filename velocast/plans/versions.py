@@ -194,3 +194,120 @@ WITH v AS (
 )
 SELECT id, count(*)::BIGINT AS rows FROM v WHERE id = (SELECT min(id) FROM v) GROUP BY id
 """
+
+# The versioned bikes table in DuckDB: version 0 rows with typed editable fields,
+# validated edits numbered in (requested_at, edit_id) order, and for a version v
+# the newest applied edit of each (bike, field) laid over the row.
+_STRING_FIELDS = ["frame_model", "frame_size", "paint_description", "serial", "status", "name", "description"]
+_V0_COLUMNS = ",\n    ".join(
+    [f"CASE WHEN json_type(s, '$.bike.{f}') = 'VARCHAR' THEN s->>'$.bike.{f}' END AS {f}" for f in _STRING_FIELDS]
+    + [
+        "CASE WHEN json_type(s, '$.bike.year') IN ('BIGINT', 'UBIGINT') THEN CAST(s->>'$.bike.year' AS INTEGER) END AS year",
+        "CASE WHEN json_type(s, '$.bike.stolen') = 'BOOLEAN' THEN CAST(s->>'$.bike.stolen' AS BOOLEAN) END AS stolen",
+    ]
+)
+_EDITABLE = ", ".join(f"'{f}'" for f in EDITABLE_FIELDS)
+_VERSIONED_CTE = f"""
+WITH f AS (SELECT partition, "offset", decode(value) AS s FROM bike_feed WHERE value IS NOT NULL),
+v0 AS (
+  SELECT partition::INTEGER AS partition, "offset"::BIGINT AS "offset", CAST(s->>'$.bike.id' AS BIGINT) AS id,
+    {_V0_COLUMNS}
+  FROM f
+  WHERE json_valid(s) AND json_type(s, '$.bike') = 'OBJECT' AND json_type(s, '$.bike.id') IN ('BIGINT', 'UBIGINT')
+),
+e AS (SELECT DISTINCT edit_id, bike_id, field, new_value, requested_at FROM bike_edits),
+chk AS (
+  SELECT *, CASE
+    WHEN field NOT IN ({_EDITABLE}) THEN 'unknown_field'
+    WHEN new_value IS NOT NULL AND field = 'year'
+         AND NOT (regexp_full_match(new_value, '-?[0-9]+') AND try_cast(new_value AS INTEGER) IS NOT NULL) THEN 'bad_value'
+    WHEN new_value IS NOT NULL AND field = 'stolen' AND lower(new_value) NOT IN ('true', 'false') THEN 'bad_value'
+    WHEN bike_id NOT IN (SELECT id FROM v0) THEN 'no_match'
+    ELSE 'applied' END AS outcome
+  FROM e
+),
+app AS (
+  SELECT edit_id, bike_id, field, new_value, row_number() OVER (ORDER BY requested_at, edit_id) AS version
+  FROM chk WHERE outcome = 'applied'
+),
+cnt AS (SELECT id, count(*) AS n FROM v0 GROUP BY id)
+"""
+
+
+def _overrides(where: str) -> str:
+    parts = ", ".join(
+        f"arg_max({{'v': new_value}}, version) FILTER (WHERE field = '{f}') AS o_{f}" for f in EDITABLE_FIELDS
+    )
+    return f"SELECT bike_id, {parts} FROM app WHERE {where} GROUP BY bike_id"
+
+
+def _laid_over(prefix: str = "o") -> str:
+    cols = [f"CASE WHEN {prefix}_{f} IS NOT NULL THEN {prefix}_{f}.v ELSE r.{f} END AS {f}" for f in _STRING_FIELDS]
+    cols.append(f"CASE WHEN {prefix}_year IS NOT NULL THEN CAST({prefix}_year.v AS INTEGER) ELSE r.year END AS year")
+    cols.append(f"CASE WHEN {prefix}_stolen IS NOT NULL THEN lower({prefix}_stolen.v) = 'true' ELSE r.stolen END AS stolen")
+    return ", ".join(cols)
+
+
+APPLY_BIKE_EDITS_SQL = _VERSIONED_CTE + """
+SELECT c.edit_id, c.outcome, a.version::BIGINT AS version,
+       (CASE WHEN a.version IS NULL THEN 0 ELSE cnt.n END)::BIGINT AS rows_updated
+FROM chk c LEFT JOIN app a ON c.edit_id = a.edit_id LEFT JOIN cnt ON c.bike_id = cnt.id
+"""
+
+BIKES_HISTORY_SQL = _VERSIONED_CTE + """
+SELECT 0::BIGINT AS version, 'write' AS operation, CAST(NULL AS BIGINT) AS edit_id,
+       (SELECT count(*) FROM v0)::BIGINT AS rows_inserted, 0::BIGINT AS rows_updated
+UNION ALL
+SELECT a.version::BIGINT, 'update', a.edit_id, 0::BIGINT, cnt.n::BIGINT FROM app a JOIN cnt ON a.bike_id = cnt.id
+"""
+
+LAST_COMMIT_SQL = "SELECT * FROM (" + BIKES_HISTORY_SQL + ") ORDER BY version DESC LIMIT 1"
+
+BIKES_AS_OF_SQL = _VERSIONED_CTE + f"""
+, target AS (SELECT least(100, coalesce(max(version), 0)) AS v FROM app),
+ov AS ({_overrides("version <= (SELECT v FROM target)")})
+SELECT r.partition, r."offset", r.id, {_laid_over()}
+FROM v0 r LEFT JOIN ov ON r.id = ov.bike_id
+"""
+
+_SNAP_0_1 = f"""
+, ov1 AS ({_overrides("version <= 1")}),
+s1 AS (SELECT r.partition, r."offset", r.id, {_laid_over()} FROM v0 r LEFT JOIN ov1 ON r.id = ov1.bike_id),
+s0 AS (SELECT partition, "offset", id, {", ".join(EDITABLE_FIELDS)} FROM v0)
+"""
+
+BIKES_ROWS_ADDED_SQL = _VERSIONED_CTE + _SNAP_0_1 + "SELECT * FROM s1 EXCEPT SELECT * FROM s0"
+
+BIKES_ROWS_REMOVED_SQL = _VERSIONED_CTE + _SNAP_0_1 + "SELECT * FROM s0 EXCEPT SELECT * FROM s1"
+
+_STATE_AT = ", ".join(
+    f"arg_max({{'v': a2.new_value}}, a2.version) FILTER (WHERE a2.field = '{f}' AND a2.version <= k.version) AS post_{f}, "
+    f"arg_max({{'v': a2.new_value}}, a2.version) FILTER (WHERE a2.field = '{f}' AND a2.version < k.version) AS pre_{f}"
+    for f in EDITABLE_FIELDS
+)
+
+BIKES_CHANGE_FEED_SQL = _VERSIONED_CTE + f"""
+, states AS (
+  SELECT k.version, k.bike_id, {_STATE_AT}
+  FROM app k JOIN app a2 ON a2.bike_id = k.bike_id AND a2.version <= k.version
+  GROUP BY k.version, k.bike_id
+)
+SELECT 0::BIGINT AS commit_version, 'insert' AS change_type, partition, "offset", id, {", ".join(EDITABLE_FIELDS)} FROM v0
+UNION ALL
+SELECT st.version::BIGINT, 'update_preimage', r.partition, r."offset", r.id, {_laid_over("pre")}
+FROM states st JOIN v0 r ON r.id = st.bike_id
+UNION ALL
+SELECT st.version::BIGINT, 'update_postimage', r.partition, r."offset", r.id, {_laid_over("post")}
+FROM states st JOIN v0 r ON r.id = st.bike_id
+"""
+
+PREVIEW_SNAPSHOT_SQL = _VERSIONED_CTE + f"""
+SELECT CAST(row_number() OVER (ORDER BY partition, "offset") AS INTEGER) AS rank, partition, "offset", id,
+       {", ".join(EDITABLE_FIELDS)}
+FROM v0 ORDER BY partition, "offset" LIMIT 5
+"""
+
+UPDATE_BIKE_WHERE_SQL = _VERSIONED_CTE + """
+SELECT partition, "offset", id, frame_model AS old_frame_model, 'test' AS frame_model, 1::BIGINT AS version
+FROM v0 WHERE id = (SELECT min(id) FROM v0)
+"""
