@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import diff, duck, rows_of_spark, rows_of_sql
-from velocast.plans import current, feeder, ingest, streams, versions
+from velocast.plans import current, feeder, ingest, quality, streams, versions
 
 CASES = [
     ("partition_offset_ranges", ingest.partition_offset_ranges, ingest.PARTITION_OFFSET_RANGES_SQL),
@@ -25,7 +25,22 @@ CASES = [
     ("fetch_status_hourly", feeder.fetch_status_hourly, feeder.FETCH_STATUS_HOURLY_SQL),
     ("edit_conflicts", feeder.edit_conflicts, feeder.EDIT_CONFLICTS_SQL),
     ("first_bike_key", versions.first_bike_key, versions.FIRST_BIKE_KEY_SQL),
+    ("top_stolen_manufacturers", current.top_stolen_manufacturers, current.TOP_STOLEN_MANUFACTURERS_SQL),
+    ("police_report_share", current.police_report_share, current.POLICE_REPORT_SHARE_SQL),
+    ("theft_grid_counts", current.theft_grid_counts, current.THEFT_GRID_COUNTS_SQL),
+    ("thefts_near_point", current.thefts_near_point, current.THEFTS_NEAR_POINT_SQL),
+    ("component_counts_by_type", current.component_counts_by_type, current.COMPONENT_COUNTS_BY_TYPE_SQL),
+    ("shared_serials", current.shared_serials, current.SHARED_SERIALS_SQL),
+    ("find_by_serial", current.find_by_serial, current.FIND_BY_SERIAL_SQL),
+    ("bike_rows_for_id", current.bike_rows_for_id, current.BIKE_ROWS_FOR_ID_SQL),
+    ("field_change_log", current.field_change_log, current.FIELD_CHANGE_LOG_SQL),
     ("backfill_bikes", ingest.backfill_bikes, ingest.BACKFILL_BIKES_SQL),
+    ("ingest_rejects", ingest.ingest_rejects, ingest.INGEST_REJECTS_SQL),
+    ("schema_drift_keys", quality.schema_drift_keys, quality.SCHEMA_DRIFT_KEYS_SQL),
+    ("field_null_profile", quality.field_null_profile, quality.FIELD_NULL_PROFILE_SQL),
+    ("type_violations", quality.type_violations, quality.TYPE_VIOLATIONS_SQL),
+    ("stream_counts_by_type", streams.stream_counts_by_type, streams.STREAM_COUNTS_BY_TYPE_SQL),
+    ("stream_counts_by_year", streams.stream_counts_by_year, streams.STREAM_COUNTS_BY_YEAR_SQL),
     ("ingest_theft_records", ingest.ingest_theft_records, ingest.INGEST_THEFT_RECORDS_SQL),
     ("ingest_images", ingest.ingest_images, ingest.INGEST_IMAGES_SQL),
     ("ingest_components", ingest.ingest_components, ingest.INGEST_COMPONENTS_SQL),

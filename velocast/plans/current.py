@@ -301,7 +301,11 @@ WITH f AS (
     CASE WHEN json_type(s, '$.bike.serial') = 'VARCHAR' THEN s->>'$.bike.serial' END AS serial,
     CASE WHEN json_type(s, '$.bike.manufacturer_name') = 'VARCHAR' THEN s->>'$.bike.manufacturer_name' END AS manufacturer_name,
     CASE WHEN json_type(s, '$.bike.frame_model') = 'VARCHAR' THEN s->>'$.bike.frame_model' END AS frame_model,
-    CASE WHEN json_type(s, '$.bike.stolen_location') = 'VARCHAR' THEN s->>'$.bike.stolen_location' END AS stolen_location
+    CASE WHEN json_type(s, '$.bike.stolen_location') = 'VARCHAR' THEN s->>'$.bike.stolen_location' END AS stolen_location,
+    CASE WHEN json_type(s, '$.bike.description') = 'VARCHAR' THEN s->>'$.bike.description' END AS description,
+    CASE WHEN json_type(s, '$.bike.frame_size') = 'VARCHAR' THEN s->>'$.bike.frame_size' END AS frame_size,
+    CASE WHEN json_type(s, '$.bike.stolen_record') = 'OBJECT' THEN json_extract(s, '$.bike.stolen_record') END AS sr,
+    CASE WHEN json_type(s, '$.bike.components') = 'ARRAY' THEN json_extract(s, '$.bike.components') END AS comps
   FROM v
 ), ranked AS (
   SELECT *, row_number() OVER (
@@ -377,3 +381,108 @@ STATUS_TRANSITIONS_SQL = _VALID_LATEST_CTE + """
 SELECT prev AS from_status, status AS to_status, count(*)::BIGINT AS transitions
 FROM seq WHERE n > 1 AND prev IS DISTINCT FROM status GROUP BY 1, 2
 """
+
+TOP_STOLEN_MANUFACTURERS_SQL = _VALID_LATEST_CTE + """
+, names AS (
+  SELECT lower(regexp_replace(manufacturer_name, '^\\s+|\\s+$', '', 'g')) AS manufacturer FROM latest WHERE stolen
+), counts AS (
+  SELECT manufacturer, count(*)::BIGINT AS bikes FROM names
+  WHERE manufacturer IS NOT NULL AND manufacturer <> '' GROUP BY manufacturer
+)
+SELECT CAST(row_number() OVER (ORDER BY bikes DESC, manufacturer ASC) AS INTEGER) AS rank, manufacturer, bikes
+FROM counts ORDER BY bikes DESC, manufacturer ASC LIMIT 20
+"""
+
+_THEFT_FIELDS_CTE = """
+, th AS (
+  SELECT id, stolen,
+    CASE WHEN json_type(sr, '$.date_stolen') IN ('BIGINT', 'UBIGINT') THEN CAST(sr->>'$.date_stolen' AS BIGINT) END AS t_date,
+    CASE WHEN json_type(sr, '$.created_at') IN ('BIGINT', 'UBIGINT') THEN CAST(sr->>'$.created_at' AS BIGINT) END AS t_created,
+    CASE WHEN json_type(sr, '$.latitude') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST(sr->>'$.latitude' AS DOUBLE) END AS lat,
+    CASE WHEN json_type(sr, '$.longitude') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST(sr->>'$.longitude' AS DOUBLE) END AS lon,
+    CASE WHEN json_type(sr, '$.police_report_number') = 'VARCHAR' THEN sr->>'$.police_report_number' END AS prn
+  FROM latest WHERE sr IS NOT NULL
+)
+"""
+
+POLICE_REPORT_SHARE_SQL = _VALID_LATEST_CTE + _THEFT_FIELDS_CTE + """
+SELECT strftime(make_timestamp(t_date * 1000000), '%Y-%m') AS month, count(*)::BIGINT AS thefts,
+       count(*) FILTER (WHERE prn IS NOT NULL AND regexp_replace(prn, '^\\s+|\\s+$', '', 'g') <> '')::BIGINT AS reported,
+       (count(*) FILTER (WHERE prn IS NOT NULL AND regexp_replace(prn, '^\\s+|\\s+$', '', 'g') <> '') / count(*))::DOUBLE AS share
+FROM th GROUP BY 1
+"""
+
+THEFT_GRID_COUNTS_SQL = _VALID_LATEST_CTE + _THEFT_FIELDS_CTE + """
+SELECT CAST(floor(lat * 10.0) AS INTEGER) AS cell_y, CAST(floor(lon * 10.0) AS INTEGER) AS cell_x, count(*)::BIGINT AS bikes
+FROM th WHERE stolen AND lat IS NOT NULL AND lon IS NOT NULL GROUP BY 1, 2
+"""
+
+THEFTS_NEAR_POINT_SQL = _VALID_LATEST_CTE + _THEFT_FIELDS_CTE + """
+, p0 AS (SELECT lat AS lat0, lon AS lon0 FROM th WHERE lat IS NOT NULL AND lon IS NOT NULL ORDER BY id LIMIT 1),
+d AS (
+  SELECT id, 2 * 6371.0 * asin(sqrt(
+           pow(sin(radians(lat0 - lat) / 2), 2) + cos(radians(lat)) * cos(radians(lat0)) * pow(sin(radians(lon0 - lon) / 2), 2)
+         )) AS distance_km
+  FROM th, p0 WHERE stolen AND lat IS NOT NULL AND lon IS NOT NULL
+)
+SELECT id, distance_km FROM d WHERE distance_km <= 25.0
+"""
+
+COMPONENT_COUNTS_BY_TYPE_SQL = _VALID_LATEST_CTE + """
+, el AS (
+  SELECT id, json_extract(comps, concat('$[', i, ']')) AS e
+  FROM latest, range(CAST(coalesce(json_array_length(comps), 0) AS BIGINT)) AS r(i)
+  WHERE comps IS NOT NULL
+)
+SELECT CASE WHEN json_type(e, '$.component_type') = 'VARCHAR' THEN e->>'$.component_type'
+            WHEN json_type(e, '$.component_type') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN')
+            THEN CAST(json_extract(e, '$.component_type') AS VARCHAR) END AS component_type,
+       count(*)::BIGINT AS components, count(DISTINCT id)::BIGINT AS bikes
+FROM el WHERE json_type(e) = 'OBJECT' GROUP BY 1
+"""
+
+_SERIAL_NORM_CTE = """
+, sn AS (
+  SELECT id, serial, upper(regexp_replace(serial, '\\s+', '', 'g')) AS serial_norm FROM latest
+), sn2 AS (SELECT id, serial, serial_norm FROM sn WHERE serial_norm NOT IN ('', 'UNKNOWN', 'HIDDEN'))
+"""
+
+SHARED_SERIALS_SQL = _VALID_LATEST_CTE + _SERIAL_NORM_CTE + """
+SELECT serial_norm, count(*)::BIGINT AS bikes, list(id ORDER BY id) AS ids
+FROM sn2 GROUP BY serial_norm HAVING count(*) >= 2
+"""
+
+FIND_BY_SERIAL_SQL = _VALID_LATEST_CTE + _SERIAL_NORM_CTE + """
+, top AS (SELECT serial_norm FROM sn2 GROUP BY serial_norm ORDER BY count(*) DESC, serial_norm ASC LIMIT 1)
+SELECT id, serial FROM sn2 WHERE serial_norm = (SELECT serial_norm FROM top)
+"""
+
+BIKE_ROWS_FOR_ID_SQL = _VALID_LATEST_CTE + """
+, top AS (SELECT id FROM b GROUP BY id ORDER BY count(*) DESC, id ASC LIMIT 1)
+SELECT partition::INTEGER AS partition, "offset"::BIGINT AS "offset", id, registration_updated_at, status, stolen, frame_model
+FROM b WHERE id = (SELECT id FROM top)
+"""
+
+FIELD_CHANGE_LOG_SQL = _VALID_LATEST_CTE + """
+, ver AS (
+  SELECT *, row_number() OVER (PARTITION BY id, registration_updated_at ORDER BY ts, partition, "offset") AS rk
+  FROM b WHERE registration_updated_at IS NOT NULL
+), seq AS (
+  SELECT id, registration_updated_at,
+         status, lag(status) OVER w AS p_status,
+         CAST(stolen AS VARCHAR) AS stolen, CAST(lag(stolen) OVER w AS VARCHAR) AS p_stolen,
+         serial, lag(serial) OVER w AS p_serial,
+         frame_model, lag(frame_model) OVER w AS p_frame_model,
+         frame_size, lag(frame_size) OVER w AS p_frame_size,
+         description, lag(description) OVER w AS p_description,
+         row_number() OVER w AS n
+  FROM ver WHERE rk = 1
+  WINDOW w AS (PARTITION BY id ORDER BY registration_updated_at)
+)
+SELECT id, registration_updated_at, 'status' AS field, p_status AS old_value, status AS new_value FROM seq WHERE n > 1 AND p_status IS DISTINCT FROM status
+UNION ALL SELECT id, registration_updated_at, 'stolen', p_stolen, stolen FROM seq WHERE n > 1 AND p_stolen IS DISTINCT FROM stolen
+UNION ALL SELECT id, registration_updated_at, 'serial', p_serial, serial FROM seq WHERE n > 1 AND p_serial IS DISTINCT FROM serial
+UNION ALL SELECT id, registration_updated_at, 'frame_model', p_frame_model, frame_model FROM seq WHERE n > 1 AND p_frame_model IS DISTINCT FROM frame_model
+UNION ALL SELECT id, registration_updated_at, 'frame_size', p_frame_size, frame_size FROM seq WHERE n > 1 AND p_frame_size IS DISTINCT FROM frame_size
+UNION ALL SELECT id, registration_updated_at, 'description', p_description, description FROM seq WHERE n > 1 AND p_description IS DISTINCT FROM description
+"""

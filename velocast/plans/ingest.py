@@ -239,3 +239,18 @@ BACKFILL_BIKES_SQL = _bike_scalar_sql()
 INGEST_THEFT_RECORDS_SQL = _theft_sql()
 INGEST_IMAGES_SQL = _images_sql()
 INGEST_COMPONENTS_SQL = _components_sql()
+
+INGEST_REJECTS_SQL = """
+WITH f AS (
+  SELECT partition, "offset", value, CASE WHEN value IS NULL THEN NULL ELSE decode(value) END AS s FROM bike_feed
+), c AS (
+  SELECT partition, "offset", value, s, coalesce(json_valid(s), false) AS ok_json,
+         CASE WHEN coalesce(json_valid(s), false) AND json_type(s, '$.bike') = 'OBJECT'
+                   AND json_type(s, '$.bike.id') IN ('BIGINT', 'UBIGINT') THEN true ELSE false END AS valid
+  FROM f
+)
+SELECT partition::INTEGER AS partition, "offset"::BIGINT AS "offset",
+       CASE WHEN value IS NULL OR trim(s) = '' OR NOT ok_json THEN 'malformed' ELSE 'no_entity' END AS reason,
+       s AS raw
+FROM c WHERE NOT valid
+"""

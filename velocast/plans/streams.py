@@ -67,3 +67,25 @@ def arrivals_per_hour_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.read_changelog(spark, out, "window_start timestamp, window_end timestamp, records bigint").select(
         "window_start", "window_end", F.col("records").cast("long")
     )
+
+
+# DuckDB reference SQL over the same tables: the final running counts.
+_VALID_TYPED = """
+WITH f AS (SELECT decode(value) AS s FROM bike_feed WHERE value IS NOT NULL),
+v AS (
+  SELECT s FROM f
+  WHERE json_valid(s) AND json_type(s, '$.bike') = 'OBJECT' AND json_type(s, '$.bike.id') IN ('BIGINT', 'UBIGINT')
+)
+"""
+
+STREAM_COUNTS_BY_TYPE_SQL = _VALID_TYPED + """
+SELECT CASE WHEN json_type(s, '$.bike.type_of_cycle') = 'VARCHAR' THEN s->>'$.bike.type_of_cycle' END AS type_of_cycle,
+       count(*)::BIGINT AS records
+FROM v GROUP BY 1
+"""
+
+STREAM_COUNTS_BY_YEAR_SQL = _VALID_TYPED + """
+SELECT CASE WHEN json_type(s, '$.bike.year') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(s->>'$.bike.year' AS INTEGER) END AS year,
+       count(*)::BIGINT AS records
+FROM v GROUP BY 1
+"""
