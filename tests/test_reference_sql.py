@@ -19,6 +19,7 @@ CASES = [
     ("distinct_bike_versions", current.distinct_bike_versions, current.DISTINCT_BIKE_VERSIONS_SQL),
     ("status_transitions", current.status_transitions, current.STATUS_TRANSITIONS_SQL),
     ("search_hit_ids", feeder.search_hit_ids, feeder.SEARCH_HIT_IDS_SQL),
+    ("poll_registry", feeder.poll_registry, feeder.POLL_REGISTRY_SQL),
     ("search_presence", feeder.search_presence, feeder.SEARCH_PRESENCE_SQL),
     ("new_bikes_per_poll", feeder.new_bikes_per_poll, feeder.NEW_BIKES_PER_POLL_SQL),
     ("poll_outcomes", feeder.poll_outcomes, feeder.POLL_OUTCOMES_SQL),

@@ -15,9 +15,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from velocast.operators.sequence import with_sequence
+
 
 def latest_order() -> Column:
     """Ordering struct: greatest wins; a null registration_updated_at sorts lowest."""
@@ -72,16 +74,22 @@ def consecutive_versions(bikes: DataFrame, fields: Sequence[str]) -> DataFrame:
 
     Versions with a null registration_updated_at have no place in the order and
     are left out. Output: id, registration_updated_at of the newer version and
-    `old_<f>` / `new_<f>` for each field. The window runs over deduplicated
-    versions, so exact repeats of a message never reach it.
+    `old_<f>` / `new_<f>` for each field.
+
+    Instead of a window per bike, which would order all versions of a very
+    active bike in one task, the versions are range-sorted by (id,
+    registration_updated_at) across partitions and numbered globally; each
+    version then meets its predecessor through an equi-join on that number,
+    which is one-to-one and cannot be skewed by any bike.
     """
     versions = distinct_versions(bikes.where(F.col("registration_updated_at").isNotNull()), fields)
-    w = Window.partitionBy("id").orderBy("registration_updated_at")
-    pairs = versions.select(
-        "id",
-        "registration_updated_at",
-        *[F.lag(f).over(w).alias(f"old_{f}") for f in fields],
-        *[F.col(f).alias(f"new_{f}") for f in fields],
-        (F.row_number().over(w) > 1).alias("_has_prev"),
+    numbered = with_sequence(
+        versions.select("id", "registration_updated_at", *fields), ["id", "registration_updated_at"], "_n"
+    )
+    prev = numbered.select(
+        (F.col("_n") + 1).alias("_n"), F.col("id").alias("_prev_id"), *[F.col(f).alias(f"old_{f}") for f in fields]
+    )
+    pairs = numbered.join(prev, "_n").where(F.col("id") == F.col("_prev_id"))
+    return pairs.select(
+        "id", "registration_updated_at", *[f"old_{f}" for f in fields], *[F.col(f).alias(f"new_{f}") for f in fields]
     )
-    return pairs.where("_has_prev").drop("_has_prev")

@@ -146,8 +146,12 @@ class VersionedTable:
         Returns (op_id, version, rows_updated) for the updates that made a version.
         """
         last = self._check(None)
+        # Count rows only for the keys being updated: the semi-join drops every
+        # other row before the shuffle, and the small key set is broadcast.
+        wanted = updates.select(F.col(key).cast("long").alias(self.key)).distinct()
         counts = (
             self._committed_rows(last)
+            .join(wanted, self.key, "left_semi")
             .groupBy(self.key)
             .agg(F.count(F.lit(1)).alias("rows_updated"))
             .withColumnRenamed(self.key, "_k")
@@ -194,8 +198,13 @@ class VersionedTable:
         return [(f.name, f.dataType) for f in rows.schema.fields if f.name not in (self.key, "_version")]
 
     def _overrides(self, rows: DataFrame, updates: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """Newest update per (key, insert version, column) that is newer than the insert."""
-        kv = rows.select(self.key, "_version").distinct()
+        """Newest update per (key, insert version, column) that is newer than the insert.
+
+        Only keys that have updates are looked at, so the cost follows the
+        update log rather than the size of the table.
+        """
+        updated = updates.select(F.col("_key").alias(self.key)).distinct()
+        kv = rows.join(updated, self.key, "left_semi").select(self.key, "_version").distinct()
         cand = kv.join(
             updates.withColumnRenamed("_version", "_u").withColumnRenamed("_key", self.key), self.key
         ).where(F.col("_u") > F.col("_version"))

@@ -231,3 +231,15 @@ SELECT bike_id, field, CAST(requested_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS req
 FROM e GROUP BY bike_id, field, requested_at
 HAVING count(DISTINCT new_value) + max(CASE WHEN new_value IS NULL THEN 1 ELSE 0 END) >= 2
 """
+
+POLL_REGISTRY_SQL = """
+WITH p0 AS (
+  SELECT poll_id, status, body, coalesce(json_valid(body), false) AS jv FROM search_polls
+), ok AS (
+  SELECT poll_id FROM p0
+  WHERE coalesce(status BETWEEN 200 AND 299, false)
+    AND (CASE WHEN jv THEN coalesce(json_type(body, '$.bikes') = 'ARRAY', false) ELSE false END)
+), d AS (SELECT DISTINCT * FROM detail_fetches)
+SELECT d.poll_id, d.pos, d.request_id, d.body AS value
+FROM d JOIN ok ON d.poll_id = ok.poll_id WHERE d.status BETWEEN 200 AND 299
+"""

@@ -40,6 +40,10 @@ BIKES_CARRY: tuple[str, ...] = ("partition", "offset", "ts")
 
 OnWritten = Callable[[str, int], None]
 
+# Default caps on one backfill micro-batch (see `backfill`).
+DEFAULT_MAX_FILES = 256
+DEFAULT_MAX_OFFSETS = 20_000_000
+
 
 def batch_tables(batch: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Decode one batch of topic records and derive the five tables from it.
@@ -137,7 +141,16 @@ def backfill(
     on_written: OnWritten | None = None,
     **source_options,
 ) -> None:
-    """Ingest every record present at start, in bounded micro-batches, then stop."""
+    """Ingest every record present at start, in bounded micro-batches, then stop.
+
+    Each micro-batch is decoded once and kept while its five tables are
+    written, so its size is capped: by default 256 files of a file export, or
+    20 million records of a Kafka topic, unless the caller sets a limit.
+    """
+    if fmt == "kafka":
+        source_options.setdefault("maxOffsetsPerTrigger", str(DEFAULT_MAX_OFFSETS))
+    else:
+        source_options.setdefault("maxFilesPerTrigger", str(DEFAULT_MAX_FILES))
     records = topic_stream(spark, topic_location, fmt=fmt, **source_options)
     q = start_ingest(records, out_dir, checkpoint, {"availableNow": True}, tables, on_written)
     q.awaitTermination()
