@@ -153,3 +153,14 @@ def test_decode_counts_match_rejects(spark, data_dir, folder):
     total = d.count()
     assert d.where("valid").count() + rejects_of(d).count() == total
     d.unpersist()
+
+
+def test_nested_decode_and_key_filter(spark):
+    from velocast.operators.decode import decode_nested, filter_by_key
+
+    feed = records(spark, [{"bike": full_bike(1)}, {"bike": full_bike(2)}, "not json"])
+    nested = decode_nested(feed)
+    r = filter_by_key(nested.select("offset", "bike.*"), "id", 2).collect()
+    assert len(r) == 1 and r[0]["stolen_record"]["theft_description"] == "Cut lock"
+    assert r[0]["components"][1]["serial_number"] == "12345"
+    assert filter_by_key(nested.select("offset", "bike.*"), "id", None).count() == 0

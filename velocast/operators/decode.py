@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velocast.functions.json import JSON_OPTIONS, payload_text, record_reason
-from velocast.schemas import BIKE_KEYS, SCALAR_BIKE_KEYS, envelope_schema
+from velocast.schemas import BIKE_KEYS, NESTED_BIKE_SCHEMA, SCALAR_BIKE_KEYS, envelope_schema
 
 RECORD_KEY: list[str] = ["partition", "offset"]
 DEFAULT_CARRY: tuple[str, ...] = ("partition", "offset", "ts")
@@ -141,3 +141,18 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     except Exception:
         return df
     return df.repartition(cores) if 0 < files < cores else df
+
+
+def decode_nested(feed: DataFrame, carry: Sequence[str] = ("partition", "offset"), value_col: str = "value") -> DataFrame:
+    """Decode each record into one nested bike struct: typed theft record, images and components.
+
+    This is the fully typed reading of a message (with `registry_name` and an
+    image's `medium` kept); the flat decode keeps nested values as JSON text.
+    """
+    parsed = F.from_json(payload_text(F.col(value_col)), NESTED_BIKE_SCHEMA, JSON_OPTIONS)
+    return feed.select(*carry, parsed.getField("bike").alias("bike"))
+
+
+def filter_by_key(df: DataFrame, key: str, value) -> DataFrame:
+    """Every row whose `key` equals `value`; a null value matches nothing."""
+    return df.where(F.col(key) == F.lit(value))

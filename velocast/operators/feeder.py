@@ -9,7 +9,8 @@ bounded by the number of partitions rather than by how many ids a page lists.
 The transport is a plain function `fetch(url) -> (status, body, error)`:
 an HTTP client by default, or recorded responses for replays and tests. A
 fetch that Spark may repeat when a task is retried must be stored once before
-anything reads it, which `fetch_and_store` does.
+anything reads it: `plans.feeder.poll_registry` writes the fetch results
+first, then publishes and judges the polls from the stored copy.
 """
 
 from __future__ import annotations
@@ -95,6 +96,16 @@ def fetch_urls(requests: DataFrame, fetch: Fetch, url_col: str = "url", partitio
     return src.mapInPandas(run, out_schema)
 
 
+def fetch_search_pages(polls: DataFrame, fetch: Fetch, partitions: int | None = None) -> DataFrame:
+    """Request each poll's search URL (`poll_id`, `url`), adding status, body and error."""
+    return fetch_urls(polls, fetch, "url", partitions)
+
+
+def fetch_details(requests: DataFrame, fetch: Fetch, partitions: int | None = None) -> DataFrame:
+    """Request every hit's detail URL concurrently across tasks; a failure is a row, not an error."""
+    return fetch_urls(requests, fetch, "url", partitions)
+
+
 def parse_search_pages(polls: DataFrame) -> DataFrame:
     """Add `bikes` (hits as JSON texts), `search_ok` and `hits` (null unless the search succeeded).
 

@@ -17,6 +17,7 @@ from velocast.functions.json import JSON_OPTIONS, json_object_text
 from velocast.functions.text import normalize_serial, strip_ws
 from velocast.functions.time import epoch_month, utc_date
 from velocast.operators.children import extract_components
+from velocast.operators.decode import filter_by_key
 from velocast.operators.graph import connected_components
 from velocast.operators.reports import approx_quantiles, top_k
 from velocast.operators.state import consecutive_versions, distinct_versions, latest_state
@@ -275,7 +276,7 @@ def bike_rows_for_id(spark: SparkSession, base_dir: str, bike_id: int | None = N
     b = bikes(spark, base_dir, ["registration_updated_at", "status", "stolen", "frame_model"])
     if bike_id is None:
         bike_id = _most_common_id(b)
-    return b.where(F.col("id") == F.lit(bike_id).cast(T.LongType())).select(
+    return filter_by_key(b, "id", F.lit(bike_id).cast(T.LongType())).select(
         "partition", "offset", "id", "registration_updated_at", "status", "stolen", "frame_model"
     )
 
