@@ -127,11 +127,12 @@ def stamp_batch(df: DataFrame, batch_id: int, loaded_at) -> DataFrame:
 
 
 def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robin an input of few files over all cores before the CPU-heavy JSON parse.
+    """Round-robin a small-split input over all cores before the CPU-heavy JSON parse.
 
-    A topic export of many files is left as it is, since its scan already has
-    a task per split. An input of fewer files than cores would otherwise be
-    parsed by as many tasks as it has Parquet row groups, often just one.
+    A topic export of many files, or a micro-batch with a partition per core
+    or more, is left as it is. An input of fewer files or partitions than
+    cores would otherwise be parsed by as many tasks as it has Parquet row
+    groups or topic partitions, often just one.
     """
     if df.isStreaming:
         return df
@@ -139,8 +140,12 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     try:
         files = len(df.inputFiles())
     except Exception:
-        return df
-    return df.repartition(cores) if 0 < files < cores else df
+        files = 0
+    if 0 < files < cores:
+        return df.repartition(cores)
+    if files == 0 and df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def decode_nested(feed: DataFrame, carry: Sequence[str] = ("partition", "offset"), value_col: str = "value") -> DataFrame:

@@ -66,7 +66,6 @@ def build_bike_table(spark: SparkSession, base_dir: str, with_edits: bool = True
             F.col("version").cast("long"),
             F.coalesce(F.col("rows_updated"), F.lit(0)).cast("long").alias("rows_updated"),
         )
-        outcomes = outcomes.checkpoint(eager=True)
     finally:
         checked.unpersist()
     return table, outcomes

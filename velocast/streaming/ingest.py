@@ -45,16 +45,18 @@ DEFAULT_MAX_FILES = 256
 DEFAULT_MAX_OFFSETS = 20_000_000
 
 
-def batch_tables(batch: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+def batch_tables(batch: DataFrame, persist: bool = True) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Decode one batch of topic records and derive the five tables from it.
 
-    Returns the persisted decoded frame (the caller unpersists it) and the
-    table frames. Raw values are kept only for rejected records.
+    Returns the decoded frame, persisted when several tables will read it (the
+    caller unpersists it), and the table frames. Raw values are kept only for
+    rejected records.
     """
     decoded = decode_feed(spread_small_input(batch), carry=BIKES_CARRY).withColumn(
         "value", F.when(~F.col("valid"), F.col("value"))
     )
-    decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
+    if persist:
+        decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
     valid = decoded.where("valid")
     frames = {
         "bikes": bikes_of(decoded, carry=BIKES_CARRY),
@@ -75,7 +77,7 @@ def write_micro_batch(
 ) -> None:
     """Write one micro-batch to every table, in order, with one load time."""
     loaded_at = datetime.now(timezone.utc)
-    decoded, frames = batch_tables(batch)
+    decoded, frames = batch_tables(batch, persist=len(tables) > 1)
     try:
         for name in tables:
             write_batch_partition(stamp_batch(frames[name], batch_id, loaded_at), f"{out_dir}/{name}")
@@ -167,8 +169,7 @@ def table_schema(spark: SparkSession, table: str):
     from velocast.schemas import TOPIC_RECORD
 
     empty = spark.createDataFrame([], TOPIC_RECORD)
-    decoded, frames = batch_tables(empty)
-    decoded.unpersist()
+    _decoded, frames = batch_tables(empty, persist=False)
     return stamp_batch(frames[table], 0, datetime.now(timezone.utc)).schema
 
 
