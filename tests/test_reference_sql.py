@@ -25,6 +25,7 @@ CASES = [
     ("poll_outcomes", feeder.poll_outcomes, feeder.POLL_OUTCOMES_SQL),
     ("fetch_status_hourly", feeder.fetch_status_hourly, feeder.FETCH_STATUS_HOURLY_SQL),
     ("edit_conflicts", feeder.edit_conflicts, feeder.EDIT_CONFLICTS_SQL),
+    ("registry_coverage_daily", feeder.registry_coverage_daily, feeder.REGISTRY_COVERAGE_DAILY_SQL),
     ("first_bike_key", versions.first_bike_key, versions.FIRST_BIKE_KEY_SQL),
     ("top_stolen_manufacturers", current.top_stolen_manufacturers, current.TOP_STOLEN_MANUFACTURERS_SQL),
     ("police_report_share", current.police_report_share, current.POLICE_REPORT_SHARE_SQL),

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velocast.functions.text import status_class
-from velocast.functions.time import utc_hour
+from velocast.functions.time import utc_date, utc_hour
 from velocast.operators.feeder import parse_search_pages, poll_outcomes as judge_polls, publishable, search_hits
 from velocast.operators.reports import approx_quantiles
+from velocast.plans.common import bikes
 from velocast.session import scratch_dir
 from velocast.sources.tables import read_table
 from velocast.sources.topic import publish
@@ -133,6 +134,31 @@ def edit_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 
+def registry_coverage_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feeder loss per UTC day: bikes listed on search pages versus bikes that reached the topic.
+
+    listed: distinct integer ids on parseable search pages polled that day;
+    published: distinct ids of valid topic records with record time that day;
+    listed_published: ids in both; coverage: listed_published / listed.
+    Both sides are reduced to distinct (day, id) pairs before one join.
+    """
+    hits = search_hits(_pages(spark, base_dir), ("poll_id", "polled_at")).where(F.col("bike_id").isNotNull())
+    listed = hits.select(utc_date(F.col("polled_at")).alias("day"), F.col("bike_id").alias("id")).distinct()
+    published = bikes(spark, base_dir, ["id"]).select(utc_date(F.col("ts")).alias("day"), "id").distinct()
+    both = listed.withColumn("_l", F.lit(True)).join(
+        published.withColumn("_p", F.lit(True)), ["day", "id"], "full_outer"
+    )
+    agg = both.groupBy("day").agg(
+        F.count_if(F.col("_l")).alias("listed"),
+        F.count_if(F.col("_p")).alias("published"),
+        F.count_if(F.col("_l") & F.col("_p")).alias("listed_published"),
+    )
+    return agg.select(
+        "day", "listed", "published", "listed_published",
+        F.when(F.col("listed") > 0, F.col("listed_published") / F.col("listed")).cast("double").alias("coverage"),
+    )
+
+
 # DuckDB reference SQL over the same tables, registered as views by table name.
 # A search page succeeds when its status is 2xx and its body is an object whose
 # bikes key holds an array; each hit's id counts only when it is a JSON integer.
@@ -243,3 +269,21 @@ WITH p0 AS (
 SELECT d.poll_id, d.pos, d.request_id, d.body AS value
 FROM d JOIN ok ON d.poll_id = ok.poll_id WHERE d.status BETWEEN 200 AND 299
 """
+
+REGISTRY_COVERAGE_DAILY_SQL = _PAGES_CTE + """
+, listed AS (
+  SELECT DISTINCT CAST(polled_at AT TIME ZONE 'UTC' AS DATE) AS day, bike_id AS id FROM hit_ids WHERE bike_id IS NOT NULL
+), f AS (SELECT ts, decode(value) AS s FROM bike_feed WHERE value IS NOT NULL),
+published AS (
+  SELECT DISTINCT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, CAST(s->>'$.bike.id' AS BIGINT) AS id FROM f
+  WHERE json_valid(s) AND json_type(s, '$.bike') = 'OBJECT' AND json_type(s, '$.bike.id') IN ('BIGINT', 'UBIGINT')
+), both_ AS (
+  SELECT coalesce(l.day, p.day) AS day, l.id IS NOT NULL AS is_l, p.id IS NOT NULL AS is_p
+  FROM listed l FULL OUTER JOIN published p ON l.day = p.day AND l.id = p.id
+)
+SELECT day, count(*) FILTER (WHERE is_l)::BIGINT AS listed, count(*) FILTER (WHERE is_p)::BIGINT AS published,
+       count(*) FILTER (WHERE is_l AND is_p)::BIGINT AS listed_published,
+       CASE WHEN count(*) FILTER (WHERE is_l) > 0
+            THEN (count(*) FILTER (WHERE is_l AND is_p) / count(*) FILTER (WHERE is_l))::DOUBLE END AS coverage
+FROM both_ GROUP BY day
+"""
