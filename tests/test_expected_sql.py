@@ -1,4 +1,4 @@
-"""Each query with reference SQL must return exactly the rows DuckDB computes from the same tables."""
+"""Each query with expected-rows SQL must return exactly the rows DuckDB computes from the same tables."""
 
 import pytest
 
@@ -60,7 +60,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, data_dir, folder, name, job, sql):
+def test_matches_expected_sql(spark, data_dir, folder, name, job, sql):
     base = f"{data_dir}/{folder}"
     got = rows_of_spark(job(spark, base))
     want = rows_of_sql(duck(base), sql)

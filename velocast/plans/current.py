@@ -281,7 +281,7 @@ def bike_rows_for_id(spark: SparkSession, base_dir: str, bike_id: int | None = N
     )
 
 
-# DuckDB reference SQL over the same tables, registered as views by table name.
+# DuckDB SQL of the expected rows over the same tables, registered as views by table name.
 # Valid messages with typed fields (a value of another JSON type reads as null),
 # then the latest state per bike id.
 _VALID_LATEST_CTE = """

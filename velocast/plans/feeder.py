@@ -159,7 +159,7 @@ def registry_coverage_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-# DuckDB reference SQL over the same tables, registered as views by table name.
+# DuckDB SQL of the expected rows over the same tables, registered as views by table name.
 # A search page succeeds when its status is 2xx and its body is an object whose
 # bikes key holds an array; each hit's id counts only when it is a JSON integer.
 _PAGES_CTE = """

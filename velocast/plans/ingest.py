@@ -113,7 +113,7 @@ def rejects_by_reason_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return rejected.groupBy("day", "reason").agg(F.count(F.lit(1)).alias("rejects"))
 
 
-# DuckDB reference SQL over the same tables, registered as views by table name.
+# DuckDB SQL of the expected rows over the same tables, registered as views by table name.
 PARTITION_OFFSET_RANGES_SQL = """
 SELECT partition::INTEGER AS partition, count(*)::BIGINT AS records,
        min("offset")::BIGINT AS min_offset, max("offset")::BIGINT AS max_offset,
@@ -234,7 +234,7 @@ def _components_sql() -> str:
     return _children_sql("components", COMPONENT_FIELDS, ("serial_number", "rear", "front"))
 
 
-# DuckDB reference SQL for the stored tables, built from the declared schemas.
+# DuckDB SQL of the expected rows for the stored tables, built from the declared schemas.
 BACKFILL_BIKES_SQL = _bike_scalar_sql()
 INGEST_THEFT_RECORDS_SQL = _theft_sql()
 INGEST_IMAGES_SQL = _images_sql()

@@ -99,7 +99,7 @@ def _violations_sql() -> str:
     return _valid_cte() + "\nUNION ALL\n".join(parts)
 
 
-# DuckDB reference SQL over the same tables, registered as views by table name.
+# DuckDB SQL of the expected rows over the same tables, registered as views by table name.
 SCHEMA_DRIFT_KEYS_SQL = _drift_sql()
 FIELD_NULL_PROFILE_SQL = _profile_sql()
 TYPE_VIOLATIONS_SQL = _violations_sql()

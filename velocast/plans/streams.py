@@ -69,7 +69,7 @@ def arrivals_per_hour_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-# DuckDB reference SQL over the same tables: the final running counts.
+# DuckDB SQL of the expected rows over the same tables: the final running counts.
 _VALID_TYPED = """
 WITH f AS (SELECT decode(value) AS s FROM bike_feed WHERE value IS NOT NULL),
 v AS (

@@ -184,7 +184,7 @@ def audit_bikes(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-# DuckDB reference SQL over the same tables, registered as views by table name.
+# DuckDB SQL of the expected rows over the same tables, registered as views by table name.
 FIRST_BIKE_KEY_SQL = """
 WITH v AS (
   SELECT CAST(decode(value)->>'$.bike.id' AS BIGINT) AS id FROM bike_feed

@@ -154,9 +154,9 @@ def bike_type(name: str) -> T.DataType:
     return dict(BIKE_FIELDS)[name]
 
 
-# The bike-nested schema the reference declares but never uses, corrected: the
-# envelope holds one bike object, images keep `medium`, components are typed,
-# and `registry_name` is kept.
+# The fully typed reading of a detail response: the envelope holds one bike
+# object whose theft record, images (with `medium`) and components (with a
+# text serial number) are structs, and `registry_name` is kept.
 NESTED_BIKE_SCHEMA = T.StructType(
     [
         T.StructField(
