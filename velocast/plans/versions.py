@@ -170,8 +170,10 @@ def audit_bikes(spark: SparkSession, base_dir: str) -> DataFrame:
     v0 = table.snapshot(0)
     steps.append(("read", 0, v0.count()))
     first = v0.agg(F.min("id").alias("id")).first()["id"]
-    request = spark.createDataFrame([(0, int(first), "frame_model", "test")], "op long, id long, field string, value string")
-    applied = table.update_by_key(request, ["op"], "op", "id", "field", "value").first()
+    applied = None
+    if first is not None:
+        request = spark.createDataFrame([(0, int(first), "frame_model", "test")], "op long, id long, field string, value string")
+        applied = table.update_by_key(request, ["op"], "op", "id", "field", "value").first()
     new_v = int(applied["version"]) if applied else table.last_version()
     steps.append(("update", new_v, int(applied["rows_updated"]) if applied else 0))
     steps.append(("history", new_v, table.history().count()))
