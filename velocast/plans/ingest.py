@@ -9,7 +9,7 @@ from velocast.functions.json import payload_text, record_reason
 from velocast.functions.time import utc_date
 from velocast.operators.decode import decode_feed, decode_messages as decode_all
 from velocast.operators.reports import grouped_report
-from velocast.plans.common import feed, feed_location
+from velocast.plans.common import built_once, feed, feed_location
 from velocast.schemas import SCALAR_BIKE_KEYS
 from velocast.session import scratch_dir
 from velocast.sources.tables import table_scan
@@ -33,12 +33,21 @@ INGEST_COLUMNS = {
 
 
 def run_backfill(spark: SparkSession, base_dir: str, tables=TABLES, **source_options) -> str:
-    """Ingest the whole topic into a fresh location; returns that location."""
-    root = scratch_dir(spark, "ingest")
-    backfill(
-        spark, feed_location(base_dir), f"{root}/tables", f"{root}/checkpoint", tables=tables, **source_options
-    )
-    return f"{root}/tables"
+    """Ingest the whole topic into a fresh location; returns that location.
+
+    The stored tables are built once per application and input: the jobs that
+    read them share one ingest run.
+    """
+
+    def build() -> str:
+        root = scratch_dir(spark, "ingest")
+        backfill(
+            spark, feed_location(base_dir), f"{root}/tables", f"{root}/checkpoint", tables=tables, **source_options
+        )
+        return f"{root}/tables"
+
+    kind = f"ingest:{','.join(tables)}:{sorted(source_options.items())}"
+    return built_once(spark, kind, base_dir, ["bike_feed"], build)
 
 
 def decode_messages(spark: SparkSession, base_dir: str) -> DataFrame:

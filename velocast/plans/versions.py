@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from velocast.operators.reports import top_k
 from velocast.operators.versions import VersionedTable
-from velocast.plans.common import bikes
+from velocast.plans.common import bikes, built_once
 from velocast.schemas import EDITABLE_FIELDS
 from velocast.session import scratch_dir
 from velocast.sources.tables import read_table
@@ -42,32 +42,50 @@ def edit_outcomes(edits: DataFrame) -> DataFrame:
     return e.withColumn("_check", check)
 
 
-def build_bike_table(spark: SparkSession, base_dir: str, with_edits: bool = True) -> tuple[VersionedTable, DataFrame | None]:
-    """Write version 0 from the feed and commit the accepted edits; returns the table and edit outcomes."""
+def _write_bike_table(spark: SparkSession, base_dir: str, with_edits: bool) -> str:
     table = VersionedTable(spark, scratch_dir(spark, "bikes-versions"), key="id")
     table.write(bikes(spark, base_dir, EDITABLE_FIELDS).select(*VERSION_COLUMNS))
+    if with_edits:
+        checked = edit_outcomes(read_table(spark, base_dir, "bike_edits")).persist()
+        try:
+            table.update_by_key(
+                checked.where(F.col("_check").isNull()),
+                order=["requested_at", "edit_id"],
+                op_id="edit_id",
+                key="bike_id",
+                column="field",
+                value="new_value",
+            )
+        finally:
+            checked.unpersist()
+    return table.root
+
+
+def build_bike_table(spark: SparkSession, base_dir: str, with_edits: bool = True) -> tuple[VersionedTable, DataFrame | None]:
+    """The versioned bikes table with version 0 from the feed and each accepted edit as a version.
+
+    With edits, the table is built once per application and input, and the
+    jobs that only read it share it; returns the table and the edit outcomes.
+    Without edits, a new table is written, for jobs that go on to update it.
+    """
     if not with_edits:
-        return table, None
-    checked = edit_outcomes(read_table(spark, base_dir, "bike_edits")).persist()
-    try:
-        applied = table.update_by_key(
-            checked.where(F.col("_check").isNull()),
-            order=["requested_at", "edit_id"],
-            op_id="edit_id",
-            key="bike_id",
-            column="field",
-            value="new_value",
-        )
-        outcomes = checked.join(applied, "edit_id", "left").select(
-            "edit_id",
-            F.coalesce(
-                F.col("_check"), F.when(F.col("version").isNotNull(), F.lit("applied")).otherwise(F.lit("no_match"))
-            ).alias("outcome"),
-            F.col("version").cast("long"),
-            F.coalesce(F.col("rows_updated"), F.lit(0)).cast("long").alias("rows_updated"),
-        )
-    finally:
-        checked.unpersist()
+        return VersionedTable(spark, _write_bike_table(spark, base_dir, False), key="id"), None
+    root = built_once(
+        spark, "bikes-versions", base_dir, ["bike_feed", "bike_edits"], lambda: _write_bike_table(spark, base_dir, True)
+    )
+    table = VersionedTable(spark, root, key="id")
+    applied = table.commits().where(F.col("operation") == "update").select(
+        F.col("op_id").alias("edit_id"), "version", "rows_updated"
+    )
+    checked = edit_outcomes(read_table(spark, base_dir, "bike_edits"))
+    outcomes = checked.join(applied, "edit_id", "left").select(
+        "edit_id",
+        F.coalesce(
+            F.col("_check"), F.when(F.col("version").isNotNull(), F.lit("applied")).otherwise(F.lit("no_match"))
+        ).alias("outcome"),
+        F.col("version").cast("long"),
+        F.coalesce(F.col("rows_updated"), F.lit(0)).cast("long").alias("rows_updated"),
+    )
     return table, outcomes
 
 

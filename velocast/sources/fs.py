@@ -39,3 +39,16 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 def is_file(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
+
+
+def signature(spark: SparkSession, path: str) -> tuple:
+    """(length, modification time) of every file under `path`, to tell whether an input changed."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return ()
+    out = []
+    it = fs.listFiles(p, True)
+    while it.hasNext():
+        st = it.next()
+        out.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return tuple(sorted(out))
