@@ -102,3 +102,26 @@ def test_poll_registry_publishes_successful_bodies(spark, data_dir):
     ok = fetches.where(F.col("status").between(200, 299))
     assert out.count() == ok.count()
     assert out.select("request_id").distinct().count() == out.count()
+
+
+def test_live_poll_with_injected_transport(spark, tmp_root):
+    from velocast.plans.feeder import live_poll
+
+    # Made-up registry responses served by an in-process transport.
+    pages = {"https://search.example/?page=1": (200, json.dumps({"bikes": [{"id": 7}, {"id": 8}, {"id": "x"}]}), None)}
+    details = {
+        "https://api.example/bikes/7": (200, '{"bike":{"id":7}}', None),
+        "https://api.example/bikes/8": (200, '{"bike":{"id":8}}', None),
+    }
+
+    def transport(url):
+        return pages.get(url) or details.get(url) or (404, '{"error":"Not found"}', None)
+
+    out = live_poll(spark, "https://search.example/?page=1", "https://api.example/bikes/", f"{tmp_root}/poll", fetch=transport)
+    row = out.first()
+    # The hit with a non-integer id gets no request, so the poll has a failed position.
+    assert (row["outcome"], row["hits"], row["fetched_ok"], row["failed"]) == ("detail_failed", 3, 2, 1)
+    published = sorted(r["value"] for r in spark.read.text(f"{tmp_root}/poll/topic").collect())
+    assert published == ['{"bike":{"id":7}}', '{"bike":{"id":8}}']
+    with pytest.raises(ValueError):
+        live_poll(spark, "", "https://api.example/bikes/", f"{tmp_root}/poll2", fetch=transport)

@@ -146,3 +146,13 @@ def test_time_helpers_are_utc_and_null_safe(spark):
         assert rows[1]["d"] is None and rows[1]["h"] is None and rows[1]["m"] is None
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_counts_agree_with_grouped_report(spark):
+    from velocast.operators.reports import count_by, count_records
+
+    df = spark.createDataFrame([("Bike", 2001), ("Bike", None), (None, None)], "type_of_cycle string, year int")
+    report = {(r["dimension"], r["value"]): r["records"] for r in grouped_report(df, ["type_of_cycle", "year"]).collect()}
+    assert count_records(df).first()["records"] == report[("total", None)]
+    by_type = {r["type_of_cycle"]: r["records"] for r in count_by(df, "type_of_cycle").collect()}
+    assert by_type == {k[1]: v for k, v in report.items() if k[0] == "type_of_cycle"}

@@ -12,7 +12,17 @@ from pyspark.sql import functions as F
 
 from velocast.functions.text import status_class
 from velocast.functions.time import utc_date, utc_hour
-from velocast.operators.feeder import parse_search_pages, poll_outcomes as judge_polls, publishable, search_hits
+from velocast.operators.feeder import (
+    check_urls,
+    detail_requests,
+    fetch_details,
+    fetch_search_pages,
+    http_fetch,
+    parse_search_pages,
+    poll_outcomes as judge_polls,
+    publishable,
+    search_hits,
+)
 from velocast.operators.reports import approx_quantiles
 from velocast.plans.common import bikes
 from velocast.session import scratch_dir
@@ -63,6 +73,39 @@ def poll_registry(spark: SparkSession, base_dir: str, sink_fmt: str = "text", **
     return messages
 
 
+def live_poll(
+    spark: SparkSession,
+    search_url: str,
+    detail_url: str,
+    out_dir: str,
+    fetch=None,
+    poll_id: int = 0,
+    partitions: int | None = None,
+    sink_fmt: str = "text",
+    **sink_options,
+) -> DataFrame:
+    """One live poll: request the search page, fetch every hit's detail, publish, judge.
+
+    Both URLs are checked before any request. Search and detail responses are
+    stored once under `out_dir` (`search`, `fetches`); the publish step and the
+    outcome (`outcomes`) read the stored copies, so a retried task cannot
+    publish a response that differs from the one judged. Returns the outcome row.
+    """
+    check_urls(search_url, detail_url)
+    transport = fetch or http_fetch()
+    polls = spark.createDataFrame([(int(poll_id), search_url)], "poll_id bigint, url string")
+    fetch_search_pages(polls, transport).write.parquet(f"{out_dir}/search")
+    pages = parse_search_pages(spark.read.parquet(f"{out_dir}/search"))
+    requests = detail_requests(search_hits(pages), detail_url)
+    numbered = requests.withColumn("request_id", F.col("poll_id") * F.lit(1_000_000) + F.col("pos"))
+    fetch_details(numbered, transport, partitions).write.parquet(f"{out_dir}/fetches")
+    stored = spark.read.parquet(f"{out_dir}/fetches")
+    target = sink_options.pop("path", f"{out_dir}/topic") if sink_fmt != "kafka" else None
+    publish(publishable(stored), target, fmt=sink_fmt, **sink_options)
+    judge_polls(pages, stored).write.parquet(f"{out_dir}/outcomes")
+    return spark.read.parquet(f"{out_dir}/outcomes")
+
+
 def poll_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per poll: search_failed, search_empty, detail_failed or ok, with hit and fetch counts."""
     pages = _pages(spark, base_dir)

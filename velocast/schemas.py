@@ -150,10 +150,6 @@ def envelope_schema(keep: list[str] | None = None) -> T.StructType:
     return T.StructType([T.StructField("bike", bike_schema(keep), True)])
 
 
-def bike_type(name: str) -> T.DataType:
-    return dict(BIKE_FIELDS)[name]
-
-
 # The fully typed reading of a detail response: the envelope holds one bike
 # object whose theft record, images (with `medium`) and components (with a
 # text serial number) are structs, and `registry_name` is kept.

@@ -29,13 +29,6 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
     return False
 
 
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _fs_path(spark, path)
-    if not fs.exists(p):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(p)]
-
-
 def is_file(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
