@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from velocast.schemas import BIKE_FIELDS, BIKE_KEYS, TOLERATED_EXTRA_KEYS
+from velocast.schemas import BIKE_FIELDS, BIKE_KEYS
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
@@ -132,16 +132,15 @@ def field_null_profile(maps: DataFrame) -> DataFrame:
 
 
 def schema_drift_keys(maps: DataFrame) -> DataFrame:
-    """Keys beyond the declared schema (kind extra) and declared keys absent (kind missing).
+    """Keys beyond the 42 declared ones (kind extra, `registry_name` included) and declared keys absent (kind missing).
 
     Each record contributes only its own differences to the declared key set,
     computed with two set differences, so one pass and one small grouping suffice.
     """
     declared = F.array(*[F.lit(k) for k in BIKE_KEYS])
-    tolerated = F.array(*[F.lit(k) for k in [*BIKE_KEYS, *TOLERATED_EXTRA_KEYS]])
     keys = F.map_keys(F.col("_bike"))
     diffs = F.concat(
-        F.transform(F.array_except(keys, tolerated), lambda k: F.struct(k.alias("key_name"), F.lit("extra").alias("kind"))),
+        F.transform(F.array_except(keys, declared), lambda k: F.struct(k.alias("key_name"), F.lit("extra").alias("kind"))),
         F.transform(F.array_except(declared, keys), lambda k: F.struct(k.alias("key_name"), F.lit("missing").alias("kind"))),
     )
     found = maps.select(F.inline(diffs))

@@ -39,9 +39,9 @@ v AS (
 
 
 def _drift_sql() -> str:
-    from velocast.schemas import BIKE_KEYS, TOLERATED_EXTRA_KEYS
+    from velocast.schemas import BIKE_KEYS
 
-    known = ", ".join(f"'{k}'" for k in [*BIKE_KEYS, *TOLERATED_EXTRA_KEYS])
+    known = ", ".join(f"'{k}'" for k in BIKE_KEYS)
     missing = "\nUNION ALL\n".join(
         f"SELECT '{k}' AS key_name, 'missing' AS kind, count(*)::BIGINT AS records FROM v "
         f"WHERE json_type(s, '$.bike.{k}') IS NULL HAVING count(*) > 0"

@@ -61,8 +61,9 @@ BIKE_KEYS: list[str] = [name for name, _ in BIKE_FIELDS]
 NESTED_BIKE_KEYS: list[str] = ["stolen_record", "public_images", "components"]
 SCALAR_BIKE_KEYS: list[str] = [k for k in BIKE_KEYS if k not in NESTED_BIKE_KEYS]
 
-# Keys a bike may carry that the declared schema leaves out on purpose.
-TOLERATED_EXTRA_KEYS: list[str] = ["registry_name"]
+# A key bikes sometimes carry that the declared schema leaves out: the flat decode
+# drops it, the nested reading keeps it, and schema checks report it as extra.
+UNDECLARED_BIKE_KEYS: list[str] = ["registry_name"]
 
 # The 12 keys of a theft record, in declared order.
 THEFT_FIELDS: list[tuple[str, T.DataType]] = [
@@ -164,7 +165,7 @@ NESTED_BIKE_SCHEMA = T.StructType(
                     if n not in NESTED_BIKE_KEYS
                 ]
                 + [
-                    T.StructField("registry_name", T.StringType(), True),
+                    *[T.StructField(k, T.StringType(), True) for k in UNDECLARED_BIKE_KEYS],
                     T.StructField("stolen_record", struct_of(THEFT_FIELDS), True),
                     T.StructField("public_images", T.ArrayType(struct_of(IMAGE_FIELDS)), True),
                     T.StructField("components", T.ArrayType(struct_of(COMPONENT_FIELDS)), True),
