@@ -164,3 +164,19 @@ def test_nested_decode_and_key_filter(spark):
     assert len(r) == 1 and r[0]["stolen_record"]["theft_description"] == "Cut lock"
     assert r[0]["components"][1]["serial_number"] == "12345"
     assert filter_by_key(nested.select("offset", "bike.*"), "id", None).count() == 0
+
+
+def test_containers_in_string_fields_read_as_null(spark):
+    b = full_bike(description={"nested": 1}, serial=["A", "B"], frame_model="{not an object", name=12.5, status=True)
+    b["components"] = [{"id": 1, "serial_number": {"x": 1}, "description": "[bracketed text]", "rear": 7}]
+    b["stolen_record"]["location"] = ["made-up", "list"]
+    feed = records(spark, [{"bike": b}])
+    r = decode_messages(feed).first()
+    assert r["description"] is None and r["serial"] is None
+    assert r["frame_model"] == "{not an object" and r["name"] == "12.5" and r["status"] == "true"
+    assert json.loads(r["stolen_record"])["id"] == 1000001
+    valid = decode_feed(feed, carry=("partition", "offset")).where("valid")
+    c = extract_components(valid).first()
+    assert c["serial_number"] is None and c["description"] == "[bracketed text]" and c["rear"] == "7"
+    assert extract_theft_records(valid).first()["location"] is None
+    assert valid_bikes(feed, keep=["description", "frame_model"]).first()["description"] is None

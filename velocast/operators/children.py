@@ -15,22 +15,34 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from velocast.functions.json import JSON_OPTIONS, json_object_text
+from velocast.operators.decode import containers_among, strict_field
 from velocast.schemas import COMPONENT_FIELDS, IMAGE_FIELDS, THEFT_FIELDS, struct_of
 
 KEY: tuple[str, ...] = ("partition", "offset")
 
 
+def _typed_fields(parsed: str, doc: str, schema: T.StructType, carry: Sequence[str], df: DataFrame) -> DataFrame:
+    """The fields of a parsed child; string fields read an object or array as null."""
+    strings = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    staged = df.withColumn("_ctr", containers_among(F.col(parsed), F.col(doc), strings, "$"))
+    cols = [
+        strict_field(F.col(parsed), f.name, F.col("_ctr")).alias(f.name) if f.name in strings
+        else F.col(parsed).getField(f.name).alias(f.name)
+        for f in schema.fields
+    ]
+    return staged.select(*carry, *cols)
+
+
 def extract_theft_records(
     bikes: DataFrame, carry: Sequence[str] = KEY, schema: T.StructType | None = None
 ) -> DataFrame:
     """One flat row per message whose `stolen_record` is a JSON object."""
     schema = schema or struct_of(THEFT_FIELDS)
     rec = F.from_json(F.col("stolen_record"), schema, JSON_OPTIONS)
-    return (
-        bikes.where(json_object_text(F.col("stolen_record")))
-        .select(*carry, F.col("id").alias("bike_id"), rec.alias("_r"))
-        .select(*carry, "bike_id", *[F.col("_r").getField(f.name).alias(f.name) for f in schema.fields])
+    parsed = bikes.where(json_object_text(F.col("stolen_record"))).select(
+        *carry, F.col("id").alias("bike_id"), F.col("stolen_record").alias("_doc"), rec.alias("_r")
     )
+    return _typed_fields("_r", "_doc", schema, [*carry, "bike_id"], parsed)
 
 
 def extract_array_children(
@@ -40,12 +52,8 @@ def extract_array_children(
     exploded = bikes.select(
         *carry, F.col("id").alias("bike_id"), F.posexplode(array_col).alias("pos", "_e")
     ).where(json_object_text(F.col("_e")))
-    parsed = exploded.select(
-        *carry, "bike_id", "pos", F.from_json("_e", schema, JSON_OPTIONS).alias("_c")
-    )
-    return parsed.select(
-        *carry, "bike_id", "pos", *[F.col("_c").getField(f.name).alias(f.name) for f in schema.fields]
-    )
+    parsed = exploded.select(*carry, "bike_id", "pos", "_e", F.from_json("_e", schema, JSON_OPTIONS).alias("_c"))
+    return _typed_fields("_c", "_e", schema, [*carry, "bike_id", "pos"], parsed)
 
 
 def extract_images(bikes: DataFrame, carry: Sequence[str] = KEY) -> DataFrame:

@@ -16,11 +16,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from velocast.functions.json import JSON_OPTIONS, payload_text, record_reason
-from velocast.schemas import BIKE_KEYS, NESTED_BIKE_SCHEMA, SCALAR_BIKE_KEYS, envelope_schema
+from velocast.schemas import BIKE_FIELDS, BIKE_KEYS, NESTED_BIKE_SCHEMA, SCALAR_BIKE_KEYS, envelope_schema
 
 RECORD_KEY: list[str] = ["partition", "offset"]
+
+# String fields whose JSON value must be a string, number or boolean; stolen_record
+# is the one string field meant to hold an object (as its JSON text).
+STRICT_TEXT_KEYS: frozenset[str] = frozenset(
+    n for n, t in BIKE_FIELDS if isinstance(t, T.StringType) and n != "stolen_record"
+)
 DEFAULT_CARRY: tuple[str, ...] = ("partition", "offset", "ts")
 
 
@@ -36,10 +43,48 @@ def parse_envelope(value: Column, keep: Sequence[str] | None = None) -> Column:
     return F.from_json(payload_text(value), envelope_schema(_fields(keep)), JSON_OPTIONS)
 
 
+def containers_among(parsed: Column, doc: Column, fields: Sequence[str], path: str) -> Column:
+    """Names of string `fields` whose JSON value is an object or an array (null when there are none).
+
+    Spark's reader renders an object or array found in a string field as its
+    JSON text, which starts with a brace or bracket. Only fields whose text
+    starts so (rarely any) are looked up again: `doc`, the JSON text at `path`,
+    is read as VARIANT to tell a container from a string that merely starts
+    with a brace. Ordinary records pay for a few prefix tests only.
+    """
+    looks = F.filter(
+        F.array(*[F.when(parsed.getField(f).startswith("{") | parsed.getField(f).startswith("["), F.lit(f)) for f in fields]),
+        lambda x: x.isNotNull(),
+    )
+    obj = F.try_variant_get(F.try_parse_json(doc), path, "map<string,variant>")
+
+    def is_container(name: Column) -> Column:
+        kind = F.schema_of_variant(F.try_element_at(obj, name))
+        return F.coalesce(kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.lit(False))
+
+    return F.when(F.size(looks) > 0, F.filter(looks, is_container))
+
+
+def strict_field(parsed: Column, name: str, containers: Column) -> Column:
+    """A parsed string field, null when its JSON value was an object or an array."""
+    return F.when(F.array_contains(containers, F.lit(name)), F.lit(None).cast("string")).otherwise(
+        parsed.getField(name)
+    )
+
+
+def _bike_field(bike: Column, name: str) -> Column:
+    if name in STRICT_TEXT_KEYS:
+        return strict_field(bike, name, F.col("_ctr")).alias(name)
+    return bike.getField(name).alias(name)
+
+
 def _stage(feed: DataFrame, fields: list[str], carry: Sequence[str], value_col: str) -> DataFrame:
-    return feed.select(
+    staged = feed.select(
         *carry, F.col(value_col).alias("value"), parse_envelope(F.col(value_col), fields).alias("_env")
     )
+    strict = [f for f in fields if f in STRICT_TEXT_KEYS]
+    containers = containers_among(F.col("_env.bike"), payload_text(F.col("value")), strict, "$.bike")
+    return staged.select(*carry, "value", "_env", containers.alias("_ctr"))
 
 
 def _valid_condition() -> Column:
@@ -70,7 +115,7 @@ def decode_feed(
     row = F.struct(
         _valid_condition().alias("valid"),
         F.col("value").alias("value"),
-        *[bike.getField(n).alias(n) for n in fields],
+        *[_bike_field(bike, n) for n in fields],
     )
     return _stage(feed, fields, carry, value_col).select(*carry, F.inline(F.array(row)))
 
@@ -88,7 +133,7 @@ def valid_bikes(
     """
     fields = _fields(keep)
     bike = F.col("_env.bike")
-    row = F.struct(*[bike.getField(n).alias(n) for n in fields])
+    row = F.struct(*[_bike_field(bike, n) for n in fields])
     return _stage(feed, fields, carry, value_col).select(
         *carry, F.inline(F.when(_valid_condition(), F.array(row)))
     )
