@@ -180,3 +180,21 @@ def test_containers_in_string_fields_read_as_null(spark):
     assert c["serial_number"] is None and c["description"] == "[bracketed text]" and c["rear"] == "7"
     assert extract_theft_records(valid).first()["location"] is None
     assert valid_bikes(feed, keep=["description", "frame_model"]).first()["description"] is None
+
+
+def test_json_folder_scan_and_stream(spark, tmp_root):
+    from velocast.sources.jsonfolder import json_scan, json_stream
+
+    # Made-up message lines: a good one, a truncated one, an error body and blank lines.
+    lines = [json.dumps({"bike": full_bike(1, description={"x": 1})}), '{"bike":{"id":2,"ser', "",
+             '{"error":"Not found"}', "", json.dumps({"bike": full_bike(3)})]
+    spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.text(f"{tmp_root}/in")
+    rows = json_scan(spark, f"{tmp_root}/in").collect()
+    assert len(rows) == 4 and len(rows[0]) == 42
+    ids = sorted((r["id"] for r in rows), key=lambda v: (v is None, v))
+    assert ids == [1, 3, None, None]
+    assert [r["description"] for r in rows if r["id"] == 1] == [None]
+    q = (json_stream(spark, f"{tmp_root}/in").writeStream.format("memory").queryName("json_lines_test")
+         .option("checkpointLocation", f"{tmp_root}/ckpt").trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert spark.table("json_lines_test").count() == 4
