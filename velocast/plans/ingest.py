@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from velocast.functions.json import payload_text, record_reason
 from velocast.functions.time import utc_date
 from velocast.operators.decode import decode_feed, decode_messages as decode_all
 from velocast.operators.reports import grouped_report
 from velocast.plans.common import built_once, feed, feed_location
-from velocast.schemas import SCALAR_BIKE_KEYS
+from velocast.schemas import BIKE_FIELDS, COMPONENT_FIELDS, IMAGE_FIELDS, SCALAR_BIKE_KEYS, THEFT_FIELDS
 from velocast.session import scratch_dir
 from velocast.sources.tables import table_scan
 from velocast.streaming.ingest import TABLES, backfill, read_table_or_empty
@@ -166,8 +167,6 @@ SELECT 'year', CAST(year AS VARCHAR), count(*)::BIGINT FROM b GROUP BY year
 
 def _typed_json(doc: str, path: str, name: str, dtype, text_from_scalars: bool = False) -> str:
     """A DuckDB expression reading one JSON value with the decoder's typing rules."""
-    from pyspark.sql import types as T
-
     t = f"json_type({doc}, '{path}')"
     if isinstance(dtype, T.LongType):
         return f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST({doc}->>'{path}' AS BIGINT) END AS {name}"
@@ -199,8 +198,6 @@ v AS (
 
 
 def _bike_scalar_sql() -> str:
-    from velocast.schemas import BIKE_FIELDS
-
     cols = ",\n  ".join(_typed_json("s", f"$.bike.{n}", n, t) for n, t in BIKE_FIELDS if n in SCALAR_BIKE_KEYS)
     return _VALID_MESSAGES_CTE + f"SELECT partition, \"offset\",\n  {cols}\nFROM v"
 
@@ -221,8 +218,6 @@ FROM el WHERE json_type(e) = 'OBJECT'
 
 
 def _theft_sql() -> str:
-    from velocast.schemas import THEFT_FIELDS
-
     cols = ",\n  ".join(_typed_json("s", f"$.bike.stolen_record.{n}", n, t) for n, t in THEFT_FIELDS)
     return _VALID_MESSAGES_CTE + f"""
 SELECT partition, "offset", bike_id,
@@ -232,14 +227,10 @@ FROM v WHERE json_type(s, '$.bike.stolen_record') = 'OBJECT'
 
 
 def _images_sql() -> str:
-    from velocast.schemas import IMAGE_FIELDS
-
     return _children_sql("public_images", IMAGE_FIELDS)
 
 
 def _components_sql() -> str:
-    from velocast.schemas import COMPONENT_FIELDS
-
     return _children_sql("components", COMPONENT_FIELDS, ("serial_number", "rear", "front"))
 
 
