@@ -112,8 +112,17 @@ def test_validity_and_reject_reasons(spark):
 
 
 def test_valid_bikes_parses_once(spark):
-    plan = valid_bikes(records(spark, [{"bike": full_bike()}]), keep=["year"])._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("from_json") == 1
+    import contextlib
+    import io
+
+    df = valid_bikes(records(spark, [{"bike": full_bike()}]), keep=["year"]).where("year > 2000")
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain("formatted")
+    plan = buf.getvalue().split("\n\n(1)")[0]
+    assert plan.count("Generate") == 1
+    details = buf.getvalue()
+    assert details.count("from_json(") == 1, details
 
 
 def test_child_tables(spark):
