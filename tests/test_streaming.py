@@ -83,3 +83,15 @@ def test_theft_alerts_once_per_id(spark, data_dir, tmp_root):
     q.awaitTermination()
     alerts = jobs.read_changelog(spark, out)
     assert alerts.count() == alerts.select("id").distinct().count() > 0
+
+
+def test_compacted_current_bikes_equal_changelog_reading(spark, data_dir, tmp_root):
+    stage(spark, data_dir, f"{tmp_root}/topic", files=3)
+    out, ckpt = f"{tmp_root}/out", f"{tmp_root}/ckpt"
+    q = jobs.start_current_bikes(topic_stream(spark, f"{tmp_root}/topic", maxFilesPerTrigger=1), out, ckpt, {"availableNow": True})
+    q.awaitTermination()
+    current = jobs.read_current(spark, out, ["id"])
+    compacted = jobs.compact_current(spark, out, ["id"], f"{tmp_root}/compacted")
+    assert compacted.count() == current.count() == current.select("id").distinct().count()
+    assert compacted.exceptAll(current.select(*compacted.columns)).count() == 0
+    assert jobs.read_changelog(spark, out).count() >= compacted.count()

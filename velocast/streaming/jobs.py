@@ -155,3 +155,14 @@ def start_json_folder(
 ) -> StreamingQuery:
     """Append the rows of a streamed JSON folder; the file source's log skips files already read."""
     return _start(rows, location, checkpoint, "append", trigger, name)
+
+
+def compact_current(spark: SparkSession, location: str, keys: Sequence[str], out: str) -> DataFrame:
+    """Write the resolved current rows of a changelog sink to `out` and return them.
+
+    A keyed changelog grows with every micro-batch that changes a key, and each
+    read resolves it again. Compacting writes the resolution once, as a plain
+    table at a new location; the changelog itself is left untouched.
+    """
+    read_current(spark, location, keys).write.parquet(out)
+    return spark.read.parquet(out)
