@@ -207,3 +207,13 @@ def test_json_folder_scan_and_stream(spark, tmp_root):
          .option("checkpointLocation", f"{tmp_root}/ckpt").trigger(availableNow=True).start())
     q.awaitTermination()
     assert spark.table("json_lines_test").count() == 4
+
+
+def test_trailing_text_after_a_value_is_malformed(spark):
+    values = ['{"bike":{"id":3}} x', '{"bike":{"id":4}}\n\t ', '[1] tail', '"open', '{"error":"Not found"}  ']
+    d = decode_feed(records(spark, values), carry=("partition", "offset")).persist()
+    assert {r["offset"] for r in d.where("valid").collect()} == {1}
+    rej = {r["offset"]: r["reason"] for r in rejects_of(d).collect()}
+    assert rej == {0: "malformed", 2: "malformed", 3: "malformed", 4: "no_entity"}
+    assert decode_messages(records(spark, values)).where("offset = 0").first()["id"] is None
+    d.unpersist()

@@ -18,9 +18,32 @@ def payload_text(value: Column | str) -> Column:
     return F.col(value).cast("string") if isinstance(value, str) else value.cast("string")
 
 
+# The white space JSON allows around a value.
+JSON_WHITESPACE = " \t\n\r"
+
+
+def json_text_complete(text: Column) -> Column:
+    """False when the text opens an object, array or string that its last character does not close.
+
+    JSON parsers stop after the first complete value, so `{"bike":{...}} x`
+    would otherwise pass as the object alone. Trimming JSON white space and
+    comparing the first and last characters rejects such trailing text
+    without a second parse.
+    """
+    t = F.trim(text, F.lit(JSON_WHITESPACE))
+    first = F.substring(t, 1, 1)
+    last = F.right(t, F.lit(1))
+    return (
+        F.when(first == "{", last == "}")
+        .when(first == "[", last == "]")
+        .when(first == '"', (last == '"') & (F.length(t) > 1))
+        .otherwise(F.lit(True))
+    )
+
+
 def is_json_text(text: Column) -> Column:
     """True when `text` is one JSON value (surrounding white space allowed)."""
-    return F.try_parse_json(text).isNotNull()
+    return json_text_complete(text) & F.try_parse_json(text).isNotNull()
 
 
 def json_object_text(text: Column) -> Column:

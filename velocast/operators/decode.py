@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from velocast.functions.json import JSON_OPTIONS, payload_text, record_reason
+from velocast.functions.json import JSON_OPTIONS, json_text_complete, payload_text, record_reason
 from velocast.schemas import BIKE_FIELDS, BIKE_KEYS, NESTED_BIKE_SCHEMA, SCALAR_BIKE_KEYS, envelope_schema
 
 RECORD_KEY: list[str] = ["partition", "offset"]
@@ -39,8 +39,9 @@ def _fields(keep: Sequence[str] | None) -> list[str]:
 
 
 def parse_envelope(value: Column, keep: Sequence[str] | None = None) -> Column:
-    """The parsed `{"bike": {...}}` struct of a binary message value."""
-    return F.from_json(payload_text(value), envelope_schema(_fields(keep)), JSON_OPTIONS)
+    """The parsed `{"bike": {...}}` struct of a binary message value; null for text with trailing text."""
+    text = payload_text(value)
+    return F.when(json_text_complete(text), F.from_json(text, envelope_schema(_fields(keep)), JSON_OPTIONS))
 
 
 def containers_among(parsed: Column, doc: Column, fields: Sequence[str], path: str) -> Column:

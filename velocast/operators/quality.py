@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from velocast.functions.json import json_text_complete
 from velocast.schemas import BIKE_FIELDS, BIKE_KEYS
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
@@ -20,7 +21,8 @@ INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 def bike_map(value: Column) -> Column:
     """The bike object of a message as map<string, variant>; null unless it is an object."""
-    text = F.when(F.is_valid_utf8(value), value.cast("string"))
+    raw = value.cast("string")
+    text = F.when(F.is_valid_utf8(value) & json_text_complete(raw), raw)
     return F.try_variant_get(F.try_parse_json(text), "$.bike", "map<string,variant>")
 
 
