@@ -2,11 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from velocast.llm.decontamination import benchmark_overlap
+from velocast.llm.mixing import plan_mix
 from velocast.llm.near_duplicates import near_duplicates
+from velocast.llm.page_text import extract_pages
+from velocast.llm.private_data import find_private_data
+from velocast.llm.quality_model import score_quality
+from velocast.llm.quality_rules import judge_quality
+from velocast.llm.token_store import token_index, write_tokens
 from velocast.llm.url_rules import judge_urls
+from velocast.session import scratch_dir
 from velocast.sources.tables import read_table
 
 # (host, path, verdict)
@@ -32,3 +43,54 @@ def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
     """Benchmark passages in every document."""
     return benchmark_overlap(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which documents pass the quality rules, with the counts behind them."""
+    return judge_quality(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
+
+
+def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality score of every document by the trained classifier."""
+    return score_quality(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
+
+
+def source_weights() -> tuple[Column, Column]:
+    """Weights 1, 2, 3 and again by source; heavy sources come late in training, light ones early."""
+    weight = F.col("rank") % 3 + 1
+    tilt = (weight - 2) / 2
+    return weight * (1 - tilt), weight * (1 + tilt)
+
+
+def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words the training mix takes from every document, and when the document is due first."""
+    plan = plan_mix(read_table(spark, base_dir, "documents"), *source_weights())
+    each = plan.select("*", F.explode(F.array_repeat(F.lit(1), F.col("rows").cast("int"))))
+    taken = (F.col("copies") * F.col("size")).alias("taken")
+    return each.select("doc_id", "size", "source_size", "target", taken, "position")
+
+
+def tokenizer_text(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
+    """A tokenizer's JSON text, from `folder` or the folder that TOKENIZER_DIR names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
+
+
+def document_token_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Token ids of every document, written to a new store and read back."""
+    return stored_tokens(read_table(spark, base_dir, "documents"))
+
+
+def stored_tokens(docs: DataFrame) -> DataFrame:
+    path = scratch_dir(docs.sparkSession, "token-store")
+    write_tokens(docs, tokenizer_text(), path)
+    return token_index(docs.sparkSession, path)
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return extract_pages(read_table(spark, base_dir, "pages"))
+
+
+def document_private_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data in every document."""
+    return find_private_data(read_table(spark, base_dir, "documents"))

@@ -1,0 +1,34 @@
+"""Running totals in a global order, without gathering a large group in one task."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from velocast.session import checkpoint_root
+
+
+def running_total(rows: DataFrame, group: str, order: Sequence[str], amount: str, name: str = "before") -> DataFrame:
+    """Add `name`: the sum of `amount` over the earlier rows of the same group (null is a group).
+
+    Rows are range-partitioned by group and order, so that a group of any size
+    spreads over many partitions. Each partition adds up its own rows, starting from
+    the totals of the partitions before it, of which there is one row each.
+    """
+    checkpoint_root(rows.sparkSession)
+    placed = rows.repartitionByRange(F.col(group), *order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    totals = placed.groupBy(group, "_part").agg(F.sum(amount).alias("_sum"))
+    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select(
+        F.col(group).alias("_group"), F.col("_part").alias("_p"), F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_start")
+    )
+    inside = Window.partitionBy(group, "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    placed = placed.withColumn("_own", F.coalesce(F.sum(amount).over(inside), F.lit(0)))
+    same = F.col(group).eqNullSafe(F.col("_group")) & (F.col("_part") == F.col("_p"))
+    return (
+        placed.join(starts, same)
+        .withColumn(name, F.col("_start") + F.col("_own"))
+        .drop("_part", "_own", "_group", "_p", "_start")
+    )

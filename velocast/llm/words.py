@@ -98,21 +98,28 @@ def find_words(texts: pa.Array, lower: bool = False, separators: bytes = SPACES)
     return Words(np.searchsorted(offsets, start, "right") - 1, start, end, hashes, data, offsets)
 
 
-def shingles(words: Words, length: int = 5) -> tuple[np.ndarray, np.ndarray]:
-    """(text, hash) of every run of `length` words, by text and position; a shorter text is one run."""
-    h, doc = words.hash, words.doc
+def windows(words: Words, length: int = 5) -> tuple[np.ndarray, np.ndarray]:
+    """(index of the first word, hash) of every run of `length` words inside one text."""
+    h = words.hash
     total = h[: max(0, len(h) - length + 1)].copy()
     for j in range(1, length):
         total = total * np.uint64(_Q) + h[j : j + len(total)]
-    full = doc[: len(total)] == doc[length - 1 :] if len(total) else np.zeros(0, bool)
+    at = np.flatnonzero(words.doc[: len(total)] == words.doc[len(h) - len(total) :])
+    return at, mix(total[at])
+
+
+def shingles(words: Words, length: int = 5) -> tuple[np.ndarray, np.ndarray]:
+    """(text, hash) of every run of `length` words, by text; a shorter text is one run."""
+    at, hashes = windows(words, length)
     first = words.first
     count = np.diff(first)
     short = np.flatnonzero((count > 0) & (count < length))
+    if not len(short):
+        return words.doc[at], hashes
     whole = count[short].astype(np.uint64)
     for j in range(length - 1):
         more = count[short] > j
-        whole[more] = whole[more] * np.uint64(_Q) + h[first[short][more] + j]
-    docs = np.concatenate([doc[: len(total)][full], short])
-    hashes = mix(np.concatenate([total[full], whole]))
-    order = np.argsort(docs, kind="stable") if len(short) else slice(None)
-    return docs[order], hashes[order]
+        whole[more] = whole[more] * np.uint64(_Q) + words.hash[first[short][more] + j]
+    docs = np.concatenate([words.doc[at], short])
+    order = np.argsort(docs, kind="stable")
+    return docs[order], np.concatenate([hashes, mix(whole)])[order]
