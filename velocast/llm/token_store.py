@@ -23,6 +23,7 @@ from velocast.llm.words import blocks, find_words
 
 FIRST_RULE = 1 << 20  # ids are below, symbols of rules from here on
 BINS = 1 << 20
+BLOCK_BYTES = 2 << 20
 RARE = 32  # pairs seen less often than this are left alone
 ROUNDS = 8
 SCHEMA = (
@@ -133,7 +134,7 @@ def _encode(tokenizer: str, end: int) -> Callable[[Iterator[pa.RecordBatch]], It
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, block = _encoder(tokenizer), 0
         for batch in batches:
-            for begin, texts in blocks(batch.column("text")):
+            for begin, texts in blocks(batch.column("text"), BLOCK_BYTES):
                 ids, n_tokens = encoder(texts, end)
                 last = np.zeros(len(ids), bool)
                 last[np.cumsum(n_tokens) - 1] = True

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SPACES = b"\x20\x09\x0a\x0b\x0c\x0d"
-BLOCK_BYTES = 4 << 20  # texts are worked on in blocks of this size; a longer text is a block of its own
+BLOCK_BYTES = 1 << 20  # texts are worked on in blocks of this size; a longer text is a block of its own
 
 _P = 0x9E3779B97F4A7C15 | 1
 _P_INVERSE = pow(_P, -1, 1 << 64)
