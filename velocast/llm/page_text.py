@@ -51,6 +51,7 @@ TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:"[
 NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 SPACE = re.compile(r"[\x20\x09-\x0D]+")
 PROSE = set("article main h1 h2 h3 h4 h5 h6 p pre blockquote".split())
+REPEATED = set("p li dt dd tr td th".split())
 DEEPEST = 60  # elements nested deeper count as part of their parent
 ENOUGH = 5  # pages with different text that must agree before an element is template
 
@@ -121,12 +122,12 @@ class Slot:
 
 
 def slots_of(page: Element, mark: int) -> Slot:
-    """The page as a template of its own; equal neighbours, such as paragraphs, are one slot."""
+    """The page as a template of its own; paragraphs or list items in a row are one slot."""
     slot = Slot(page.label, zlib.crc32(own_text(page).encode()), [mark])
     for part in page.parts:
         if isinstance(part, Element) and not part.skipped:
             child = slots_of(part, mark)
-            if slot.children and slot.children[-1].label == child.label:
+            if part.tag in REPEATED and slot.children and slot.children[-1].label == child.label:
                 slot.children[-1] = merged(slot.children[-1], child)
             else:
                 slot.children.append(child)
