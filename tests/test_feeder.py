@@ -77,7 +77,7 @@ def test_fetch_with_injected_transport_and_publish(spark, tmp_root):
     assert "TimeoutError" in rows[2]["error"] and rows[3]["body"] == rows[0]["body"]
     msgs = publishable(stored)
     publish(msgs, f"{tmp_root}/topic")
-    lines = [r["value"] for r in spark.read.text(f"{tmp_root}/topic").collect()]
+    lines = [r["value"] for r in spark.read.json(f"{tmp_root}/topic").collect()]
     assert sorted(lines) == sorted([bodies["https://api.example/bikes/1"][1]] * 2)
     out = {r["poll_id"]: r["outcome"] for r in poll_outcomes(pages, stored).collect()}
     assert out == {7: "detail_failed"}
@@ -121,7 +121,7 @@ def test_live_poll_with_injected_transport(spark, tmp_root):
     row = out.first()
     # The hit with a non-integer id gets no request, so the poll has a failed position.
     assert (row["outcome"], row["hits"], row["fetched_ok"], row["failed"]) == ("detail_failed", 3, 2, 1)
-    published = sorted(r["value"] for r in spark.read.text(f"{tmp_root}/poll/topic").collect())
+    published = sorted(r["value"] for r in spark.read.json(f"{tmp_root}/poll/topic").collect())
     assert published == ['{"bike":{"id":7}}', '{"bike":{"id":8}}']
     with pytest.raises(ValueError):
         live_poll(spark, "", "https://api.example/bikes/", f"{tmp_root}/poll2", fetch=transport)

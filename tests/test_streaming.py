@@ -4,10 +4,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from velocast.operators.decode import decode_feed, rejects_of
-from velocast.sources.topic import topic_stream
+from velocast.operators.decode import decode_feed, rejects_of, valid_bikes
+from velocast.plans import streams
+from velocast.sources.topic import kafka_records, topic_stream
 from velocast.streaming import jobs
-from velocast.streaming.ingest import backfill, read_table_or_empty, start_ingest
+from velocast.streaming.ingest import (
+    TABLES,
+    backfill_batch,
+    catch_up,
+    read_table_or_empty,
+    start_ingest,
+    write_micro_batch,
+)
 
 
 def stage(spark, data_dir, folder, files=3):
@@ -27,8 +35,8 @@ def test_ingest_equals_batch_decode_and_survives_failure(spark, data_dir, tmp_ro
             raise RuntimeError("made-up failure between two table writes")
 
     with pytest.raises(StreamingQueryException):
-        backfill(spark, f"{tmp_root}/topic", out, ckpt, on_written=fail_once, maxFilesPerTrigger=1)
-    backfill(spark, f"{tmp_root}/topic", out, ckpt, maxFilesPerTrigger=1)
+        catch_up(spark, f"{tmp_root}/topic", out, ckpt, on_written=fail_once, maxFilesPerTrigger=1)
+    catch_up(spark, f"{tmp_root}/topic", out, ckpt, maxFilesPerTrigger=1)
 
     bikes = read_table_or_empty(spark, out, "bikes")
     decoded = decode_feed(feed, carry=("partition", "offset")).persist()
@@ -45,35 +53,80 @@ def test_ingest_equals_batch_decode_and_survives_failure(spark, data_dir, tmp_ro
     assert theft.groupBy("partition", "offset").count().where("count > 1").count() == 0
 
     # A restart with everything committed adds nothing.
-    backfill(spark, f"{tmp_root}/topic", out, ckpt, maxFilesPerTrigger=1)
+    catch_up(spark, f"{tmp_root}/topic", out, ckpt, maxFilesPerTrigger=1)
     assert read_table_or_empty(spark, out, "bikes").count() == bikes.count()
     decoded.unpersist()
 
 
 def test_new_checkpoint_refuses_written_output(spark, data_dir, tmp_root):
     stage(spark, data_dir, f"{tmp_root}/topic", files=1)
-    backfill(spark, f"{tmp_root}/topic", f"{tmp_root}/tables", f"{tmp_root}/ckpt")
+    catch_up(spark, f"{tmp_root}/topic", f"{tmp_root}/tables", f"{tmp_root}/ckpt")
     with pytest.raises(ValueError):
-        backfill(spark, f"{tmp_root}/topic", f"{tmp_root}/tables", f"{tmp_root}/other-ckpt")
+        catch_up(spark, f"{tmp_root}/topic", f"{tmp_root}/tables", f"{tmp_root}/other-ckpt")
     with pytest.raises(ValueError):
         start_ingest(topic_stream(spark, f"{tmp_root}/topic"), f"{tmp_root}/t2", "")
 
 
-def test_running_counts_continue_after_restart(spark, data_dir, tmp_root):
-    feed = stage(spark, data_dir, f"{tmp_root}/topic", files=4)
+def test_first_micro_batch_may_fail(spark, data_dir, tmp_root):
+    """A made-up failure after the first table of micro-batch 0: the restart writes every row once."""
+    feed = stage(spark, data_dir, f"{tmp_root}/topic", files=2)
+    failed = []
+
+    def fail_once(table, batch_id):
+        if not failed:
+            failed.append((table, batch_id))
+            raise RuntimeError("made-up failure")
+
+    args = (spark, f"{tmp_root}/topic", f"{tmp_root}/tables", f"{tmp_root}/ckpt")
+    with pytest.raises(StreamingQueryException):
+        catch_up(*args, on_written=fail_once, maxFilesPerTrigger=1)
+    assert failed == [("bikes", 0)]
+    catch_up(*args, maxFilesPerTrigger=1)
+    backfill_batch(feed, f"{tmp_root}/batch")
+    for table in TABLES:
+        streamed, whole = (read_table_or_empty(spark, f"{tmp_root}/{out}", table) for out in ("tables", "batch"))
+        streamed, whole = (t.drop("batch_id", "loaded_at") for t in (streamed, whole))
+        assert streamed.count() == whole.count() > 0
+        assert streamed.exceptAll(whole.select(streamed.columns)).isEmpty()
+
+
+def test_kafka_frame_passes_the_ingest(spark, data_dir, tmp_root):
+    """The columns of Spark's Kafka source, from the stored topic."""
+    feed = spark.read.parquet(f"{data_dir}/sf0.001/bike_feed.parquet")
+    frame = feed.select(
+        "key", "value", "topic", "partition", "offset", F.col("ts").alias("timestamp"), F.lit(0).alias("timestampType")
+    )
+    write_micro_batch(kafka_records(frame), 0, tmp_root)
+    decoded = decode_feed(feed)
+    assert read_table_or_empty(spark, tmp_root, "bikes").count() == decoded.where("valid").count()
+    assert read_table_or_empty(spark, tmp_root, "rejects").count() == decoded.where("NOT valid").count()
+
+
+def test_running_counts_go_on_after_restart(spark, data_dir, tmp_root):
+    """New messages arrive after the restart, so lost counts would show."""
+    feed = stage(spark, data_dir, f"{tmp_root}/staged", files=4)
+    files = sorted(f for f in spark.read.parquet(f"{tmp_root}/staged").inputFiles())
     out, ckpt = f"{tmp_root}/out", f"{tmp_root}/ckpt"
-    src = topic_stream(spark, f"{tmp_root}/topic", maxFilesPerTrigger=1)
-    q = jobs.start_running_counts(src, "type_of_cycle", out, ckpt, {"availableNow": True})
-    q.awaitTermination()
-    first = {r["type_of_cycle"]: r["records"] for r in jobs.read_current(spark, out, ["type_of_cycle"]).collect()}
-    # Restart on the same checkpoint: nothing new arrives, counts stay.
-    q = jobs.start_running_counts(topic_stream(spark, f"{tmp_root}/topic"), "type_of_cycle", out, ckpt, {"availableNow": True})
-    q.awaitTermination()
-    again = {r["type_of_cycle"]: r["records"] for r in jobs.read_current(spark, out, ["type_of_cycle"]).collect()}
-    from velocast.operators.decode import valid_bikes
+    for part in (files[:2], files[2:]):
+        spark.read.parquet(*part).write.mode("append").parquet(f"{tmp_root}/topic")
+        src = topic_stream(spark, f"{tmp_root}/topic", maxFilesPerTrigger=1)
+        jobs.start_running_counts(src, "type_of_cycle", out, ckpt, {"availableNow": True}).awaitTermination()
+    got = {r["type_of_cycle"]: r["records"] for r in jobs.read_current(spark, out, ["type_of_cycle"]).collect()}
+    want = valid_bikes(feed, keep=["type_of_cycle"]).groupBy("type_of_cycle").count().collect()
+    assert got == {r["type_of_cycle"]: r["count"] for r in want}
+    with pytest.raises(ValueError):
+        jobs.start_running_counts(src, "type_of_cycle", out, f"{tmp_root}/other", {"availableNow": True})
 
-    want = {r["type_of_cycle"]: r["count"] for r in valid_bikes(feed, keep=["type_of_cycle"]).groupBy("type_of_cycle").count().collect()}
-    assert first == again == want
+
+def test_hourly_arrivals_and_deduplication_keep_every_record(spark, data_dir):
+    feed = spark.read.parquet(f"{data_dir}/sf0.001/bike_feed.parquet")
+    arrivals = streams.arrivals_per_hour_stream(spark, f"{data_dir}/sf0.001").collect()
+    hours = {r["h"]: r["count"] for r in feed.groupBy(F.date_trunc("hour", "ts").alias("h")).count().collect()}
+    assert {r["window_start"]: r["records"] for r in arrivals} == hours
+    kept = streams.dedup_within_watermark(spark, f"{data_dir}/sf0.001")
+    versions = valid_bikes(feed, keep=["registration_updated_at"]).select("id", "registration_updated_at").distinct()
+    assert kept.select("id", "registration_updated_at").distinct().count() == versions.count()
+    assert kept.count() <= feed.count()
 
 
 def test_theft_alerts_once_per_id(spark, data_dir, tmp_root):

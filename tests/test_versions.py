@@ -1,11 +1,12 @@
 """The versioned table against a plain list model: every version, diffs and change feed."""
 
 import random
+from collections import Counter
 
 import pytest
 
 from velocast.operators.versions import UnknownVersionError, VersionedTable
-from velocast.plans.versions import edit_outcomes
+from velocast.plans.versions import apply_bike_edits, edit_audit_trail, edit_outcomes
 
 SCHEMA = "partition int, offset bigint, id bigint, name string, year int, stolen boolean"
 COLS = ["name", "year", "stolen"]
@@ -103,6 +104,53 @@ def test_change_feed_matches_model(spark, tmp_root):
         assert len(pre) == len(post) > 0
 
 
+def test_failed_update_stays_unseen_and_later_rows_keep_their_values(spark, tmp_root, monkeypatch):
+    """A made-up failure before the commit, then an insert, an update and another insert."""
+    table = VersionedTable(spark, tmp_root, key="id")
+    updates = "op long, k long, col string, val string"
+    table.write(spark.createDataFrame([(0, 0, 1, "a", 2000, None)], SCHEMA))
+
+    def fail(*args):
+        raise RuntimeError("made-up failure")
+
+    with monkeypatch.context() as m:
+        m.setattr(table, "_commit", fail)
+        with pytest.raises(RuntimeError):
+            table.update_by_key(spark.createDataFrame([(0, 1, "name", "lost")], updates), ["op"], "op", "k", "col", "val")
+        with pytest.raises(RuntimeError):
+            table.write(spark.createDataFrame([(0, 9, 1, "lost", None, None)], SCHEMA))
+    assert [r["name"] for r in table.snapshot().collect()] == ["a"]
+    table.write(spark.createDataFrame([(0, 1, 1, "b", None, None)], SCHEMA))
+    table.update_by_key(spark.createDataFrame([(1, 1, "name", "c")], updates), ["op"], "op", "k", "col", "val")
+    table.write(spark.createDataFrame([(0, 2, 1, "d", None, None)], SCHEMA))
+    table.update_by_key(spark.createDataFrame([(2, 1, "year", "1999")], updates), ["op"], "op", "k", "col", "val")
+    assert {(r["offset"], r["name"], r["year"]) for r in table.snapshot().collect()} == {(0, "c", 1999), (1, "c", 1999), (2, "d", 1999)}
+    feed = {(r["commit_version"], r["change_type"][:10], r["offset"]): (r["name"], r["year"]) for r in table.change_feed().collect()}
+    assert feed == {
+        (0, "insert", 0): ("a", 2000), (1, "insert", 1): ("b", None), (3, "insert", 2): ("d", None),
+        (2, "update_pre", 0): ("a", 2000), (2, "update_pos", 0): ("c", 2000),
+        (2, "update_pre", 1): ("b", None), (2, "update_pos", 1): ("c", None),
+        (4, "update_pre", 0): ("c", 2000), (4, "update_pos", 0): ("c", 1999),
+        (4, "update_pre", 1): ("c", None), (4, "update_pos", 1): ("c", 1999),
+        (4, "update_pre", 2): ("d", None), (4, "update_pos", 2): ("d", 1999),
+    }
+    empty = VersionedTable(spark, f"{tmp_root}/empty", key="id")
+    empty.write(spark.createDataFrame([], SCHEMA))
+    assert empty.snapshot().count() == 0 and empty.change_feed().count() == 0
+
+
+def test_audit_trail_chains_and_matches_row_counts(spark, data_dir):
+    base = f"{data_dir}/sf0.001"
+    trail = edit_audit_trail(spark, base).collect()
+    applied = {r["edit_id"]: r["rows_updated"] for r in apply_bike_edits(spark, base).where("outcome = 'applied'").collect()}
+    assert Counter(r["edit_id"] for r in trail) == applied
+    value = {}
+    for r in sorted(trail, key=lambda r: r["version"]):
+        at = (r["partition"], r["offset"], r["field"])
+        assert value.get(at, r["old_value"]) == r["old_value"]
+        value[at] = r["new_value"]
+
+
 def test_unknown_version_and_no_match(spark, tmp_root):
     table = VersionedTable(spark, tmp_root, key="id")
     with pytest.raises(UnknownVersionError):
@@ -133,8 +181,6 @@ def test_edit_validation(spark):
 
 
 def test_apply_bike_edits_versions(spark, data_dir):
-    from velocast.plans.versions import apply_bike_edits
-
     out = apply_bike_edits(spark, f"{data_dir}/sf0.01")
     rows = out.collect()
     versions = sorted(r["version"] for r in rows if r["outcome"] == "applied")

@@ -5,7 +5,7 @@ from velocast.functions.json import (
     JSON_OPTIONS,
     is_json_text,
     json_object_text,
-    json_text_complete,
+    parse_single,
     payload_text,
     record_reason,
 )

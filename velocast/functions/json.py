@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Strict JSON: no single quotes and no NaN/Infinity tokens, which the
 # permissive defaults of Spark's JSON reader would otherwise accept.
@@ -18,32 +19,27 @@ def payload_text(value: Column | str) -> Column:
     return F.col(value).cast("string") if isinstance(value, str) else value.cast("string")
 
 
-# The white space JSON allows around a value.
-JSON_WHITESPACE = " \t\n\r"
+def in_array(text: Column) -> Column:
+    """The text as the only element of a JSON array.
 
+    JSON parsers stop after the first complete value. Inside an array, anything that
+    follows makes the array malformed or gives it a second element.
+    """
+    return F.concat(F.lit("["), text, F.lit("]"))
 
-def json_text_complete(text: Column) -> Column:
-    """False when the text opens an object, array or string that its last character does not close.
 
-    JSON parsers stop after the first complete value, so `{"bike":{...}} x`
-    would otherwise pass as the object alone. Trimming JSON white space and
-    comparing the first and last characters rejects such trailing text
-    without a second parse.
-    """
-    t = F.trim(text, F.lit(JSON_WHITESPACE))
-    first = F.substring(t, 1, 1)
-    last = F.right(t, F.lit(1))
-    return (
-        F.when(first == "{", last == "}")
-        .when(first == "[", last == "]")
-        .when(first == '"', (last == '"') & (F.length(t) > 1))
-        .otherwise(F.lit(True))
-    )
+def parse_single(text: Column, schema: T.DataType) -> Column:
+    """`text` parsed by `schema` if it is exactly one JSON value, else null; one parse."""
+    values = F.from_json(in_array(text), T.ArrayType(schema), JSON_OPTIONS)
+    # The lambda names the parsed array, so that it is not parsed again for its size.
+    single = F.transform(F.array(values), lambda v: F.when(F.size(v) == 1, F.get(v, F.lit(0))))
+    return F.get(single, F.lit(0))
 
 
 def is_json_text(text: Column) -> Column:
     """True when `text` is one JSON value (surrounding white space allowed)."""
-    return json_text_complete(text) & F.try_parse_json(text).isNotNull()
+    values = F.try_variant_get(F.try_parse_json(in_array(text)), "$", "array<variant>")
+    return F.coalesce(F.size(values) == 1, F.lit(False))
 
 
 def json_object_text(text: Column) -> Column:
@@ -52,7 +48,7 @@ def json_object_text(text: Column) -> Column:
     The reader renders an object field as its compact JSON text, which is the
     only rendering that starts with an opening brace once parsed back.
     """
-    return F.ltrim(text).startswith("{")
+    return text.startswith("{")
 
 
 def record_reason(value: Column, text: Column) -> Column:

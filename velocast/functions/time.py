@@ -19,6 +19,7 @@ def utc_hour(ts: Column) -> Column:
 
 
 def epoch_month(seconds: Column) -> Column:
-    """UTC `YYYY-MM` of epoch seconds; null stays null."""
+    """UTC `YYYY-MM` of epoch seconds; null stays null, and so do times beyond the years 1 to 9999."""
+    seconds = F.when(seconds.between(-62_135_596_800, 253_402_300_799), seconds)
     day = F.date_from_unix_date(F.floor(seconds / F.lit(86_400)).cast("int"))
     return F.when(seconds.isNotNull(), F.format_string("%04d-%02d", F.year(day), F.month(day)))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from velocast.functions.json import JSON_OPTIONS, json_text_complete, payload_text, record_reason
+from velocast.functions.json import parse_single, payload_text, record_reason
 from velocast.schemas import BIKE_FIELDS, BIKE_KEYS, NESTED_BIKE_SCHEMA, SCALAR_BIKE_KEYS, envelope_schema
 
 RECORD_KEY: list[str] = ["partition", "offset"]
@@ -40,8 +40,7 @@ def _fields(keep: Sequence[str] | None) -> list[str]:
 
 def parse_envelope(value: Column, keep: Sequence[str] | None = None) -> Column:
     """The parsed `{"bike": {...}}` struct of a binary message value; null for text with trailing text."""
-    text = payload_text(value)
-    return F.when(json_text_complete(text), F.from_json(text, envelope_schema(_fields(keep)), JSON_OPTIONS))
+    return parse_single(payload_text(value), envelope_schema(_fields(keep)))
 
 
 def containers_among(parsed: Column, doc: Column, fields: Sequence[str], path: str) -> Column:
@@ -172,35 +171,13 @@ def stamp_batch(df: DataFrame, batch_id: int, loaded_at) -> DataFrame:
     )
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robin a small-split input over all cores before the CPU-heavy JSON parse.
-
-    A topic export of many files, or a micro-batch with a partition per core
-    or more, is left as it is. An input of fewer files or partitions than
-    cores would otherwise be parsed by as many tasks as it has Parquet row
-    groups or topic partitions, often just one.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    try:
-        files = len(df.inputFiles())
-    except Exception:
-        files = 0
-    if 0 < files < cores:
-        return df.repartition(cores)
-    if files == 0 and df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def decode_nested(feed: DataFrame, carry: Sequence[str] = ("partition", "offset"), value_col: str = "value") -> DataFrame:
     """Decode each record into one nested bike struct: typed theft record, images and components.
 
     This is the fully typed reading of a message (with `registry_name` and an
     image's `medium` kept); the flat decode keeps nested values as JSON text.
     """
-    parsed = F.from_json(payload_text(F.col(value_col)), NESTED_BIKE_SCHEMA, JSON_OPTIONS)
+    parsed = parse_single(payload_text(F.col(value_col)), NESTED_BIKE_SCHEMA)
     return feed.select(*carry, parsed.getField("bike").alias("bike"))
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from velocast.functions.json import JSON_OPTIONS, json_object_text
+from velocast.functions.json import JSON_OPTIONS, json_object_text, parse_single
 from velocast.functions.text import is_2xx
 
 Fetch = Callable[[str], tuple]
@@ -72,8 +72,10 @@ def http_fetch(timeout_s: float = 10.0) -> Fetch:
 def fetch_urls(requests: DataFrame, fetch: Fetch, url_col: str = "url", partitions: int | None = None) -> DataFrame:
     """Add status, body, error, elapsed_ms and requested_at by calling `fetch` for each URL.
 
-    A failure is a row with a null status and an error text, never an exception.
+    A failure is a row with a null status and an error text, never an exception. Requests
+    are spread over `partitions` tasks, by default as many as the cluster runs at once.
     """
+    partitions = partitions or requests.sparkSession.sparkContext.defaultParallelism
     out_schema = T.StructType(list(requests.schema.fields) + list(FETCH_RESULT.fields))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -92,8 +94,7 @@ def fetch_urls(requests: DataFrame, fetch: Fetch, url_col: str = "url", partitio
             res["elapsed_ms"] = res["elapsed_ms"].astype("Int32")
             yield pd.concat([pdf.reset_index(drop=True), res], axis=1)
 
-    src = requests.repartition(partitions) if partitions else requests
-    return src.mapInPandas(run, out_schema)
+    return requests.repartition(partitions).mapInPandas(run, out_schema)
 
 
 def fetch_search_pages(polls: DataFrame, fetch: Fetch, partitions: int | None = None) -> DataFrame:
@@ -112,7 +113,7 @@ def parse_search_pages(polls: DataFrame) -> DataFrame:
     A search succeeds when its status is 2xx and its body is a JSON object whose
     `bikes` key holds an array.
     """
-    page = F.from_json(F.col("body"), SEARCH_PAGE, JSON_OPTIONS)
+    page = parse_single(F.col("body"), SEARCH_PAGE)
     staged = polls.withColumn("_page", page)
     ok = is_2xx(F.col("status")) & F.col("_page.bikes").isNotNull()
     return staged.select(

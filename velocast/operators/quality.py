@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from velocast.functions.json import json_text_complete
+from velocast.functions.json import in_array
 from velocast.schemas import BIKE_FIELDS, BIKE_KEYS
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
@@ -22,8 +22,9 @@ INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 def bike_map(value: Column) -> Column:
     """The bike object of a message as map<string, variant>; null unless it is an object."""
     raw = value.cast("string")
-    text = F.when(F.is_valid_utf8(value) & json_text_complete(raw), raw)
-    return F.try_variant_get(F.try_parse_json(text), "$.bike", "map<string,variant>")
+    values = F.try_parse_json(F.when(F.is_valid_utf8(value), in_array(raw)))
+    second = F.try_variant_get(values, "$[1]", "variant")
+    return F.when(second.isNull(), F.try_variant_get(values, "$[0].bike", "map<string,variant>"))
 
 
 def once(df: DataFrame, *cols: Column) -> DataFrame:

@@ -8,10 +8,9 @@ Layout under `root`:
 * `commits/` one row per version: version, operation, op_id, rows_inserted,
   rows_updated.
 
-All three are partitioned by `_txn`, the first version of the transaction
-that wrote them, and written with dynamic partition overwrite; the commit log
-is written last. A failed transaction leaves data without commit rows, which
-readers ignore, and its retry gets the same `_txn` and replaces it.
+Each transaction has an id of its own and writes its own folder below these; the
+commit rows are written last and name the transaction. Readers open only the
+folders of committed transactions, so what a failed one has left is never seen.
 
 Updates are merge-on-read: a snapshot at version v is the inserted rows with
 the newest update of each (key, column) up to v laid over them. Many updates
@@ -22,6 +21,7 @@ write in progress; use a transactional table format when that is needed.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -30,7 +30,6 @@ from pyspark.sql import types as T
 
 from velocast.operators.sequence import with_sequence
 from velocast.sources import fs
-from velocast.sources.tables import write_batch_partition
 
 COMMIT_SCHEMA = T.StructType(
     [
@@ -40,6 +39,7 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("rows_inserted", T.LongType()),
         T.StructField("rows_updated", T.LongType()),
         T.StructField("committed_at", T.TimestampType()),
+        T.StructField("txn", T.StringType()),
     ]
 )
 UPDATE_SCHEMA = T.StructType(
@@ -90,21 +90,25 @@ class VersionedTable:
     def commits(self) -> DataFrame:
         if not fs.has_data_files(self.spark, self.commits_path):
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
-        return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
+        return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path).select(*COMMIT_SCHEMA.names)
 
     def last_version(self) -> int | None:
         row = self.commits().agg(F.max("version").alias("v")).first()
         return None if row is None or row["v"] is None else int(row["v"])
 
+    def _folders(self, path: str, operation: str, upto: int) -> list[str]:
+        """Where the committed transactions of one kind have written."""
+        done = self.commits().where((F.col("operation") == operation) & (F.col("version") <= upto))
+        return [f"{path}/_txn={r['txn']}" for r in done.select("txn").distinct().orderBy("txn").collect()]
+
     def _committed_rows(self, upto: int) -> DataFrame:
-        return self.spark.read.parquet(self.rows_path).where(F.col("_version") <= upto).drop("_txn")
+        return self.spark.read.parquet(*self._folders(self.rows_path, "write", upto))
 
     def _committed_updates(self, upto: int) -> DataFrame:
-        if not fs.has_data_files(self.spark, self.updates_path):
+        folders = self._folders(self.updates_path, "update", upto)
+        if not folders:
             return self.spark.createDataFrame([], UPDATE_SCHEMA)
-        return (
-            self.spark.read.schema(UPDATE_SCHEMA).parquet(self.updates_path).where(F.col("_version") <= upto)
-        )
+        return self.spark.read.schema(UPDATE_SCHEMA).parquet(*folders).where(F.col("_version") <= upto)
 
     def _check(self, v: int | None) -> int:
         last = self.last_version()
@@ -116,19 +120,21 @@ class VersionedTable:
             raise UnknownVersionError(f"version {v} does not exist (versions 0 to {last})")
         return int(v)
 
-    def _commit(self, txn: int, rows: DataFrame) -> None:
-        write_batch_partition(rows.withColumn("_txn", F.lit(txn).cast("long")), self.commits_path, "_txn")
+    def _commit(self, txn: str, rows: DataFrame) -> None:
+        """One file, so that a transaction becomes visible as a whole."""
+        rows = rows.withColumns({"committed_at": F.current_timestamp(), "txn": F.lit(txn)})
+        rows.coalesce(1).write.parquet(f"{self.commits_path}/_txn={txn}")
 
     # -- writes ----------------------------------------------------------------
     def write(self, df: DataFrame) -> int:
         """Insert the rows of `df` as the next version; returns that version."""
         last = self.last_version()
-        v = 0 if last is None else last + 1
-        stamped = df.withColumn("_version", F.lit(v).cast("long")).withColumn("_txn", F.lit(v).cast("long"))
-        write_batch_partition(stamped, self.rows_path, "_txn")
-        n = self.spark.read.parquet(self.rows_path).where(F.col("_txn") == v).count()
-        commit = self.spark.createDataFrame([(v, "write", None, n, 0)], "version long, operation string, op_id long, rows_inserted long, rows_updated long")
-        self._commit(v, commit.withColumn("committed_at", F.current_timestamp()))
+        v, txn = 0 if last is None else last + 1, f"t{uuid.uuid4().hex}"
+        folder = f"{self.rows_path}/_txn={txn}"
+        df.withColumn("_version", F.lit(v).cast("long")).write.parquet(folder)
+        n = self.spark.read.parquet(folder).count()
+        row = "version long, operation string, op_id long, rows_inserted long, rows_updated long"
+        self._commit(txn, self.spark.createDataFrame([(v, "write", None, n, 0)], row))
         return v
 
     def update_by_key(
@@ -159,18 +165,13 @@ class VersionedTable:
         matched = updates.join(counts, updates[key] == counts["_k"]).drop("_k")
         seq = with_sequence(matched, order, "version", start=last + 1).persist()
         try:
-            txn = last + 1
-            write_batch_partition(
-                seq.select(
-                    F.col("version").alias("_version"),
-                    F.col(key).cast("long").alias("_key"),
-                    F.col(column).alias("_column"),
-                    F.col(value).cast("string").alias("_value"),
-                    F.lit(txn).cast("long").alias("_txn"),
-                ),
-                self.updates_path,
-                "_txn",
-            )
+            txn = f"t{uuid.uuid4().hex}"
+            seq.select(
+                F.col("version").alias("_version"),
+                F.col(key).cast("long").alias("_key"),
+                F.col(column).alias("_column"),
+                F.col(value).cast("string").alias("_value"),
+            ).write.parquet(f"{self.updates_path}/_txn={txn}")
             self._commit(
                 txn,
                 seq.select(
@@ -179,7 +180,6 @@ class VersionedTable:
                     F.col(op_id).cast("long").alias("op_id"),
                     F.lit(0).cast("long").alias("rows_inserted"),
                     F.col("rows_updated").cast("long"),
-                    F.current_timestamp().alias("committed_at"),
                 ),
             )
         finally:
@@ -262,45 +262,28 @@ class VersionedTable:
             F.col("_version").alias("commit_version"), F.lit("insert").alias("change_type"), self.key, *names
         )
 
-        upd_all = self._committed_updates(b).withColumnRenamed("_key", self.key)
-        touched = upd_all.where(F.col("_version") >= a)
-        tkeys = touched.select(self.key).distinct()
-        upd_k = upd_all.join(tkeys, self.key, "left_semi")
-        # The value the updated column had before each update, from the same column's previous update.
-        wcol = Window.partitionBy(self.key, "_column").orderBy("_version")
-        prev = upd_k.withColumn("_prev", F.lag(F.struct(F.col("_value").alias("v"))).over(wcol)).join(
-            touched.select(self.key, "_version"), [self.key, "_version"], "left_semi"
-        )
-        # Every column's newest update at or before each touched version (an as-of lookup by window).
-        grid = touched.select(self.key, "_version", F.explode(F.array(*[F.lit(c) for c in names])).alias("_column"))
-        events = upd_k.select(
-            self.key, "_column", "_version", F.lit(0).alias("_kind"), F.struct(F.col("_value").alias("v")).alias("_upd")
-        ).unionByName(
-            grid.select(self.key, "_column", "_version", F.lit(1).alias("_kind"), F.lit(None).cast("struct<v:string>").alias("_upd"))
-        )
-        wasof = (
-            Window.partitionBy(self.key, "_column")
-            .orderBy("_version", "_kind")
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        )
-        asof = events.withColumn("_after", F.last("_upd", ignorenulls=True).over(wasof)).where("_kind = 1")
-        state = asof.groupBy(self.key, "_version").agg(
-            *[F.max(F.when(F.col("_column") == c, F.col("_after"))).alias(f"_a_{c}") for c in names]
-        )
-        state = state.join(
-            prev.select(self.key, "_version", F.col("_column").alias("_cu"), "_prev"), [self.key, "_version"]
-        )
-        state = state.withColumnRenamed("_version", "_u")
-        images = rows.join(state, self.key).where(F.col("_version") < F.col("_u"))
-
-        def image(kind: str) -> DataFrame:
-            sel = []
-            for c, t in cols:
-                after = F.col(f"_a_{c}")
-                src = after if kind == "update_postimage" else F.when(F.col("_cu") == c, F.col("_prev")).otherwise(after)
-                sel.append(F.when(src.isNotNull(), typed_value(src.getField("v"), t)).otherwise(F.col(c)).alias(c))
-            return images.select(
-                F.col("_u").alias("commit_version"), F.lit(kind).alias("change_type"), self.key, *sel
-            )
+        updates = self._committed_updates(b).withColumnsRenamed({"_key": self.key, "_version": "_u"})
+        touched = updates.where(F.col("_u") >= a).select(self.key).distinct()
+        # An update changes only rows inserted before it, so each insert version of a key has its own state.
+        inserted = rows.join(touched, self.key, "left_semi").select(self.key, "_version").distinct()
+        events = inserted.join(updates, self.key).where(F.col("_u") > F.col("_version"))
+        order = Window.partitionBy(self.key, "_version").orderBy("_u")
+        upto = {
+            "_a": order.rowsBetween(Window.unboundedPreceding, Window.currentRow),
+            "_b": order.rowsBetween(Window.unboundedPreceding, -1),
+        }
+        new = {c: F.when(F.col("_column") == c, F.struct(F.col("_value").alias("v"))) for c in names}
+        state = events.select(
+            self.key, "_version", "_u",
+            *[F.last(new[c], ignorenulls=True).over(w).alias(f"{at}_{c}") for at, w in upto.items() for c in names],
+        ).where(F.col("_u") >= a)
+
+        def image(kind: str, at: str) -> Column:
+            values = [
+                F.when(F.col(f"{at}_{c}").isNotNull(), typed_value(F.col(f"{at}_{c}.v"), t)).otherwise(F.col(c)).alias(c)
+                for c, t in cols
+            ]
+            return F.struct(F.col("_u").alias("commit_version"), F.lit(kind).alias("change_type"), self.key, *values)
 
-        return inserts.unionByName(image("update_preimage")).unionByName(image("update_postimage"))
+        images = F.array(image("update_preimage", "_b"), image("update_postimage", "_a"))
+        return inserts.unionByName(rows.join(state, [self.key, "_version"]).select(F.inline(images)))

@@ -8,6 +8,8 @@ from the data are resolved with a one-row query first.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,7 +22,7 @@ from velocast.operators.children import extract_components
 from velocast.operators.decode import filter_by_key
 from velocast.operators.graph import connected_components
 from velocast.operators.reports import approx_quantiles, top_k
-from velocast.operators.state import consecutive_versions, distinct_versions, latest_state
+from velocast.operators.state import consecutive_versions, distinct_versions, latest_order, latest_state
 from velocast.plans.common import bikes
 from velocast.schemas import THEFT_FIELDS, struct_of
 
@@ -100,6 +102,24 @@ def top_stolen_manufacturers(spark: SparkSession, base_dir: str, k: int = 20) ->
     )
 
 
+def stale_bikes(spark: SparkSession, base_dir: str, cutoff: datetime | None = None) -> DataFrame:
+    """Bikes still reported stolen that no message has mentioned since `cutoff`.
+
+    By default the cut-off is 30 days before the newest valid message.
+    """
+    messages = bikes(spark, base_dir, ["stolen", "status", "registration_updated_at"])
+    state = messages.groupBy("id").agg(
+        F.max_by(F.struct("registration_updated_at", "status", "stolen"), latest_order()).alias("s"),
+        F.max("ts").alias("last_message_at"),
+    )
+    if cutoff is None:
+        top = state.agg(F.max("last_message_at").alias("at")).first()["at"]
+        cutoff = top and top - timedelta(days=30)
+    return state.where(F.col("s.stolen") & (F.col("last_message_at") < F.lit(cutoff))).select(
+        "id", "last_message_at", "s.registration_updated_at", "s.status"
+    )
+
+
 def recovered_bikes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bikes once reported stolen whose newest record says they are not stolen."""
     cur = _latest(

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velocast.functions.text import status_class
+from velocast.functions.text import is_2xx, status_class
 from velocast.functions.time import utc_date, utc_hour
+from velocast.operators.decode import parse_envelope
 from velocast.operators.feeder import (
     check_urls,
     detail_requests,
@@ -52,7 +53,7 @@ def _check_recorded_urls(polls: DataFrame, fetches: DataFrame) -> None:
         raise ValueError(f"the {row[0][0]} URL is empty")
 
 
-def poll_registry(spark: SparkSession, base_dir: str, sink_fmt: str = "text", **sink_options) -> DataFrame:
+def poll_registry(spark: SparkSession, base_dir: str, sink_fmt: str = "json", **sink_options) -> DataFrame:
     """One poll end to end: search, hits, details, publish successful bodies, record outcomes.
 
     The fetch results of successful polls are stored once, then both the
@@ -81,7 +82,7 @@ def live_poll(
     fetch=None,
     poll_id: int = 0,
     partitions: int | None = None,
-    sink_fmt: str = "text",
+    sink_fmt: str = "json",
     **sink_options,
 ) -> DataFrame:
     """One live poll: request the search page, fetch every hit's detail, publish, judge.
@@ -138,6 +139,24 @@ def new_bikes_per_poll(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def refetch_queue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bikes whose newest detail request failed, with how often it failed since the last success.
+
+    A request succeeds with a 2xx status and a body that is a usable bike message. Counting the
+    failures takes two aggregations, so no task holds all requests of a bike.
+    """
+    fetches = _fetches(spark, base_dir).select("bike_ref", "request_id", "requested_at", "status", "body").distinct()
+    bike = parse_envelope(F.col("body").cast("binary"), ["id"]).getField("bike").getField("id")
+    ok = F.coalesce(is_2xx(F.col("status")) & bike.isNotNull(), F.lit(False))
+    judged = fetches.select("bike_ref", F.struct("requested_at", "request_id", "status").alias("r"), ok.alias("ok"))
+    success = judged.where("ok").groupBy("bike_ref").agg(F.max("r").alias("success"))
+    failed = judged.where("NOT ok").join(success, "bike_ref", "left").where("success IS NULL OR r > success")
+    queue = failed.groupBy("bike_ref").agg(
+        F.max("r").alias("r"), F.count(F.lit(1)).alias("failures"), F.max("success.requested_at").alias("last_success_at")
+    )
+    return queue.select("bike_ref", "r.request_id", "r.requested_at", "r.status", "failures", "last_success_at")
+
+
 def search_presence(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per bike id on search pages: polls listing it, first and last time seen."""
     hits = search_hits(_pages(spark, base_dir), ("poll_id", "polled_at")).where(F.col("bike_id").isNotNull())

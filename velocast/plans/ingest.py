@@ -13,8 +13,8 @@ from velocast.operators.reports import grouped_report
 from velocast.plans.common import built_once, feed, feed_location
 from velocast.schemas import BIKE_FIELDS, COMPONENT_FIELDS, IMAGE_FIELDS, SCALAR_BIKE_KEYS, THEFT_FIELDS
 from velocast.session import scratch_dir
-from velocast.sources.tables import table_scan
-from velocast.streaming.ingest import TABLES, backfill, read_table_or_empty
+from velocast.sources.topic import topic_batch
+from velocast.streaming.ingest import TABLES, backfill_batch, catch_up, read_table_or_empty
 
 BIKE_TABLE_COLUMNS = ["partition", "offset", *SCALAR_BIKE_KEYS]
 INGEST_COLUMNS = {
@@ -33,7 +33,7 @@ INGEST_COLUMNS = {
 }
 
 
-def run_backfill(spark: SparkSession, base_dir: str, tables=TABLES, **source_options) -> str:
+def run_ingest(spark: SparkSession, base_dir: str, tables=TABLES, **source_options) -> str:
     """Ingest the whole topic into a fresh location; returns that location.
 
     The stored tables are built once per application and input: the jobs that
@@ -42,7 +42,7 @@ def run_backfill(spark: SparkSession, base_dir: str, tables=TABLES, **source_opt
 
     def build() -> str:
         root = scratch_dir(spark, "ingest")
-        backfill(
+        catch_up(
             spark, feed_location(base_dir), f"{root}/tables", f"{root}/checkpoint", tables=tables, **source_options
         )
         return f"{root}/tables"
@@ -57,7 +57,7 @@ def decode_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ingest_table(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
-    out = run_backfill(spark, base_dir)
+    out = run_ingest(spark, base_dir)
     return read_table_or_empty(spark, out, table).select(*INGEST_COLUMNS[table])
 
 
@@ -84,14 +84,14 @@ def ingest_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def backfill_bikes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Batch backfill of all five tables; returns the bikes rows without load stamps."""
-    out = run_backfill(spark, base_dir)
+    out = scratch_dir(spark, "backfill")
+    backfill_batch(topic_batch(spark, feed_location(base_dir)), out)
     return read_table_or_empty(spark, out, "bikes").select(*BIKE_TABLE_COLUMNS)
 
 
 def bike_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Total messages and messages per cycle type and per model year, from the stored bikes table."""
-    out = run_backfill(spark, base_dir, tables=("bikes",))
-    stored = table_scan(spark, f"{out}/bikes")
+    stored = read_table_or_empty(spark, run_ingest(spark, base_dir), "bikes")
     return grouped_report(stored, ["type_of_cycle", "year"])
 
 

@@ -62,10 +62,11 @@ def dedup_within_watermark(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def arrivals_per_hour_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Hourly windows of record arrivals, emitted once the watermark closes them."""
-    out = _run(spark, base_dir, "arrivals", lambda r, o, c: jobs.start_hourly_arrivals(r, o, c, trigger=AVAILABLE_NOW))
-    return jobs.read_changelog(spark, out, "window_start timestamp, window_end timestamp, records bigint").select(
-        "window_start", "window_end", F.col("records").cast("long")
+    """Hourly windows of record arrivals, those still open at the end of the input included."""
+    out = _run(spark, base_dir, "arrivals", lambda r, o, c: jobs.start_hourly_arrivals(r, o, c, trigger=AVAILABLE_NOW, mode="update"))
+    keys = ["window_start", "window_end"]
+    return jobs.read_current(spark, out, keys, "window_start timestamp, window_end timestamp, records bigint").select(
+        *keys, F.col("records").cast("long")
     )
 
 

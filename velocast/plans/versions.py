@@ -142,6 +142,26 @@ def bikes_change_feed(spark: SparkSession, base_dir: str, a: int = 0, b: int | N
     return feed.select(F.col("commit_version").cast("long"), "change_type", *VERSION_COLUMNS)
 
 
+def edit_audit_trail(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every row that an applied edit updated, with the field before and after, who asked and when."""
+    table, outcomes = build_bike_table(spark, base_dir)
+    edits = read_table(spark, base_dir, "bike_edits").select("edit_id", "actor", "requested_at", "field").distinct()
+    applied = outcomes.where("outcome = 'applied'").select("edit_id", "version").join(edits, "edit_id")
+    fields = F.create_map(*[x for c in EDITABLE_FIELDS for x in (F.lit(c), F.col(c).cast("string"))])
+    changes = table.change_feed().where("change_type != 'insert'").select(
+        F.col("commit_version").alias("version"), "change_type", *ROW_KEY, "id", fields.alias("fields")
+    )
+    value = F.try_element_at("fields", F.col("field"))
+    return (
+        changes.join(applied, "version")
+        .groupBy("edit_id", "version", "actor", "requested_at", *ROW_KEY, "id", "field")
+        .agg(
+            F.max(F.when(F.col("change_type") == "update_preimage", value)).alias("old_value"),
+            F.max(F.when(F.col("change_type") == "update_postimage", value)).alias("new_value"),
+        )
+    )
+
+
 def preview_snapshot(spark: SparkSession, base_dir: str, v: int = 0, n: int = 5) -> DataFrame:
     """The first n rows of version v by (partition, offset), ranked from 1."""
     table, _ = build_bike_table(spark, base_dir)

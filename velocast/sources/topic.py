@@ -10,11 +10,17 @@ with the same columns: partition, offset, ts, key, value and topic.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from velocast.schemas import TOPIC_RECORD
 from velocast.sources import fs
 
 
+def kafka_records(frame: DataFrame) -> DataFrame:
+    """Rows of Spark's Kafka source with the columns of a topic record."""
+    return frame.select("partition", "offset", F.col("timestamp").alias("ts"), "key", "value", "topic")
+
+
 def topic_stream(spark: SparkSession, location: str | None = None, fmt: str = "parquet", **options) -> DataFrame:
     """Subscribe to the topic from its earliest record as a streaming DataFrame.
 
@@ -25,7 +31,7 @@ def topic_stream(spark: SparkSession, location: str | None = None, fmt: str = "p
     reader = spark.readStream.format(fmt)
     if fmt == "kafka":
         options.setdefault("startingOffsets", "earliest")
-        return reader.options(**options).load()
+        return kafka_records(reader.options(**options).load())
     location = location.rstrip("/")
     if fs.is_file(spark, location):
         parent, name = location.rsplit("/", 1)
@@ -40,15 +46,15 @@ def topic_batch(spark: SparkSession, location: str | None = None, fmt: str = "pa
     if fmt == "kafka":
         options.setdefault("startingOffsets", "earliest")
         options.setdefault("endingOffsets", "latest")
-        return reader.options(**options).load()
+        return kafka_records(reader.options(**options).load())
     return reader.schema(TOPIC_RECORD).options(**options).load(location)
 
 
-def publish(df: DataFrame, location: str | None = None, fmt: str = "text", **options) -> None:
+def publish(df: DataFrame, location: str | None = None, fmt: str = "json", **options) -> None:
     """Publish the `value` column as topic messages without a key.
 
-    `fmt="kafka"` sends to a topic (options carry broker and topic); `text`
-    appends one line per message to a folder. A sink that cannot be written
+    `fmt="kafka"` sends to a topic (options carry broker and topic); a file
+    format appends to a folder, by default as JSON lines, which keep line breaks inside a message. A sink that cannot be written
     raises, so the job fails instead of reporting success.
     """
     out = df.select("value")

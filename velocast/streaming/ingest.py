@@ -14,9 +14,8 @@ Restart safety:
 * a new (empty) checkpoint refuses an output location that already holds
   data, since its batch ids would start again at 0 and overwrite it.
 
-A batch backfill is the same query run with `availableNow`: it processes all
-records present at start in bounded micro-batches and stops, so its tables are
-equal to what the continuous ingest writes.
+The same query run with `availableNow` catches up with all records present at start
+and stops. `backfill_batch` writes the same tables from a whole topic as one batch job.
 """
 
 from __future__ import annotations
@@ -30,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from velocast.operators.children import extract_components, extract_images, extract_theft_records
-from velocast.operators.decode import bikes_of, decode_feed, rejects_of, spread_small_input, stamp_batch
+from velocast.operators.decode import bikes_of, decode_feed, rejects_of, stamp_batch
 from velocast.schemas import TOPIC_RECORD
 from velocast.sources import fs
 from velocast.sources.tables import write_batch_partition
@@ -41,32 +40,23 @@ BIKES_CARRY: tuple[str, ...] = ("partition", "offset", "ts")
 
 OnWritten = Callable[[str, int], None]
 
-# Default caps on one backfill micro-batch (see `backfill`).
-DEFAULT_MAX_FILES = 256
-DEFAULT_MAX_OFFSETS = 20_000_000
 
+def decoded_records(records: DataFrame) -> DataFrame:
+    """Decoded topic records; raw values are kept only for rejected ones."""
+    decoded = decode_feed(records, carry=BIKES_CARRY)
+    return decoded.withColumn("value", F.when(~F.col("valid"), F.col("value")))
 
-def batch_tables(batch: DataFrame, persist: bool = True) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Decode one batch of topic records and derive the five tables from it.
 
-    Returns the decoded frame, persisted when several tables will read it (the
-    caller unpersists it), and the table frames. Raw values are kept only for
-    rejected records.
-    """
-    decoded = decode_feed(spread_small_input(batch), carry=BIKES_CARRY).withColumn(
-        "value", F.when(~F.col("valid"), F.col("value"))
-    )
-    if persist:
-        decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
+def tables_of(decoded: DataFrame) -> dict[str, DataFrame]:
+    """The five tables of decoded records."""
     valid = decoded.where("valid")
-    frames = {
+    return {
         "bikes": bikes_of(decoded, carry=BIKES_CARRY),
         "theft_records": extract_theft_records(valid),
         "images": extract_images(valid),
         "components": extract_components(valid),
         "rejects": rejects_of(decoded),
     }
-    return decoded, frames
 
 
 def write_micro_batch(
@@ -78,7 +68,10 @@ def write_micro_batch(
 ) -> None:
     """Write one micro-batch to every table, in order, with one load time."""
     loaded_at = datetime.now(timezone.utc)
-    decoded, frames = batch_tables(batch, persist=len(tables) > 1)
+    decoded = decoded_records(batch)
+    if len(tables) > 1:
+        decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
+    frames = tables_of(decoded)
     try:
         for name in tables:
             write_batch_partition(stamp_batch(frames[name], batch_id, loaded_at), f"{out_dir}/{name}")
@@ -89,7 +82,8 @@ def write_micro_batch(
 
 
 def checkpoint_is_new(spark: SparkSession, checkpoint: str) -> bool:
-    return not fs.has_data_files(spark, f"{checkpoint}/commits")
+    """True until a first micro-batch has been planned; its offsets are logged before it runs."""
+    return not fs.has_data_files(spark, f"{checkpoint}/offsets")
 
 
 def guard_output(spark: SparkSession, out_dir: str, checkpoint: str, tables: Sequence[str]) -> None:
@@ -134,7 +128,7 @@ def start_ingest(
     return writer.start()
 
 
-def backfill(
+def catch_up(
     spark: SparkSession,
     topic_location: str,
     out_dir: str,
@@ -144,21 +138,32 @@ def backfill(
     on_written: OnWritten | None = None,
     **source_options,
 ) -> None:
-    """Ingest every record present at start, in bounded micro-batches, then stop.
+    """Stream every record present at start into the tables, then stop.
 
-    Each micro-batch is decoded once and kept while its five tables are
-    written, so its size is capped: by default 256 files of a file export, or
-    20 million records of a Kafka topic, unless the caller sets a limit.
+    Source options such as `maxFilesPerTrigger` or `maxOffsetsPerTrigger` set the size of a micro-batch.
     """
-    if fmt == "kafka":
-        source_options.setdefault("maxOffsetsPerTrigger", str(DEFAULT_MAX_OFFSETS))
-    else:
-        source_options.setdefault("maxFilesPerTrigger", str(DEFAULT_MAX_FILES))
     records = topic_stream(spark, topic_location, fmt=fmt, **source_options)
     q = start_ingest(records, out_dir, checkpoint, {"availableNow": True}, tables, on_written)
     q.awaitTermination()
 
 
+def backfill_batch(records: DataFrame, out_dir: str, tables: Sequence[str] = TABLES) -> None:
+    """Write the tables from a whole topic in one batch job.
+
+    The decoded records are stored once beside the tables, in the same shared storage, and every
+    table is written from there. The output must not hold any of the tables yet.
+    """
+    spark = records.sparkSession
+    taken = [t for t in tables if fs.has_data_files(spark, f"{out_dir}/{t}")]
+    if taken:
+        raise ValueError(f"output {out_dir} already holds {', '.join(taken)}")
+    loaded_at = datetime.now(timezone.utc)
+    decoded_records(records).write.parquet(f"{out_dir}/decoded")
+    frames = tables_of(spark.read.parquet(f"{out_dir}/decoded"))
+    for name in tables:
+        write_batch_partition(stamp_batch(frames[name], 0, loaded_at), f"{out_dir}/{name}")
+
+
 def read_ingested(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
     """A stored ingest table with `batch_id` typed as bigint."""
     df = spark.read.parquet(f"{out_dir}/{table}")
@@ -168,8 +173,7 @@ def read_ingested(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
 def table_schema(spark: SparkSession, table: str):
     """Schema of a stored ingest table, derived from the operators themselves."""
     empty = spark.createDataFrame([], TOPIC_RECORD)
-    _decoded, frames = batch_tables(empty, persist=False)
-    return stamp_batch(frames[table], 0, datetime.now(timezone.utc)).schema
+    return stamp_batch(tables_of(decoded_records(empty))[table], 0, datetime.now(timezone.utc)).schema
 
 
 def read_table_or_empty(spark: SparkSession, out_dir: str, table: str) -> DataFrame:

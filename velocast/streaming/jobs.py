@@ -21,6 +21,7 @@ from velocast.operators.decode import valid_bikes
 from velocast.operators.state import latest_order
 from velocast.sources import fs
 from velocast.sources.tables import write_batch_partition
+from velocast.streaming.ingest import checkpoint_is_new
 
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
 
@@ -54,6 +55,9 @@ def read_current(spark: SparkSession, location: str, keys: Sequence[str], schema
 def _start(df: DataFrame, location: str, checkpoint: str, mode: str, trigger: dict | None, name: str | None) -> StreamingQuery:
     if not checkpoint:
         raise ValueError("a streaming job needs a checkpoint location")
+    spark = df.sparkSession
+    if checkpoint_is_new(spark, checkpoint) and fs.has_data_files(spark, location):
+        raise ValueError(f"output {location} already holds data but checkpoint {checkpoint} is new")
     w = (
         df.writeStream.foreachBatch(write_changelog(location))
         .outputMode(mode)
@@ -134,11 +138,14 @@ def start_hourly_arrivals(
     window: str = "1 hour",
     trigger: dict | None = None,
     name: str | None = None,
+    mode: str = "append",
 ) -> StreamingQuery:
     """Hourly windows of record arrivals by record time.
 
-    Each window is emitted once, when the watermark (the newest record time
-    minus `delay`) passes its end; records older than the watermark are dropped.
+    In `append` mode each window is emitted once, when the watermark (the newest record time
+    minus `delay`) passes its end. In `update` mode a window is emitted whenever its count
+    changes, so the last windows are there too when the input ends; `read_current` gives the
+    newest count of each. Records older than the watermark are dropped.
     """
     counts = (
         records.select("ts")
@@ -147,7 +154,7 @@ def start_hourly_arrivals(
         .agg(F.count(F.lit(1)).alias("records"))
         .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "records")
     )
-    return _start(counts, location, checkpoint, "append", trigger, name)
+    return _start(counts, location, checkpoint, mode, trigger, name)
 
 
 def start_json_folder(
