@@ -12,6 +12,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -95,7 +96,8 @@ class Encoder:
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.place: dict[int, int] = {}
+        self.known = np.zeros(0, np.uint64)  # hashes of the words seen, sorted
+        self.place = np.zeros(0, np.int64)  # and where `at` has each
         self.ids = np.zeros(0, np.uint32)
         self.at = np.zeros(1, np.int64)
 
@@ -103,18 +105,26 @@ class Encoder:
         """All ids, each text's followed by `end`, and how many each text has."""
         words = find_words(texts)
         names, first, kind = np.unique(words.hash, return_index=True, return_inverse=True)
-        if len(self.place) > 2_000_000:
-            self.place, self.ids, self.at = {}, self.ids[:0], self.at[:1]
-        new = [i for i, h in enumerate(names.tolist()) if h not in self.place]
-        if new:
+        if len(self.known) > 2_000_000:
+            self.known, self.place, self.ids, self.at = self.known[:0], self.place[:0], self.ids[:0], self.at[:1]
+        to = np.searchsorted(self.known, names)
+        seen = np.zeros(len(names), bool)
+        near = to < len(self.known)
+        seen[near] = self.known[to[near]] == names[near]
+        new = np.flatnonzero(~seen)
+        if len(new):
             raw = words.data.tobytes()
-            pieces = [raw[words.start[first[i]] : words.end[first[i]]].decode() for i in new]
-            found = [e.ids for e in self.tokenizer.encode_batch(pieces, add_special_tokens=False)]
-            self.place.update(zip(names[new].tolist(), range(len(self.place), len(self.place) + len(new)), strict=True))
-            self.ids = np.concatenate([self.ids, *[np.array(f, np.uint32) for f in found]])
-            self.at = np.concatenate([self.at, self.at[-1] + np.cumsum([len(f) for f in found])])
-        row = np.array([self.place[h] for h in names.tolist()], np.int64)[kind] if len(names) else kind.astype(np.int64)
-        size = self.at[row + 1] - self.at[row] if len(row) else np.zeros(0, np.int64)
+            begins, ends = words.start[first[new]].tolist(), words.end[first[new]].tolist()
+            pieces = [raw[a:b].decode() for a, b in zip(begins, ends, strict=True)]
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+            sizes = np.fromiter(map(len, found), np.int64, len(found))
+            more = np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
+            self.known = np.insert(self.known, to[new], names[new])
+            self.place = np.insert(self.place, to[new], len(self.at) - 1 + np.arange(len(new)))
+            self.ids = np.concatenate([self.ids, more])
+            self.at = np.concatenate([self.at, self.at[-1] + np.cumsum(sizes)])
+        row = self.place[np.searchsorted(self.known, names)][kind]
+        size = self.at[row + 1] - self.at[row]
         per_text = np.bincount(words.doc, weights=size, minlength=len(texts)).astype(np.int64) + 1
         out = np.full(int(per_text.sum()), end, np.uint32)
         # Where each word's ids go: one place later for every text that ended before.
