@@ -127,10 +127,9 @@ class Encoder:
         size = self.at[row + 1] - self.at[row]
         per_text = np.bincount(words.doc, weights=size, minlength=len(texts)).astype(np.int64) + 1
         out = np.full(int(per_text.sum()), end, np.uint32)
-        # Where each word's ids go: one place later for every text that ended before.
-        to = np.cumsum(size) - size + words.doc
-        within = np.arange(int(size.sum())) - np.repeat(np.cumsum(size) - size, size)
-        out[np.repeat(to, size) + within] = self.ids[np.repeat(self.at[row], size) + within]
+        # Each word's ids go one place later for every text that ended before.
+        every = np.arange(int(size.sum()))
+        out[every + np.repeat(words.doc, size)] = self.ids[every + np.repeat(self.at[row] - np.cumsum(size) + size, size)]
         return out, per_text
 
 
