@@ -9,6 +9,7 @@ document's symbols begin, so one document can be decoded without the others.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -136,6 +137,7 @@ class Encoder:
 @lru_cache(maxsize=1)
 def _encoder(tokenizer: str) -> Encoder:
     """One encoder for all tasks of a worker process."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # every core has a task already
     return Encoder(tokenizer)
 
 
