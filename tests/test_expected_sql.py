@@ -55,6 +55,10 @@ CASES = [
     ("bikes_change_feed", versions.bikes_change_feed, versions.BIKES_CHANGE_FEED_SQL),
     ("preview_snapshot", versions.preview_snapshot, versions.PREVIEW_SNAPSHOT_SQL),
     ("update_bike_where", versions.update_bike_where, versions.UPDATE_BIKE_WHERE_SQL),
+    ("clean_bike_text", versions.clean_bike_text, versions.CLEAN_BIKE_TEXT_SQL),
+    ("corrected_bikes", versions.corrected_bikes, versions.CORRECTED_BIKES_SQL),
+    ("open_thefts_daily", current.open_thefts_daily, current.OPEN_THEFTS_DAILY_SQL),
+    ("registry_to_tables", feeder.registry_to_tables, feeder.REGISTRY_TO_TABLES_SQL),
 ]
 
 

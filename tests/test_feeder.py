@@ -36,7 +36,7 @@ def test_outcomes_of_each_case(spark):
     page = json.dumps({"bikes": [{"id": 1}, {"id": 2}, {"id": 2}]})
     polls = spark.createDataFrame(
         [(1, None, None), (2, 503, "<html>busy</html>"), (3, 200, '{"bikes":[]}'), (4, 200, page),
-         (5, 200, page), (6, 200, page[:10])],
+         (5, 200, page), (6, 200, page[:10]), (7, 200, page)],
         POLLS,
     )
     pages = parse_search_pages(polls)
@@ -49,6 +49,7 @@ def test_outcomes_of_each_case(spark):
     assert got == {
         1: ("search_failed", None, 0, 0), 2: ("search_failed", None, 0, 0), 3: ("search_empty", 0, 0, 0),
         4: ("detail_failed", 3, 2, 1), 5: ("ok", 3, 3, 0), 6: ("search_failed", None, 0, 0),
+        7: ("detail_failed", 3, 0, 3),
     }
     hits = search_hits(pages).where("poll_id = 4").orderBy("pos").collect()
     assert [(h["pos"], h["bike_id"]) for h in hits] == [(0, 1), (1, 2), (2, 2)]

@@ -148,3 +148,14 @@ def test_compacted_current_bikes_equal_changelog_reading(spark, data_dir, tmp_ro
     assert compacted.count() == current.count() == current.select("id").distinct().count()
     assert compacted.exceptAll(current.select(*compacted.columns)).count() == 0
     assert jobs.read_changelog(spark, out).count() >= compacted.count()
+
+
+def test_repeated_batches_replace_their_rows_in_catalog_tables(spark, tmp_root):
+    from velocast.sources.tables import write_table_partition
+
+    database = tmp_root.rsplit("/", 1)[1].replace("-", "_")
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{tmp_root}'")
+    for batch, ids in [(0, [1, 2]), (1, [3]), (1, [3, 4])]:
+        rows = spark.createDataFrame([(i,) for i in ids], "id long").withColumn("batch_id", F.lit(batch).cast("long"))
+        write_table_partition(rows, f"{database}.bikes")
+    assert sorted((r["batch_id"], r["id"]) for r in spark.table(f"{database}.bikes").collect()) == [(0, 1), (0, 2), (1, 3), (1, 4)]

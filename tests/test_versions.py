@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from velocast.operators.versions import UnknownVersionError, VersionedTable
 from velocast.plans.versions import apply_bike_edits, edit_audit_trail, edit_outcomes
@@ -187,3 +188,37 @@ def test_apply_bike_edits_versions(spark, data_dir):
     assert versions == list(range(1, len(versions) + 1))
     assert all(r["rows_updated"] == 0 and r["version"] is None for r in rows if r["outcome"] != "applied")
     assert out.select("edit_id").distinct().count() == len(rows)
+
+
+def test_conditional_update_between_updates_by_key(spark, tmp_root):
+    table = VersionedTable(spark, tmp_root, key="id")
+    rows = [(0, 0, 1, " a", 2001, True), (0, 1, 1, "b", None, None), (0, 2, 2, None, 1999, False)]
+    table.write(spark.createDataFrame(rows, SCHEMA))
+
+    def set_name(op, key, name):
+        edit = spark.createDataFrame([(op, key, "name", name)], "op long, k long, col string, val string")
+        table.update_by_key(edit, ["op"], "op", "k", "col", "val")
+
+    set_name(1, 2, " c ")
+    older = F.col("year") < 2005
+    assert table.update_where(older, {"name": F.trim("name"), "year": F.col("year") + 10}) == 2
+    assert table.update_where(F.col("name").startswith(" "), {"name": F.trim("name")}) is None
+    set_name(3, 1, "d")
+    states = [sorted(tuple(r[c] for c in ["offset", "name", "year"]) for r in table.snapshot(v).collect()) for v in range(4)]
+    assert states == [
+        [(0, " a", 2001), (1, "b", None), (2, None, 1999)],
+        [(0, " a", 2001), (1, "b", None), (2, " c ", 1999)],
+        [(0, "a", 2011), (1, "b", None), (2, "c", 2009)],
+        [(0, "d", 2011), (1, "d", None), (2, "c", 2009)],
+    ]
+    assert [r["rows_updated"] for r in table.history().orderBy("version").collect()] == [0, 1, 2, 2]
+    feed = table.change_feed(1).orderBy("commit_version", "offset", F.desc("change_type")).collect()
+    assert [(r["commit_version"], r["offset"], r["change_type"][7:], r["name"], r["year"]) for r in feed] == [
+        (1, 2, "preimage", None, 1999), (1, 2, "postimage", " c ", 1999),
+        (2, 0, "preimage", " a", 2001), (2, 0, "postimage", "a", 2011),
+        (2, 2, "preimage", " c ", 1999), (2, 2, "postimage", "c", 2009),
+        (3, 0, "preimage", "a", 2011), (3, 0, "postimage", "d", 2011),
+        (3, 1, "preimage", "b", None), (3, 1, "postimage", "d", None),
+    ]
+    with pytest.raises(ValueError):
+        table.update_where(older, {"id": F.lit(1)})

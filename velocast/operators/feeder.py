@@ -154,8 +154,7 @@ def poll_outcomes(pages: DataFrame, fetches: DataFrame) -> DataFrame:
 
     `fetches` holds one row per detail request (poll_id, pos, request_id, status).
     A poll fails its details when a hit position has no request, or a request has
-    no or a non-2xx status. `failed` counts hit positions without a 2xx request;
-    both counts are 0 for a poll without any request.
+    no or a non-2xx status. `failed` counts hit positions without a 2xx request.
     """
     ok = is_2xx(F.col("status"))
     per_poll = fetches.groupBy("poll_id").agg(
@@ -173,14 +172,13 @@ def poll_outcomes(pages: DataFrame, fetches: DataFrame) -> DataFrame:
     j = p.join(per_poll, "poll_id", "left").join(pos_counts, "poll_id", "left")
     requested = F.coalesce(F.col("_requested"), F.lit(0))
     ok_positions = F.coalesce(F.col("_ok_positions"), F.lit(0))
-    any_request = F.col("fetched_ok").isNotNull()
     outcome = (
         F.when(~F.col("search_ok"), F.lit("search_failed"))
         .when(F.col("hits") == 0, F.lit("search_empty"))
         .when((requested < F.col("hits")) | F.coalesce(F.col("_bad"), F.lit(False)), F.lit("detail_failed"))
         .otherwise(F.lit("ok"))
     )
-    failed = F.when(any_request & F.col("hits").isNotNull(), F.col("hits") - ok_positions).otherwise(F.lit(0))
+    failed = F.coalesce(F.col("hits") - ok_positions, F.lit(0))
     return j.select(
         "poll_id",
         outcome.alias("outcome"),

@@ -6,7 +6,7 @@ the greatest `registration_updated_at` (null lowest), ties broken by later
 distinct `(id, registration_updated_at)` pairs, each represented by its first
 arrival by `(ts, partition, offset)`.
 
-Both are single hash aggregations with `max_by`/`min_by` over an ordering
+Both are single aggregations with `max_by`/`min_by` over an ordering
 struct. They combine partially on the map side, so a bike that holds a large
 share of all messages never funnels its rows into one task.
 """

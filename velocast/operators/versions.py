@@ -5,6 +5,7 @@ Layout under `root`:
 * `rows/`    rows inserted by write commits, with `_version` (the inserting version);
 * `updates/` one row per committed update: `_version`, the key, the column set
   and its new value as text (cast to the column's type when read);
+* `replaced/` the new rows of conditional updates, each with the row it replaces;
 * `commits/` one row per version: version, operation, op_id, rows_inserted,
   rows_updated.
 
@@ -83,6 +84,10 @@ class VersionedTable:
     def updates_path(self) -> str:
         return f"{self.root}/updates"
 
+    @property
+    def replaced_path(self) -> str:
+        return f"{self.root}/replaced"
+
     @property
     def commits_path(self) -> str:
         return f"{self.root}/commits"
@@ -101,9 +106,25 @@ class VersionedTable:
         done = self.commits().where((F.col("operation") == operation) & (F.col("version") <= upto))
         return [f"{path}/_txn={r['txn']}" for r in done.select("txn").distinct().orderBy("txn").collect()]
 
-    def _committed_rows(self, upto: int) -> DataFrame:
+    def _inserted_rows(self, upto: int) -> DataFrame:
         return self.spark.read.parquet(*self._folders(self.rows_path, "write", upto))
 
+    def replaced_rows(self, upto: int) -> DataFrame | None:
+        """New rows of the conditional updates up to a version, with the old row in `_old`."""
+        folders = self._folders(self.replaced_path, "update_where", upto)
+        return self.spark.read.parquet(*folders) if folders else None
+
+    def _committed_rows(self, upto: int) -> DataFrame:
+        """Stored rows, with the version that replaced each in `_until`."""
+        rows, new = self._inserted_rows(upto), self.replaced_rows(upto)
+        if new is None:
+            return rows.withColumn("_until", F.lit(None).cast("long"))
+        gone = new.select("_old._version", "_old._row", F.col("_version").alias("_until"))
+        return rows.unionByName(new.drop("_old")).join(gone, ["_version", "_row"], "left")
+
+    def _current_rows(self, upto: int) -> DataFrame:
+        return self._committed_rows(upto).where("_until IS NULL").drop("_until")
+
     def _committed_updates(self, upto: int) -> DataFrame:
         folders = self._folders(self.updates_path, "update", upto)
         if not folders:
@@ -131,7 +152,8 @@ class VersionedTable:
         last = self.last_version()
         v, txn = 0 if last is None else last + 1, f"t{uuid.uuid4().hex}"
         folder = f"{self.rows_path}/_txn={txn}"
-        df.withColumn("_version", F.lit(v).cast("long")).write.parquet(folder)
+        marks = {"_version": F.lit(v).cast("long"), "_row": F.monotonically_increasing_id()}
+        df.withColumns(marks).write.parquet(folder)
         n = self.spark.read.parquet(folder).count()
         row = "version long, operation string, op_id long, rows_inserted long, rows_updated long"
         self._commit(txn, self.spark.createDataFrame([(v, "write", None, n, 0)], row))
@@ -156,7 +178,7 @@ class VersionedTable:
         # other row before the shuffle, and the small key set is broadcast.
         wanted = updates.select(F.col(key).cast("long").alias(self.key)).distinct()
         counts = (
-            self._committed_rows(last)
+            self._current_rows(last)
             .join(wanted, self.key, "left_semi")
             .groupBy(self.key)
             .agg(F.count(F.lit(1)).alias("rows_updated"))
@@ -188,14 +210,37 @@ class VersionedTable:
             F.col("op_id").alias(op_id), "version", "rows_updated"
         )
 
+    def update_where(self, condition: Column, changes: dict[str, Column]) -> int | None:
+        """Set columns of every row that meets `condition` to new values, all as one version.
+
+        The expressions see the row as it was. Returns the version, or None if no row meets
+        the condition. The key column can't be changed.
+        """
+        if self.key in changes:
+            raise ValueError(f"{self.key} is the key of the table and can't be changed")
+        last = self._check(None)
+        v, txn = last + 1, f"t{uuid.uuid4().hex}"
+        cols = self._columns(last)
+        new = [changes.get(c, F.col(c)).cast(t).alias(c) for c, t in cols]
+        old = F.struct("_version", "_row", *[c for c, _ in cols]).alias("_old")
+        marks = {"_version": F.lit(v).cast("long"), "_row": F.monotonically_increasing_id()}
+        folder = f"{self.replaced_path}/_txn={txn}"
+        self._state(last).where(condition).select(self.key, *new, old).withColumns(marks).write.parquet(folder)
+        n = self.spark.read.parquet(folder).count()
+        if not n:
+            return None
+        row = "version long, operation string, op_id long, rows_inserted long, rows_updated long"
+        self._commit(txn, self.spark.createDataFrame([(v, "update_where", None, 0, n)], row))
+        return v
+
     # -- reads -----------------------------------------------------------------
     def history(self) -> DataFrame:
         """One row per committed version, newest first."""
         return self.commits().orderBy(F.desc("version"))
 
     def _columns(self, upto: int) -> list[tuple[str, T.DataType]]:
-        rows = self._committed_rows(upto)
-        return [(f.name, f.dataType) for f in rows.schema.fields if f.name not in (self.key, "_version")]
+        rows = self._inserted_rows(upto)
+        return [(f.name, f.dataType) for f in rows.schema.fields if f.name not in (self.key, "_version", "_row")]
 
     def _overrides(self, rows: DataFrame, updates: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Newest update per (key, insert version, column) that is newer than the insert.
@@ -220,8 +265,10 @@ class VersionedTable:
 
     def snapshot(self, v: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The table as of version v (default: the newest); optionally only rows of `keys`."""
-        v = self._check(v)
-        rows = self._committed_rows(v)
+        return self._state(self._check(v), keys).drop("_version", "_row")
+
+    def _state(self, v: int, keys: DataFrame | None = None) -> DataFrame:
+        rows = self._current_rows(v)
         updates = self._committed_updates(v)
         if keys is not None:
             rows = rows.join(keys.select(self.key).distinct(), self.key, "left_semi")
@@ -232,7 +279,7 @@ class VersionedTable:
         updated_cols = [c for c, _ in cols]
         ov = self._overrides(rows, updates, updated_cols)
         joined = rows.join(ov, [self.key, "_version"], "left")
-        out = [self.key] + [
+        out = ["_version", "_row", self.key] + [
             F.when(F.col(f"_o_{c}").isNotNull(), typed_value(F.col(f"_o_{c}.v"), t)).otherwise(F.col(c)).alias(c)
             for c, t in cols
         ]
@@ -258,7 +305,7 @@ class VersionedTable:
         cols = self._columns(b)
         names = [c for c, _ in cols]
         rows = self._committed_rows(b)
-        inserts = rows.where(F.col("_version") >= a).select(
+        inserts = self._inserted_rows(b).where(F.col("_version") >= a).select(
             F.col("_version").alias("commit_version"), F.lit("insert").alias("change_type"), self.key, *names
         )
 
@@ -286,4 +333,13 @@ class VersionedTable:
             return F.struct(F.col("_u").alias("commit_version"), F.lit(kind).alias("change_type"), self.key, *values)
 
         images = F.array(image("update_preimage", "_b"), image("update_postimage", "_a"))
-        return inserts.unionByName(rows.join(state, [self.key, "_version"]).select(F.inline(images)))
+        # A replaced row takes no more updates.
+        updated = rows.join(state, [self.key, "_version"]).where("_until IS NULL OR _u < _until")
+        feed = inserts.unionByName(updated.select(F.inline(images)))
+        replaced = self.replaced_rows(b)
+        if replaced is None:
+            return feed
+        at = F.col("_version").alias("commit_version")
+        before = F.struct(at, F.lit("update_preimage").alias("change_type"), self.key, *[f"_old.{c}" for c in names])
+        after = F.struct(at, F.lit("update_postimage").alias("change_type"), self.key, *names)
+        return feed.unionByName(replaced.where(F.col("_version") >= a).select(F.inline(F.array(before, after))))

@@ -8,9 +8,9 @@ from the data are resolved with a one-row query first.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -113,13 +113,35 @@ def stale_bikes(spark: SparkSession, base_dir: str, cutoff: datetime | None = No
         F.max("ts").alias("last_message_at"),
     )
     if cutoff is None:
-        top = state.agg(F.max("last_message_at").alias("at")).first()["at"]
-        cutoff = top and top - timedelta(days=30)
-    return state.where(F.col("s.stolen") & (F.col("last_message_at") < F.lit(cutoff))).select(
+        newest = state.agg(F.unix_micros(F.max("last_message_at")).alias("at")).first()["at"]
+        cutoff = F.timestamp_micros(F.lit(newest).cast("long") - 30 * 86_400_000_000)
+    else:
+        cutoff = F.lit(cutoff)
+    return state.where(F.col("s.stolen") & (F.col("last_message_at") < cutoff)).select(
         "id", "last_message_at", "s.registration_updated_at", "s.status"
     )
 
 
+def open_thefts_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bikes reported stolen at the end of each UTC day, and how many cases opened and closed that day.
+
+    Messages are first reduced to the newest of each bike and day, so a window over a bike
+    holds no more rows than there are days.
+    """
+    messages = bikes(spark, base_dir, ["registration_updated_at", "stolen"])
+    state = F.struct(latest_order().alias("order"), F.coalesce("stolen", F.lit(False)).alias("stolen"))
+    daily = messages.groupBy("id", utc_date(F.col("ts")).alias("day")).agg(F.max(state).alias("s"))
+    bike = Window.partitionBy("id").orderBy("day")
+    now = F.max("s").over(bike.rowsBetween(Window.unboundedPreceding, Window.currentRow)).getField("stolen")
+    known = daily.select("id", "day", now.alias("open"))
+    changes = known.withColumn("was_open", F.lag("open", 1, False).over(bike))
+    days = changes.groupBy("day").agg(
+        F.count_if(F.expr("open AND NOT was_open")).alias("opened"), F.count_if(F.expr("was_open AND NOT open")).alias("closed")
+    )
+    total = F.sum(F.col("opened") - F.col("closed")).over(Window.orderBy("day"))  # one row per day
+    return days.select("day", total.alias("open_bikes"), "opened", "closed")
+
+
 def recovered_bikes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bikes once reported stolen whose newest record says they are not stolen."""
     cur = _latest(
@@ -366,6 +388,21 @@ SELECT CAST(row_number() OVER (ORDER BY bikes DESC, location ASC) AS INTEGER) AS
 FROM counts ORDER BY bikes DESC, location ASC LIMIT 20
 """
 
+OPEN_THEFTS_DAILY_SQL = _VALID_LATEST_CTE + """
+, days AS (SELECT DISTINCT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day FROM b),
+ends AS (
+  SELECT d.day, b.id, arg_max(coalesce(b.stolen, false),
+           (b.registration_updated_at IS NOT NULL, coalesce(b.registration_updated_at, 0), b.ts, b.partition, b."offset")) AS is_open
+  FROM days d JOIN b ON CAST(b.ts AT TIME ZONE 'UTC' AS DATE) <= d.day GROUP BY d.day, b.id
+), steps AS (
+  SELECT day, is_open, coalesce(lag(is_open) OVER (PARTITION BY id ORDER BY day), false) AS was_open FROM ends
+)
+SELECT day, count(*) FILTER (WHERE is_open)::BIGINT AS open_bikes,
+       count(*) FILTER (WHERE is_open AND NOT was_open)::BIGINT AS opened,
+       count(*) FILTER (WHERE was_open AND NOT is_open)::BIGINT AS closed
+FROM steps GROUP BY day
+"""
+
 RECOVERED_BIKES_SQL = _VALID_LATEST_CTE + """
 , hist AS (
   SELECT id, bool_or(coalesce(stolen, false)) AS was_stolen,

@@ -28,7 +28,8 @@ from velocast.operators.reports import approx_quantiles
 from velocast.plans.common import bikes
 from velocast.session import scratch_dir
 from velocast.sources.tables import read_table
-from velocast.sources.topic import publish
+from velocast.sources.topic import publish, topic_stream
+from velocast.streaming.ingest import catalog_table, start_ingest
 
 POLL_COLUMNS = ["poll_id", "polled_at", "url", "status", "body"]
 FETCH_COLUMNS = ["request_id", "poll_id", "pos", "bike_ref", "url", "requested_at", "status", "elapsed_ms", "body", "error"]
@@ -221,6 +222,31 @@ def registry_coverage_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def registry_to_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """From polled responses to catalog tables: publish, ingest, and count each bike's rows in every table.
+
+    The tables are in a new database of their own, stored in the shared scratch folder.
+    """
+    root = scratch_dir(spark, "registry")
+    database = root.rsplit("/", 1)[1].replace("-", "_")
+    poll_registry(spark, base_dir, sink_fmt="parquet", path=f"{root}/topic")
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{root}/tables'")
+    records = topic_stream(spark, f"{root}/topic")
+    start_ingest(records, None, f"{root}/checkpoint", {"availableNow": True}, database=database).awaitTermination()
+
+    if not spark.catalog.tableExists(catalog_table(database, "bikes")):  # nothing was published
+        return spark.createDataFrame([], "id bigint, messages bigint, theft_records bigint, images bigint, components bigint")
+
+    def count(table: str, key: str, name: str) -> DataFrame:
+        return spark.table(catalog_table(database, table)).groupBy(F.col(key).alias("id")).agg(F.count(F.lit(1)).alias(name))
+
+    out = count("bikes", "id", "messages")
+    children = ["theft_records", "images", "components"]
+    for name in children:
+        out = out.join(count(name, "bike_id", name), "id", "left")
+    return out.na.fill(0, children)
+
+
 # DuckDB SQL of the expected rows over the same tables, registered as views by table name.
 # A search page succeeds when its status is 2xx and its body is an object whose
 # bikes key holds an array; each hit's id counts only when it is a JSON integer.
@@ -299,7 +325,7 @@ SELECT g.poll_id,
             ELSE 'ok' END AS outcome,
        g.hits,
        coalesce(pp.fetched_ok, 0)::BIGINT AS fetched_ok,
-       (CASE WHEN pp.poll_id IS NOT NULL AND g.hits IS NOT NULL THEN g.hits - coalesce(pc.ok_positions, 0) ELSE 0 END)::BIGINT AS failed
+       coalesce(g.hits - coalesce(pc.ok_positions, 0), 0)::BIGINT AS failed
 FROM pages g LEFT JOIN per_poll pp ON g.poll_id = pp.poll_id LEFT JOIN pc ON g.poll_id = pc.poll_id
 """
 
@@ -349,3 +375,15 @@ SELECT day, count(*) FILTER (WHERE is_l)::BIGINT AS listed, count(*) FILTER (WHE
             THEN (count(*) FILTER (WHERE is_l AND is_p) / count(*) FILTER (WHERE is_l))::DOUBLE END AS coverage
 FROM both_ GROUP BY day
 """
+
+REGISTRY_TO_TABLES_SQL = POLL_REGISTRY_SQL.replace("SELECT d.poll_id", ", m AS (SELECT d.poll_id") + """)
+, v AS (
+  SELECT value AS s FROM m
+  WHERE json_valid(value) AND json_type(value, '$.bike') = 'OBJECT' AND json_type(value, '$.bike.id') IN ('BIGINT', 'UBIGINT')
+)
+SELECT CAST(s->>'$.bike.id' AS BIGINT) AS id, count(*)::BIGINT AS messages,
+       count(*) FILTER (WHERE json_type(s, '$.bike.stolen_record') = 'OBJECT')::BIGINT AS theft_records,
+       coalesce(sum(len(list_filter(json_extract(s, '$.bike.public_images[*]'), lambda x: json_type(x) = 'OBJECT'))), 0)::BIGINT AS images,
+       coalesce(sum(len(list_filter(json_extract(s, '$.bike.components[*]'), lambda x: json_type(x) = 'OBJECT'))), 0)::BIGINT AS components
+FROM v GROUP BY 1
+"""

@@ -7,11 +7,15 @@ the next version, in (requested_at, edit_id) order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velocast.operators.reports import top_k
-from velocast.operators.versions import VersionedTable
+from velocast.operators.state import latest_state
+from velocast.operators.versions import VersionedTable, typed_value
 from velocast.plans.common import bikes, built_once
 from velocast.schemas import EDITABLE_FIELDS
 from velocast.session import scratch_dir
@@ -198,6 +202,48 @@ def update_bike_where(spark: SparkSession, base_dir: str, value: str = "test") -
     return pre.join(post, ROW_KEY).select(*ROW_KEY, "id", "old_frame_model", "frame_model", F.col("version").cast("long"))
 
 
+CLEANED_FIELDS = ["serial", "manufacturer_name", "frame_model"]
+
+
+def clean_bike_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trim serials, maker and model names in one update, blank ones to null; returns the changed rows."""
+    table = VersionedTable(spark, scratch_dir(spark, "bikes-cleaned"), key="id")
+    fields = list(dict.fromkeys([*EDITABLE_FIELDS, *CLEANED_FIELDS]))
+    table.write(bikes(spark, base_dir, fields).select(*ROW_KEY, "id", *fields))
+    clean = {c: F.nullif(F.trim(F.col(c)), F.lit("")) for c in CLEANED_FIELDS}
+    unclean = reduce(or_, [~clean[c].eqNullSafe(F.col(c)) for c in CLEANED_FIELDS])
+    table.update_where(unclean, clean)
+    changed = table.replaced_rows(table.last_version())
+    if changed is None:
+        text = ", ".join(f"old_{c} string, {c} string" for c in CLEANED_FIELDS)
+        return spark.createDataFrame([], f"partition int, offset bigint, id bigint, {text}, version bigint")
+    pairs = [x for c in CLEANED_FIELDS for x in (F.col(f"_old.{c}").alias(f"old_{c}"), F.col(c))]
+    return changed.select(*ROW_KEY, "id", *pairs, F.col("_version").alias("version"))
+
+
+def corrected_bikes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest state of each bike, with every field that was edited later taken from its last valid edit."""
+    fields = EDITABLE_FIELDS
+    latest = latest_state(bikes(spark, base_dir, ["registration_updated_at", *fields]), ["registration_updated_at", *fields])
+    edits = edit_outcomes(read_table(spark, base_dir, "bike_edits")).where("_check IS NULL")
+    edit = F.struct("requested_at", "edit_id", "new_value")
+    last = edits.groupBy(F.col("bike_id").alias("id")).agg(
+        *[F.max(F.when(F.col("field") == f, edit)).alias(f"_{f}") for f in fields]
+    )
+
+    def newer(f: str) -> Column:
+        at = F.unix_micros(F.col(f"_{f}.requested_at")) / 1_000_000
+        updated = F.col("registration_updated_at")
+        return F.col(f"_{f}").isNotNull() & (updated.isNull() | (at > updated))
+
+    merged = [
+        F.when(newer(f), typed_value(F.col(f"_{f}.new_value"), latest.schema[f].dataType)).otherwise(F.col(f)).alias(f)
+        for f in fields
+    ]
+    count = sum((newer(f).cast("int") for f in fields), F.lit(0))
+    return latest.join(last, "id", "left").select("id", *merged, count.alias("corrections"))
+
+
 def audit_bikes(spark: SparkSession, base_dir: str) -> DataFrame:
     """The audit run: history, read version 0, update the first bike's frame_model, read it back, diff.
 
@@ -350,3 +396,44 @@ UPDATE_BIKE_WHERE_SQL = _VERSIONED_CTE + """
 SELECT partition, "offset", id, frame_model AS old_frame_model, 'test' AS frame_model, 1::BIGINT AS version
 FROM v0 WHERE id = (SELECT min(id) FROM v0)
 """
+
+CLEAN_BIKE_TEXT_SQL = """
+WITH f AS (SELECT partition, "offset", decode(value) AS s FROM bike_feed WHERE value IS NOT NULL),
+v AS (
+  SELECT partition::INTEGER AS partition, "offset"::BIGINT AS "offset", CAST(s->>'$.bike.id' AS BIGINT) AS id,
+    CASE WHEN json_type(s, '$.bike.serial') = 'VARCHAR' THEN s->>'$.bike.serial' END AS a,
+    CASE WHEN json_type(s, '$.bike.manufacturer_name') = 'VARCHAR' THEN s->>'$.bike.manufacturer_name' END AS b,
+    CASE WHEN json_type(s, '$.bike.frame_model') = 'VARCHAR' THEN s->>'$.bike.frame_model' END AS c
+  FROM f
+  WHERE json_valid(s) AND json_type(s, '$.bike') = 'OBJECT' AND json_type(s, '$.bike.id') IN ('BIGINT', 'UBIGINT')
+)
+SELECT partition, "offset", id, a AS old_serial, nullif(trim(a, ' '), '') AS serial,
+       b AS old_manufacturer_name, nullif(trim(b, ' '), '') AS manufacturer_name,
+       c AS old_frame_model, nullif(trim(c, ' '), '') AS frame_model, 1::BIGINT AS version
+FROM v
+WHERE a = '' OR a LIKE ' %' OR a LIKE '% ' OR b = '' OR b LIKE ' %' OR b LIKE '% ' OR c = '' OR c LIKE ' %' OR c LIKE '% '
+"""
+
+_LATER_EDIT = "(x.{f} IS NOT NULL AND (rua IS NULL OR epoch_us(x.{f}.at) > rua * 1000000))"
+_CORRECTED = {f: f"CASE WHEN {_LATER_EDIT.format(f=f)} THEN x.{f}.v ELSE l.{f}::VARCHAR END" for f in EDITABLE_FIELDS}
+_CORRECTED["year"] = f"CAST({_CORRECTED['year']} AS INTEGER)"
+_CORRECTED["stolen"] = f"CAST(lower({_CORRECTED['stolen']}) AS BOOLEAN)"
+
+CORRECTED_BIKES_SQL = _VERSIONED_CTE + f"""
+, r AS (
+  SELECT v0.*, TRY_CAST(CASE WHEN json_type(s, '$.bike.registration_updated_at') IN ('BIGINT', 'UBIGINT')
+                        THEN s->>'$.bike.registration_updated_at' END AS BIGINT) AS rua, b.ts
+  FROM v0 JOIN (SELECT DISTINCT partition, "offset", ts, decode(value) AS s FROM bike_feed) b
+    ON v0.partition = b.partition AND v0."offset" = b."offset"
+), l AS (
+  SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY id ORDER BY rua DESC NULLS LAST, ts DESC, partition DESC, "offset" DESC) = 1
+), x AS (
+  SELECT bike_id, {", ".join(
+      f"arg_max({{'v': new_value, 'at': requested_at}}, (requested_at, edit_id)) FILTER (WHERE field = '{f}') AS {f}"
+      for f in EDITABLE_FIELDS)}
+  FROM chk WHERE outcome IN ('applied', 'no_match') GROUP BY bike_id
+)
+SELECT l.id, {", ".join(f"{sql} AS {f}" for f, sql in _CORRECTED.items())},
+       ({" + ".join(_LATER_EDIT.format(f=f) + "::INTEGER" for f in EDITABLE_FIELDS)})::INTEGER AS corrections
+FROM l LEFT JOIN x ON l.id = x.bike_id
+"""

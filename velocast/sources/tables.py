@@ -29,6 +29,15 @@ def table_append(df: DataFrame, location: str, fmt: str = "parquet", as_table: b
         writer.save(location)
 
 
+def write_table_partition(df: DataFrame, table: str, partition_col: str = "batch_id") -> None:
+    """Like `write_batch_partition`, for a catalog table, which the first write creates."""
+    spark = df.sparkSession
+    if not spark.catalog.tableExists(table):
+        empty = df.limit(0).write.option("partitionOverwriteMode", "dynamic")
+        empty.partitionBy(partition_col).saveAsTable(table)
+    df.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
+
+
 def write_batch_partition(df: DataFrame, location: str, partition_col: str = "batch_id", fmt: str = "parquet") -> None:
     """Write a frame so that it replaces only the partitions it holds.
 

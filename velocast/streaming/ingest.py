@@ -32,12 +32,15 @@ from velocast.operators.children import extract_components, extract_images, extr
 from velocast.operators.decode import bikes_of, decode_feed, rejects_of, stamp_batch
 from velocast.schemas import TOPIC_RECORD
 from velocast.sources import fs
-from velocast.sources.tables import write_batch_partition
+from velocast.sources.tables import write_batch_partition, write_table_partition
 from velocast.sources.topic import topic_stream
 
 TABLES: tuple[str, ...] = ("bikes", "theft_records", "images", "components", "rejects")
 BIKES_CARRY: tuple[str, ...] = ("partition", "offset", "ts")
 
+# Names of the tables in a catalog database, where they differ.
+CATALOG_NAMES = {"theft_records": "stolenRecord"}
+
 OnWritten = Callable[[str, int], None]
 
 
@@ -59,14 +62,22 @@ def tables_of(decoded: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def catalog_table(database: str, name: str) -> str:
+    return f"{database}.{CATALOG_NAMES.get(name, name)}"
+
+
 def write_micro_batch(
     batch: DataFrame,
     batch_id: int,
-    out_dir: str,
+    out_dir: str | None,
     tables: Sequence[str] = TABLES,
     on_written: OnWritten | None = None,
+    database: str | None = None,
 ) -> None:
-    """Write one micro-batch to every table, in order, with one load time."""
+    """Write one micro-batch to every table, in order, with one load time.
+
+    The tables are folders of `out_dir`, or catalog tables if a `database` is given.
+    """
     loaded_at = datetime.now(timezone.utc)
     decoded = decoded_records(batch)
     if len(tables) > 1:
@@ -74,7 +85,11 @@ def write_micro_batch(
     frames = tables_of(decoded)
     try:
         for name in tables:
-            write_batch_partition(stamp_batch(frames[name], batch_id, loaded_at), f"{out_dir}/{name}")
+            rows = stamp_batch(frames[name], batch_id, loaded_at)
+            if database:
+                write_table_partition(rows, catalog_table(database, name))
+            else:
+                write_batch_partition(rows, f"{out_dir}/{name}")
             if on_written is not None:
                 on_written(name, batch_id)
     finally:
@@ -86,38 +101,47 @@ def checkpoint_is_new(spark: SparkSession, checkpoint: str) -> bool:
     return not fs.has_data_files(spark, f"{checkpoint}/offsets")
 
 
-def guard_output(spark: SparkSession, out_dir: str, checkpoint: str, tables: Sequence[str]) -> None:
+def guard_output(
+    spark: SparkSession, out_dir: str | None, checkpoint: str, tables: Sequence[str], database: str | None = None
+) -> None:
     """Refuse to start a new checkpoint on an output that already holds data."""
     if checkpoint_is_new(spark, checkpoint):
-        taken = [t for t in tables if fs.has_data_files(spark, f"{out_dir}/{t}")]
+        if database:
+            taken = [t for t in tables if spark.catalog.tableExists(catalog_table(database, t))]
+        else:
+            taken = [t for t in tables if fs.has_data_files(spark, f"{out_dir}/{t}")]
         if taken:
             raise ValueError(
-                f"output {out_dir} already holds {', '.join(taken)} but checkpoint {checkpoint} is new; "
+                f"output {database or out_dir} already holds {', '.join(taken)} but checkpoint {checkpoint} is new; "
                 "use the checkpoint that wrote it or a new output location"
             )
 
 
 def start_ingest(
     records: DataFrame,
-    out_dir: str,
+    out_dir: str | None,
     checkpoint: str,
     trigger: dict | None = None,
     tables: Sequence[str] = TABLES,
     on_written: OnWritten | None = None,
     query_name: str | None = None,
+    database: str | None = None,
 ) -> StreamingQuery:
     """Start the ingest of a streaming frame of topic records.
 
+    The tables go to folders of `out_dir`, or to the catalog tables `bikes`, `stolenRecord`,
+    `images`, `components` and `rejects` of an existing `database`.
+
     `trigger` takes DataStreamWriter.trigger keywords; the default processes
     a micro-batch every 10 seconds.
     """
     if not checkpoint:
         raise ValueError("the ingest needs a checkpoint location")
     spark = records.sparkSession
-    guard_output(spark, out_dir, checkpoint, tables)
+    guard_output(spark, out_dir, checkpoint, tables, database)
     writer = (
         records.writeStream.foreachBatch(
-            lambda df, bid: write_micro_batch(df, bid, out_dir, tables, on_written)
+            lambda df, bid: write_micro_batch(df, bid, out_dir, tables, on_written, database)
         )
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
