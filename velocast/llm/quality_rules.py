@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from velocast.llm.signals import COUNTS, SHARES, text_signals
 from velocast.llm.words import blocks
+from velocast.session import checkpoint_root
 
 STEPS = 20  # cutoffs tried are the multiples of 1 / STEPS
 
@@ -103,14 +104,15 @@ def judge_quality(
     )
     labels = labels.select("doc_id", "quality").where("quality IN (0, 1)").distinct()
     failed = F.expr("n_words < 10 OR 100 * n_repeat_words > 20 * n_words")
-    labelled = docs.join(labels.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "text", "stratum")
-    labelled = labelled.mapInArrow(_measure, schema).where(~failed).join(labels, "doc_id")
+    checkpoint_root(docs.sparkSession)
+    # Only the numbers meet the labels, not the texts.
+    measured = docs.mapInArrow(_measure, schema).withColumn("base_failed", failed).checkpoint()
+    labelled = measured.where("NOT base_failed").join(labels, "doc_id")
     cutoffs = safe_cutoffs(labelled, false_rejection, error)
 
     rule = F.lit(None).cast("string")
     for (of, signal), level in sorted(cutoffs.items()):
         rule = F.when((F.col("stratum") == of) & (F.col(signal) >= level), signal).otherwise(rule)
-    measured = docs.mapInArrow(_measure, schema).withColumn("base_failed", failed)
     measured = measured.withColumn("failed_rule", F.when(F.col("base_failed"), "base").otherwise(rule))
     return measured.select(
         "doc_id", *COUNTS, "base_failed", F.col("failed_rule").isNull().alias("kept"), "failed_rule"
