@@ -7,6 +7,7 @@ result as Parquet and hands it to the next, so a failed run can be looked into s
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from velocast.llm.decontamination import benchmark_overlap
 from velocast.llm.mixing import mix
@@ -40,8 +41,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Index of the written token files."""
-    return stored_tokens(docs)
+    """Index of the token files, which keep the order of the stored `docs`."""
+    name = F.col("_metadata.file_name")
+    # Part numbers have five digits, and more from 100,000 on.
+    part = F.regexp_extract(name, r"part-(\d+)", 1).try_cast("long")
+    return stored_tokens(docs, [part, name, F.col("_metadata.row_index")])
 
 
 STAGES = [

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -80,9 +81,9 @@ def document_token_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     return stored_tokens(read_table(spark, base_dir, "documents"))
 
 
-def stored_tokens(docs: DataFrame) -> DataFrame:
+def stored_tokens(docs: DataFrame, order: Sequence[Column] = ()) -> DataFrame:
     path = scratch_dir(docs.sparkSession, "token-store")
-    write_tokens(docs, tokenizer_text(), path)
+    write_tokens(docs, tokenizer_text(), path, order=order)
     return token_index(docs.sparkSession, path)
 
 

@@ -1,7 +1,7 @@
 """Token ids of whole texts in compressed, randomly accessible blocks.
 
 A store is a Parquet folder with one row per block of documents, in ascending
-doc_id order. Within a block, frequent pairs of ids are replaced by new
+doc_id order or one that the caller gives. Within a block, frequent pairs of ids are replaced by new
 symbols again and again (Re-Pair); a pair never crosses two documents. The row
 keeps the rules, how many ids each symbol stands for, the symbols, and where each
 document's symbols begin, so one document can be decoded without the others.
@@ -11,13 +11,13 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -175,15 +175,19 @@ def _arrow() -> pa.Schema:
     )
 
 
-def write_tokens(docs: DataFrame, tokenizer: str, path: str, end: int = 1) -> None:
+def write_tokens(docs: DataFrame, tokenizer: str, path: str, end: int = 1, order: Sequence[Column] = ()) -> None:
     """Write the ids of `docs` (doc_id, text) to a new folder, each text's followed by `end`.
 
-    `tokenizer` is the tokenizer's JSON text. Null and empty texts have the end id only. A
+    `tokenizer` is the tokenizer's JSON text. Null and empty texts have the end id only.
+    Documents are stored by the columns of `order`. Without it they are stored by doc_id: a
     null doc_id comes first, and rows with the same doc_id are kept next to each other.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    placed = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
-    placed = placed.withColumn("shard", F.spark_partition_id())
+    text = F.col("text").cast("string")
+    keys = [c.alias(f"key{k}") for k, c in enumerate(order or [F.col("doc_id").cast("long")])]
+    placed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), *keys)
+    names = [f"key{k}" for k in range(len(keys))]
+    placed = placed.repartitionByRange(*names).sortWithinPartitions(*names, F.xxhash64("text"))
+    placed = placed.select("doc_id", "text", F.spark_partition_id().alias("shard"))
     placed.mapInArrow(_encode(tokenizer, end), SCHEMA).write.option("compression", "zstd").parquet(path)
 
 
