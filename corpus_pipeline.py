@@ -18,21 +18,36 @@ from velocast.session import scratch_dir
 from velocast.sources.tables import read_table
 
 
+def with_key(docs: DataFrame, *columns: str) -> DataFrame:
+    """`docs` with a `key` of the given columns; unlike a doc_id, it is never null and never stands for two texts."""
+    return docs.withColumn("key", F.xxhash64(*[x for c in columns for x in (F.col(c).isNull(), F.col(c))]))
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    verdicts = judge_quality(docs, read_table(spark, base_dir, "labels"))
-    return docs.join(verdicts.where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    keyed = with_key(docs, "doc_id", "text", "lang")
+    labels = keyed.select("doc_id", "key").join(read_table(spark, base_dir, "labels"), "doc_id")
+    verdicts = judge_quality(keyed.withColumn("doc_id", F.col("key")), labels.select(F.col("key").alias("doc_id"), "quality"))
+    kept = verdicts.where("kept").select(F.col("doc_id").alias("key"))
+    return keyed.join(kept, "key", "left_semi").select(docs.columns)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    return docs.join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """One document of each group of near-duplicates: the one with the smallest doc_id, null last."""
+    keyed = with_key(docs, "doc_id", "text")
+    groups = near_duplicates(keyed.select(F.col("key").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("key"), "component_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("first")
+    kept = keyed.select("doc_id", "key").join(groups, "key").groupBy("component_id").agg(first).select("first.key")
+    return keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]).select(docs.columns)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents without passages of benchmark items."""
-    overlap = benchmark_overlap(docs, read_table(spark, base_dir, "benchmark"))
-    return docs.join(overlap.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    keyed = with_key(docs, "doc_id", "text")
+    overlap = benchmark_overlap(keyed.select(F.col("key").alias("doc_id"), "text"), read_table(spark, base_dir, "benchmark"))
+    contaminated = overlap.where("contaminated").select(F.col("doc_id").alias("key"))
+    return keyed.join(contaminated, "key", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
