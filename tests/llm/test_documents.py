@@ -200,6 +200,19 @@ def test_private_data_equals_plain_patterns(spark, data_dir):
         assert set(filter(None, spans)) <= set(got[i]["spans"].split(","))
 
 
+def test_private_data_in_looser_forms(spark):
+    """Made-up addresses and numbers: as many written loosely as in the plain form, and numbers that are neither."""
+    rows, loose = [], {}
+    for i in range(1200):
+        phone, name = f"{200 + i % 700} {100 + i * 7 % 900} {1000 + i * 13 % 9000}", f"user{i}"
+        written = [f"+1 {phone}", f"{name}@host{i % 50}.org"] if i % 2 else [f"1 {phone}", f"{name} (at) host{i % 50}.org"]
+        text = f"Call {written[0]} or mail {written[1]}. Thanks for order {1000000 + i * 7919} today"
+        rows.append((i, text))
+        loose[i] = [f"{k}:{text.index(w)}:{text.index(w) + len(w)}" for k, w in zip(("phone", "email"), written, strict=True)]
+    got = {r["doc_id"]: r["spans"].split(",") for r in find_private_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == loose
+
+
 def test_mix_meets_its_targets(spark, data_dir):
     base = f"{data_dir}/sf0.01"
     docs = spark.read.parquet(f"{base}/documents.parquet")
