@@ -35,6 +35,14 @@ def test_template_is_learned_from_pages_of_a_host(spark):
     assert extract_pages(pages.limit(0)).count() == 0
 
 
+def test_menu_items_in_a_row_are_template(spark):
+    """Made-up pages with the same list of links and different stories."""
+    page = "<div><ul><li>Home<li>News<li>Today {0}</ul></div><div><p>Story {0}<p>goes on {0}</div>"
+    pages = spark.createDataFrame([(i, f"http://h.example/{i}", page.format(i)) for i in range(8)], "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"] for r in extract_pages(pages).collect()}
+    assert got == {i: f"Today {i} Story {i} goes on {i}" for i in range(8)}
+
+
 def test_url_rules(spark):
     rules = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("Example.net", "/en/x", "block"), ("b.c", "/", "allow"), ("b.c", "/", "block")]
     expect = {

@@ -2,7 +2,9 @@
 
 Pages of one host are built from one template. Their element trees are aligned by
 simple tree matching and merged: an element that says the same on every page
-belongs to the template, one that varies is a slot for content. Partial templates are
+belongs to the template, one that varies is a slot for content. Neighbouring list items,
+paragraphs and table cells share a slot, so each of their texts is counted by itself: one
+that recurs there on enough pages is template too. Partial templates are
 merged inside each task first, then in two steps per host, so a host with
 very many pages is no larger than others. What is left of a page after its template,
 and after the elements whose tag, class or role says that they are no article, is its text.
@@ -196,10 +198,29 @@ def _merge(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"host": [rows["host"].iloc[0]], "template": [json.dumps(_packed(template))]})
 
 
+def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(host, path, text, page) of list items, paragraphs and table cells; text and page are checksums."""
+    for batch in batches:
+        rows = set()
+        for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
+            mark, todo = zlib.crc32(page.encode()), [("", parse(page))]
+            while todo:
+                above, element = todo.pop()
+                path = f"{above}/{element.label}"
+                if element.tag in REPEATED and (text := own_text(element)):
+                    rows.add((host, path, zlib.crc32(text.encode()), mark))
+                todo += [(path, e) for e in element.parts if isinstance(e, Element) and not e.skipped]
+        columns = list(zip(*rows, strict=True)) or [[]] * 4
+        kinds = [pa.string(), pa.string(), pa.int64(), pa.int64()]
+        arrays = [pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)]
+        yield pa.RecordBatch.from_arrays(arrays, names=["host", "path", "text", "page"])
+
+
 @lru_cache(maxsize=256)
-def fixed_parts(template: str) -> set[tuple[str, int]]:
+def fixed_parts(template: str, recurring: str | None = None) -> set[tuple[str, int]]:
     """(path, checksum of the text) of the elements that enough pages share."""
-    out, todo = set(), [("", _unpacked(json.loads(template)))]
+    out = {(r["path"], r["text"]) for r in json.loads(recurring or "[]")}
+    todo = [("", _unpacked(json.loads(template)))]
     while todo:
         above, slot = todo.pop()
         path = f"{above}/{slot.label}"
@@ -242,8 +263,9 @@ def main_text(page: str, fixed: set[tuple[str, int]]) -> str:
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
-        for template, page in zip(batch.column("template").to_pylist(), batch.column("html").to_pylist(), strict=True):
-            texts.append(main_text(page or "", fixed_parts(template) if template else set()))
+        columns = [batch.column(c).to_pylist() for c in ("template", "recurring", "html")]
+        for template, recurring, page in zip(*columns, strict=True):
+            texts.append(main_text(page or "", fixed_parts(template, recurring) if template else set()))
         sizes = [len(t) for t in texts]
         columns = [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array(sizes, pa.int64())]
         yield pa.RecordBatch.from_arrays(columns, names=["page_id", "url", "text", "n_chars"])
@@ -266,6 +288,9 @@ def extract_pages(pages: DataFrame) -> DataFrame:
         lambda rows: _merge(rows[["host", "template"]]), schema
     )
     templates = partial.groupBy("host").applyInPandas(_merge, schema)
-    return pages.join(templates, "host", "left").mapInArrow(
+    items = pages.where("html != ''").select("host", "html").mapInArrow(_repeated, "host string, path string, text long, page long")
+    items = items.distinct().groupBy("host", "path", "text").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= ENOUGH)
+    recurring = items.groupBy("host").agg(F.to_json(F.collect_list(F.struct("path", "text"))).alias("recurring"))
+    return pages.join(templates.join(recurring, "host", "left"), "host", "left").mapInArrow(
         _extract, "page_id long, url string, text string, n_chars long"
     )
