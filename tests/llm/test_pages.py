@@ -43,6 +43,17 @@ def test_menu_items_in_a_row_are_template(spark):
     assert got == {i: f"Today {i} Story {i} goes on {i}" for i in range(8)}
 
 
+def test_deeply_nested_elements_stay_in_their_article(spark):
+    """Made-up pages whose article goes on after very many nested elements."""
+    rows = []
+    for i, depth in enumerate([70, 70, 3000, 3000, 3001, 20_000]):
+        nested = "<div>" * depth + f"deep {i}<nav>menu</nav>" + "</div>" * depth
+        rows.append((i, "http://h.example/", f"<div><article><p>Begin</p>{nested}<p>End {i}</p></article>outside</div>"))
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"] for r in extract_pages(pages).collect()}
+    assert got == {i: f"Begin deep {i} End {i}" for i in range(len(rows))}
+
+
 def test_url_rules(spark):
     rules = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("Example.net", "/en/x", "block"), ("b.c", "/", "allow"), ("b.c", "/", "block")]
     expect = {

@@ -16,9 +16,11 @@ import html
 import json
 import re
 import zlib
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Generator, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
+from hashlib import blake2b
 
 import pandas as pd
 import pyarrow as pa
@@ -54,7 +56,6 @@ NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([
 SPACE = re.compile(r"[\x20\x09-\x0D]+")
 PROSE = set("article main h1 h2 h3 h4 h5 h6 p pre blockquote".split())
 REPEATED = set("p li dt dd tr td th".split())
-DEEPEST = 60  # elements nested deeper count as part of their parent
 ENOUGH = 5  # pages with different text that must agree before an element is template
 
 
@@ -70,6 +71,7 @@ def parse(page: str) -> Element:
     """The page's elements; inline tags vanish into the text around them."""
     root = Element("page")
     stack, at = [root], 0
+    opened: Counter[str] = Counter()  # tags on the stack
     while m := TAG.search(page, at):
         if m.start() > at:
             stack[-1].parts.append(page[at : m.start()])
@@ -80,10 +82,10 @@ def parse(page: str) -> Element:
         names = NAMED.findall(m[3]) if m[3] else []
         named = [w for n in names for w in re.split(r"[^a-z0-9]+", "".join(n).lower()) if w]
         if m[1]:
-            if tag in INLINE and not any(e.tag == tag for e in stack[1:]):
-                continue
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
-            del stack[depth or len(stack) :]
+            closed = "" if opened[tag] else tag
+            while closed != tag:
+                closed = stack.pop().tag
+                opened[closed] -= 1
             continue
         if tag in VOID:
             if tag not in INLINE:
@@ -91,24 +93,31 @@ def parse(page: str) -> Element:
             continue
         skipped = tag in SKIPPED or not SKIPPED_NAMES.isdisjoint(named)
         if tag == "header" or tag == "body" or tag == "html":
-            skipped = tag == "header" and not any(e.tag in ("article", "main") for e in stack)
+            skipped = tag == "header" and not (opened["article"] or opened["main"])
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)
             if tag not in INLINE:
                 stack[-1].parts.append(None)
             continue
-        if tag in INLINE and not skipped or len(stack) > DEEPEST:
+        if tag in INLINE and not skipped:
             continue
         if tag in CLOSES_P and stack[-1].tag == "p":
             stack.pop()
+            opened["p"] -= 1
         element = Element(".".join([tag, *named]), tag, skipped)
         stack[-1].parts.append(element)
         stack.append(element)
+        opened[tag] += 1
     stack[-1].parts.append(page[at:])
     return root
 
 
+def below(path: int, label: str) -> int:
+    """The path of an element under the one at `path`, as a hash, since pages can be nested very deeply."""
+    return int.from_bytes(blake2b(f"{path}/{label}".encode(), digest_size=8).digest(), "big", signed=True)
+
+
 def own_text(element: Element) -> str:
     return SPACE.sub(" ", html.unescape("".join(p for p in element.parts if isinstance(p, str)))).strip()
 
@@ -125,58 +134,100 @@ class Slot:
 
 def slots_of(page: Element, mark: int) -> Slot:
     """The page as a template of its own; paragraphs or list items in a row are one slot."""
-    slot = Slot(page.label, zlib.crc32(own_text(page).encode()), [mark])
-    for part in page.parts:
-        if isinstance(part, Element) and not part.skipped:
-            child = slots_of(part, mark)
-            if part.tag in REPEATED and slot.children and slot.children[-1].label == child.label:
-                slot.children[-1] = merged(slot.children[-1], child)
-            else:
-                slot.children.append(child)
-    return slot
+    elements = [page]
+    for element in elements:  # grows on the way, so that children come after their parents
+        elements += [e for e in element.parts if isinstance(e, Element) and not e.skipped]
+    done: dict[int, Slot] = {}
+    for element in reversed(elements):
+        slot = Slot(element.label, zlib.crc32(own_text(element).encode()), [mark])
+        for part in element.parts:
+            if isinstance(part, Element) and not part.skipped:
+                child = done.pop(id(part))
+                if part.tag in REPEATED and slot.children and slot.children[-1].label == child.label:
+                    slot.children[-1] = merged(slot.children[-1], child)
+                else:
+                    slot.children.append(child)
+        done[id(element)] = slot
+    return done[id(page)]
 
 
-def matches(a: list[Slot], b: list[Slot]) -> list[list[int]]:
-    """Simple tree matching: most elements that both lists of trees can share in order."""
+def _matches(a: list[Slot], b: list[Slot]) -> Generator[tuple[list[Slot], list[Slot]], int, list[list[int]]]:
+    """`matches`, which is asked for the number of elements that two lists of children share."""
     best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
     for i, x in enumerate(a):
         for j, y in enumerate(b):
-            both = 1 + matches(x.children, y.children)[-1][-1] if x.label == y.label else 0
+            both = int(x.label == y.label)
+            if both and x.children and y.children:
+                both += yield x.children, y.children
             best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + both)
     return best
 
 
+def matches(a: list[Slot], b: list[Slot]) -> list[list[int]]:
+    """Simple tree matching: most elements that both lists of trees can share in order."""
+    stack, answer = [_matches(a, b)], None
+    while True:
+        try:
+            children = stack[-1].send(answer)
+        except StopIteration as end:
+            stack.pop()
+            if not stack:
+                return end.value
+            answer = end.value[-1][-1]
+        else:
+            stack.append(_matches(*children))
+            answer = None
+
+
 def merged(a: Slot, b: Slot) -> Slot:
     """Two aligned templates as one."""
-    out = Slot(a.label, a.text if a.text == b.text else None, sorted({*a.pages, *b.pages})[:ENOUGH])
-    if [c.label for c in a.children] == [c.label for c in b.children]:
-        out.children = [merged(x, y) for x, y in zip(a.children, b.children, strict=True)]
-        return out
-    if len(a.children) * len(b.children) > 10_000:  # too wide to align: keep what is known to be in both
-        there = {c.label: c for c in b.children}
-        out.children = [merged(c, there[c.label]) for c in a.children if c.label in there]
+    todo: list[tuple[Slot, Slot, Slot]] = []
+
+    def joined(x: Slot, y: Slot) -> Slot:
+        out = Slot(x.label, x.text if x.text == y.text else None, sorted({*x.pages, *y.pages})[:ENOUGH])
+        todo.append((out, x, y))
         return out
-    best, i, j, children = matches(a.children, b.children), len(a.children), len(b.children), []
-    while i and j:
-        if best[i][j] == best[i - 1][j]:
-            i -= 1
-            children.append(a.children[i])
-        elif best[i][j] == best[i][j - 1]:
-            j -= 1
-            children.append(b.children[j])
-        else:
-            i, j = i - 1, j - 1
-            children.append(merged(a.children[i], b.children[j]))
-    out.children = [*a.children[:i], *b.children[:j], *reversed(children)]
-    return out
+
+    top = joined(a, b)
+    while todo:
+        out, a, b = todo.pop()
+        if [c.label for c in a.children] == [c.label for c in b.children]:
+            out.children = [joined(x, y) for x, y in zip(a.children, b.children, strict=True)]
+            continue
+        if len(a.children) * len(b.children) > 10_000:  # too wide to align: keep what is known to be in both
+            there = {c.label: c for c in b.children}
+            out.children = [joined(c, there[c.label]) for c in a.children if c.label in there]
+            continue
+        best, i, j, children = matches(a.children, b.children), len(a.children), len(b.children), []
+        while i and j:
+            if best[i][j] == best[i - 1][j]:
+                i -= 1
+                children.append(a.children[i])
+            elif best[i][j] == best[i][j - 1]:
+                j -= 1
+                children.append(b.children[j])
+            else:
+                i, j = i - 1, j - 1
+                children.append(joined(a.children[i], b.children[j]))
+        out.children = [*a.children[:i], *b.children[:j], *reversed(children)]
+    return top
 
 
 def _packed(slot: Slot) -> list:
-    return [slot.label, slot.text, slot.pages, [_packed(c) for c in slot.children]]
+    """Parents before their children, each with the number of these."""
+    rows, todo = [], [slot]
+    while todo:
+        one = todo.pop()
+        rows.append([one.label, one.text, one.pages, len(one.children)])
+        todo += reversed(one.children)
+    return rows
 
 
-def _unpacked(row: list) -> Slot:
-    return Slot(row[0], row[1], row[2], [_unpacked(c) for c in row[3]])
+def _unpacked(rows: list) -> Slot:
+    done: list[Slot] = []
+    for label, text, pages, n in reversed(rows):
+        done.append(Slot(label, text, pages, [done.pop() for _ in range(n)]))
+    return done[0]
 
 
 def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,60 +254,64 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = set()
         for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
-            mark, todo = zlib.crc32(page.encode()), [("", parse(page))]
+            mark, todo = zlib.crc32(page.encode()), [(0, parse(page))]
             while todo:
                 above, element = todo.pop()
-                path = f"{above}/{element.label}"
+                path = below(above, element.label)
                 if element.tag in REPEATED and (text := own_text(element)):
                     rows.add((host, path, zlib.crc32(text.encode()), mark))
                 todo += [(path, e) for e in element.parts if isinstance(e, Element) and not e.skipped]
         columns = list(zip(*rows, strict=True)) or [[]] * 4
-        kinds = [pa.string(), pa.string(), pa.int64(), pa.int64()]
+        kinds = [pa.string(), pa.int64(), pa.int64(), pa.int64()]
         arrays = [pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)]
         yield pa.RecordBatch.from_arrays(arrays, names=["host", "path", "text", "page"])
 
 
 @lru_cache(maxsize=256)
-def fixed_parts(template: str, recurring: str | None = None) -> set[tuple[str, int]]:
+def fixed_parts(template: str, recurring: str | None = None) -> set[tuple[int, int]]:
     """(path, checksum of the text) of the elements that enough pages share."""
     out = {(r["path"], r["text"]) for r in json.loads(recurring or "[]")}
-    todo = [("", _unpacked(json.loads(template)))]
+    todo = [(0, _unpacked(json.loads(template)))]
     while todo:
         above, slot = todo.pop()
-        path = f"{above}/{slot.label}"
+        path = below(above, slot.label)
         if slot.text and len(slot.pages) >= ENOUGH:
             out.add((path, slot.text))
         todo += [(path, c) for c in slot.children]
     return out
 
 
-def main_text(page: str, fixed: set[tuple[str, int]]) -> str:
+def main_text(page: str, fixed: set[tuple[int, int]]) -> str:
     """The page's article: all text in an article or main element if there is one, else in the page."""
     blocks: list[str] = []
     inside: list[str] = []
 
-    def walk(element: Element, above: str, article: bool) -> None:
-        path = f"{above}/{element.label}"
+    def entered(element: Element, above: int, article: bool) -> tuple[Iterator, int, bool, bool, list[str]]:
+        path = below(above, element.label)
         article = article or element.tag in ("article", "main")
         # An article's headings and paragraphs are content even where copies of it fill a host.
         template = (
-            fixed
+            bool(fixed)
             and not (article and element.tag in PROSE)
             and (path, zlib.crc32(own_text(element).encode())) in fixed
         )
-        piece: list[str] = []
-        for part in [*element.parts, None]:
-            if isinstance(part, str):
-                piece.append(part)
-                continue
-            text = "" if template else SPACE.sub(" ", html.unescape("".join(piece))).strip(" ")
-            piece = []
-            if text:
-                (inside if article else blocks).append(text)
-            if isinstance(part, Element) and not part.skipped:
-                walk(part, path, article)
-
-    walk(parse(page), "", False)
+        return iter(element.parts), path, article, template, []
+
+    stack = [entered(parse(page), 0, False)]
+    while stack:
+        parts, path, article, template, piece = stack[-1]
+        part = next(parts, stack)
+        if isinstance(part, str):
+            piece.append(part)
+            continue
+        text = "" if template else SPACE.sub(" ", html.unescape("".join(piece))).strip(" ")
+        piece.clear()
+        if text:
+            (inside if article else blocks).append(text)
+        if part is stack:
+            stack.pop()
+        elif isinstance(part, Element) and not part.skipped:
+            stack.append(entered(part, path, article))
     return " ".join(inside or blocks)
 
 
@@ -288,7 +343,7 @@ def extract_pages(pages: DataFrame) -> DataFrame:
         lambda rows: _merge(rows[["host", "template"]]), schema
     )
     templates = partial.groupBy("host").applyInPandas(_merge, schema)
-    items = pages.where("html != ''").select("host", "html").mapInArrow(_repeated, "host string, path string, text long, page long")
+    items = pages.where("html != ''").select("host", "html").mapInArrow(_repeated, "host string, path long, text long, page long")
     items = items.distinct().groupBy("host", "path", "text").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= ENOUGH)
     recurring = items.groupBy("host").agg(F.to_json(F.collect_list(F.struct("path", "text"))).alias("recurring"))
     return pages.join(templates.join(recurring, "host", "left"), "host", "left").mapInArrow(
