@@ -262,6 +262,20 @@ def test_token_store_round_trip(spark, data_dir, tmp_root):
     some = dict(rows)[block["doc_ids"][3]]
     assert token_store.document_tokens(block, 3).tolist() == [*tokenizer.encode(some, add_special_tokens=False).ids, 1]
     assert len(block["symbols"]) < 4 * sum(block["n_tokens"])
+    whole = token_store.document_tokens(block, 3).tolist()
+    for a, b in [(0, 1), (1, 3), (5, 5), (len(whole) // 2, len(whole) - 1), (2, 10**6), (len(whole), None)]:
+        assert token_store.document_tokens(block, 3, a, b).tolist() == whole[a:b]
+
+
+def test_words_made_to_collide_stay_apart(spark, tmp_root):
+    """Made-up words: swapping their letters gives equal sums of powers modulo 2**64."""
+    one = "".join("ab"[k.bit_count() % 2] for k in range(2048))
+    two = one.translate(str.maketrans("ab", "ba"))
+    docs = spark.createDataFrame([(1, one), (2, two)], "doc_id long, text string").repartition(1)
+    assert near_duplicates(docs).where("kept").count() == 2
+    token_store.write_tokens(docs, queries.tokenizer_text(), tmp_root)
+    sums = {r["ids_crc32"] for r in token_store.token_index(spark, tmp_root).collect()}
+    assert len(sums) == 2
 
 
 def test_compressed_ids_expand_again():

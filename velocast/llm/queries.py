@@ -10,12 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velocast.llm.decontamination import benchmark_overlap
+from velocast.llm.fill_in_middle import fill_in_middle, original_text
 from velocast.llm.mixing import plan_mix
 from velocast.llm.near_duplicates import near_duplicates
+from velocast.llm.packing import pack_documents, packed_pieces
 from velocast.llm.page_text import extract_pages
 from velocast.llm.private_data import find_private_data
 from velocast.llm.quality_model import score_quality
 from velocast.llm.quality_rules import judge_quality
+from velocast.llm.resampling import resample
 from velocast.llm.token_store import token_index, write_tokens
 from velocast.llm.url_rules import judge_urls
 from velocast.session import scratch_dir
@@ -95,3 +98,24 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_private_data(spark: SparkSession, base_dir: str) -> DataFrame:
     """Personal data in every document."""
     return find_private_data(read_table(spark, base_dir, "documents"))
+
+
+def resampled_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The quarter of the documents drawn by their likeness to the benchmark's language."""
+    return resample(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def rearranged_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How every document is cut for filling in its middle, with checksums of the new text and of the one restored from it."""
+    cut = fill_in_middle(read_table(spark, base_dir, "documents"))
+    restored = original_text(F.col("output"), F.col("form"))
+    sums = [F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256")]
+    return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *sums)
+
+
+def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which sequence holds each piece of every document, read back from the packed files."""
+    path = scratch_dir(spark, "packed")
+    pack_documents(read_table(spark, base_dir, "documents"), tokenizer_text(name="byte_bpe_50k.json"), path)
+    pieces = packed_pieces(spark, path)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

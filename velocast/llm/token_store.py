@@ -9,19 +9,17 @@ document's symbols begin, so one document can be decoded without the others.
 
 from __future__ import annotations
 
-import os
 import zlib
 from collections.abc import Callable, Iterator, Sequence
-from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from velocast.llm.words import blocks, find_words
+from velocast.llm.encoding import shared_encoder
+from velocast.llm.running import running_total
+from velocast.llm.words import blocks
 
 FIRST_RULE = 1 << 20  # ids are below, symbols of rules from here on
 BINS = 1 << 20
@@ -89,61 +87,9 @@ def _lengths(rules: np.ndarray) -> np.ndarray:
     return out
 
 
-class Encoder:
-    """Ids of texts; each distinct word is encoded once.
-
-    Holds for tokenizers that drop white space, so that a text's ids are those of its words in a row.
-    """
-
-    def __init__(self, tokenizer: str):
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.known = np.zeros(0, np.uint64)  # hashes of the words seen, sorted
-        self.place = np.zeros(0, np.int64)  # and where `at` has each
-        self.ids = np.zeros(0, np.uint32)
-        self.at = np.zeros(1, np.int64)
-
-    def __call__(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
-        """All ids, each text's followed by `end`, and how many each text has."""
-        words = find_words(texts)
-        names, first, kind = np.unique(words.hash, return_index=True, return_inverse=True)
-        if len(self.known) > 2_000_000:
-            self.known, self.place, self.ids, self.at = self.known[:0], self.place[:0], self.ids[:0], self.at[:1]
-        to = np.searchsorted(self.known, names)
-        seen = np.zeros(len(names), bool)
-        near = to < len(self.known)
-        seen[near] = self.known[to[near]] == names[near]
-        new = np.flatnonzero(~seen)
-        if len(new):
-            raw = words.data.tobytes()
-            begins, ends = words.start[first[new]].tolist(), words.end[first[new]].tolist()
-            pieces = [raw[a:b].decode() for a, b in zip(begins, ends, strict=True)]
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-            sizes = np.fromiter(map(len, found), np.int64, len(found))
-            more = np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
-            self.known = np.insert(self.known, to[new], names[new])
-            self.place = np.insert(self.place, to[new], len(self.at) - 1 + np.arange(len(new)))
-            self.ids = np.concatenate([self.ids, more])
-            self.at = np.concatenate([self.at, self.at[-1] + np.cumsum(sizes)])
-        row = self.place[np.searchsorted(self.known, names)][kind]
-        size = self.at[row + 1] - self.at[row]
-        per_text = np.bincount(words.doc, weights=size, minlength=len(texts)).astype(np.int64) + 1
-        out = np.full(int(per_text.sum()), end, np.uint32)
-        # Each word's ids go one place later for every text that ended before.
-        every = np.arange(int(size.sum()))
-        out[every + np.repeat(words.doc, size)] = self.ids[every + np.repeat(self.at[row] - np.cumsum(size) + size, size)]
-        return out, per_text
-
-
-@lru_cache(maxsize=1)
-def _encoder(tokenizer: str) -> Encoder:
-    """One encoder for all tasks of a worker process."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # every core has a task already
-    return Encoder(tokenizer)
-
-
 def _encode(tokenizer: str, end: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, block = _encoder(tokenizer), 0
+        encoder, block = shared_encoder(tokenizer), 0
         for batch in batches:
             for begin, texts in blocks(batch.column("text"), BLOCK_BYTES):
                 ids, n_tokens = encoder(texts, end)
@@ -214,16 +160,26 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
     little-endian 32-bit integers.
     """
     stored = spark.read.schema(SCHEMA).parquet(path)
-    # One row per block, far fewer than documents.
     sizes = stored.select("shard", "block", F.aggregate("n_tokens", F.lit(0).cast("long"), lambda a, x: a + x).alias("n"))
-    before = Window.orderBy("shard", "block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("shard", "block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
+    offsets = running_total(sizes.withColumn("all", F.lit(0)), "all", ["shard", "block"], "n", "offset").drop("all", "n")
     schema = "shard int, block int, doc_id long, start long, n_tokens long, ids_crc32 long"
     docs = stored.mapInArrow(_decode, schema).join(offsets, ["shard", "block"])
     return docs.select("doc_id", (F.col("start") + F.col("offset")).alias("start"), "n_tokens", "ids_crc32")
 
 
-def document_tokens(row: dict, k: int) -> np.ndarray:
-    """The ids of the k-th document of one stored block, without decoding the others."""
+def document_tokens(row: dict, k: int, start: int = 0, stop: int | None = None) -> np.ndarray:
+    """The ids of the k-th document of one stored block, or those from `start` to before `stop`.
+
+    Lengths of the symbols tell which of them to expand, so nothing else is decoded.
+    """
     rules = np.frombuffer(row["rules"], "<u4").reshape(-1, 2)
-    return expand(np.frombuffer(row["symbols"], "<u4")[row["starts"][k] : row["starts"][k + 1]], rules)
+    symbols = np.frombuffer(row["symbols"], "<u4")[row["starts"][k] : row["starts"][k + 1]]
+    stop = row["n_tokens"][k] if stop is None else min(stop, row["n_tokens"][k])
+    if start >= stop:
+        return symbols[:0]
+    sizes, pair = np.ones(len(symbols), np.int64), symbols >= FIRST_RULE
+    sizes[pair] = np.frombuffer(row["lengths"], "<u4")[symbols[pair] - FIRST_RULE]
+    ends = np.cumsum(sizes)
+    first, last = np.searchsorted(ends, start, "right"), np.searchsorted(ends, stop)
+    skipped = start - (ends[first] - sizes[first])
+    return expand(symbols[first : last + 1], rules)[skipped : skipped + stop - start]

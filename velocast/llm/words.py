@@ -2,12 +2,14 @@
 
 All separators are ASCII, so words can be cut on bytes. A word's 64-bit hash
 comes from prefix sums of byte codes times powers of an odd number, which
-needs no loop over words. Hashes are the same in every process.
+needs no loop over words. Long words can be chosen so that such hashes are
+equal, so these are hashed one by one. Hashes are the same in every process.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +18,7 @@ import pyarrow.compute as pc
 
 SPACES = b"\x20\x09\x0a\x0b\x0c\x0d"
 BLOCK_BYTES = 1 << 20  # texts are worked on in blocks of this size; a longer text is a block of its own
+LONG_WORD = 64  # bytes
 
 _P = 0x9E3779B97F4A7C15 | 1
 _P_INVERSE = pow(_P, -1, 1 << 64)
@@ -95,6 +98,10 @@ def find_words(texts: pa.Array, lower: bool = False, separators: bytes = SPACES)
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum((_LOWER if lower else _CODES)[data] * _power(_P, n), out=sums[1:])
     hashes = mix((sums[end] - sums[start]) * _power(_P_INVERSE, n)[start])
+    if len(long := np.flatnonzero(end - start > LONG_WORD)):
+        raw = data.tobytes().lower() if lower else data.tobytes()
+        spans = zip(start[long].tolist(), end[long].tolist(), strict=True)
+        hashes[long] = np.frombuffer(b"".join(blake2b(raw[a:b], digest_size=8).digest() for a, b in spans), "<u8")
     return Words(np.searchsorted(offsets, start, "right") - 1, start, end, hashes, data, offsets)
 
 
