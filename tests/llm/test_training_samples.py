@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from velocast.llm import queries
+from velocast.llm import encoding, queries
 from velocast.llm.encoding import Encoder
 from velocast.llm.fill_in_middle import fill_in_middle, fit_index, original_text
 from velocast.llm.packing import pack_documents, packed_pieces, packed_sequences
@@ -130,17 +130,27 @@ def test_encoder_equals_tokenizer(name):
     assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == [[*e.ids, 7] for e in plain]
 
 
+def test_encoder_forgets_and_grows(monkeypatch):
+    monkeypatch.setattr(encoding, "SLOTS", 64)
+    encoder = Encoder(queries.tokenizer_text(name="byte_bpe_50k.json"))
+    for n in (10, 20, 30, 500, 40, 2000):
+        texts = [f"word{n}x{k} again" for k in range(n)]
+        ids, sizes = encoder(pa.array(texts), end=7)
+        plain = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+        assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == [[*e.ids, 7] for e in plain]
+
+
 def check_packed(pieces, sequences, rows, length=1024):
     """Every id is in one piece, pieces fill their sequences, and only few sequences are shorter."""
     tokenizer = Tokenizer.from_str(queries.tokenizer_text(name="byte_bpe_50k.json"))
     texts = [[*e.ids, 0] for e in tokenizer.encode_batch([t or "" for _, t in rows], add_special_tokens=False)]
     expect = Counter((i, tuple(ids)) for (i, _), ids in zip(rows, texts, strict=True))
-    whole = {r["sequence_id"]: np.frombuffer(r["ids"], "<u4") for r in sequences}
+    whole = {r["sequence_id"]: np.frombuffer(r["ids"], "<u2") for r in sequences}
     assert sum(map(len, whole.values())) == sum(map(len, texts))
     filled, found = defaultdict(list), defaultdict(list)
     for r in pieces:
-        ids = np.frombuffer(r["ids"], "<u4")
-        assert len(ids) == r["length"] and (whole[r["sequence_id"]][r["offset"] :][: len(ids)] == ids).all()
+        ids = np.frombuffer(r["ids"], "<u2")
+        assert len(ids) == r["length"] and r["ids_crc32"] == zlib.crc32(ids.astype("<u4")) and (whole[r["sequence_id"]][r["offset"] :][: len(ids)] == ids).all()
         filled[r["sequence_id"]].append((r["offset"], len(ids)))
         found[r["doc_id"], r["doc_tokens"]].append((r["start"], ids.tolist()))
     for own in filled.values():

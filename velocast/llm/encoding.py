@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 
 from velocast.llm.words import Words, find_words, mix
 
-KNOWN_WORDS = 2_000_000  # an encoder that has seen more forgets all and starts again
+SLOTS = 1 << 23  # of the table of known pieces; once it is half full, an empty one takes its place
 WIDE_SPACE = r"\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 PROBES = ["a b", " a\n\nb  c ", "\ta, b.", "é\r\nb"]
 
@@ -33,10 +33,7 @@ class Encoder:
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.known = np.zeros(0, np.uint64)  # hashes of the words seen, sorted
-        self.place = np.zeros(0, np.int64)  # and where `at` has each
-        self.ids = np.zeros(0, np.uint32)
-        self.at = np.zeros(1, np.int64)
+        self._forget(0)
         settings = json.loads(tokenizer)
         added = [re.escape(t["content"]) for t in settings.get("added_tokens") or []]
         before = settings.get("pre_tokenizer") or {}
@@ -52,6 +49,15 @@ class Encoder:
         odd = [*added, rf"[{WIDE_SPACE}][\s\x0B]", rf"[\s\x0B][{WIDE_SPACE}]"] if self.spaced else added
         self.odd = "|".join(odd)
 
+    def _forget(self, coming: int) -> None:
+        """Start an empty table that has room for so many pieces."""
+        slots = max(SLOTS, 1 << (2 * coming).bit_length())
+        self.hashes = np.zeros(slots, np.uint64)  # known pieces, each at the first free slot from the one its hash names
+        self.place = np.zeros(slots, np.int32)  # and where `at` has each
+        self.n_known, self.n_ids = 0, 0
+        self.ids = np.zeros(slots, np.uint32)
+        self.at = np.zeros(slots // 2 + 1, np.int64)
+
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
@@ -81,28 +87,53 @@ class Encoder:
             out[begins[k] : begins[k] + len(ids)] = ids
         return out, per_text
 
+    def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids in a row and how many each piece has."""
+        found = self._encode(pieces)
+        return np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found))
+
     def _rows(self, data: np.ndarray, start: np.ndarray, stop: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         """Where `at` has each piece; new ones are encoded first."""
-        names, first, kind = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self.known) > KNOWN_WORDS:
-            self.known, self.place, self.ids, self.at = self.known[:0], self.place[:0], self.ids[:0], self.at[:1]
-        to = np.searchsorted(self.known, names)
-        seen = np.zeros(len(names), bool)
-        near = to < len(self.known)
-        seen[near] = self.known[to[near]] == names[near]
-        new = np.flatnonzero(~seen)
+        hashes = np.maximum(hashes, 1)  # 0 marks a free slot
+        slot = self._find(hashes)
+        new = np.flatnonzero(self.hashes[slot] == 0)
         if len(new):
+            names, first = np.unique(hashes[new], return_index=True)
+            first = new[first]
+            if self.n_known + len(names) > len(self.hashes) // 2:
+                self._forget(len(np.unique(hashes)))
+                return self._rows(data, start, stop, hashes)
             raw = data.tobytes()
-            spans = zip(start[first[new]].tolist(), stop[first[new]].tolist(), strict=True)
-            found = self._encode([raw[a:b].decode() for a, b in spans])
-            sizes = np.fromiter(map(len, found), np.int64, len(found))
-            more = np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
-            self.known = np.insert(self.known, to[new], names[new])
-            self.place = np.insert(self.place, to[new], len(self.at) - 1 + np.arange(len(new)))
-            self.ids = np.concatenate([self.ids, more])
-            self.at = np.concatenate([self.at, self.at[-1] + np.cumsum(sizes)])
-        return self.place[np.searchsorted(self.known, names)][kind]
-
+            pieces = [raw[a:b].decode() for a, b in zip(start[first].tolist(), stop[first].tolist(), strict=True)]
+            self._learn(names, *self._encode_pieces(pieces))
+            slot[new] = self._find(hashes[new])
+        return self.place[slot]
+
+    def _find(self, hashes: np.ndarray) -> np.ndarray:
+        """Slot of each hash: where it is, or the free one where it would be."""
+        slot = (hashes & np.uint64(len(self.hashes) - 1)).astype(np.int64)
+        there = self.hashes[slot]
+        todo = np.flatnonzero((there != hashes) & (there != 0))
+        while len(todo):
+            slot[todo] = (slot[todo] + 1) % len(self.hashes)
+            there = self.hashes[slot[todo]]
+            todo = todo[(there != hashes[todo]) & (there != 0)]
+        return slot
+
+    def _learn(self, names: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> None:
+        total, n = len(ids), self.n_known
+        while self.n_ids + total > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
+        self.ids[self.n_ids : self.n_ids + total] = ids
+        self.at[n + 1 : n + 1 + len(names)] = self.n_ids + np.cumsum(sizes)
+        self.n_known, self.n_ids = n + len(names), self.n_ids + total
+        todo = np.arange(len(names))
+        while len(todo):
+            slot = self._find(names[todo])
+            self.hashes[slot] = names[todo]  # of several for one slot, the last one gets it
+            got = self.hashes[slot] == names[todo]
+            self.place[slot[got]] = n + todo[got]
+            todo = todo[~got]
 
 def _pieces(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(text, start, end, hash) of words with the space before them, and of the white space that is left."""

@@ -8,11 +8,14 @@ windows at the end of all partitions is put in a row and cut into further sequen
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from velocast.llm.encoding import shared_encoder
 from velocast.llm.running import running_total
@@ -20,28 +23,31 @@ from velocast.llm.words import blocks
 
 PIECE = pa.schema(
     [("sequence_id", pa.int64()), ("offset", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64())]
-    + [("length", pa.int64()), ("doc_tokens", pa.int64()), ("ids", pa.binary()), ("finished", pa.bool_())]
+    + [("length", pa.int64()), ("doc_tokens", pa.int64()), ("ids_crc32", pa.int64()), ("ids", pa.binary()), ("open_ids", pa.binary())]
 )
+# Ids of windows that are still open are in a column of their own, so that they are found without reading the others.
 SCHEMA = (
-    "sequence_id long, offset long, doc_id long, start long, length long, doc_tokens long, ids binary, finished boolean"
+    "sequence_id long, offset long, doc_id long, start long, length long, doc_tokens long, ids_crc32 long, "
+    "ids binary, open_ids binary"
 )
 
 
 class Windows:
-    """Open windows of `length` ids. Pieces are (doc_id, start, length, doc_tokens, ids)."""
+    """Open windows of `length` ids. Pieces are (doc_id, start, length, doc_tokens, checksum, ids)."""
 
-    def __init__(self, length: int, count: int, first_id: int):
-        self.length, self.next_id = length, first_id
+    def __init__(self, length: int, count: int, first_id: int, kind: str):
+        self.length, self.next_id, self.kind = length, first_id, kind
         self.pieces: list[list[tuple]] = [[] for _ in range(count)]
         self.room = [length] * count
         self.rows: list[tuple] = []
 
-    def add(self, doc_id: int | None, ids: memoryview) -> None:
-        """Place one document, given as the bytes of its 32-bit ids."""
-        total, at = len(ids) // 4, 0
+    def add(self, doc_id: int | None, ids: np.ndarray) -> None:
+        """Place one document."""
+        total, at = len(ids), 0
 
         def piece(size: int) -> tuple:
-            return doc_id, at, size, total, bytes(ids[4 * at : 4 * (at + size)])
+            part = ids[at : at + size]
+            return doc_id, at, size, total, zlib.crc32(part), part.astype(self.kind).tobytes()
 
         while total - at >= self.length:
             self._finish([piece(self.length)])
@@ -64,8 +70,8 @@ class Windows:
 
     def _finish(self, pieces: list[tuple], full: bool = True) -> None:
         offset = 0
-        for piece in pieces:
-            self.rows.append((self.next_id, offset, *piece, full))
+        for *piece, ids in pieces:
+            self.rows.append((self.next_id, offset, *piece, *((ids, None) if full else (None, ids))))
             offset += piece[2]
         self.next_id += 1
 
@@ -82,16 +88,21 @@ class Windows:
         return pa.RecordBatch.from_arrays(arrays, schema=PIECE)
 
 
-def _pack(tokenizer: str, end: int, length: int, count: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def id_kind(tokenizer: str) -> str:
+    """Little-endian integers that hold any id of the tokenizer: of two bytes if they suffice, else of four."""
+    return "<u2" if Tokenizer.from_str(tokenizer).get_vocab_size() <= 1 << 16 else "<u4"
+
+
+def _pack(tokenizer: str, end: int, length: int, count: int, kind: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, windows = shared_encoder(tokenizer), None
         for batch in batches:
             for begin, texts in blocks(batch.column("text")):
-                windows = windows or Windows(length, count, (batch.column("part")[0].as_py() + 1) << 33)
+                windows = windows or Windows(length, count, (batch.column("part")[0].as_py() + 1) << 33, kind)
                 ids, sizes = encoder(texts, end)
-                raw, at = memoryview(ids.astype("<u4").tobytes()), 0
+                ids, at = ids.astype("<u4", copy=False), 0
                 for doc_id, size in zip(batch.column("doc_id").slice(begin, len(texts)).to_pylist(), sizes.tolist(), strict=True):
-                    windows.add(doc_id, raw[4 * at : 4 * (at + size)])
+                    windows.add(doc_id, ids[at : at + size])
                     at += size
                 yield windows.taken()
         if windows:
@@ -101,7 +112,18 @@ def _pack(tokenizer: str, end: int, length: int, count: int) -> Callable[[Iterat
     return run
 
 
-def _merged(left: DataFrame, length: int) -> DataFrame:
+def _summed(kind: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Checksums of pieces that were cut again."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums = [zlib.crc32(np.frombuffer(ids, kind).astype("<u4")) for ids in batch.column("ids").to_pylist()]
+            yield batch.set_column(batch.schema.get_field_index("ids_crc32"), "ids_crc32", pa.array(sums, pa.int64()))
+
+    return run
+
+
+def _merged(left: DataFrame, length: int, kind: str) -> DataFrame:
     """Pieces of unfinished windows in a row, cut into sequences; the ids after the last full one into powers of two."""
     placed = running_total(left.withColumn("all", F.lit(0)), "all", ["sequence_id", "offset"], "length", "at")
     total = placed.agg(F.max(F.col("at") + F.col("length"))).first()[0] or 0
@@ -121,17 +143,19 @@ def _merged(left: DataFrame, length: int) -> DataFrame:
         none = F.array().cast("array<struct<id: bigint, a: bigint, b: bigint>>")
         sequences = F.concat(sequences, F.when((F.col("at") < b) & (ends > a), F.array(one)).otherwise(none))
     begin, stop = F.greatest("at", "s.a"), F.least(ends, F.col("s.b"))
-    skipped, size = begin - F.col("at"), stop - begin
-    return placed.select("*", F.explode(sequences).alias("s")).select(
+    skipped, size, width = begin - F.col("at"), stop - begin, np.dtype(kind).itemsize
+    pieces = placed.select("*", F.explode(sequences).alias("s")).select(
         F.col("s.id").alias("sequence_id"),
         (begin - F.col("s.a")).alias("offset"),
         "doc_id",
         (F.col("start") + skipped).alias("start"),
         size.alias("length"),
         "doc_tokens",
-        F.substring("ids", (4 * skipped + 1).cast("int"), (4 * size).cast("int")).alias("ids"),
-        F.lit(True).alias("finished"),
+        F.lit(0).cast("long").alias("ids_crc32"),
+        F.substring("open_ids", (width * skipped + 1).cast("int"), (width * size).cast("int")).alias("ids"),
+        F.lit(None).cast("binary").alias("open_ids"),
     )
+    return pieces.mapInArrow(_summed(kind), SCHEMA)
 
 
 def pack_documents(
@@ -146,19 +170,19 @@ def pack_documents(
     texts = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.spark_partition_id().alias("part")
     )
-    packed = texts.mapInArrow(_pack(tokenizer, end, length, open_windows), SCHEMA)
-    packed.write.option("compression", "zstd").parquet(f"{path}/windows")
-    left = docs.sparkSession.read.schema(SCHEMA).parquet(f"{path}/windows").where("NOT finished")
-    _merged(left, length).write.option("compression", "zstd").parquet(f"{path}/merged")
+    kind = id_kind(tokenizer)
+    texts.mapInArrow(_pack(tokenizer, end, length, open_windows, kind), SCHEMA).write.parquet(f"{path}/windows")
+    left = docs.sparkSession.read.schema(SCHEMA).parquet(f"{path}/windows").where("open_ids IS NOT NULL")
+    _merged(left, length, kind).write.parquet(f"{path}/merged")
 
 
 def packed_pieces(spark: SparkSession, path: str) -> DataFrame:
     """The pieces of all sequences: sequence_id, offset there, doc_id, start in the document, length, doc_tokens, ids.
 
-    `ids` holds little-endian 32-bit integers.
+    `ids` holds the integers of `id_kind`; `ids_crc32` is the checksum of them as integers of four bytes.
     """
     stored = [spark.read.schema(SCHEMA).parquet(f"{path}/{part}") for part in ("windows", "merged")]
-    return stored[0].where("finished").union(stored[1]).drop("finished")
+    return stored[0].where("open_ids IS NULL").union(stored[1]).drop("open_ids")
 
 
 def packed_sequences(pieces: DataFrame) -> DataFrame:

@@ -118,4 +118,4 @@ def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     path = scratch_dir(spark, "packed")
     pack_documents(read_table(spark, base_dir, "documents"), tokenizer_text(name="byte_bpe_50k.json"), path)
     pieces = packed_pieces(spark, path)
-    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
