@@ -10,7 +10,7 @@ from velocast.operators.graph import connected_components
 from velocast.operators.quality import with_bike_map
 from velocast.plans.current import stale_bikes
 from velocast.plans.feeder import refetch_queue
-from velocast.sources.topic import publish
+from velocast.sources.topic import publish, topic_batch
 
 # Made-up message values and the reason each is rejected for; None: a usable message.
 VALUES = [
@@ -37,7 +37,7 @@ def test_search_page_with_trailing_text_fails(spark):
 def test_published_body_keeps_its_line_breaks(spark, tmp_root):
     body = '{"bike":\r\n{"id":1}}\n'
     publish(spark.createDataFrame([(body,)], "value string"), tmp_root)
-    assert [r["value"] for r in spark.read.json(tmp_root).collect()] == [body]
+    assert [r["value"].decode() for r in topic_batch(spark, tmp_root, "json").collect()] == [body]
 
 
 def test_requests_of_one_page_run_in_several_tasks(spark):

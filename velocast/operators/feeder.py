@@ -4,12 +4,12 @@ One poll reads a search page, lists the id of each hit in page order
 (duplicates kept), requests each id's detail record and publishes every
 successful detail body unchanged as a topic message.
 
-Requests run inside Spark tasks through `mapInPandas`, so concurrency is
-bounded by the number of partitions rather than by how many ids a page lists.
+Requests run inside Spark tasks through `mapInPandas`, a set number at once in each
+task, so concurrency doesn't depend on how many ids a page lists.
 The transport is a plain function `fetch(url) -> (status, body, error)`:
 an HTTP client by default, or recorded responses for replays and tests. A
 fetch that Spark may repeat when a task is retried must be stored once before
-anything reads it: `plans.feeder.poll_registry` writes the fetch results
+anything reads it: `plans.feeder.run_polls` writes the fetch results
 first, then publishes and judges the polls from the stored copy.
 """
 
@@ -19,6 +19,7 @@ import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
 import pandas as pd
@@ -69,42 +70,60 @@ def http_fetch(timeout_s: float = 10.0) -> Fetch:
     return fetch
 
 
-def fetch_urls(requests: DataFrame, fetch: Fetch, url_col: str = "url", partitions: int | None = None) -> DataFrame:
+def recorded_response(url: str, answer: dict) -> tuple:
+    """A transport for replays: the response that was recorded for this request."""
+    return answer["status"], answer["body"], answer["error"]
+
+
+def fetch_urls(
+    requests: DataFrame,
+    fetch: Fetch,
+    url_col: str = "url",
+    partitions: int | None = None,
+    in_flight: int = 8,
+    recorded: str | None = None,
+) -> DataFrame:
     """Add status, body, error, elapsed_ms and requested_at by calling `fetch` for each URL.
 
     A failure is a row with a null status and an error text, never an exception. Requests
-    are spread over `partitions` tasks, by default as many as the cluster runs at once.
+    are spread over `partitions` tasks, by default as many as the cluster runs at once, and each task
+    has up to `in_flight` of them under way at the same time. `recorded` names a column that is handed to `fetch` with the URL and
+    left out of the result, such as the response to give in a replay.
     """
     partitions = partitions or requests.sparkSession.sparkContext.defaultParallelism
-    out_schema = T.StructType(list(requests.schema.fields) + list(FETCH_RESULT.fields))
+    kept = [f for f in requests.schema.fields if f.name != recorded]
+    out_schema = T.StructType(kept + list(FETCH_RESULT.fields))
+
+    def one(url: str, *answer: dict) -> tuple:
+        started = datetime.now(timezone.utc)
+        t0 = time.monotonic()
+        try:
+            status, body, error = fetch(url, *answer)
+        except Exception as e:
+            status, body, error = None, None, f"{type(e).__name__}: {e}"
+        return status, body, error, int((time.monotonic() - t0) * 1000), started
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            results = []
-            for url in pdf[url_col]:
-                started = datetime.now(timezone.utc)
-                t0 = time.monotonic()
-                try:
-                    status, body, error = fetch(url)
-                except Exception as e:
-                    status, body, error = None, None, f"{type(e).__name__}: {e}"
-                results.append((status, body, error, int((time.monotonic() - t0) * 1000), started))
-            res = pd.DataFrame(results, columns=["status", "body", "error", "elapsed_ms", "requested_at"])
-            res["status"] = res["status"].astype("Int32")
-            res["elapsed_ms"] = res["elapsed_ms"].astype("Int32")
-            yield pd.concat([pdf.reset_index(drop=True), res], axis=1)
+        with ThreadPoolExecutor(in_flight) as pool:
+            for pdf in batches:
+                answers = [pdf.pop(recorded)] if recorded else []
+                results = list(pool.map(one, pdf[url_col], *answers))
+                res = pd.DataFrame(results, columns=["status", "body", "error", "elapsed_ms", "requested_at"])
+                res["status"] = res["status"].astype("Int32")
+                res["elapsed_ms"] = res["elapsed_ms"].astype("Int32")
+                yield pd.concat([pdf.reset_index(drop=True), res], axis=1)
 
     return requests.repartition(partitions).mapInPandas(run, out_schema)
 
 
-def fetch_search_pages(polls: DataFrame, fetch: Fetch, partitions: int | None = None) -> DataFrame:
+def fetch_search_pages(polls: DataFrame, fetch: Fetch, partitions: int | None = None, **options) -> DataFrame:
     """Request each poll's search URL (`poll_id`, `url`), adding status, body and error."""
-    return fetch_urls(polls, fetch, "url", partitions)
+    return fetch_urls(polls, fetch, "url", partitions, **options)
 
 
-def fetch_details(requests: DataFrame, fetch: Fetch, partitions: int | None = None) -> DataFrame:
-    """Request every hit's detail URL concurrently across tasks; a failure is a row, not an error."""
-    return fetch_urls(requests, fetch, "url", partitions)
+def fetch_details(requests: DataFrame, fetch: Fetch, partitions: int | None = None, **options) -> DataFrame:
+    """Request every hit's detail URL, many at the same time; a failure is a row, not an error."""
+    return fetch_urls(requests, fetch, "url", partitions, **options)
 
 
 def parse_search_pages(polls: DataFrame) -> DataFrame:

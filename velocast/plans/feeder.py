@@ -7,6 +7,8 @@ recorded responses standing in for the network.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from velocast.functions.text import is_2xx, status_class
 from velocast.functions.time import utc_date, utc_hour
 from velocast.operators.decode import parse_envelope
 from velocast.operators.feeder import (
+    Fetch,
     check_urls,
     detail_requests,
     fetch_details,
@@ -22,13 +25,14 @@ from velocast.operators.feeder import (
     parse_search_pages,
     poll_outcomes as judge_polls,
     publishable,
+    recorded_response,
     search_hits,
 )
 from velocast.operators.reports import approx_quantiles
 from velocast.plans.common import bikes
 from velocast.session import scratch_dir
-from velocast.sources.tables import read_table
-from velocast.sources.topic import publish, topic_stream
+from velocast.sources.tables import not_stored, read_table
+from velocast.sources.topic import publish_once, topic_stream
 from velocast.streaming.ingest import catalog_table, start_ingest
 
 POLL_COLUMNS = ["poll_id", "polled_at", "url", "status", "body"]
@@ -54,58 +58,84 @@ def _check_recorded_urls(polls: DataFrame, fetches: DataFrame) -> None:
         raise ValueError(f"the {row[0][0]} URL is empty")
 
 
-def poll_registry(spark: SparkSession, base_dir: str, sink_fmt: str = "json", **sink_options) -> DataFrame:
-    """One poll end to end: search, hits, details, publish successful bodies, record outcomes.
+def run_polls(
+    polls: DataFrame,
+    requests_of: Callable[[DataFrame], DataFrame],
+    out_dir: str,
+    fetch: Fetch,
+    partitions: int | None = None,
+    in_flight: int = 8,
+    recorded: str | None = None,
+    sink_fmt: str = "json",
+    sends: int = 1,
+    on_sent: Callable[[int], None] | None = None,
+    **sink_options,
+) -> DataFrame:
+    """Request search pages and details, publish every successful detail body once, and judge the polls.
 
-    The fetch results of successful polls are stored once, then both the
-    publish step and the outcome step read the stored results. Returns the
-    published messages with their poll, position and request id.
+    `polls` has poll_id and url; `requests_of` turns parsed search pages into detail requests
+    (request_id, poll_id, pos, url). Responses are stored under `out_dir` (`search`, `fetches`) before anything
+    uses them. A run that failed can be repeated with the same `out_dir`: it sends only requests without a
+    stored response, and publishes only what the topic lacks. Returns the messages (poll_id, pos, request_id, value).
     """
-    pages = _pages(spark, base_dir)
-    fetches = _fetches(spark, base_dir)
-    _check_recorded_urls(pages, fetches)
-    root = scratch_dir(spark, "poll")
-    ok_polls = pages.where("search_ok").select("poll_id")
-    fetches.join(ok_polls, "poll_id", "left_semi").write.parquet(f"{root}/fetches")
-    stored = spark.read.parquet(f"{root}/fetches")
+    spark, options = polls.sparkSession, {"in_flight": in_flight, "recorded": recorded}
+    search, details, outcomes = (f"{out_dir}/{name}" for name in ("search", "fetches", "outcomes"))
+    fetch_search_pages(not_stored(polls, search, "poll_id"), fetch, partitions, **options).write.mode("append").parquet(search)
+    pages = parse_search_pages(spark.read.parquet(search))
+    requests = not_stored(requests_of(pages), details, "request_id")
+    fetch_details(requests, fetch, partitions, **options).write.mode("append").parquet(details)
+    stored = spark.read.parquet(details)
     messages = publishable(stored)
-    target = sink_options.pop("path", f"{root}/topic") if sink_fmt != "kafka" else None
-    publish(messages, target, fmt=sink_fmt, **sink_options)
-    judge_polls(pages, stored).write.parquet(f"{root}/outcomes")
+    target = sink_options.pop("path", f"{out_dir}/topic") if sink_fmt != "kafka" else None
+    publish_once(messages, target, sink_fmt, sends, on_sent, **sink_options)
+    not_stored(judge_polls(pages, stored), outcomes, "poll_id").write.mode("append").parquet(outcomes)
     return messages
 
 
+def replay_polls(spark: SparkSession, base_dir: str, out_dir: str, **options) -> DataFrame:
+    """`run_polls` over all recorded polls, with the recorded responses in place of the network."""
+    answer = F.struct("status", "body", "error").alias("answer")
+    polls = read_table(spark, base_dir, "search_polls").select("poll_id", "url", answer)
+    fetches = read_table(spark, base_dir, "detail_fetches").select("request_id", "poll_id", "pos", "bike_ref", "url", answer)
+    _check_recorded_urls(polls, fetches)
+    requests = fetches.dropDuplicates(["request_id"])  # a request that was logged twice is one request
+
+    def requests_of(pages: DataFrame) -> DataFrame:
+        return requests.join(pages.where("search_ok").select("poll_id"), "poll_id", "left_semi")
+
+    return run_polls(polls, requests_of, out_dir, recorded_response, recorded="answer", **options)
+
+
+def poll_registry(spark: SparkSession, base_dir: str, out_dir: str | None = None, **options) -> DataFrame:
+    """All recorded polls end to end: search, hits, details, publish successful bodies, record outcomes.
+
+    Returns the published messages with their poll, position and request id.
+    """
+    return replay_polls(spark, base_dir, out_dir or scratch_dir(spark, "poll"), **options)
+
+
 def live_poll(
     spark: SparkSession,
     search_url: str,
     detail_url: str,
     out_dir: str,
-    fetch=None,
+    fetch: Fetch | None = None,
     poll_id: int = 0,
-    partitions: int | None = None,
-    sink_fmt: str = "json",
-    **sink_options,
+    **options,
 ) -> DataFrame:
     """One live poll: request the search page, fetch every hit's detail, publish, judge.
 
-    Both URLs are checked before any request. Search and detail responses are
-    stored once under `out_dir` (`search`, `fetches`); the publish step and the
-    outcome (`outcomes`) read the stored copies, so a retried task cannot
-    publish a response that differs from the one judged. Returns the outcome row.
+    Both URLs are checked before any request; options are those of `run_polls`. Returns the outcome row.
     """
     check_urls(search_url, detail_url)
-    transport = fetch or http_fetch()
     polls = spark.createDataFrame([(int(poll_id), search_url)], "poll_id bigint, url string")
-    fetch_search_pages(polls, transport).write.parquet(f"{out_dir}/search")
-    pages = parse_search_pages(spark.read.parquet(f"{out_dir}/search"))
-    requests = detail_requests(search_hits(pages), detail_url)
-    numbered = requests.withColumn("request_id", F.col("poll_id") * F.lit(1_000_000) + F.col("pos"))
-    fetch_details(numbered, transport, partitions).write.parquet(f"{out_dir}/fetches")
-    stored = spark.read.parquet(f"{out_dir}/fetches")
-    target = sink_options.pop("path", f"{out_dir}/topic") if sink_fmt != "kafka" else None
-    publish(publishable(stored), target, fmt=sink_fmt, **sink_options)
-    judge_polls(pages, stored).write.parquet(f"{out_dir}/outcomes")
-    return spark.read.parquet(f"{out_dir}/outcomes")
+
+    def requests_of(pages: DataFrame) -> DataFrame:
+        number = F.col("poll_id") * F.lit(1_000_000) + F.col("pos")
+        return detail_requests(search_hits(pages), detail_url).withColumn("request_id", number)
+
+    run_polls(polls, requests_of, out_dir, fetch or http_fetch(), **options)
+    return spark.read.parquet(f"{out_dir}/outcomes").where(F.col("poll_id") == int(poll_id))
 
 
 def poll_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -229,7 +259,7 @@ def registry_to_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     root = scratch_dir(spark, "registry")
     database = root.rsplit("/", 1)[1].replace("-", "_")
-    poll_registry(spark, base_dir, sink_fmt="parquet", path=f"{root}/topic")
+    poll_registry(spark, base_dir, f"{root}/polls", sink_fmt="parquet", path=f"{root}/topic")
     spark.sql(f"CREATE DATABASE {database} LOCATION '{root}/tables'")
     records = topic_stream(spark, f"{root}/topic")
     start_ingest(records, None, f"{root}/checkpoint", {"availableNow": True}, database=database).awaitTermination()

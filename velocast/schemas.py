@@ -130,6 +130,11 @@ TOPIC_RECORD = T.StructType(
     ]
 )
 
+# The same with the headers of each message.
+TOPIC_HEADERS = T.StructType(
+    [*TOPIC_RECORD.fields, T.StructField("headers", T.ArrayType(T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.BinaryType())])))]
+)
+
 
 def struct_of(fields: list[tuple[str, T.DataType]], keep: list[str] | None = None) -> T.StructType:
     """A StructType of the given fields, optionally narrowed to `keep` (declared order kept).

@@ -1,4 +1,4 @@
-"""Stored tables: read the given Parquet tables, scan and append to stored tables."""
+"""Stored tables: read the given Parquet tables, and write so that a repeated run adds nothing twice."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from velocast.sources import fs
+
 
 def read_table(spark: SparkSession, base_dir: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Read `<base_dir>/<name>.parquet`; selecting columns here keeps the scan pruned."""
@@ -13,20 +15,12 @@ def read_table(spark: SparkSession, base_dir: str, name: str, columns: Sequence[
     return df.select(*columns) if columns else df
 
 
-def table_scan(spark: SparkSession, location: str, fmt: str = "parquet") -> DataFrame:
-    """Current state of a stored table, by path, or by catalog name when `fmt` is `table`."""
-    if fmt == "table":
-        return spark.table(location)
-    return spark.read.format(fmt).load(location)
-
-
-def table_append(df: DataFrame, location: str, fmt: str = "parquet", as_table: bool = False) -> None:
-    """Append a frame to a stored table (by path, or to a catalog table when `as_table`)."""
-    writer = df.write.format(fmt).mode("append")
-    if as_table:
-        writer.saveAsTable(location)
-    else:
-        writer.save(location)
+def not_stored(rows: DataFrame, location: str, key: str) -> DataFrame:
+    """The rows whose key a stored table doesn't hold yet: all that a repeated run has left to do."""
+    if not fs.has_data_files(rows.sparkSession, location):
+        return rows
+    held = rows.sparkSession.read.parquet(location).select(key).distinct()
+    return rows.join(held, key, "left_anti")
 
 
 def write_table_partition(df: DataFrame, table: str, partition_col: str = "batch_id") -> None:
