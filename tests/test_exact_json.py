@@ -1,16 +1,18 @@
 """A message or page must be exactly one JSON value; bodies and long chains survive unchanged."""
 
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
 from velocast.operators.decode import decode_feed, decode_nested, rejects_of
-from velocast.operators.feeder import fetch_urls, parse_search_pages
+from velocast.operators.feeder import fetch_urls, parse_search_pages, search_hits
 from velocast.operators.graph import connected_components
 from velocast.operators.quality import with_bike_map
 from velocast.plans.current import stale_bikes
 from velocast.plans.feeder import refetch_queue
 from velocast.sources.topic import publish, topic_batch
+from velocast.streaming.ingest import tables_of
 
 # Made-up message values and the reason each is rejected for; None: a usable message.
 VALUES = [
@@ -70,3 +72,18 @@ def test_stale_bikes_and_refetch_queue(spark, tmp_root):
     spark.createDataFrame(rows + rows[:2], schema).write.parquet(f"{tmp_root}/detail_fetches.parquet")
     got = {tuple(r) for r in refetch_queue(spark, tmp_root).collect()}
     assert got == {("a", 3, at(2), 200, 2, at(0)), ("c", 6, at(0), None, 1, None)}
+
+
+def test_strings_that_look_like_objects_give_no_rows(spark):
+    """Made-up messages: strings and objects with the same characters."""
+    fake, real = json.dumps('{"id":5}'), '{"id":6}'
+    bodies = [
+        f'{{"bike":{{"id":1,"stolen_record":{fake},"public_images":[{fake},{real},null],"components":[{real}, {fake}]}}}}',
+        f'{{"bike":{{"id":2,"stolen_record":{real},"title":{fake},"components":[{fake.replace("{", chr(92) + "u007B")}]}}}}',
+    ]
+    rows = [(0, k, b.encode()) for k, b in enumerate(bodies)]
+    feed = spark.createDataFrame(rows, "partition int, offset long, value binary").withColumn("ts", F.current_timestamp())
+    tables = {name: [(r["bike_id"], r["id"]) for r in table.collect()] for name, table in tables_of(decode_feed(feed)).items() if name in ("theft_records", "images", "components")}
+    assert tables == {"theft_records": [(2, 6)], "images": [(1, 6)], "components": [(1, 6)]}
+    pages = parse_search_pages(spark.createDataFrame([(1, 200, f'{{"bikes":[{fake},{real}]}}')], "poll_id long, status int, body string"))
+    assert [r["bike_id"] for r in search_hits(pages).orderBy("pos").collect()] == [None, 6]

@@ -5,10 +5,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from velocast.operators.decode import decode_feed, rejects_of, valid_bikes
+from velocast.operators.merged import merge_batch, read_merged
+from velocast.operators.state import latest_order, latest_state
 from velocast.plans import streams
 from velocast.sources.topic import kafka_records, topic_stream
 from velocast.streaming import jobs
 from velocast.streaming.ingest import (
+    FIGURES,
     TABLES,
     backfill_batch,
     catch_up,
@@ -138,16 +141,56 @@ def test_theft_alerts_once_per_id(spark, data_dir, tmp_root):
     assert alerts.count() == alerts.select("id").distinct().count() > 0
 
 
-def test_compacted_current_bikes_equal_changelog_reading(spark, data_dir, tmp_root):
-    stage(spark, data_dir, f"{tmp_root}/topic", files=3)
+def test_merged_current_bikes_have_one_stored_row_per_id(spark, data_dir, tmp_root):
+    feed = stage(spark, data_dir, f"{tmp_root}/topic", files=3)
     out, ckpt = f"{tmp_root}/out", f"{tmp_root}/ckpt"
     q = jobs.start_current_bikes(topic_stream(spark, f"{tmp_root}/topic", maxFilesPerTrigger=1), out, ckpt, {"availableNow": True})
     q.awaitTermination()
-    current = jobs.read_current(spark, out, ["id"])
-    compacted = jobs.compact_current(spark, out, ["id"], f"{tmp_root}/compacted")
-    assert compacted.count() == current.count() == current.select("id").distinct().count()
-    assert compacted.exceptAll(current.select(*compacted.columns)).count() == 0
-    assert jobs.read_changelog(spark, out).count() >= compacted.count()
+    fields = ["id", "partition", "offset", *jobs.CURRENT_FIELDS]
+    valid = valid_bikes(feed, keep=jobs.CURRENT_FIELDS)
+    want = sorted(map(str, latest_state(valid, jobs.CURRENT_FIELDS).select(*fields).collect()))
+    assert sorted(map(str, read_merged(spark, out).select(*fields).collect())) == want
+    assert read_merged(spark, out).count() == len(want) and spark.read.parquet(f"{out}/merges").agg(F.max("batch_id")).first()[0] == 2
+    # The same by hand, with the last batch merged three times.
+    files = spark.read.parquet(f"{tmp_root}/topic").inputFiles()
+    for batch, file in [*enumerate(files), (2, files[2]), (2, files[2])]:
+        merge_batch(valid_bikes(spark.read.parquet(file), keep=jobs.CURRENT_FIELDS), batch, f"{tmp_root}/by-hand", "id", latest_order())
+    assert sorted(map(str, read_merged(spark, f"{tmp_root}/by-hand").select(*fields).collect())) == want
+
+
+def test_merge_rewrites_only_the_buckets_it_touches(spark, tmp_root):
+    rows = spark.range(1000).select("id", F.lit(0).alias("at"), F.lit("old").alias("value"))
+    merge_batch(rows, 0, tmp_root, "id", F.col("at"))
+    merge_batch(spark.createDataFrame([(5, 1, "new"), (6, -1, "late"), (7000, 0, "added")], "id long, at int, value string"), 1, tmp_root, "id", F.col("at"))
+    got = {r["id"]: r["value"] for r in read_merged(spark, tmp_root).collect()}
+    assert got == {**{i: "old" for i in range(1000)}, 5: "new", 7000: "added"}
+    assert spark.read.parquet(f"{tmp_root}/merges").where("batch_id = 1").count() <= 3
+    assert spark.read.parquet(f"{tmp_root}/rows").where("batch_id = 1").count() < 250
+
+
+def test_figures_of_each_micro_batch(spark, data_dir, tmp_root):
+    feed = stage(spark, data_dir, f"{tmp_root}/topic", files=3)
+    args = (spark, f"{tmp_root}/topic", f"{tmp_root}/out", f"{tmp_root}/ckpt")
+    failed = []
+
+    def fail_once(table, batch_id):
+        if table == FIGURES and batch_id == 1 and not failed:
+            failed.append(batch_id)
+            raise RuntimeError("made-up failure")
+
+    with pytest.raises(StreamingQueryException):
+        catch_up(*args, tables=(*TABLES, FIGURES), on_written=fail_once, maxFilesPerTrigger=1)
+    catch_up(*args, tables=(*TABLES, FIGURES), maxFilesPerTrigger=1)
+    figures = read_table_or_empty(spark, args[2], FIGURES).collect()
+    decoded = decode_feed(feed, carry=("partition", "offset"))
+    valid = {(r["partition"], r["offset"]): r["valid"] for r in decoded.collect()}
+    rejects = {(r["partition"], r["offset"]): r["reason"] for r in rejects_of(decoded).collect()}
+    assert {r["batch_id"] for r in figures} == {0, 1, 2} and sum(r["records"] for r in figures) == feed.count()
+    for r in figures:
+        own = [k for k in valid if k[0] == r["partition"] and r["first_offset"] <= k[1] <= r["last_offset"]]
+        reasons = [rejects.get(k) for k in own]
+        assert (r["records"], r["valid"]) == (len(own), sum(valid[k] for k in own))
+        assert (r["malformed"], r["no_entity"]) == (reasons.count("malformed"), reasons.count("no_entity"))
 
 
 def test_repeated_batches_replace_their_rows_in_catalog_tables(spark, tmp_root):

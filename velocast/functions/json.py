@@ -43,12 +43,24 @@ def is_json_text(text: Column) -> Column:
 
 
 def json_object_text(text: Column) -> Column:
-    """True when a JSON text extracted by the reader holds an object.
+    """True when the JSON text of a value (see `element_texts`) is that of an object."""
+    return text.startswith("{")
+
+
+def has_brace_strings(doc: Column) -> Column:
+    """True when some JSON string in `doc` may start with a brace, which is rare; costs no parse."""
+    return doc.contains('"{') | doc.contains('"\\u007')
 
-    The reader renders an object field as its compact JSON text, which is the
-    only rendering that starts with an opening brace once parsed back.
+
+def element_texts(elements: Column, doc: Column, path: str) -> Column:
+    """The JSON texts of an array's elements, as the reader found them at `path` of `doc`.
+
+    The reader gives an object and a string with the same characters the same text. If there may be such
+    strings, the array is read again as VARIANT, so that a string keeps its quotes.
     """
-    return text.startswith("{")
+    values = F.try_variant_get(F.try_parse_json(doc), path, "array<variant>")
+    texts = F.transform(values, lambda v: F.when(F.schema_of_variant(v) != "VOID", F.to_json(v)))
+    return F.when(has_brace_strings(doc), F.coalesce(texts, elements)).otherwise(elements)
 
 
 def record_reason(value: Column, text: Column) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from velocast.functions.json import parse_single, payload_text, record_reason
+from velocast.functions.json import element_texts, has_brace_strings, parse_single, payload_text, record_reason
 from velocast.schemas import BIKE_FIELDS, BIKE_KEYS, NESTED_BIKE_SCHEMA, SCALAR_BIKE_KEYS, envelope_schema
 
 RECORD_KEY: list[str] = ["partition", "offset"]
@@ -73,6 +73,13 @@ def strict_field(parsed: Column, name: str, containers: Column) -> Column:
 
 
 def _bike_field(bike: Column, name: str) -> Column:
+    doc = payload_text(F.col("value"))
+    if name in ("public_images", "components"):
+        return element_texts(bike.getField(name), doc, f"$.bike.{name}").alias(name)
+    if name == "stolen_record":
+        kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(doc), f"$.bike.{name}", "variant"))
+        string = has_brace_strings(doc) & (kind == "STRING")
+        return F.when(~F.coalesce(string, F.lit(False)), bike.getField(name)).alias(name)
     if name in STRICT_TEXT_KEYS:
         return strict_field(bike, name, F.col("_ctr")).alias(name)
     return bike.getField(name).alias(name)

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from velocast.functions.json import JSON_OPTIONS, json_object_text, parse_single
+from velocast.functions.json import JSON_OPTIONS, element_texts, json_object_text, parse_single
 from velocast.functions.text import is_2xx
 
 Fetch = Callable[[str], tuple]
@@ -137,7 +137,7 @@ def parse_search_pages(polls: DataFrame) -> DataFrame:
     ok = is_2xx(F.col("status")) & F.col("_page.bikes").isNotNull()
     return staged.select(
         *polls.columns,
-        F.when(ok, F.col("_page.bikes")).alias("bikes"),
+        F.when(ok, element_texts(F.col("_page.bikes"), F.col("body"), "$.bikes")).alias("bikes"),
         ok.alias("search_ok"),
         F.when(ok, F.size(F.col("_page.bikes"))).cast("int").alias("hits"),
     )

@@ -1,12 +1,15 @@
-"""Grouped counts, ranked top-k lists and approximate quantiles."""
+"""Grouped counts, also kept current from changes, ranked top-k lists and approximate quantiles."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from velocast.operators.sequence import running_total
+from velocast.sources import fs
+
 
 def count_records(df: DataFrame) -> DataFrame:
     """Number of rows (messages, repeats included)."""
@@ -37,6 +40,43 @@ def grouped_report(df: DataFrame, dims: Sequence[str]) -> DataFrame:
     return agg.select(dimension.alias("dimension"), value.alias("value"), F.col("records").cast("long"))
 
 
+def update_report(changes: DataFrame, location: str, dims: Sequence[str]) -> None:
+    """Bring a stored report of row counts up to date with the changes of new versions, without a recount.
+
+    `changes` is a change feed (`commit_version`, `change_type` and the dimensions) that starts after the
+    report's last version. The report has one row (version, dimension, value, records) per version and group whose
+    count changed: in total, and per value of each dimension. A null value is a group of its own.
+    """
+    spark = changes.sparkSession
+    none = F.lit(None).cast("string")
+    groups = [F.struct(F.lit("total").alias("dimension"), none.alias("value"))]
+    groups += [F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("value")) for d in dims]
+    sign = F.when(F.col("change_type") == "update_preimage", -1).otherwise(1)
+    deltas = (
+        changes.select(F.col("commit_version").cast("long").alias("version"), sign.alias("n"), F.inline(F.array(*groups)))
+        .groupBy("version", "dimension", "value")
+        .agg(F.sum("n").alias("delta"))
+        .where("delta != 0")
+        .withColumn("group", F.concat_ws(":", "dimension", "value"))
+    )
+    counted = running_total(deltas, "group", ["version"], "delta")
+    if fs.has_data_files(spark, location):
+        last = latest_report(spark, location).select(F.concat_ws(":", "dimension", "value").alias("group"), F.col("records").alias("_old"))
+        counted = counted.join(last, "group", "left")
+    else:
+        counted = counted.withColumn("_old", F.lit(0))
+    records = F.coalesce("_old", F.lit(0)) + F.col("before") + F.col("delta")
+    counted.select("version", "dimension", "value", records.cast("long").alias("records")).write.mode("append").parquet(location)
+
+
+def latest_report(spark: SparkSession, location: str, version: int | None = None) -> DataFrame:
+    """(dimension, value, records) of a stored report, as of a version if one is given; empty groups included."""
+    rows = spark.read.parquet(location)
+    if version is not None:
+        rows = rows.where(F.col("version") <= version)
+    return rows.groupBy("dimension", "value").agg(F.max_by("records", "version").alias("records"))
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """The first k rows by `order`, numbered from 1.
 

@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velocast.functions.text import is_2xx, status_class
 from velocast.functions.time import utc_date, utc_hour
-from velocast.operators.decode import parse_envelope
+from velocast.operators.compare import compare_by_key
+from velocast.operators.decode import parse_envelope, valid_bikes
 from velocast.operators.feeder import (
     Fetch,
     check_urls,
@@ -29,7 +30,9 @@ from velocast.operators.feeder import (
     search_hits,
 )
 from velocast.operators.reports import approx_quantiles
-from velocast.plans.common import bikes
+from velocast.operators.state import latest_state
+from velocast.plans.common import bikes, feed
+from velocast.schemas import BIKE_KEYS
 from velocast.session import scratch_dir
 from velocast.sources.tables import not_stored, read_table
 from velocast.sources.topic import publish_once, topic_stream
@@ -252,6 +255,42 @@ def registry_coverage_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def compare_bikes_with_registry(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bikes whose newest topic message differs from the newest detail response, or that only one side has.
+
+    Both states are stored in the order of their ids, so that only ranges with differences are compared in full.
+    """
+    root = scratch_dir(spark, "compare")
+    fetches = read_table(spark, base_dir, "detail_fetches").where(is_2xx(F.col("status")))
+    responses = fetches.select(
+        F.lit(0).alias("partition"), F.col("request_id").alias("offset"), F.col("requested_at").alias("ts"), F.col("body").cast("binary").alias("value")
+    )
+    sides = []
+    for name, messages in (("topic", feed(spark, base_dir)), ("registry", responses)):
+        state = latest_state(valid_bikes(messages), BIKE_KEYS).select(*[_plain_json(c).alias(c) for c in BIKE_KEYS])
+        state.repartitionByRange("id").sortWithinPartitions("id").write.parquet(f"{root}/{name}")
+        sides.append(spark.read.parquet(f"{root}/{name}"))
+    missing = F.when(F.col("b").isNull(), "topic_only").when(F.col("a").isNull(), "registry_only").otherwise("changed")
+    return compare_by_key(*sides, "id").select(
+        "id",
+        missing.alias("difference"),
+        "fields",
+        F.col("a.registration_updated_at").alias("topic_updated_at"),
+        F.col("b.registration_updated_at").alias("registry_updated_at"),
+    )
+
+
+def _plain_json(column: str) -> Column:
+    """Columns of JSON texts in one spelling, so that equal values are equal texts."""
+
+    def plain(text: Column) -> Column:
+        return F.coalesce(F.to_json(F.try_parse_json(text)), text)
+
+    if column == "stolen_record":
+        return plain(F.col(column))
+    return F.transform(column, plain) if column in ("public_images", "components") else F.col(column)
+
+
 def registry_to_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """From polled responses to catalog tables: publish, ingest, and count each bike's rows in every table.
 

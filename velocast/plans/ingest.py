@@ -14,7 +14,7 @@ from velocast.plans.common import built_once, feed, feed_location
 from velocast.schemas import BIKE_FIELDS, COMPONENT_FIELDS, IMAGE_FIELDS, SCALAR_BIKE_KEYS, THEFT_FIELDS
 from velocast.session import scratch_dir
 from velocast.sources.topic import topic_batch
-from velocast.streaming.ingest import TABLES, backfill_batch, catch_up, read_table_or_empty
+from velocast.streaming.ingest import FIGURES, TABLES, backfill_batch, catch_up, read_table_or_empty
 
 BIKE_TABLE_COLUMNS = ["partition", "offset", *SCALAR_BIKE_KEYS]
 INGEST_COLUMNS = {
@@ -30,6 +30,7 @@ INGEST_COLUMNS = {
         "component_group", "rear", "front", "manufacturer_name", "model_name", "year",
     ],
     "rejects": ["partition", "offset", "reason", "raw"],
+    FIGURES: ["batch_id", "partition", "first_offset", "last_offset", "records", "valid", "malformed", "no_entity"],
 }
 
 
@@ -82,6 +83,15 @@ def ingest_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest_table(spark, base_dir, "rejects")
 
 
+def ingest_batch_figures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What every micro-batch of the ingest read from each topic partition, and how much of it was valid.
+
+    The figures come from the decoded records that the micro-batch writes to the other tables.
+    """
+    out = run_ingest(spark, base_dir, (*TABLES, FIGURES))
+    return read_table_or_empty(spark, out, FIGURES).select(*INGEST_COLUMNS[FIGURES])
+
+
 def backfill_bikes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Batch backfill of all five tables; returns the bikes rows without load stamps."""
     out = scratch_dir(spark, "backfill")

@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velocast.plans.common import feed_location
+from velocast.operators.merged import read_merged
+from velocast.plans.common import bikes, feed_location
 from velocast.session import scratch_dir
 from velocast.sources.topic import topic_stream
 from velocast.streaming import jobs
@@ -49,8 +50,10 @@ def stream_theft_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
 def upsert_current_bikes(spark: SparkSession, base_dir: str) -> DataFrame:
     """The current-bikes table after merging every micro-batch by id."""
     out = _run(spark, base_dir, "current", lambda r, o, c: jobs.start_current_bikes(r, o, c, AVAILABLE_NOW))
-    cols = ["id", "partition", "offset", *jobs.CURRENT_FIELDS]
-    return jobs.read_current(spark, out, ["id"]).select(*cols)
+    table = read_merged(spark, out)
+    if table is None:  # no valid message
+        table = bikes(spark, base_dir, jobs.CURRENT_FIELDS)
+    return table.select("id", "partition", "offset", *jobs.CURRENT_FIELDS)
 
 
 def dedup_within_watermark(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velocast.operators.reports import top_k
+from velocast.operators.reports import top_k, update_report
 from velocast.operators.state import latest_state
 from velocast.operators.versions import VersionedTable, typed_value
 from velocast.plans.common import bikes, built_once
@@ -21,6 +21,7 @@ from velocast.schemas import EDITABLE_FIELDS
 from velocast.session import scratch_dir
 from velocast.sources.tables import read_table
 
+REPORT_DIMENSIONS = ["type_of_cycle", "year"]
 ROW_KEY = ["partition", "offset"]
 VERSION_COLUMNS = [*ROW_KEY, "id", *EDITABLE_FIELDS]
 EDIT_COLUMNS = ["edit_id", "bike_id", "field", "new_value", "requested_at"]
@@ -48,7 +49,7 @@ def edit_outcomes(edits: DataFrame) -> DataFrame:
 
 def _write_bike_table(spark: SparkSession, base_dir: str, with_edits: bool) -> str:
     table = VersionedTable(spark, scratch_dir(spark, "bikes-versions"), key="id")
-    table.write(bikes(spark, base_dir, EDITABLE_FIELDS).select(*VERSION_COLUMNS))
+    table.write(bikes(spark, base_dir, [*EDITABLE_FIELDS, "type_of_cycle"]).select(*VERSION_COLUMNS, "type_of_cycle"))
     if with_edits:
         checked = edit_outcomes(read_table(spark, base_dir, "bike_edits")).persist()
         try:
@@ -146,6 +147,20 @@ def bikes_change_feed(spark: SparkSession, base_dir: str, a: int = 0, b: int | N
     return feed.select(F.col("commit_version").cast("long"), "change_type", *VERSION_COLUMNS)
 
 
+def bike_report_by_version(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The message counts of the bikes table after each version, where they changed.
+
+    The report is stored for version 0 and then brought up to date with all edits from their changes alone.
+    """
+    table, _ = build_bike_table(spark, base_dir)
+    location = f"{scratch_dir(spark, 'report')}/counts"
+    last = table.last_version()
+    update_report(table.change_feed(0, 0), location, REPORT_DIMENSIONS)
+    if last:
+        update_report(table.change_feed(1, last), location, REPORT_DIMENSIONS)
+    return spark.read.parquet(location)
+
+
 def edit_audit_trail(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every row that an applied edit updated, with the field before and after, who asked and when."""
     table, outcomes = build_bike_table(spark, base_dir)

@@ -32,7 +32,9 @@ def write_table_partition(df: DataFrame, table: str, partition_col: str = "batch
     df.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
 
 
-def write_batch_partition(df: DataFrame, location: str, partition_col: str = "batch_id", fmt: str = "parquet") -> None:
+def write_batch_partition(
+    df: DataFrame, location: str, partition_col: str | Sequence[str] = "batch_id", fmt: str = "parquet"
+) -> None:
     """Write a frame so that it replaces only the partitions it holds.
 
     A retried micro-batch or commit rewrites exactly its own partition and
@@ -42,6 +44,6 @@ def write_batch_partition(df: DataFrame, location: str, partition_col: str = "ba
         df.write.format(fmt)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
+        .partitionBy(partition_col if isinstance(partition_col, str) else list(partition_col))
         .save(location)
     )

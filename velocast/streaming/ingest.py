@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from velocast.functions.json import payload_text, record_reason
 from velocast.operators.children import extract_components, extract_images, extract_theft_records
 from velocast.operators.decode import bikes_of, decode_feed, rejects_of, stamp_batch
 from velocast.schemas import TOPIC_RECORD
@@ -36,6 +37,8 @@ from velocast.sources.tables import write_batch_partition, write_table_partition
 from velocast.sources.topic import topic_stream
 
 TABLES: tuple[str, ...] = ("bikes", "theft_records", "images", "components", "rejects")
+# Optional further table: what each micro-batch read from each topic partition.
+FIGURES = "batch_figures"
 BIKES_CARRY: tuple[str, ...] = ("partition", "offset", "ts")
 
 # Names of the tables in a catalog database, where they differ.
@@ -51,7 +54,7 @@ def decoded_records(records: DataFrame) -> DataFrame:
 
 
 def tables_of(decoded: DataFrame) -> dict[str, DataFrame]:
-    """The five tables of decoded records."""
+    """The tables of decoded records, by name."""
     valid = decoded.where("valid")
     return {
         "bikes": bikes_of(decoded, carry=BIKES_CARRY),
@@ -59,9 +62,23 @@ def tables_of(decoded: DataFrame) -> dict[str, DataFrame]:
         "images": extract_images(valid),
         "components": extract_components(valid),
         "rejects": rejects_of(decoded),
+        FIGURES: batch_figures(decoded),
     }
 
 
+def batch_figures(decoded: DataFrame) -> DataFrame:
+    """Offsets read from each topic partition, with the numbers of valid and of rejected records by reason."""
+    reason = F.when(~F.col("valid"), record_reason(F.col("value"), payload_text("value")))
+    return decoded.select("partition", "offset", "valid", reason.alias("reason")).groupBy("partition").agg(
+        F.min("offset").alias("first_offset"),
+        F.max("offset").alias("last_offset"),
+        F.count(F.lit(1)).alias("records"),
+        F.count_if("valid").alias("valid"),
+        F.count_if(F.col("reason") == "malformed").alias("malformed"),
+        F.count_if(F.col("reason") == "no_entity").alias("no_entity"),
+    )
+
+
 def catalog_table(database: str, name: str) -> str:
     return f"{database}.{CATALOG_NAMES.get(name, name)}"
 

@@ -1,7 +1,7 @@
 """Streaming jobs over the topic: running counts, theft alerts, current-bike upserts,
 removal of repeated messages and hourly arrival windows.
 
-Every job keeps its state in a checkpoint and writes each micro-batch with
+Current bikes are merged into a table with one row per bike. Every other job keeps its state in a checkpoint and writes each micro-batch with
 `write_changelog`: the rows a micro-batch emits go to that batch's own
 partition, which a retried micro-batch replaces. Readers of a keyed result
 take, per key, the row of the newest micro-batch (`read_current`), since a
@@ -11,13 +11,14 @@ changes. Nothing is ever overwritten outside a batch's own partition.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from velocast.operators.decode import valid_bikes
+from velocast.operators.merged import merge_batch
 from velocast.operators.state import latest_order
 from velocast.sources import fs
 from velocast.sources.tables import write_batch_partition
@@ -52,14 +53,22 @@ def read_current(spark: SparkSession, location: str, keys: Sequence[str], schema
     return cur.select(*keys, *[F.col("_s").getField(c).alias(c) for c in payload])
 
 
-def _start(df: DataFrame, location: str, checkpoint: str, mode: str, trigger: dict | None, name: str | None) -> StreamingQuery:
+def _start(
+    df: DataFrame,
+    location: str,
+    checkpoint: str,
+    mode: str,
+    trigger: dict | None,
+    name: str | None,
+    write: Callable[[DataFrame, int], None] | None = None,
+) -> StreamingQuery:
     if not checkpoint:
         raise ValueError("a streaming job needs a checkpoint location")
     spark = df.sparkSession
     if checkpoint_is_new(spark, checkpoint) and fs.has_data_files(spark, location):
         raise ValueError(f"output {location} already holds data but checkpoint {checkpoint} is new")
     w = (
-        df.writeStream.foreachBatch(write_changelog(location))
+        df.writeStream.foreachBatch(write or write_changelog(location))
         .outputMode(mode)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or DEFAULT_TRIGGER))
@@ -99,17 +108,17 @@ CURRENT_FIELDS = [
 def start_current_bikes(
     records: DataFrame, location: str, checkpoint: str, trigger: dict | None = None, name: str | None = None
 ) -> StreamingQuery:
-    """Upsert each micro-batch into the current-bikes table keyed by id.
+    """Merge each micro-batch into the current-bikes table, which `operators.merged.read_merged` reads.
 
-    A streaming aggregation keeps the winning record per id in its state; in
-    update mode a micro-batch emits exactly the ids whose winner changed, and
-    those rows replace the earlier ones when the table is read.
+    The table has one row per id, from the record that `latest_order` puts first. A retried
+    micro-batch changes nothing.
     """
-    b = valid_bikes(records, keep=CURRENT_FIELDS, carry=("partition", "offset", "ts"))
-    payload = ["partition", "offset", *CURRENT_FIELDS]
-    latest = b.groupBy("id").agg(F.max_by(F.struct(*payload), latest_order()).alias("_s"))
-    rows = latest.select("id", *[F.col("_s").getField(c).alias(c) for c in payload])
-    return _start(rows, location, checkpoint, "update", trigger, name)
+    rows = valid_bikes(records, keep=CURRENT_FIELDS, carry=("partition", "offset", "ts"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        merge_batch(batch, batch_id, location, "id", latest_order())
+
+    return _start(rows, location, checkpoint, "append", trigger, name, write)
 
 
 def start_dedup_within_watermark(
@@ -162,14 +171,3 @@ def start_json_folder(
 ) -> StreamingQuery:
     """Append the rows of a streamed JSON folder; the file source's log skips files already read."""
     return _start(rows, location, checkpoint, "append", trigger, name)
-
-
-def compact_current(spark: SparkSession, location: str, keys: Sequence[str], out: str) -> DataFrame:
-    """Write the resolved current rows of a changelog sink to `out` and return them.
-
-    A keyed changelog grows with every micro-batch that changes a key, and each
-    read resolves it again. Compacting writes the resolution once, as a plain
-    table at a new location; the changelog itself is left untouched.
-    """
-    read_current(spark, location, keys).write.parquet(out)
-    return spark.read.parquet(out)
