@@ -43,6 +43,34 @@ def test_menu_items_in_a_row_are_template(spark):
     assert got == {i: f"Today {i} Story {i} goes on {i}" for i in range(8)}
 
 
+def test_names_of_layouts_keep_their_articles(spark):
+    """Made-up pages with class names that mention boilerplate they don't hold, or that hold the story."""
+    story = " ".join(["The story of this page goes on for more than a few words."] * 4)
+    pages = {
+        f'<div class="content no-sidebar"><p>{story}</p></div><div class="sidebar">Ads</div>': story,
+        f'<main class="with-sidebar">{story}</main>': story,
+        f'<article class="post comments-open">{story}</article><div class="comment-list">{story * 3}</div>': story,
+        f'<form><div class="layout-sidebar">{story}</div></form><div class="site-footer">Imprint</div>': story,
+        f'<article class="card">A teaser</article><div>{story}</div>': story,
+        f"<div><nav><ul><li>Home</ul><div>{story}</div></div>": story,
+    }
+    rows = [(i, f"http://h{i}.example/", page) for i, page in enumerate(pages)]
+    got = {r["page_id"]: r["text"] for r in extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [got[i] for i in range(len(rows))] == list(pages.values())
+
+
+def test_long_lists_do_not_hide_the_template(spark):
+    """Made-up pages of one host: the same boilerplate around many elements, alike or in turns."""
+    for n, inner in [(85, "<div>item {0} {1}</div>"), (3000, "<div>item {0} {1}</div>"), (110, "<h5>item {0} {1}</h5><div>text {0} {1}</div>")]:
+        rows = []
+        for i in range(8):
+            items = "".join(inner.format(i, k) for k in range(n + i))
+            rows.append((i, "http://h.example/", f"<div><div>Our shop sells things</div><section>{items}</section><div>Open daily</div></div>"))
+        pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)
+        for r in extract_pages(pages).collect():
+            assert "Our shop" not in r["text"] and "Open daily" not in r["text"] and r["text"].count("item") == n + r["page_id"]
+
+
 def test_deeply_nested_elements_stay_in_their_article(spark):
     """Made-up pages whose article goes on after very many nested elements."""
     rows = []

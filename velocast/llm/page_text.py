@@ -2,8 +2,8 @@
 
 Pages of one host are built from one template. Their element trees are aligned by
 simple tree matching and merged: an element that says the same on every page
-belongs to the template, one that varies is a slot for content. Neighbouring list items,
-paragraphs and table cells share a slot, so each of their texts is counted by itself: one
+belongs to the template, one that varies is a slot for content. Neighbouring elements of one
+kind, such as list items, share a slot, so each of their texts is counted by itself: one
 that recurs there on enough pages is template too. Partial templates are
 merged inside each task first, then in two steps per host, so a host with
 very many pages is no larger than others. What is left of a page after its template,
@@ -17,8 +17,9 @@ import json
 import re
 import zlib
 from collections import Counter
-from collections.abc import Generator, Iterator
+from collections.abc import Callable, Generator, Iterator
 from dataclasses import dataclass, field
+from difflib import SequenceMatcher
 from functools import lru_cache
 from hashlib import blake2b
 
@@ -41,6 +42,11 @@ SKIPPED_NAMES = set(
     "footer header masthead related share social newsletter subscribe popup modal widget complementary contentinfo "
     "search login".split()
 )
+# Beside these, such a word says how a page is laid out: no-sidebar, comments-open.
+LAYOUT_WORDS = set("no not with without has have is open closed on off enabled disabled none full hidden".split())
+COMMENTS = {"comment", "comments", "reply", "replies"}
+SWALLOWING = {"nav", "header", "menu"}  # left open, they would take the rest of the page with them
+LONG_BLOCK = 100  # characters; shorter pieces of text outside an article may be leftovers of the template
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template"}
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set(
@@ -55,7 +61,7 @@ TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:"[
 NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 SPACE = re.compile(r"[\x20\x09-\x0D]+")
 PROSE = set("article main h1 h2 h3 h4 h5 h6 p pre blockquote".split())
-REPEATED = set("p li dt dd tr td th".split())
+REPEATED = set("p li dt dd tr td th".split())  # what may stand alone on one page and in a row on the next
 ENOUGH = 5  # pages with different text that must agree before an element is template
 
 
@@ -64,13 +70,14 @@ class Element:
     label: str
     tag: str = ""
     skipped: bool = False
+    doubtful: bool = False  # skipped for a hint only: it counts if the element is a small part of the page
     parts: list = field(default_factory=list)  # text pieces, None between blocks, and elements, in page order
 
 
 def parse(page: str) -> Element:
     """The page's elements; inline tags vanish into the text around them."""
     root = Element("page")
-    stack, at = [root], 0
+    stack, at, doubts = [root], 0, False
     opened: Counter[str] = Counter()  # tags on the stack
     while m := TAG.search(page, at):
         if m.start() > at:
@@ -80,20 +87,24 @@ def parse(page: str) -> Element:
         if not tag:
             continue
         names = NAMED.findall(m[3]) if m[3] else []
-        named = [w for n in names for w in re.split(r"[^a-z0-9]+", "".join(n).lower()) if w]
         if m[1]:
             closed = "" if opened[tag] else tag
             while closed != tag:
-                closed = stack.pop().tag
+                last = stack.pop()
+                closed = last.tag
                 opened[closed] -= 1
+                if closed != tag:
+                    _left_open(last)
             continue
         if tag in VOID:
             if tag not in INLINE:
                 stack[-1].parts.append(None)
             continue
-        skipped = tag in SKIPPED or not SKIPPED_NAMES.isdisjoint(named)
+        exact, hinted, labels = _names(" ".join("".join(n) for n in names).lower())
+        doubtful = tag == "form" or (hinted and not exact and tag not in SKIPPED)
+        skipped = tag in SKIPPED or exact or (hinted and tag not in ("article", "main"))
         if tag == "header" or tag == "body" or tag == "html":
-            skipped = tag == "header" and not (opened["article"] or opened["main"])
+            skipped, doubtful = tag == "header" and not (opened["article"] or opened["main"]), False
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)
@@ -105,14 +116,50 @@ def parse(page: str) -> Element:
         if tag in CLOSES_P and stack[-1].tag == "p":
             stack.pop()
             opened["p"] -= 1
-        element = Element(".".join([tag, *named]), tag, skipped)
+        element = Element(".".join([tag, *labels]), tag, skipped, skipped and doubtful)
+        doubts = doubts or element.doubtful
         stack[-1].parts.append(element)
         stack.append(element)
         opened[tag] += 1
     stack[-1].parts.append(page[at:])
+    for element in stack[1:]:
+        _left_open(element)
+    if doubts:
+        _settle(root)
     return root
 
 
+@lru_cache(maxsize=10_000)
+def _names(named: str) -> tuple[bool, bool, list[str]]:
+    """Whether classes, ids and roles name boilerplate: as a whole, or by a word of a longer one; and the words without digits."""
+    split = [[w for w in re.split(r"[^a-z0-9]+", t) if w] for t in named.split()]
+    longer = [words for words in split if LAYOUT_WORDS.isdisjoint(words) and not SKIPPED_NAMES.isdisjoint(words)]
+    exact = any(len(words) == 1 or not COMMENTS.isdisjoint(words) for words in longer)
+    return exact, bool(longer), [w for words in split for w in words if not any(c.isdigit() for c in w)]
+
+
+def _left_open(element: Element) -> None:
+    """Without its end tag, only the lists of a menu are known to belong to it."""
+    if element.tag in SWALLOWING and element.skipped:
+        element.skipped = False
+        for part in element.parts:
+            if isinstance(part, Element) and part.tag in ("ul", "ol"):
+                part.skipped = True
+
+
+def _settle(root: Element) -> None:
+    """Keep doubtful elements that hold more than half of the page's text."""
+    elements = [root]
+    for element in elements:  # grows on the way, so that children come after their parents
+        elements += [e for e in element.parts if isinstance(e, Element) and (e.doubtful or not e.skipped)]
+    sizes: dict[int, int] = {}
+    for element in reversed(elements):
+        sizes[id(element)] = sum(len(p) if isinstance(p, str) else sizes.get(id(p), 0) for p in element.parts if p is not None)
+    for element in elements:
+        if element.doubtful and 2 * sizes[id(element)] > sizes[id(root)]:
+            element.skipped = False
+
+
 def below(path: int, label: str) -> int:
     """The path of an element under the one at `path`, as a hash, since pages can be nested very deeply."""
     return int.from_bytes(blake2b(f"{path}/{label}".encode(), digest_size=8).digest(), "big", signed=True)
@@ -133,7 +180,7 @@ class Slot:
 
 
 def slots_of(page: Element, mark: int) -> Slot:
-    """The page as a template of its own; paragraphs or list items in a row are one slot."""
+    """The page as a template of its own; elements of one kind in a row are one slot."""
     elements = [page]
     for element in elements:  # grows on the way, so that children come after their parents
         elements += [e for e in element.parts if isinstance(e, Element) and not e.skipped]
@@ -143,7 +190,7 @@ def slots_of(page: Element, mark: int) -> Slot:
         for part in element.parts:
             if isinstance(part, Element) and not part.skipped:
                 child = done.pop(id(part))
-                if part.tag in REPEATED and slot.children and slot.children[-1].label == child.label:
+                if slot.children and slot.children[-1].label == child.label:
                     slot.children[-1] = merged(slot.children[-1], child)
                 else:
                     slot.children.append(child)
@@ -179,6 +226,24 @@ def matches(a: list[Slot], b: list[Slot]) -> list[list[int]]:
             answer = None
 
 
+def _aligned(a: list[Slot], b: list[Slot], joined: Callable[[Slot, Slot], Slot]) -> list[Slot]:
+    """Both lists as one, with matching elements joined."""
+    if not a or not b:
+        return [*a, *b]
+    best, i, j, children = matches(a, b), len(a), len(b), []
+    while i and j:
+        if best[i][j] == best[i - 1][j]:
+            i -= 1
+            children.append(a[i])
+        elif best[i][j] == best[i][j - 1]:
+            j -= 1
+            children.append(b[j])
+        else:
+            i, j = i - 1, j - 1
+            children.append(joined(a[i], b[j]))
+    return [*a[:i], *b[:j], *reversed(children)]
+
+
 def merged(a: Slot, b: Slot) -> Slot:
     """Two aligned templates as one."""
     todo: list[tuple[Slot, Slot, Slot]] = []
@@ -194,22 +259,13 @@ def merged(a: Slot, b: Slot) -> Slot:
         if [c.label for c in a.children] == [c.label for c in b.children]:
             out.children = [joined(x, y) for x, y in zip(a.children, b.children, strict=True)]
             continue
-        if len(a.children) * len(b.children) > 10_000:  # too wide to align: keep what is known to be in both
-            there = {c.label: c for c in b.children}
-            out.children = [joined(c, there[c.label]) for c in a.children if c.label in there]
-            continue
-        best, i, j, children = matches(a.children, b.children), len(a.children), len(b.children), []
-        while i and j:
-            if best[i][j] == best[i - 1][j]:
-                i -= 1
-                children.append(a.children[i])
-            elif best[i][j] == best[i][j - 1]:
-                j -= 1
-                children.append(b.children[j])
-            else:
-                i, j = i - 1, j - 1
-                children.append(joined(a.children[i], b.children[j]))
-        out.children = [*a.children[:i], *b.children[:j], *reversed(children)]
+        # Children that are the same in both stay together; tree matching aligns what lies between.
+        names = [[(c.label, c.text) for c in side.children] for side in (a, b)]
+        i = j = 0
+        for i_next, j_next, size in SequenceMatcher(None, *names, autojunk=False).get_matching_blocks():
+            out.children += _aligned(a.children[i:i_next], b.children[j:j_next], joined)
+            i, j = i_next + size, j_next + size
+            out.children += [joined(x, y) for x, y in zip(a.children[i_next:i], b.children[j_next:j], strict=True)]
     return top
 
 
@@ -250,17 +306,19 @@ def _merge(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(host, path, text, page) of list items, paragraphs and table cells; text and page are checksums."""
+    """(host, path, text, page) of elements that share a slot; text and page are checksums."""
     for batch in batches:
         rows = set()
         for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
-            mark, todo = zlib.crc32(page.encode()), [(0, parse(page))]
+            mark, todo = zlib.crc32(page.encode()), [(0, parse(page), False)]
             while todo:
-                above, element = todo.pop()
+                above, element, in_row = todo.pop()
                 path = below(above, element.label)
-                if element.tag in REPEATED and (text := own_text(element)):
+                if (in_row or element.tag in REPEATED) and (text := own_text(element)):
                     rows.add((host, path, zlib.crc32(text.encode()), mark))
-                todo += [(path, e) for e in element.parts if isinstance(e, Element) and not e.skipped]
+                children = [e for e in element.parts if isinstance(e, Element) and not e.skipped]
+                labels = [None, *(e.label for e in children), None]
+                todo += [(path, e, e.label in (labels[k], labels[k + 2])) for k, e in enumerate(children)]
         columns = list(zip(*rows, strict=True)) or [[]] * 4
         kinds = [pa.string(), pa.int64(), pa.int64(), pa.int64()]
         arrays = [pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)]
@@ -282,7 +340,7 @@ def fixed_parts(template: str, recurring: str | None = None) -> set[tuple[int, i
 
 
 def main_text(page: str, fixed: set[tuple[int, int]]) -> str:
-    """The page's article: all text in an article or main element if there is one, else in the page."""
+    """What is left of the page after its template: text in article and main elements, unless there is far more around them."""
     blocks: list[str] = []
     inside: list[str] = []
 
@@ -312,7 +370,8 @@ def main_text(page: str, fixed: set[tuple[int, int]]) -> str:
             stack.pop()
         elif isinstance(part, Element) and not part.skipped:
             stack.append(entered(part, path, article))
-    return " ".join(inside or blocks)
+    around = sum(len(b) for b in blocks if len(b) >= LONG_BLOCK)
+    return " ".join(inside if inside and around <= 2 * sum(map(len, inside)) else blocks)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
