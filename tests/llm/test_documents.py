@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -15,9 +16,10 @@ from velocast.llm import queries, token_store
 from velocast.llm.decontamination import benchmark_overlap
 from velocast.llm.mixing import mix, plan_mix
 from velocast.llm.near_duplicates import near_duplicates
-from velocast.llm.private_data import find_private_data, luhn
+from velocast.llm.private_data import find_private_data, luhn, redact_private_data
 from velocast.llm.quality_model import score_quality
-from velocast.llm.quality_rules import binomial_tail, judge_quality
+from velocast.llm.quality_rules import STEPS, binomial_tail, judge_quality, safe_cutoffs
+from velocast.llm.signals import SHARES
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 LOWER = str.maketrans(UPPER, UPPER.lower())
@@ -149,6 +151,24 @@ def test_quality_cutoffs_spare_good_documents(spark):
     assert judge_quality(odd_docs(spark), labels.limit(0)).count() == len(ODD)
 
 
+def test_all_rules_of_a_stratum_keep_the_limit_together(spark):
+    """Made-up measurements: sixty strata, each a new sample of labels, with known chances of every level."""
+    rng = np.random.default_rng(11)
+    n, strata, chances = 3000, 60, [0.5, 0.55, 0.6, 0.62, 0.65, 0.7]  # of one more level, per signal
+    good = {s: rng.geometric(1 - c, n * strata) - 1 for s, c in zip(SHARES, chances, strict=True)}
+    bad = {s: rng.integers(0, STEPS + 1, n * strata // 4) for s in SHARES}
+    rows = pd.DataFrame({s: np.minimum(np.concatenate([good[s], bad[s]]), STEPS) for s in SHARES})
+    rows["doc_id"], rows["quality"] = np.arange(len(rows)), (np.arange(len(rows)) < n * strata).astype(int)
+    rows["stratum"] = (rows["doc_id"] % strata).astype(str)
+    for limit in (0.01, 0.03):
+        cutoffs = safe_cutoffs(spark.createDataFrame(rows), limit, 0.05)
+        spared = dict.fromkeys({of for of, _ in cutoffs}, 1.0)
+        for (of, signal), level in cutoffs.items():
+            spared[of] *= 1 - chances[SHARES.index(signal)] ** level
+        assert len(spared) > strata / 2 and all(1 - share <= limit for share in spared.values())
+    assert len(cutoffs) > 2 * len(spared)
+
+
 def test_binomial_tail():
     assert binomial_tail(0, 3, 0.5) == pytest.approx(1 / 8)
     assert binomial_tail(2, 3, 0.5) == pytest.approx(7 / 8)
@@ -211,6 +231,14 @@ def test_private_data_in_looser_forms(spark):
         loose[i] = [f"{k}:{text.index(w)}:{text.index(w) + len(w)}" for k, w in zip(("phone", "email"), written, strict=True)]
     got = {r["doc_id"]: r["spans"].split(",") for r in find_private_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got == loose
+    docs = spark.createDataFrame([*rows, (None, None), (5000, "nothing here")], "doc_id long, text string").withColumn("form", F.lit(1))
+    clean = redact_private_data(docs)
+    assert clean.columns == docs.columns
+    for r in clean.collect():
+        if r["doc_id"] in loose:
+            assert r["text"] == f"Call <phone> or mail <email>. Thanks for order {1000000 + r['doc_id'] * 7919} today"
+        else:
+            assert r["text"] in (None, "nothing here")
 
 
 def test_mix_meets_its_targets(spark, data_dir):

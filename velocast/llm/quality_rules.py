@@ -2,9 +2,9 @@
 
 Two fixed rules reject very short and very repetitive texts. Further rules reject
 a text whose share of symbols, capitals, duplicate lines and so on exceeds a cutoff
-of its stratum. Cutoffs come from labelled documents: a cutoff is allowed
-only if an exact binomial test shows that it rejects less than a given share of
-good documents, at a level divided by the number of all tests. Where the
+of its stratum. Cutoffs come from labelled documents: they are allowed
+only if exact binomial tests show that all cutoffs of a stratum together reject less than a given share of its
+good documents, at a level divided by the number of strata. Where the
 labels are too few to show that, there is no cutoff.
 """
 
@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velocast.llm.signals import COUNTS, SHARES, text_signals
@@ -48,33 +49,57 @@ def binomial_tail(k: int, n: int, p: float) -> float:
     return min(1.0, total)
 
 
+def failing(rules: dict[tuple[str, str], tuple[int, Any]]) -> list[Column]:
+    """Per signal, the name given to the rule that a row's stratum has for it and the row fails, else null."""
+    out = []
+    for wanted in SHARES:
+        own = [(of, level, name) for (of, signal), (level, name) in sorted(rules.items()) if signal == wanted]
+        if own:
+            levels, names = (F.create_map(*[F.lit(x) for r in own for x in (r[0], r[k])]) for k in (1, 2))
+            out.append(F.when(F.col(wanted) >= F.try_element_at(levels, "stratum"), F.try_element_at(names, "stratum")))
+    return out
+
+
 def safe_cutoffs(labelled: DataFrame, false_rejection: float, error: float) -> dict[tuple[str, str], int]:
-    """{(stratum, signal): level from which to reject}, from measured rows with a 0/1 `quality`.
+    """{(stratum, signal): level from which to reject}, from measured rows with doc_id and a 0/1 `quality`.
 
-    Only counts per stratum, signal and level reach the driver. Among the safe
-    cutoffs the one that rejects most bad documents is taken, then the one that
-    rejects fewest good ones; a cutoff that rejects no bad document is left out.
+    One half of the labelled documents proposes rules, the other tests them. A stratum's rules are ordered, those
+    that rejected fewest good documents first, and added one by one as long as an exact binomial test shows
+    that all rules so far together reject less than `false_rejection` of the good documents. The
+    first one that fails ends the list, so that only the number of strata divides the level `error`. Only counts reach the driver.
     """
+    tested = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 1
     each = F.explode(F.array(*[F.struct(F.lit(s).alias("signal"), F.col(s).alias("level")) for s in SHARES]))
-    counts = labelled.select("stratum", "quality", each.alias("s")).groupBy("stratum", "s.signal", "s.level").agg(
-        F.sum((F.col("quality") == 1).cast("long")).alias("good"), F.sum((F.col("quality") == 0).cast("long")).alias("bad")
+    counts = labelled.where(~tested).select("stratum", "quality", each.alias("s")).groupBy("stratum", "s.signal", "s.level").agg(
+        F.count_if(F.col("quality") == 1).alias("good"), F.count_if(F.col("quality") == 0).alias("bad")
     )
     tables: dict[tuple[str, str], np.ndarray] = {}
     for r in counts.collect():
         table = tables.setdefault((r["stratum"], r["signal"]), np.zeros((STEPS + 1, 2), np.int64))
-        table[min(r["level"], STEPS)] += (r["good"] or 0, r["bad"] or 0)
-    cutoffs = {}
-    level = error / max(1, len(tables) * STEPS)
-    for key, table in tables.items():
+        table[min(r["level"], STEPS)] += (r["good"], r["bad"])
+    proposed: dict[str, list[tuple[int, int, str, int]]] = {}
+    for (stratum, signal), table in tables.items():
         above = table[::-1].cumsum(axis=0)[::-1]  # good and bad documents at this level or higher
-        n = int(above[0, 0])
-        safe = [
-            (int(above[c, 1]), -int(above[c, 0]), c)
-            for c in range(1, STEPS + 1)
-            if above[c, 1] and binomial_tail(int(above[c, 0]), n, false_rejection) <= level
-        ]
-        if safe:
-            cutoffs[key] = max(safe)[2]
+        good, bad = above[1:].T
+        # Each signal gets its share of the limit, so that several rules fit under it.
+        useful = np.flatnonzero((bad > good) & (good <= false_rejection / len(SHARES) * above[0, 0]))
+        if len(useful):
+            best = useful[np.argmax((bad - good)[useful])]
+            proposed.setdefault(stratum, []).append((int(good[best]), -int(bad[best]), signal, int(best) + 1))
+    if not proposed:
+        return {}
+    rules = [(k, of, signal, level) for of, own in proposed.items() for k, (_, _, signal, level) in enumerate(sorted(own))]
+    first = F.array_min(F.array(*failing({(of, signal): (level, k) for k, of, signal, level in rules})))
+    good = labelled.where(tested & (F.col("quality") == 1)).groupBy("stratum", first.alias("rule")).count().collect()
+    rejected = {(r["stratum"], r["rule"]): r["count"] for r in good}
+    cutoffs, total, failed = {}, dict.fromkeys(proposed, 0), set()
+    for k, of, signal, level in sorted(rules):
+        total[of] += rejected.get((of, k), 0)
+        n = sum(c for (stratum, _), c in rejected.items() if stratum == of)
+        if of not in failed and binomial_tail(total[of], n, false_rejection) <= error / len(proposed):
+            cutoffs[of, signal] = level
+        else:
+            failed.add(of)
     return cutoffs
 
 
@@ -89,8 +114,8 @@ def judge_quality(
 
     `docs` has doc_id, text and the stratum column, whose values must be few;
     null is a stratum of its own. `labels` has (doc_id, quality), 1 for good.
-    With probability 1 - `error`, each rule with a cutoff rejects less than
-    `false_rejection` of the good documents of each stratum.
+    With probability 1 - `error`, the rules with cutoffs reject together less than
+    `false_rejection` of the good documents of every stratum.
     Null and empty texts have no words and fail the first rule. Repeated rows each
     get the same answer; contradictory labels of a document count once each.
     """
@@ -110,9 +135,7 @@ def judge_quality(
     labelled = measured.where("NOT base_failed").join(labels, "doc_id")
     cutoffs = safe_cutoffs(labelled, false_rejection, error)
 
-    rule = F.lit(None).cast("string")
-    for (of, signal), level in sorted(cutoffs.items()):
-        rule = F.when((F.col("stratum") == of) & (F.col(signal) >= level), signal).otherwise(rule)
+    rule = F.coalesce(*failing({key: (level, key[1]) for key, level in cutoffs.items()}), F.lit(None).cast("string"))
     measured = measured.withColumn("failed_rule", F.when(F.col("base_failed"), "base").otherwise(rule))
     return measured.select(
         "doc_id", *COUNTS, "base_failed", F.col("failed_rule").isNull().alias("kept"), "failed_rule"
