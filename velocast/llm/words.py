@@ -72,7 +72,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _power(base: int, n: int) -> np.ndarray:
     if base not in _powers or len(_powers[base]) < n:
-        steps = np.full(max(n, BLOCK_BYTES + 1), base, np.uint64)
+        steps = np.full(max(n + n // 4, BLOCK_BYTES + 1), base, np.uint64)
         steps[0] = 1
         _powers[base] = np.cumprod(steps)
     return _powers[base][:n]
