@@ -14,11 +14,10 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from velocast.llm.encoding import shared_encoder
-from velocast.operators.sequence import running_total
 from velocast.llm.words import blocks
 
 FIRST_RULE = 1 << 20  # ids are below, symbols of rules from here on
@@ -161,7 +160,12 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
     """
     stored = spark.read.schema(SCHEMA).parquet(path)
     sizes = stored.select("shard", "block", F.aggregate("n_tokens", F.lit(0).cast("long"), lambda a, x: a + x).alias("n"))
-    offsets = running_total(sizes.withColumn("all", F.lit(0)), "all", ["shard", "block"], "n", "offset").drop("all", "n")
+    # Blocks are added up within their shard; only one row per shard goes to the window over all shards.
+    before = [w.rowsBetween(Window.unboundedPreceding, -1) for w in (Window.orderBy("shard"), Window.partitionBy("shard").orderBy("block"))]
+    shards = sizes.groupBy("shard").agg(F.sum("n").alias("n"))
+    shards = shards.select("shard", F.coalesce(F.sum("n").over(before[0]), F.lit(0)).alias("begin"))
+    within = sizes.select("shard", "block", F.coalesce(F.sum("n").over(before[1]), F.lit(0)).alias("within"))
+    offsets = within.join(shards, "shard").select("shard", "block", (F.col("begin") + F.col("within")).alias("offset"))
     schema = "shard int, block int, doc_id long, start long, n_tokens long, ids_crc32 long"
     docs = stored.mapInArrow(_decode, schema).join(offsets, ["shard", "block"])
     return docs.select("doc_id", (F.col("start") + F.col("offset")).alias("start"), "n_tokens", "ids_crc32")
