@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import diff, duck, rows_of_spark, rows_of_sql
-from velocast.plans import current, feeder, ingest, quality, streams, versions
+from velocast.plans import current, feeder, ingest, quality, streams, upkeep, versions
 
 CASES = [
     ("partition_offset_ranges", ingest.partition_offset_ranges, ingest.PARTITION_OFFSET_RANGES_SQL),
@@ -58,6 +58,11 @@ CASES = [
     ("clean_bike_text", versions.clean_bike_text, versions.CLEAN_BIKE_TEXT_SQL),
     ("corrected_bikes", versions.corrected_bikes, versions.CORRECTED_BIKES_SQL),
     ("open_thefts_daily", current.open_thefts_daily, current.OPEN_THEFTS_DAILY_SQL),
+    ("recovery_time_curve", current.recovery_time_curve, current.RECOVERY_TIME_CURVE_SQL),
+    ("undo_actor_edits", versions.undo_actor_edits, versions.UNDO_ACTOR_EDITS_SQL),
+    ("compact_bikes_table", upkeep.compact_bikes_table, upkeep.COMPACT_BIKES_TABLE_SQL),
+    ("remove_withdrawn_bikes", upkeep.remove_withdrawn_bikes, upkeep.REMOVE_WITHDRAWN_BIKES_SQL),
+    ("replay_rejects", upkeep.replay_rejects, upkeep.REPLAY_REJECTS_SQL),
     ("registry_to_tables", feeder.registry_to_tables, feeder.REGISTRY_TO_TABLES_SQL),
 ]
 

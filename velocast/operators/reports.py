@@ -51,7 +51,7 @@ def update_report(changes: DataFrame, location: str, dims: Sequence[str]) -> Non
     none = F.lit(None).cast("string")
     groups = [F.struct(F.lit("total").alias("dimension"), none.alias("value"))]
     groups += [F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("value")) for d in dims]
-    sign = F.when(F.col("change_type") == "update_preimage", -1).otherwise(1)
+    sign = F.when(F.col("change_type").isin("update_preimage", "delete"), -1).otherwise(1)
     deltas = (
         changes.select(F.col("commit_version").cast("long").alias("version"), sign.alias("n"), F.inline(F.array(*groups)))
         .groupBy("version", "dimension", "value")

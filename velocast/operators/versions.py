@@ -5,9 +5,10 @@ Layout under `root`:
 * `rows/`    rows inserted by write commits, with `_version` (the inserting version);
 * `updates/` one row per committed update: `_version`, the key, the column set
   and its new value as text (cast to the column's type when read);
-* `replaced/` the new rows of conditional updates, each with the row it replaces;
+* `replaced/` the new rows of conditional updates and undos, each with the row it replaces;
+* `deleted/` deleted rows as they were;
 * `commits/` one row per version: version, operation, op_id, rows_inserted,
-  rows_updated.
+  rows_updated, rows_deleted.
 
 Each transaction has an id of its own and writes its own folder below these; the
 commit rows are written last and name the transaction. Readers open only the
@@ -24,6 +25,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -39,6 +42,7 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("op_id", T.LongType()),
         T.StructField("rows_inserted", T.LongType()),
         T.StructField("rows_updated", T.LongType()),
+        T.StructField("rows_deleted", T.LongType()),
         T.StructField("committed_at", T.TimestampType()),
         T.StructField("txn", T.StringType()),
     ]
@@ -88,6 +92,10 @@ class VersionedTable:
     def replaced_path(self) -> str:
         return f"{self.root}/replaced"
 
+    @property
+    def deleted_path(self) -> str:
+        return f"{self.root}/deleted"
+
     @property
     def commits_path(self) -> str:
         return f"{self.root}/commits"
@@ -95,38 +103,48 @@ class VersionedTable:
     def commits(self) -> DataFrame:
         if not fs.has_data_files(self.spark, self.commits_path):
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
-        return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path).select(*COMMIT_SCHEMA.names)
+        rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path).select(*COMMIT_SCHEMA.names)
+        return rows.fillna(0, ["rows_deleted"])
 
     def last_version(self) -> int | None:
         row = self.commits().agg(F.max("version").alias("v")).first()
         return None if row is None or row["v"] is None else int(row["v"])
 
-    def _folders(self, path: str, operation: str, upto: int) -> list[str]:
-        """Where the committed transactions of one kind have written."""
-        done = self.commits().where((F.col("operation") == operation) & (F.col("version") <= upto))
+    def _folders(self, path: str, operations: Sequence[str], upto: int) -> list[str]:
+        """Where the committed transactions of some kinds have written."""
+        done = self.commits().where(F.col("operation").isin(*operations) & (F.col("version") <= upto))
         return [f"{path}/_txn={r['txn']}" for r in done.select("txn").distinct().orderBy("txn").collect()]
 
     def _inserted_rows(self, upto: int) -> DataFrame:
-        return self.spark.read.parquet(*self._folders(self.rows_path, "write", upto))
+        return self.spark.read.parquet(*self._folders(self.rows_path, ["write"], upto))
 
     def replaced_rows(self, upto: int) -> DataFrame | None:
-        """New rows of the conditional updates up to a version, with the old row in `_old`."""
-        folders = self._folders(self.replaced_path, "update_where", upto)
+        """New rows of the conditional updates and undos up to a version, with the old row in `_old`."""
+        folders = self._folders(self.replaced_path, ["update_where", "undo"], upto)
+        return self.spark.read.parquet(*folders) if folders else None
+
+    def deleted_rows(self, upto: int) -> DataFrame | None:
+        """Key, deleting version and old row (in `_old`) of each row deleted up to a version."""
+        folders = self._folders(self.deleted_path, ["delete"], upto)
         return self.spark.read.parquet(*folders) if folders else None
 
     def _committed_rows(self, upto: int) -> DataFrame:
-        """Stored rows, with the version that replaced each in `_until`."""
-        rows, new = self._inserted_rows(upto), self.replaced_rows(upto)
-        if new is None:
+        """Stored rows, with the version that replaced or deleted each in `_until`."""
+        rows, new, deleted = self._inserted_rows(upto), self.replaced_rows(upto), self.deleted_rows(upto)
+        if new is not None:
+            rows = rows.unionByName(new.drop("_old"))
+        ended = [
+            x.select("_old._version", "_old._row", F.col("_version").alias("_until")) for x in (new, deleted) if x is not None
+        ]
+        if not ended:
             return rows.withColumn("_until", F.lit(None).cast("long"))
-        gone = new.select("_old._version", "_old._row", F.col("_version").alias("_until"))
-        return rows.unionByName(new.drop("_old")).join(gone, ["_version", "_row"], "left")
+        return rows.join(reduce(DataFrame.unionByName, ended), ["_version", "_row"], "left")
 
     def _current_rows(self, upto: int) -> DataFrame:
         return self._committed_rows(upto).where("_until IS NULL").drop("_until")
 
     def _committed_updates(self, upto: int) -> DataFrame:
-        folders = self._folders(self.updates_path, "update", upto)
+        folders = self._folders(self.updates_path, ["update"], upto)
         if not folders:
             return self.spark.createDataFrame([], UPDATE_SCHEMA)
         return self.spark.read.schema(UPDATE_SCHEMA).parquet(*folders).where(F.col("_version") <= upto)
@@ -148,13 +166,18 @@ class VersionedTable:
 
     # -- writes ----------------------------------------------------------------
     def write(self, df: DataFrame) -> int:
-        """Insert the rows of `df` as the next version; returns that version."""
+        """Insert the rows of `df` as the next version; returns the newest version.
+
+        Without rows, only a new table gets a version.
+        """
         last = self.last_version()
         v, txn = 0 if last is None else last + 1, f"t{uuid.uuid4().hex}"
         folder = f"{self.rows_path}/_txn={txn}"
         marks = {"_version": F.lit(v).cast("long"), "_row": F.monotonically_increasing_id()}
         df.withColumns(marks).write.parquet(folder)
         n = self.spark.read.parquet(folder).count()
+        if not n and last is not None:
+            return last
         row = "version long, operation string, op_id long, rows_inserted long, rows_updated long"
         self._commit(txn, self.spark.createDataFrame([(v, "write", None, n, 0)], row))
         return v
@@ -219,18 +242,58 @@ class VersionedTable:
         if self.key in changes:
             raise ValueError(f"{self.key} is the key of the table and can't be changed")
         last = self._check(None)
-        v, txn = last + 1, f"t{uuid.uuid4().hex}"
         cols = self._columns(last)
         new = [changes.get(c, F.col(c)).cast(t).alias(c) for c, t in cols]
         old = F.struct("_version", "_row", *[c for c, _ in cols]).alias("_old")
-        marks = {"_version": F.lit(v).cast("long"), "_row": F.monotonically_increasing_id()}
+        return self._replace(self._state(last).where(condition).select(self.key, *new, old), last + 1, "update_where")
+
+    def _replace(self, rows: DataFrame, v: int, operation: str) -> int | None:
+        """Commit new rows in place of those in `_old`; None, and no version, if there are none."""
+        txn = f"t{uuid.uuid4().hex}"
         folder = f"{self.replaced_path}/_txn={txn}"
-        self._state(last).where(condition).select(self.key, *new, old).withColumns(marks).write.parquet(folder)
+        marks = {"_version": F.lit(v).cast("long"), "_row": F.monotonically_increasing_id()}
+        rows.withColumns(marks).write.parquet(folder)
         n = self.spark.read.parquet(folder).count()
         if not n:
             return None
         row = "version long, operation string, op_id long, rows_inserted long, rows_updated long"
-        self._commit(txn, self.spark.createDataFrame([(v, "update_where", None, 0, n)], row))
+        self._commit(txn, self.spark.createDataFrame([(v, operation, None, 0, n)], row))
+        return v
+
+    def undo_updates(self, ops: DataFrame) -> int | None:
+        """Give all rows the values they would have without the updates by key named in `ops.op_id`, as one version.
+
+        All other updates count as before. A row that a conditional update has replaced keeps what that gave it.
+        Returns the version, or None if no value changes.
+        """
+        last = self._check(None)
+        undone = self.commits().where("operation = 'update'").join(ops, "op_id", "left_semi")
+        undone = undone.select(F.col("version").alias("_version"))
+        updates = self._committed_updates(last)
+        keys = updates.join(undone, "_version", "left_semi").select(F.col("_key").alias(self.key))
+        names = [c for c, _ in self._columns(last)]
+        now = self._state(last, keys).select("_version", "_row", F.struct("_version", "_row", *names).alias("_old"))
+        without = self._state(last, keys, updates.join(undone, "_version", "left_anti"))
+        same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_old.{c}")) for c in names])
+        changed = without.join(now, ["_version", "_row"]).where(~same)
+        return self._replace(changed.select(self.key, *names, "_old"), last + 1, "undo")
+
+    def delete(self, matching: DataFrame) -> int | None:
+        """Delete the rows that equal a row of `matching` in all columns of the latter, as one version.
+
+        Returns the version, or None if there is no such row. Null equals nothing.
+        """
+        last = self._check(None)
+        v, txn = last + 1, f"t{uuid.uuid4().hex}"
+        folder = f"{self.deleted_path}/_txn={txn}"
+        old = F.struct("_version", "_row", *[c for c, _ in self._columns(last)]).alias("_old")
+        gone = self._state(last).join(matching, matching.columns, "left_semi")
+        gone.select(self.key, old, F.lit(v).cast("long").alias("_version")).write.parquet(folder)
+        n = self.spark.read.parquet(folder).count()
+        if not n:
+            return None
+        row = "version long, operation string, op_id long, rows_inserted long, rows_updated long, rows_deleted long"
+        self._commit(txn, self.spark.createDataFrame([(v, "delete", None, 0, 0, n)], row))
         return v
 
     # -- reads -----------------------------------------------------------------
@@ -267,20 +330,26 @@ class VersionedTable:
         """The table as of version v (default: the newest); optionally only rows of `keys`."""
         return self._state(self._check(v), keys).drop("_version", "_row")
 
-    def _state(self, v: int, keys: DataFrame | None = None) -> DataFrame:
+    def _state(self, v: int, keys: DataFrame | None = None, updates: DataFrame | None = None) -> DataFrame:
+        """Rows at version v; `updates` stands in for the committed updates by key."""
         rows = self._current_rows(v)
-        updates = self._committed_updates(v)
         if keys is not None:
             rows = rows.join(keys.select(self.key).distinct(), self.key, "left_semi")
+        cols = self._columns(v)
+        if updates is None and not self._folders(self.updates_path, ["update"], v):
+            return rows.select("_version", "_row", self.key, *[c for c, _ in cols])
+        updates = self._committed_updates(v) if updates is None else updates
+        if keys is not None:
             updates = updates.join(
                 keys.select(F.col(self.key).alias("_key")).distinct(), "_key", "left_semi"
             )
-        cols = self._columns(v)
-        updated_cols = [c for c, _ in cols]
-        ov = self._overrides(rows, updates, updated_cols)
-        joined = rows.join(ov, [self.key, "_version"], "left")
+        # New values are text, which no array or struct can be cast from.
+        plain = [c for c, t in cols if not isinstance(t, (T.ArrayType, T.MapType, T.StructType))]
+        joined = rows.join(self._overrides(rows, updates, plain), [self.key, "_version"], "left")
         out = ["_version", "_row", self.key] + [
             F.when(F.col(f"_o_{c}").isNotNull(), typed_value(F.col(f"_o_{c}.v"), t)).otherwise(F.col(c)).alias(c)
+            if c in plain
+            else F.col(c)
             for c, t in cols
         ]
         return joined.select(*out)
@@ -288,18 +357,18 @@ class VersionedTable:
     def diff(self, a: int, b: int) -> tuple[DataFrame, DataFrame]:
         """(rows added, rows removed) from version a to b: distinct rows, nulls equal.
 
-        Only keys updated in (a, b] and rows inserted in (a, b] can differ, so
+        Only keys updated in (a, b] and rows inserted or deleted in (a, b] can differ, so
         both snapshots are restricted to those keys before the set difference.
         """
         a, b = self._check(a), self._check(b)
         upd = self._committed_updates(b).where(F.col("_version") > a).select(F.col("_key").alias(self.key))
-        new_rows = self._committed_rows(b).where(F.col("_version") > a).select(self.key)
+        new_rows = self._committed_rows(b).where((F.col("_version") > a) | (F.col("_until") > a)).select(self.key)
         keys = upd.unionByName(new_rows).distinct()
         old, new = self.snapshot(a, keys), self.snapshot(b, keys)
         return new.subtract(old), old.subtract(new)
 
     def change_feed(self, a: int = 0, b: int | None = None) -> DataFrame:
-        """Row changes committed in versions a..b: inserts, and before/after images of updated rows."""
+        """Row changes committed in versions a..b: inserts, deletes, and before/after images of updated rows."""
         b = self._check(b)
         a = self._check(a)
         cols = self._columns(b)
@@ -333,13 +402,19 @@ class VersionedTable:
             return F.struct(F.col("_u").alias("commit_version"), F.lit(kind).alias("change_type"), self.key, *values)
 
         images = F.array(image("update_preimage", "_b"), image("update_postimage", "_a"))
-        # A replaced row takes no more updates.
+        # A replaced or deleted row takes no more updates.
         updated = rows.join(state, [self.key, "_version"]).where("_until IS NULL OR _u < _until")
         feed = inserts.unionByName(updated.select(F.inline(images)))
+        at = F.col("_version").alias("commit_version")
+        deleted = self.deleted_rows(b)
+        if deleted is not None:
+            old = [F.col(f"_old.{c}") for c in names]
+            feed = feed.unionByName(
+                deleted.where(F.col("_version") >= a).select(at, F.lit("delete").alias("change_type"), self.key, *old)
+            )
         replaced = self.replaced_rows(b)
         if replaced is None:
             return feed
-        at = F.col("_version").alias("commit_version")
         before = F.struct(at, F.lit("update_preimage").alias("change_type"), self.key, *[f"_old.{c}" for c in names])
         after = F.struct(at, F.lit("update_postimage").alias("change_type"), self.key, *names)
         return feed.unionByName(replaced.where(F.col("_version") >= a).select(F.inline(F.array(before, after))))

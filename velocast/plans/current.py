@@ -25,6 +25,7 @@ from velocast.operators.reports import approx_quantiles, top_k
 from velocast.operators.state import consecutive_versions, distinct_versions, latest_order, latest_state
 from velocast.plans.common import bikes
 from velocast.schemas import THEFT_FIELDS, struct_of
+from velocast.session import checkpoint_root
 
 LATEST_FIELDS = [
     "registration_updated_at", "date_stolen", "stolen", "status", "type_of_cycle",
@@ -142,6 +143,45 @@ def open_thefts_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return days.select("day", total.alias("open_bikes"), "opened", "closed")
 
 
+DAY_SECONDS = 86_400
+
+
+def recovery_time_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of stolen bikes still missing by days since the theft (a Kaplan-Meier estimate).
+
+    A bike counts from the day it is first reported stolen until it is reported recovered. One that never is
+    counts until the newest message, and is then neither missing for good nor recovered.
+    """
+    checkpoint_root(spark)
+    at = F.struct("ts", "partition", "offset")
+    messages = bikes(spark, base_dir, ["stolen", "date_stolen"])
+    messages = messages.select("id", "stolen", "date_stolen", "ts", at.alias("at")).checkpoint()
+    newest = messages.agg(F.max("ts")).first()[0]
+    reported = messages.where("stolen AND date_stolen IS NOT NULL").groupBy("id")
+    entries = reported.agg(F.min(F.struct("at", "date_stolen")).alias("entry")).select("id", "entry.*")
+    returns = messages.where("NOT stolen").select("id", F.col("at").alias("back"))
+    recoveries = returns.join(entries, "id").where("back > at").groupBy("id").agg(F.min("back.ts").alias("back"))
+
+    def day(ts: Column) -> Column:
+        seconds = F.unix_seconds(ts) - F.col("date_stolen")
+        return ((seconds - F.pmod(seconds, F.lit(DAY_SECONDS))) / DAY_SECONDS).cast("long")
+
+    spans = entries.join(recoveries, "id", "left").select(
+        day(F.col("at.ts")).alias("entry"), day(F.coalesce("back", F.lit(newest))).alias("exit"), F.col("back").isNotNull().alias("found")
+    )
+    steps = F.array(
+        F.struct(F.col("entry").alias("day"), F.lit(1).alias("enters"), F.lit(0).alias("leaves"), F.lit(0).alias("found")),
+        F.struct(F.col("exit").alias("day"), F.lit(0).alias("enters"), F.lit(1).alias("leaves"), F.col("found").cast("int").alias("found")),
+    )
+    days = spans.select(F.inline(steps)).groupBy("day").agg(
+        F.sum("enters").alias("enters"), F.sum("leaves").alias("leaves"), F.sum("found").alias("recovered")
+    )
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)  # one row per day
+    at_risk = F.sum("enters").over(so_far) - F.sum("leaves").over(so_far) + F.col("leaves")
+    curve = days.select("day", at_risk.alias("at_risk"), "recovered").where("recovered > 0")
+    return curve.withColumn("still_missing", F.product(1 - F.col("recovered") / F.col("at_risk")).over(so_far))
+
+
 def recovered_bikes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bikes once reported stolen whose newest record says they are not stolen."""
     cur = _latest(
@@ -403,6 +443,32 @@ SELECT day, count(*) FILTER (WHERE is_open)::BIGINT AS open_bikes,
 FROM steps GROUP BY day
 """
 
+RECOVERY_TIME_CURVE_SQL = """
+WITH v AS (
+  SELECT CAST(s->>'$.bike.id' AS BIGINT) AS id, ts, (ts, partition, "offset") AS pos,
+    CASE WHEN json_type(s, '$.bike.stolen') = 'BOOLEAN' THEN CAST(s->>'$.bike.stolen' AS BOOLEAN) END AS stolen,
+    CASE WHEN json_type(s, '$.bike.date_stolen') IN ('BIGINT', 'UBIGINT') THEN CAST(s->>'$.bike.date_stolen' AS BIGINT) END AS theft
+  FROM (SELECT *, decode(value) AS s FROM bike_feed WHERE value IS NOT NULL)
+  WHERE json_valid(s) AND json_type(s, '$.bike') = 'OBJECT' AND json_type(s, '$.bike.id') IN ('BIGINT', 'UBIGINT')
+), e AS (
+  SELECT id, min(pos) AS pos, arg_min(theft, pos) AS theft, arg_min(ts, pos) AS ts
+  FROM v WHERE stolen AND theft IS NOT NULL GROUP BY id
+), r AS (
+  SELECT e.id, min(v.ts) AS back FROM e JOIN v ON v.id = e.id AND NOT v.stolen AND v.pos > e.pos GROUP BY e.id
+), spans AS (
+  SELECT floor((epoch(e.ts) - theft) / 86400)::BIGINT AS first_day, back IS NOT NULL AS found,
+         floor((epoch(coalesce(back, (SELECT max(ts) FROM v))) - theft) / 86400)::BIGINT AS last_day
+  FROM e LEFT JOIN r ON e.id = r.id
+), days AS (
+  SELECT d.day, count(*) AS at_risk, count(*) FILTER (WHERE found AND last_day = d.day) AS recovered
+  FROM (SELECT DISTINCT last_day AS day FROM spans WHERE found) d JOIN spans ON d.day BETWEEN first_day AND last_day
+  GROUP BY d.day
+)
+SELECT day, at_risk::BIGINT AS at_risk, recovered::BIGINT AS recovered,
+       product(1 - recovered / at_risk) OVER (ORDER BY day) AS still_missing
+FROM days
+"""
+
 RECOVERED_BIKES_SQL = _VALID_LATEST_CTE + """
 , hist AS (
   SELECT id, bool_or(coalesce(stolen, false)) AS was_stolen,

@@ -181,6 +181,27 @@ def edit_audit_trail(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def undo_actor_edits(spark: SparkSession, base_dir: str, actor: str = "import") -> DataFrame:
+    """Take back one actor's edits in one new version, keep everyone else's; returns each value that changes."""
+    table = VersionedTable(spark, _write_bike_table(spark, base_dir, True), key="id")
+    edits = read_table(spark, base_dir, "bike_edits").where(F.col("actor") == actor)
+    v = table.undo_updates(edits.select(F.col("edit_id").alias("op_id")))
+    if v is None:
+        text = "field string, old_value string, new_value string, version bigint"
+        return spark.createDataFrame([], f"partition int, offset bigint, id bigint, {text}")
+    values = [
+        F.struct(
+            F.lit(c).alias("field"),
+            F.col(f"_old.{c}").cast("string").alias("old_value"),
+            F.col(c).cast("string").alias("new_value"),
+            F.col("_version").alias("version"),
+        )
+        for c in EDITABLE_FIELDS
+    ]
+    undone = table.replaced_rows(v).where(F.col("_version") == v)
+    return undone.select(*ROW_KEY, "id", F.inline(F.array(*values))).where("NOT old_value <=> new_value")
+
+
 def preview_snapshot(spark: SparkSession, base_dir: str, v: int = 0, n: int = 5) -> DataFrame:
     """The first n rows of version v by (partition, offset), ranked from 1."""
     table, _ = build_bike_table(spark, base_dir)
@@ -452,3 +473,16 @@ SELECT l.id, {", ".join(f"{sql} AS {f}" for f, sql in _CORRECTED.items())},
        ({" + ".join(_LATER_EDIT.format(f=f) + "::INTEGER" for f in EDITABLE_FIELDS)})::INTEGER AS corrections
 FROM l LEFT JOIN x ON l.id = x.bike_id
 """
+
+_AS_TEXT = ", ".join(f"('{f}', o.{f}::VARCHAR, n.{f}::VARCHAR)" for f in EDITABLE_FIELDS)
+
+UNDO_ACTOR_EDITS_SQL = _VERSIONED_CTE + f"""
+, ov_all AS ({_overrides("true")}),
+ov_kept AS ({_overrides("edit_id NOT IN (SELECT edit_id FROM bike_edits WHERE actor = 'import')")}),
+o AS (SELECT r.partition, r."offset", r.id, {_laid_over()} FROM v0 r LEFT JOIN ov_all ON r.id = ov_all.bike_id),
+n AS (SELECT r.partition, r."offset", r.id, {_laid_over()} FROM v0 r LEFT JOIN ov_kept ON r.id = ov_kept.bike_id)
+SELECT o.partition, o."offset", o.id, x.field, x.old_value, x.new_value, (SELECT max(version) + 1 FROM app)::BIGINT AS version
+FROM o JOIN n ON o.partition = n.partition AND o."offset" = n."offset",
+  LATERAL (VALUES {_AS_TEXT}) AS x(field, old_value, new_value)
+WHERE x.old_value IS DISTINCT FROM x.new_value
+"""

@@ -61,7 +61,7 @@ def tables_of(decoded: DataFrame) -> dict[str, DataFrame]:
         "theft_records": extract_theft_records(valid),
         "images": extract_images(valid),
         "components": extract_components(valid),
-        "rejects": rejects_of(decoded),
+        "rejects": rejects_of(decoded, carry=BIKES_CARRY),
         FIGURES: batch_figures(decoded),
     }
 
