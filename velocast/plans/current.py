@@ -38,6 +38,12 @@ def _latest(spark: SparkSession, base_dir: str, fields: list[str], extra: dict[s
     return latest_state(bikes(spark, base_dir, keep), fields, extra=extra)
 
 
+def _kept(state: DataFrame) -> DataFrame:
+    """The same rows, stored, for a job that reads them twice: to find a default and to use it."""
+    checkpoint_root(state.sparkSession)
+    return state.checkpoint()
+
+
 def _theft(col: str = "stolen_record", keep: list[str] | None = None) -> Column:
     """The theft record object of a bike, parsed; null unless it is a JSON object."""
     rec = F.from_json(F.col(col), struct_of(THEFT_FIELDS, keep), JSON_OPTIONS)
@@ -114,6 +120,7 @@ def stale_bikes(spark: SparkSession, base_dir: str, cutoff: datetime | None = No
         F.max("ts").alias("last_message_at"),
     )
     if cutoff is None:
+        state = _kept(state)
         newest = state.agg(F.unix_micros(F.max("last_message_at")).alias("at")).first()["at"]
         cutoff = F.timestamp_micros(F.lit(newest).cast("long") - 30 * 86_400_000_000)
     else:
@@ -242,6 +249,7 @@ def find_by_serial(spark: SparkSession, base_dir: str, s: str | None = None) ->
         "id", "serial", normalize_serial(F.col("serial")).alias("serial_norm")
     )
     if s is None:
+        cur = _kept(cur)
         target = _serial_default(cur)
     else:
         target = spark.range(1).select(normalize_serial(F.lit(s)).alias("t")).first()["t"]
@@ -294,6 +302,7 @@ def thefts_near_point(
     """Currently stolen bikes within `radius_km` of a point, with the haversine distance."""
     pts = _theft_points(spark, base_dir)
     if lat0 is None or lon0 is None:
+        pts = _kept(pts)
         first = pts.orderBy("id").limit(1).collect()
         if not first:
             return spark.createDataFrame([], "id bigint, distance_km double")
