@@ -43,6 +43,8 @@ CASES = [
     ("type_violations", quality.type_violations, quality.TYPE_VIOLATIONS_SQL),
     ("stream_counts_by_type", streams.stream_counts_by_type, streams.STREAM_COUNTS_BY_TYPE_SQL),
     ("stream_counts_by_year", streams.stream_counts_by_year, streams.STREAM_COUNTS_BY_YEAR_SQL),
+    ("bikes_by_registry", ingest.bikes_by_registry, ingest.BIKES_BY_REGISTRY_SQL),
+    ("refetch_queue", feeder.refetch_queue, feeder.REFETCH_QUEUE_SQL),
     ("ingest_theft_records", ingest.ingest_theft_records, ingest.INGEST_THEFT_RECORDS_SQL),
     ("ingest_images", ingest.ingest_images, ingest.INGEST_IMAGES_SQL),
     ("ingest_components", ingest.ingest_components, ingest.INGEST_COMPONENTS_SQL),

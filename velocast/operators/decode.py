@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from velocast.functions.json import element_texts, has_brace_strings, parse_single, payload_text, record_reason
+from velocast.operators.documents import bike_document, typed
 from velocast.schemas import BIKE_FIELDS, BIKE_KEYS, NESTED_BIKE_SCHEMA, SCALAR_BIKE_KEYS, envelope_schema
 
 RECORD_KEY: list[str] = ["partition", "offset"]
@@ -184,8 +185,8 @@ def decode_nested(feed: DataFrame, carry: Sequence[str] = ("partition", "offset"
     This is the fully typed reading of a message (with `registry_name` and an
     image's `medium` kept); the flat decode keeps nested values as JSON text.
     """
-    parsed = parse_single(payload_text(F.col(value_col)), NESTED_BIKE_SCHEMA)
-    return feed.select(*carry, parsed.getField("bike").alias("bike"))
+    document = F.inline(F.array(F.struct(bike_document(F.col(value_col)).alias("_bike"))))
+    return feed.select(*carry, document).select(*carry, typed(F.col("_bike"), NESTED_BIKE_SCHEMA["bike"].dataType).alias("bike"))
 
 
 def filter_by_key(df: DataFrame, key: str, value) -> DataFrame:

@@ -22,6 +22,7 @@ from velocast.operators.feeder import (
     detail_requests,
     fetch_details,
     fetch_search_pages,
+    hit_id,
     http_fetch,
     parse_search_pages,
     poll_outcomes as judge_polls,
@@ -33,20 +34,20 @@ from velocast.operators.reports import approx_quantiles
 from velocast.operators.state import latest_state
 from velocast.plans.common import bikes, feed
 from velocast.schemas import BIKE_KEYS
-from velocast.session import scratch_dir
+from velocast.session import checkpoint_root, scratch_dir
 from velocast.sources.tables import not_stored, read_table
 from velocast.sources.topic import publish_once, topic_stream
 from velocast.streaming.ingest import catalog_table, start_ingest
 
 POLL_COLUMNS = ["poll_id", "polled_at", "url", "status", "body"]
-FETCH_COLUMNS = ["request_id", "poll_id", "pos", "bike_ref", "url", "requested_at", "status", "elapsed_ms", "body", "error"]
+FETCH_COLUMNS = ["bike_ref", "request_id", "requested_at", "status", "body"]
 
 
 def _pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return parse_search_pages(read_table(spark, base_dir, "search_polls", POLL_COLUMNS))
 
 
-def _fetches(spark: SparkSession, base_dir: str, columns: list[str] = FETCH_COLUMNS) -> DataFrame:
+def _fetches(spark: SparkSession, base_dir: str, columns: list[str]) -> DataFrame:
     """Recorded detail requests; identical rows (a request logged twice) count once."""
     return read_table(spark, base_dir, "detail_fetches", columns).distinct()
 
@@ -154,22 +155,21 @@ def search_hit_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def new_bikes_per_poll(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per parseable poll: hits, distinct ids and ids no earlier poll listed."""
-    pages = _pages(spark, base_dir).where("search_ok")
-    hits = search_hits(pages, ("poll_id", "polled_at")).where(F.col("bike_id").isNotNull())
-    first = hits.groupBy("bike_id").agg(F.min(F.struct("polled_at", "poll_id")).alias("_f"))
+    """Per parseable poll: hits, distinct ids and ids no earlier poll listed.
+
+    The ids of each page are kept once parsed, because three aggregations read them.
+    """
+    checkpoint_root(spark)
+    ids = F.array_distinct(F.array_compact(F.transform("bikes", hit_id)))
+    pages = _pages(spark, base_dir).where("search_ok").select("poll_id", "polled_at", "hits", ids.alias("ids")).checkpoint()
+    listed = pages.select("poll_id", "polled_at", F.explode("ids").alias("bike_id"))
+    first = listed.groupBy("bike_id").agg(F.min(F.struct("polled_at", "poll_id")).alias("_f"))
     new = first.groupBy(F.col("_f.poll_id").alias("poll_id")).agg(F.count(F.lit(1)).alias("new_ids"))
-    distinct = hits.groupBy("poll_id").agg(F.count_distinct("bike_id").alias("distinct_ids"))
-    return (
-        pages.select("poll_id", "hits")
-        .join(distinct, "poll_id", "left")
-        .join(new, "poll_id", "left")
-        .select(
-            "poll_id",
-            F.col("hits").cast("int"),
-            F.coalesce(F.col("distinct_ids"), F.lit(0)).cast("long").alias("distinct_ids"),
-            F.coalesce(F.col("new_ids"), F.lit(0)).cast("long").alias("new_ids"),
-        )
+    return pages.join(new, "poll_id", "left").select(
+        "poll_id",
+        F.col("hits").cast("int"),
+        F.size("ids").cast("long").alias("distinct_ids"),
+        F.coalesce("new_ids", F.lit(0)).cast("long").alias("new_ids"),
     )
 
 
@@ -179,10 +179,12 @@ def refetch_queue(spark: SparkSession, base_dir: str) -> DataFrame:
     A request succeeds with a 2xx status and a body that is a usable bike message. Counting the
     failures takes two aggregations, so no task holds all requests of a bike.
     """
-    fetches = _fetches(spark, base_dir).select("bike_ref", "request_id", "requested_at", "status", "body").distinct()
+    fetches = read_table(spark, base_dir, "detail_fetches", FETCH_COLUMNS)
     bike = parse_envelope(F.col("body").cast("binary"), ["id"]).getField("bike").getField("id")
     ok = F.coalesce(is_2xx(F.col("status")) & bike.isNotNull(), F.lit(False))
-    judged = fetches.select("bike_ref", F.struct("requested_at", "request_id", "status").alias("r"), ok.alias("ok"))
+    row = F.struct("requested_at", "request_id", "status").alias("r")
+    # Identical rows count once; a checksum of the row tells them apart without moving their bodies.
+    judged = fetches.select("bike_ref", row, ok.alias("ok"), F.xxhash64("status", "body").alias("answer")).distinct()
     success = judged.where("ok").groupBy("bike_ref").agg(F.max("r").alias("success"))
     failed = judged.where("NOT ok").join(success, "bike_ref", "left").where("success IS NULL OR r > success")
     queue = failed.groupBy("bike_ref").agg(
@@ -398,6 +400,23 @@ SELECT g.poll_id,
 FROM pages g LEFT JOIN per_poll pp ON g.poll_id = pp.poll_id LEFT JOIN pc ON g.poll_id = pc.poll_id
 """
 
+REFETCH_QUEUE_SQL = """
+WITH d AS (SELECT DISTINCT * FROM detail_fetches), j AS (
+  SELECT bike_ref, request_id, requested_at, status,
+         coalesce(status BETWEEN 200 AND 299 AND json_valid(body)
+                  AND CASE WHEN json_valid(body) THEN json_type(body, '$.bike') = 'OBJECT'
+                       AND json_type(body, '$.bike.id') IN ('BIGINT', 'UBIGINT') END, false) AS ok
+  FROM d
+), s AS (
+  SELECT *, max(CASE WHEN ok THEN (requested_at, request_id) END) OVER (PARTITION BY bike_ref) AS success FROM j
+)
+SELECT bike_ref, arg_max(request_id, (requested_at, request_id)) AS request_id,
+       CAST(max(requested_at) AT TIME ZONE 'UTC' AS TIMESTAMP) AS requested_at,
+       arg_max({'s': status}, (requested_at, request_id)).s AS status, count(*)::BIGINT AS failures,
+       CAST(max(success[1]) AT TIME ZONE 'UTC' AS TIMESTAMP) AS last_success_at
+FROM s WHERE success IS NULL OR (requested_at, request_id) > success GROUP BY bike_ref
+"""
+
 FETCH_STATUS_HOURLY_SQL = """
 WITH d AS (SELECT DISTINCT request_id, requested_at, status FROM detail_fetches)
 SELECT CAST(date_trunc('hour', requested_at AT TIME ZONE 'UTC') AS TIMESTAMP) AS hour,

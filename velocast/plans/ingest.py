@@ -8,10 +8,11 @@ from pyspark.sql import types as T
 
 from velocast.functions.json import payload_text, record_reason
 from velocast.functions.time import utc_date
+from velocast.operators import documents
 from velocast.operators.decode import decode_feed, decode_messages as decode_all
 from velocast.operators.reports import grouped_report
 from velocast.plans.common import built_once, feed, feed_location
-from velocast.schemas import BIKE_FIELDS, COMPONENT_FIELDS, IMAGE_FIELDS, SCALAR_BIKE_KEYS, THEFT_FIELDS
+from velocast.schemas import BIKE_FIELDS, COMPONENT_FIELDS, IMAGE_FIELDS, NESTED_BIKE_SCHEMA, SCALAR_BIKE_KEYS, THEFT_FIELDS
 from velocast.session import scratch_dir
 from velocast.sources.topic import topic_batch
 from velocast.streaming.ingest import FIGURES, TABLES, backfill_batch, catch_up, read_table_or_empty
@@ -57,6 +58,31 @@ def decode_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return decode_all(feed(spark, base_dir))
 
 
+def stored_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All valid bike messages with every key they carry, stored once per application and input."""
+
+    def build() -> str:
+        location = scratch_dir(spark, "documents")
+        documents.stored(feed(spark, base_dir)).write.parquet(location)
+        return location
+
+    return spark.read.parquet(built_once(spark, "documents", base_dir, ["bike_feed"], build))
+
+
+def typed_bikes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each valid message as one row with its theft record, images and components as typed nested values."""
+    bike = documents.typed(F.col("bike"), NESTED_BIKE_SCHEMA["bike"].dataType)
+    rows = stored_documents(spark, base_dir).select("partition", "offset", F.inline(F.array(bike)))
+    return rows.select("partition", "offset", *NESTED_BIKE_SCHEMA["bike"].dataType.names)
+
+
+def bikes_by_registry(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Messages and bikes per registry of origin, a field that the bikes table doesn't have."""
+    name = documents.typed(F.col("bike"), T.StringType(), "$.registry_name").alias("registry_name")
+    per_bike = stored_documents(spark, base_dir).groupBy(name, "id").agg(F.count(F.lit(1)).alias("n"))
+    return per_bike.groupBy("registry_name").agg(F.sum("n").alias("messages"), F.count(F.lit(1)).alias("bikes"))
+
+
 def ingest_table(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
     out = run_ingest(spark, base_dir)
     return read_table_or_empty(spark, out, table).select(*INGEST_COLUMNS[table])
@@ -264,3 +290,14 @@ SELECT partition::INTEGER AS partition, "offset"::BIGINT AS "offset",
        s AS raw
 FROM c WHERE NOT valid
 """
+
+BIKES_BY_REGISTRY_SQL = """
+WITH f AS (SELECT decode(value) AS s FROM bike_feed WHERE value IS NOT NULL),
+v AS (
+  SELECT s FROM f
+  WHERE json_valid(s) AND json_type(s, '$.bike') = 'OBJECT' AND json_type(s, '$.bike.id') IN ('BIGINT', 'UBIGINT')
+)
+SELECT s->>'$.bike.registry_name' AS registry_name, count(*)::BIGINT AS messages,
+       count(DISTINCT CAST(s->>'$.bike.id' AS BIGINT))::BIGINT AS bikes
+FROM v GROUP BY 1
+"""
