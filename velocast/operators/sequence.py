@@ -1,4 +1,4 @@
-"""Dense sequence numbers and running totals in a global order, computed without a single-partition window.
+"""Dense sequence numbers, running totals and last values in a global order, computed without a single-partition window.
 
 The frame is range-sorted across partitions and checkpointed, so partition
 contents are fixed. Row counts per partition (one small row per partition)
@@ -60,3 +60,26 @@ def running_total(rows: DataFrame, group: str, order: Sequence[str], amount: str
         .withColumn(name, F.col("_start") + F.col("_own"))
         .drop("_part", "_own", "_group", "_p", "_start")
     )
+
+
+def running_last(rows: DataFrame, group: Sequence[str], order: str, values: dict[str, Column]) -> DataFrame:
+    """Add `before_<name>` and `upto_<name>`: each value's newest non-null state before a row, and with it.
+
+    Like `running_total`, this spreads a group of any size over many partitions, and each starts from the last
+    values of the partitions before it. Group columns must not be null, and `order` must be unique in a group.
+    """
+    checkpoint_root(rows.sparkSession)
+    placed = rows.repartitionByRange(*group, order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    ends = placed.groupBy(*group, "_part").agg(
+        *[F.max_by(v, F.when(v.isNotNull(), F.col(order))).alias(f"_end_{name}") for name, v in values.items()]
+    )
+    earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ends.select(*group, "_part", *[F.last(f"_end_{name}", True).over(earlier).alias(f"_start_{name}") for name in values])
+    inside = Window.partitionBy(*group, "_part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    known = placed.select("*", *[F.last(v, True).over(inside).alias(f"_in_{name}") for name, v in values.items()])
+    before = {name: F.coalesce(f"_in_{name}", f"_start_{name}") for name in values}
+    return known.join(starts, [*group, "_part"]).select(
+        *rows.columns,
+        *[b.alias(f"before_{name}") for name, b in before.items()],
+        *[F.coalesce(values[name], b).alias(f"upto_{name}") for name, b in before.items()],
+    )

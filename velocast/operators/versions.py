@@ -11,8 +11,8 @@ Layout under `root`:
   rows_updated, rows_deleted.
 
 Each transaction has an id of its own and writes its own folder below these; the
-commit rows are written last and name the transaction. Readers open only the
-folders of committed transactions, so what a failed one has left is never seen.
+commit rows are written last and name the transaction. Readers join with them, so what
+a failed transaction has left is never seen.
 
 Updates are merge-on-read: a snapshot at version v is the inserted rows with
 the newest update of each (key, column) up to v laid over them. Many updates
@@ -28,11 +28,11 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from velocast.operators.sequence import with_sequence
+from velocast.operators.sequence import running_last, with_sequence
 from velocast.sources import fs
 
 COMMIT_SCHEMA = T.StructType(
@@ -56,6 +56,9 @@ UPDATE_SCHEMA = T.StructType(
     ]
 )
 
+# The operations that write to each folder.
+WRITTEN_BY = {"rows": ["write"], "updates": ["update"], "replaced": ["update_where", "undo"], "deleted": ["delete"]}
+
 
 class UnknownVersionError(ValueError):
     pass
@@ -80,57 +83,30 @@ class VersionedTable:
         self.key = key
 
     # -- storage ---------------------------------------------------------------
-    @property
-    def rows_path(self) -> str:
-        return f"{self.root}/rows"
-
-    @property
-    def updates_path(self) -> str:
-        return f"{self.root}/updates"
-
-    @property
-    def replaced_path(self) -> str:
-        return f"{self.root}/replaced"
-
-    @property
-    def deleted_path(self) -> str:
-        return f"{self.root}/deleted"
-
-    @property
-    def commits_path(self) -> str:
-        return f"{self.root}/commits"
-
     def commits(self) -> DataFrame:
-        if not fs.has_data_files(self.spark, self.commits_path):
+        if not fs.has_data_files(self.spark, f"{self.root}/commits"):
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
-        rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path).select(*COMMIT_SCHEMA.names)
+        rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/commits").select(*COMMIT_SCHEMA.names)
         return rows.fillna(0, ["rows_deleted"])
 
     def last_version(self) -> int | None:
         row = self.commits().agg(F.max("version").alias("v")).first()
         return None if row is None or row["v"] is None else int(row["v"])
 
-    def _folders(self, path: str, operations: Sequence[str], upto: int) -> list[str]:
-        """Where the committed transactions of some kinds have written."""
-        done = self.commits().where(F.col("operation").isin(*operations) & (F.col("version") <= upto))
-        return [f"{path}/_txn={r['txn']}" for r in done.select("txn").distinct().orderBy("txn").collect()]
-
-    def _inserted_rows(self, upto: int) -> DataFrame:
-        return self.spark.read.parquet(*self._folders(self.rows_path, ["write"], upto))
-
-    def replaced_rows(self, upto: int) -> DataFrame | None:
-        """New rows of the conditional updates and undos up to a version, with the old row in `_old`."""
-        folders = self._folders(self.replaced_path, ["update_where", "undo"], upto)
-        return self.spark.read.parquet(*folders) if folders else None
+    def written(self, folder: str, upto: int) -> DataFrame | None:
+        """What committed transactions have written to a folder for versions up to `upto`; None if that is nothing.
 
-    def deleted_rows(self, upto: int) -> DataFrame | None:
-        """Key, deleting version and old row (in `_old`) of each row deleted up to a version."""
-        folders = self._folders(self.deleted_path, ["delete"], upto)
-        return self.spark.read.parquet(*folders) if folders else None
+        New rows in `replaced` and deleted ones in `deleted` carry the row as it was in `_old`.
+        """
+        done = self.commits().where(F.col("operation").isin(*WRITTEN_BY[folder]) & (F.col("version") <= upto))
+        if done.isEmpty():
+            return None
+        rows = self.spark.read.parquet(f"{self.root}/{folder}").where(F.col("_version") <= upto)
+        return rows.join(done.select(F.col("txn").alias("_txn")), "_txn", "left_semi").drop("_txn")
 
     def _committed_rows(self, upto: int) -> DataFrame:
         """Stored rows, with the version that replaced or deleted each in `_until`."""
-        rows, new, deleted = self._inserted_rows(upto), self.replaced_rows(upto), self.deleted_rows(upto)
+        rows, new, deleted = (self.written(folder, upto) for folder in ("rows", "replaced", "deleted"))
         if new is not None:
             rows = rows.unionByName(new.drop("_old"))
         ended = [
@@ -144,10 +120,8 @@ class VersionedTable:
         return self._committed_rows(upto).where("_until IS NULL").drop("_until")
 
     def _committed_updates(self, upto: int) -> DataFrame:
-        folders = self._folders(self.updates_path, ["update"], upto)
-        if not folders:
-            return self.spark.createDataFrame([], UPDATE_SCHEMA)
-        return self.spark.read.schema(UPDATE_SCHEMA).parquet(*folders).where(F.col("_version") <= upto)
+        updates = self.written("updates", upto)
+        return self.spark.createDataFrame([], UPDATE_SCHEMA) if updates is None else updates
 
     def _check(self, v: int | None) -> int:
         last = self.last_version()
@@ -162,7 +136,7 @@ class VersionedTable:
     def _commit(self, txn: str, rows: DataFrame) -> None:
         """One file, so that a transaction becomes visible as a whole."""
         rows = rows.withColumns({"committed_at": F.current_timestamp(), "txn": F.lit(txn)})
-        rows.coalesce(1).write.parquet(f"{self.commits_path}/_txn={txn}")
+        rows.coalesce(1).write.parquet(f"{self.root}/commits/_txn={txn}")
 
     # -- writes ----------------------------------------------------------------
     def write(self, df: DataFrame) -> int:
@@ -172,7 +146,7 @@ class VersionedTable:
         """
         last = self.last_version()
         v, txn = 0 if last is None else last + 1, f"t{uuid.uuid4().hex}"
-        folder = f"{self.rows_path}/_txn={txn}"
+        folder = f"{self.root}/rows/_txn={txn}"
         marks = {"_version": F.lit(v).cast("long"), "_row": F.monotonically_increasing_id()}
         df.withColumns(marks).write.parquet(folder)
         n = self.spark.read.parquet(folder).count()
@@ -216,7 +190,7 @@ class VersionedTable:
                 F.col(key).cast("long").alias("_key"),
                 F.col(column).alias("_column"),
                 F.col(value).cast("string").alias("_value"),
-            ).write.parquet(f"{self.updates_path}/_txn={txn}")
+            ).write.parquet(f"{self.root}/updates/_txn={txn}")
             self._commit(
                 txn,
                 seq.select(
@@ -250,7 +224,7 @@ class VersionedTable:
     def _replace(self, rows: DataFrame, v: int, operation: str) -> int | None:
         """Commit new rows in place of those in `_old`; None, and no version, if there are none."""
         txn = f"t{uuid.uuid4().hex}"
-        folder = f"{self.replaced_path}/_txn={txn}"
+        folder = f"{self.root}/replaced/_txn={txn}"
         marks = {"_version": F.lit(v).cast("long"), "_row": F.monotonically_increasing_id()}
         rows.withColumns(marks).write.parquet(folder)
         n = self.spark.read.parquet(folder).count()
@@ -285,7 +259,7 @@ class VersionedTable:
         """
         last = self._check(None)
         v, txn = last + 1, f"t{uuid.uuid4().hex}"
-        folder = f"{self.deleted_path}/_txn={txn}"
+        folder = f"{self.root}/deleted/_txn={txn}"
         old = F.struct("_version", "_row", *[c for c, _ in self._columns(last)]).alias("_old")
         gone = self._state(last).join(matching, matching.columns, "left_semi")
         gone.select(self.key, old, F.lit(v).cast("long").alias("_version")).write.parquet(folder)
@@ -302,7 +276,7 @@ class VersionedTable:
         return self.commits().orderBy(F.desc("version"))
 
     def _columns(self, upto: int) -> list[tuple[str, T.DataType]]:
-        rows = self._inserted_rows(upto)
+        rows = self.written("rows", upto)
         return [(f.name, f.dataType) for f in rows.schema.fields if f.name not in (self.key, "_version", "_row")]
 
     def _overrides(self, rows: DataFrame, updates: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -336,9 +310,10 @@ class VersionedTable:
         if keys is not None:
             rows = rows.join(keys.select(self.key).distinct(), self.key, "left_semi")
         cols = self._columns(v)
-        if updates is None and not self._folders(self.updates_path, ["update"], v):
+        if updates is None:
+            updates = self.written("updates", v)
+        if updates is None:
             return rows.select("_version", "_row", self.key, *[c for c, _ in cols])
-        updates = self._committed_updates(v) if updates is None else updates
         if keys is not None:
             updates = updates.join(
                 keys.select(F.col(self.key).alias("_key")).distinct(), "_key", "left_semi"
@@ -374,7 +349,7 @@ class VersionedTable:
         cols = self._columns(b)
         names = [c for c, _ in cols]
         rows = self._committed_rows(b)
-        inserts = self._inserted_rows(b).where(F.col("_version") >= a).select(
+        inserts = self.written("rows", b).where(F.col("_version") >= a).select(
             F.col("_version").alias("commit_version"), F.lit("insert").alias("change_type"), self.key, *names
         )
 
@@ -383,16 +358,8 @@ class VersionedTable:
         # An update changes only rows inserted before it, so each insert version of a key has its own state.
         inserted = rows.join(touched, self.key, "left_semi").select(self.key, "_version").distinct()
         events = inserted.join(updates, self.key).where(F.col("_u") > F.col("_version"))
-        order = Window.partitionBy(self.key, "_version").orderBy("_u")
-        upto = {
-            "_a": order.rowsBetween(Window.unboundedPreceding, Window.currentRow),
-            "_b": order.rowsBetween(Window.unboundedPreceding, -1),
-        }
         new = {c: F.when(F.col("_column") == c, F.struct(F.col("_value").alias("v"))) for c in names}
-        state = events.select(
-            self.key, "_version", "_u",
-            *[F.last(new[c], ignorenulls=True).over(w).alias(f"{at}_{c}") for at, w in upto.items() for c in names],
-        ).where(F.col("_u") >= a)
+        state = running_last(events, [self.key, "_version"], "_u", new).where(F.col("_u") >= a).drop("_column", "_value")
 
         def image(kind: str, at: str) -> Column:
             values = [
@@ -401,18 +368,18 @@ class VersionedTable:
             ]
             return F.struct(F.col("_u").alias("commit_version"), F.lit(kind).alias("change_type"), self.key, *values)
 
-        images = F.array(image("update_preimage", "_b"), image("update_postimage", "_a"))
+        images = F.array(image("update_preimage", "before"), image("update_postimage", "upto"))
         # A replaced or deleted row takes no more updates.
         updated = rows.join(state, [self.key, "_version"]).where("_until IS NULL OR _u < _until")
         feed = inserts.unionByName(updated.select(F.inline(images)))
         at = F.col("_version").alias("commit_version")
-        deleted = self.deleted_rows(b)
+        deleted = self.written("deleted", b)
         if deleted is not None:
             old = [F.col(f"_old.{c}") for c in names]
             feed = feed.unionByName(
                 deleted.where(F.col("_version") >= a).select(at, F.lit("delete").alias("change_type"), self.key, *old)
             )
-        replaced = self.replaced_rows(b)
+        replaced = self.written("replaced", b)
         if replaced is None:
             return feed
         before = F.struct(at, F.lit("update_preimage").alias("change_type"), self.key, *[f"_old.{c}" for c in names])

@@ -73,7 +73,7 @@ def remove_withdrawn_bikes(spark: SparkSession, base_dir: str) -> DataFrame:
     remove_bikes(tables, gone)
     for name, key in KEYS.items():
         count = "messages" if name == "bikes" else name
-        deleted = tables[name].deleted_rows(tables[name].last_version())
+        deleted = tables[name].written("deleted", tables[name].last_version())
         if deleted is None:
             gone = gone.withColumn(count, F.lit(0).cast("long"))
         else:

@@ -198,7 +198,7 @@ def undo_actor_edits(spark: SparkSession, base_dir: str, actor: str = "import")
         )
         for c in EDITABLE_FIELDS
     ]
-    undone = table.replaced_rows(v).where(F.col("_version") == v)
+    undone = table.written("replaced", v).where(F.col("_version") == v)
     return undone.select(*ROW_KEY, "id", F.inline(F.array(*values))).where("NOT old_value <=> new_value")
 
 
@@ -249,7 +249,7 @@ def clean_bike_text(spark: SparkSession, base_dir: str) -> DataFrame:
     clean = {c: F.nullif(F.trim(F.col(c)), F.lit("")) for c in CLEANED_FIELDS}
     unclean = reduce(or_, [~clean[c].eqNullSafe(F.col(c)) for c in CLEANED_FIELDS])
     table.update_where(unclean, clean)
-    changed = table.replaced_rows(table.last_version())
+    changed = table.written("replaced", table.last_version())
     if changed is None:
         text = ", ".join(f"old_{c} string, {c} string" for c in CLEANED_FIELDS)
         return spark.createDataFrame([], f"partition int, offset bigint, id bigint, {text}, version bigint")
