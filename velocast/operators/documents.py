@@ -19,9 +19,14 @@ from velocast.functions.json import in_array, payload_text
 def bike_document(value: Column) -> Column:
     """The bike object of a message as VARIANT; null unless the message is exactly one JSON value."""
     values = F.try_parse_json(F.when(F.is_valid_utf8(value), in_array(payload_text(value))))
-    single = F.try_variant_get(values, "$[1]", "variant").isNull()
-    bike = F.try_variant_get(values, "$[0].bike", "variant")
-    return F.when(single & F.schema_of_variant(bike).startswith("OBJECT"), bike)
+
+    def bike(parsed: Column) -> Column:
+        found = F.try_variant_get(parsed, "$[0].bike", "variant")
+        single = F.try_variant_get(parsed, "$[1]", "variant").isNull()
+        return F.when(single & F.schema_of_variant(found).startswith("OBJECT"), found)
+
+    # The lambda names the parsed text, so that it is not parsed again for each use.
+    return F.get(F.transform(F.array(values), bike), F.lit(0))
 
 
 def typed(document: Column, dtype: T.DataType, path: str = "$") -> Column:

@@ -71,9 +71,8 @@ def stored_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def typed_bikes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each valid message as one row with its theft record, images and components as typed nested values."""
-    bike = documents.typed(F.col("bike"), NESTED_BIKE_SCHEMA["bike"].dataType)
-    rows = stored_documents(spark, base_dir).select("partition", "offset", F.inline(F.array(bike)))
-    return rows.select("partition", "offset", *NESTED_BIKE_SCHEMA["bike"].dataType.names)
+    fields = [documents.typed(F.col("bike"), f.dataType, f"$.{f.name}").alias(f.name) for f in NESTED_BIKE_SCHEMA["bike"].dataType]
+    return stored_documents(spark, base_dir).select("partition", "offset", *fields)
 
 
 def bikes_by_registry(spark: SparkSession, base_dir: str) -> DataFrame:
