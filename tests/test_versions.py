@@ -222,3 +222,21 @@ def test_conditional_update_between_updates_by_key(spark, tmp_root):
     ]
     with pytest.raises(ValueError):
         table.update_where(older, {"id": F.lit(1)})
+
+
+def _equal_rows_updated_three_times(spark, root):
+    table = VersionedTable(spark, root, key="id")
+    table.write(spark.createDataFrame([(0, n, 1, "a", 2000, None) for n in range(20)], SCHEMA))
+    updates = [(0, 1, "year", "1999"), (1, 1, "name", "b"), (2, 1, "year", None)]
+    table.update_by_key(spark.createDataFrame(updates, "op long, k long, col string, val string"), ["op"], "op", "k", "col", "val")
+    return table
+
+
+def test_changes_of_some_columns_take_equal_rows_together(spark, tmp_root):
+    feed = _equal_rows_updated_three_times(spark, tmp_root).change_feed(1, None, ["year"])
+    assert sorted(feed.select("commit_version", "change_type", "id", F.coalesce("year", F.lit(0)), "rows").collect()) == [
+        (1, "update_postimage", 1, 1999, 20),
+        (1, "update_preimage", 1, 2000, 20),
+        (3, "update_postimage", 1, 0, 20),
+        (3, "update_preimage", 1, 1999, 20),
+    ]

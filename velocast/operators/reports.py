@@ -43,8 +43,8 @@ def grouped_report(df: DataFrame, dims: Sequence[str]) -> DataFrame:
 def update_report(changes: DataFrame, location: str, dims: Sequence[str]) -> None:
     """Bring a stored report of row counts up to date with the changes of new versions, without a recount.
 
-    `changes` is a change feed (`commit_version`, `change_type` and the dimensions) that starts after the
-    report's last version. The report has one row (version, dimension, value, records) per version and group whose
+    `changes` is a change feed (`commit_version`, `change_type` and the dimensions, and `rows` if a change
+    can stand for several) that starts after the report's last version. The report has one row (version, dimension, value, records) per version and group whose
     count changed: in total, and per value of each dimension. A null value is a group of its own.
     """
     spark = changes.sparkSession
@@ -52,8 +52,9 @@ def update_report(changes: DataFrame, location: str, dims: Sequence[str]) -> Non
     groups = [F.struct(F.lit("total").alias("dimension"), none.alias("value"))]
     groups += [F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("value")) for d in dims]
     sign = F.when(F.col("change_type").isin("update_preimage", "delete"), -1).otherwise(1)
+    amount = sign * F.col("rows") if "rows" in changes.columns else sign
     deltas = (
-        changes.select(F.col("commit_version").cast("long").alias("version"), sign.alias("n"), F.inline(F.array(*groups)))
+        changes.select(F.col("commit_version").cast("long").alias("version"), amount.alias("n"), F.inline(F.array(*groups)))
         .groupBy("version", "dimension", "value")
         .agg(F.sum("n").alias("delta"))
         .where("delta != 0")

@@ -155,9 +155,9 @@ def bike_report_by_version(spark: SparkSession, base_dir: str) -> DataFrame:
     table, _ = build_bike_table(spark, base_dir)
     location = f"{scratch_dir(spark, 'report')}/counts"
     last = table.last_version()
-    update_report(table.change_feed(0, 0), location, REPORT_DIMENSIONS)
+    update_report(table.change_feed(0, 0, REPORT_DIMENSIONS), location, REPORT_DIMENSIONS)
     if last:
-        update_report(table.change_feed(1, last), location, REPORT_DIMENSIONS)
+        update_report(table.change_feed(1, last, REPORT_DIMENSIONS), location, REPORT_DIMENSIONS)
     return spark.read.parquet(location)
 
 
