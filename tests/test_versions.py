@@ -240,3 +240,10 @@ def test_changes_of_some_columns_take_equal_rows_together(spark, tmp_root):
         (3, "update_postimage", 1, 0, 20),
         (3, "update_preimage", 1, 1999, 20),
     ]
+
+
+def test_updated_rows_carry_what_is_said_about_their_version(spark, tmp_root):
+    about = spark.createDataFrame([(1, "ann"), (2, "bob")], "commit_version long, actor string")
+    rows = _equal_rows_updated_three_times(spark, tmp_root).updated_rows(about=about)
+    got = rows.groupBy("commit_version", "actor", "before.name", F.col("after.name").alias("new"), "after.year").count()
+    assert sorted(map(tuple, got.collect())) == [(1, "ann", "a", "a", 1999, 20), (2, "bob", "a", "b", 1999, 20)]
