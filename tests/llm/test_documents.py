@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from velocast.llm import queries, token_store
+from velocast.llm import private_data, queries, token_store
 from velocast.llm.decontamination import benchmark_overlap
 from velocast.llm.mixing import mix, plan_mix
 from velocast.llm.near_duplicates import near_duplicates
@@ -313,3 +313,16 @@ def test_compressed_ids_expand_again():
         last[-1] = True
         rules, symbols, ends = token_store.compress(ids, last)
         assert (token_store.expand(symbols, rules) == ids).all() and ends.sum() == last.sum()
+
+
+def test_looser_forms_are_learned_from_all_documents(spark, monkeypatch):
+    """The phone number is made up for the test."""
+    seen = []
+
+    def fit(x, form, rows, train, precision):
+        seen.append(int(rows.sum()))
+        return private_data.Model([], 0.0, {})
+
+    monkeypatch.setattr(private_data, "fit", fit)
+    private_data.learn_forms(spark.range(21_000).select(F.col("id").alias("doc_id"), F.lit("tel 555 010 0199").alias("text")))
+    assert seen == [21_000]

@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import hashlib
 import re
+import zlib
+from collections import Counter
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -161,32 +163,33 @@ def _grow(x: np.ndarray, g: np.ndarray, h: np.ndarray, depth: int):
     return best, _grow(x[yes], g[yes], h[yes], depth - 1), _grow(x[~yes], g[~yes], h[~yes], depth - 1)
 
 
-def fit(x: np.ndarray, form: np.ndarray, precision: float, trees: int = 40, depth: int = 3, least: int = 50) -> Model:
-    """Trees that tell rewritten spans from unlabelled ones (`form` 0), learned on half of the rows; the rest sets the thresholds.
+def fit(
+    x: np.ndarray, form: np.ndarray, rows: np.ndarray, train: np.ndarray, precision: float, trees: int = 40, depth: int = 3, least: int = 50
+) -> Model:
+    """Trees that tell rewritten spans from unlabelled ones (`form` 0), learned on the `train` rows; the rest sets the thresholds.
 
-    If a share r of a form's spans and k unlabelled ones reach a score, about k / r of the
-    unlabelled ones have that form at most. The least such bound over all scores gives the
+    Each row stands for as many equal ones as `rows` says. If a share r of a form's spans and k unlabelled ones reach a
+    score, about k / r of the unlabelled ones have that form at most. The least such bound over all scores gives the
     precision at each score. Forms are taken one by one, as nobody knows how common each is.
     """
     y = form > 0
-    train = np.random.default_rng(0).random(len(y)) < 0.5
     model = Model([], 0.0, {})
     if not y[train].any():
         return model
-    a, b = x[train].astype(float), y[train].astype(float)
+    a, b, n = x[train].astype(float), y[train].astype(float), rows[train]
     for _ in range(trees):
         p = model.score(x[train])
-        model.trees.append(_grow(a, p - b, p * (1 - p), depth))
+        model.trees.append(_grow(a, n * (p - b), n * p * (1 - p), depth))
+    score = model.score(x)
     for i, kind in enumerate(KINDS):
         own = ~train & x[:, i].astype(bool)
-        unlabelled = np.sort(model.score(x[own & ~y]))
         for f in np.unique(form[own & y]):
-            known = np.sort(model.score(x[own & (form == f)]))
-            if len(known) < least:
+            known = own & (form == f)
+            if rows[known].sum() < least:
                 continue
-            limits = np.unique(known)
-            share = 1 - np.searchsorted(known, limits) / len(known)
-            reach = len(unlabelled) - np.searchsorted(unlabelled, limits)
+            limits = np.unique(score[known])
+            share = _reaching(score[known], rows[known], limits) / rows[known].sum()
+            reach = _reaching(score[own & ~y], rows[own & ~y], limits)
             # The upper end of what chance allows, so that a few rows missing at one score don't rule out all others.
             most = np.min((reach + 2 * np.sqrt(reach) + 3) / share)
             good = limits[most * share >= precision * reach]
@@ -195,6 +198,13 @@ def fit(x: np.ndarray, form: np.ndarray, precision: float, trees: int = 40, dept
     return model
 
 
+def _reaching(score: np.ndarray, rows: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """How many rows have at least each score."""
+    order = np.argsort(score)
+    before = np.concatenate([[0], np.cumsum(rows[order])])
+    return before[-1] - before[np.searchsorted(score[order], limits)]
+
+
 def _overlaps(span: Span, others: list[Span]) -> bool:
     return any(span[1] < o[2] and o[1] < span[2] for o in others)
 
@@ -212,15 +222,28 @@ def rewritten(text: str, span: Span) -> Iterator[tuple[int, list[bool]]]:
 
 
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Features of confirmed spans in looser forms, and of what the patterns miss as form 0."""
+    """Features of confirmed spans in looser forms, and of what the patterns miss as form 0, with the number of equal ones.
+
+    The features are the bits of `x`. Half of the spans, chosen by a checksum, are for training.
+    """
     for batch in batches:
-        rows = []
+        found: Counter[tuple[int, int, bool]] = Counter()
         for text in batch.column("text").to_pylist():
             base = base_spans(text)
-            rows += [row for s in base for row in rewritten(text, s)]
-            rows += [(0, f) for s, f in zip(*proposals(text), strict=True) if not _overlaps(s, base)]
-        x, form = pa.array([f for _, f in rows], pa.list_(pa.bool_())), pa.array([n for n, _ in rows], pa.int32())
-        yield pa.RecordBatch.from_arrays([x, form], names=["x", "form"])
+            for s in base:
+                found.update((_bits(f), n, _for_training(text, s)) for n, f in rewritten(text, s))
+            found.update((_bits(f), 0, _for_training(text, s)) for s, f in zip(*proposals(text), strict=True) if not _overlaps(s, base))
+        x, form, train = zip(*found, strict=True) if found else ((), (), ())
+        columns = [pa.array(x, pa.int64()), pa.array(form, pa.int32()), pa.array(train, pa.bool_()), pa.array(found.values(), pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, names=["x", "form", "train", "rows"])
+
+
+def _bits(features: list[bool]) -> int:
+    return sum(1 << i for i, f in enumerate(features) if f)
+
+
+def _for_training(text: str, span: Span) -> bool:
+    return zlib.crc32(f"{span[1]}:{text[span[1] : span[2]]}".encode()) % 1000 < 500
 
 
 def all_spans(text: str, base: list[Span], model: Model) -> list[Span]:
@@ -261,38 +284,42 @@ def _find(model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
     return run
 
 
-def learn_forms(docs: DataFrame, sample: int = 20_000, precision: float = 0.98) -> Model:
-    """Trees that tell personal data written in looser forms, from about `sample` documents and at most ten times as many proposals."""
-    share = min(1.0, sample / max(1, docs.count()))
-    some = docs.where((F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000) & F.col("text").rlike("[0-9@]|(?i)[(\\[]at[)\\]]"))
-    examples = some.select("doc_id", "text").mapInArrow(_examples, "x array<boolean>, form int").limit(10 * sample).toArrow()
-    x = np.array(examples.column("x").to_pylist(), bool)
-    form = np.array(examples.column("form").to_pylist(), np.int32)
-    return fit(x, form, precision) if len(form) else Model([], 0.0, {})
+def learn_forms(docs: DataFrame, precision: float = 0.98) -> Model:
+    """Trees that tell personal data written in looser forms, from all documents.
+
+    Spark counts the spans with equal features, so that only the combinations that occur reach the driver.
+    """
+    some = docs.where(F.col("text").rlike("[0-9@]|(?i)[(\\[]at[)\\]]"))
+    found = some.select("text").mapInArrow(_examples, "x long, form int, train boolean, rows long")
+    counts = found.groupBy("x", "form", "train").agg(F.sum("rows").alias("rows")).orderBy("x", "form", "train").toArrow()
+    bits, form, train, rows = (counts.column(c).to_numpy() for c in ("x", "form", "train", "rows"))
+    if not len(form):
+        return Model([], 0.0, {})
+    x = (bits[:, None] >> np.arange(len(_features("0", "ip", 0, 1)))) & 1 > 0
+    return fit(x, form, rows, train.astype(bool), precision)
 
 
-def find_private_data(docs: DataFrame, sample: int = 20_000, precision: float = 0.98) -> DataFrame:
+def find_private_data(docs: DataFrame, precision: float = 0.98) -> DataFrame:
     """(doc_id, n_email, n_ip, n_card, n_phone, base_sha256, spans) for each row of `docs` (doc_id, text).
 
     The counts and the checksum are of what the fixed patterns find; `spans` adds the
     trees' findings. A span is kind:start:end in characters, end exclusive, by start and
-    then kind, joined by commas. The trees learn from about `sample` documents, chosen
-    by a hash of doc_id, and at most ten times as many proposals. Null and empty texts have no spans; repeated
-    rows each get the same answer.
+    then kind, joined by commas. The trees learn from all documents. Null and empty texts
+    have no spans; repeated rows each get the same answer.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    model = learn_forms(docs, sample, precision)
+    model = learn_forms(docs, precision)
     columns = ", ".join(f"n_{k} long" for k in KINDS)
     return docs.mapInArrow(_find(model), f"doc_id long, {columns}, base_sha256 string, spans string")
 
 
-def redact_private_data(docs: DataFrame, sample: int = 20_000, precision: float = 0.98) -> DataFrame:
+def redact_private_data(docs: DataFrame, precision: float = 0.98) -> DataFrame:
     """`docs` with each span of personal data in `text` replaced by its kind, such as <email>; all else stays as it is.
 
     Where spans overlap, they are replaced together by the kind of the first. Null texts stay null.
     """
     docs = docs.withColumn("text", F.col("text").cast("string"))
-    model = learn_forms(docs, sample, precision)
+    model = learn_forms(docs, precision)
 
     def redacted(text: str | None) -> str | None:
         parts, at = [], 0
