@@ -326,3 +326,11 @@ def test_looser_forms_are_learned_from_all_documents(spark, monkeypatch):
     monkeypatch.setattr(private_data, "fit", fit)
     private_data.learn_forms(spark.range(21_000).select(F.col("id").alias("doc_id"), F.lit("tel 555 010 0199").alias("text")))
     assert seen == [21_000]
+
+
+def test_taken_words_are_counted_in_the_mix(spark, tmp_root, monkeypatch):
+    spark.createDataFrame([(1, "a", "one two"), (2, None, "three"), (2, None, "three")], "doc_id long, source string, text string").write.parquet(
+        f"{tmp_root}/documents.parquet"
+    )
+    monkeypatch.setattr(queries, "mix", lambda docs, *weights: docs.union(docs))
+    assert sorted((r["doc_id"], r["taken"]) for r in queries.document_mix(spark, tmp_root).collect()) == [(1, 4), (2, 2), (2, 2)]

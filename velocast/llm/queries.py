@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from velocast.llm.decontamination import benchmark_overlap
 from velocast.llm.fill_in_middle import fill_in_middle, original_text
-from velocast.llm.mixing import plan_mix
+from velocast.llm.mixing import mix, plan_mix, word_count
 from velocast.llm.near_duplicates import near_duplicates
 from velocast.llm.packing import pack_documents, packed_pieces
 from velocast.llm.page_text import extract_pages
@@ -67,11 +67,21 @@ def source_weights() -> tuple[Column, Column]:
 
 
 def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:
-    """How many words the training mix takes from every document, and when the document is due first."""
-    plan = plan_mix(read_table(spark, base_dir, "documents"), *source_weights())
+    """How many words of the training mix come from every document, and when the document is due first.
+
+    The mix is stored in training order, and the words are counted in what was stored.
+    """
+    docs, path = read_table(spark, base_dir, "documents"), scratch_dir(spark, "mix")
+    mix(docs, *source_weights()).write.parquet(path)
+    taken = spark.read.parquet(path).groupBy(
+        F.col("doc_id").alias("_doc"), F.col("source").cast("string").alias("_source"), word_count(F.col("text")).alias("_size")
+    ).agg(F.count(F.lit(1)).alias("times"))
+    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & F.col("source").eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size"))
+    plan = plan_mix(docs, *source_weights()).join(taken, same, "left")
     each = plan.select("*", F.explode(F.array_repeat(F.lit(1), F.col("rows").cast("int"))))
-    taken = (F.col("copies") * F.col("size")).alias("taken")
-    return each.select("doc_id", "size", "source_size", "target", taken, "position")
+    # Equal rows are taken equally often.
+    words = F.coalesce(F.expr("times div rows"), F.lit(0)) * F.col("size")
+    return each.select("doc_id", "size", "source_size", "target", words.alias("taken"), "position")
 
 
 def tokenizer_text(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
