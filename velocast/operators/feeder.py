@@ -4,7 +4,7 @@ One poll reads a search page, lists the id of each hit in page order
 (duplicates kept), requests each id's detail record and publishes every
 successful detail body unchanged as a topic message.
 
-Requests run inside Spark tasks through `mapInPandas`, a set number at once in each
+Requests run inside Spark tasks through `mapInArrow`, a set number at once in each
 task, so concurrency doesn't depend on how many ids a page lists.
 The transport is a plain function `fetch(url) -> (status, body, error)`:
 an HTTP client by default, or recorded responses for replays and tests. A
@@ -22,7 +22,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,6 +44,8 @@ FETCH_RESULT = T.StructType(
         T.StructField("requested_at", T.TimestampType()),
     ]
 )
+RESULT_TYPES = [pa.int32(), pa.string(), pa.string(), pa.int32(), pa.timestamp("us", "UTC")]
+AT_ONCE = 128  # requests whose responses a task holds
 
 
 def check_urls(search_url: str | None, detail_url: str | None) -> None:
@@ -103,17 +105,17 @@ def fetch_urls(
             status, body, error = None, None, f"{type(e).__name__}: {e}"
         return status, body, error, int((time.monotonic() - t0) * 1000), started
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(in_flight) as pool:
-            for pdf in batches:
-                answers = [pdf.pop(recorded)] if recorded else []
-                results = list(pool.map(one, pdf[url_col], *answers))
-                res = pd.DataFrame(results, columns=["status", "body", "error", "elapsed_ms", "requested_at"])
-                res["status"] = res["status"].astype("Int32")
-                res["elapsed_ms"] = res["elapsed_ms"].astype("Int32")
-                yield pd.concat([pdf.reset_index(drop=True), res], axis=1)
-
-    return requests.repartition(partitions).mapInPandas(run, out_schema)
+            for batch in batches:
+                # Responses leave in small batches, so that a task never holds many of them.
+                for part in (batch.slice(at, AT_ONCE) for at in range(0, batch.num_rows, AT_ONCE)):
+                    answers = [part.column(recorded).to_pylist()] if recorded else []
+                    results = zip(*pool.map(one, part.column(url_col).to_pylist(), *answers), strict=True)
+                    columns = [part.column(f.name) for f in kept] + [pa.array(r, t) for r, t in zip(results, RESULT_TYPES, strict=True)]
+                    yield pa.RecordBatch.from_arrays(columns, names=out_schema.names)
+
+    return requests.repartition(partitions).mapInArrow(run, out_schema)
 
 
 def fetch_search_pages(polls: DataFrame, fetch: Fetch, partitions: int | None = None, **options) -> DataFrame:
