@@ -26,6 +26,28 @@ def test_delete_keeps_earlier_versions(spark, tmp_root):
     assert rows(table.change_feed(1), "change_type", "id", "name") == [("delete", 1, "a"), ("delete", 1, "b")]
 
 
+def test_stored_files_are_adopted_in_place(spark, tmp_root):
+    stored, table = f"{tmp_root}/stored", VersionedTable(spark, f"{tmp_root}/a table")
+    batches = spark.createDataFrame([(1, "a", 0), (1, "a", 0), (2, "b", 0), (None, None, 1), (3, "c", 1)], "id long, name string, batch_id long")
+    write_batch_partition(batches.repartition(3), stored)
+    assert table.adopt(stored, batches.schema) == 0
+    write_batch_partition(spark.createDataFrame([(9, "later", 2)], batches.schema), stored)
+    assert not (spark.sparkContext._jvm.java.io.File(f"{table.root}/rows")).exists()
+    table = VersionedTable(spark, table.root)
+    before = [(1, "a", 0), (1, "a", 0), (2, "b", 0), (3, "c", 1), (None, None, 1)]
+    assert sorted(map(tuple, table.snapshot().select("id", "name", "batch_id").collect()), key=str) == sorted(before, key=str)
+    assert table.snapshot().schema["batch_id"].dataType == batches.schema["batch_id"].dataType
+    assert table.write(spark.createDataFrame([(2, "d", 5)], batches.schema)) == 1
+    assert table.delete(spark.createDataFrame([("b",), ("c",)], "name string")) == 2
+    assert table.update_where(F.col("id") == 1, {"name": F.lit("x")}) == 3
+    left = [(1, "x", 0), (1, "x", 0), (2, "d", 5), (None, None, 1)]
+    assert sorted(map(tuple, table.snapshot().select("id", "name", "batch_id").collect()), key=str) == sorted(left, key=str)
+    assert table.snapshot(0).count() == 5
+    assert [r["rows_inserted"] for r in table.history().collect()] == [0, 0, 1, 5]
+    with pytest.raises(ValueError):
+        table.adopt(stored, batches.schema)
+
+
 def test_undo_keeps_the_updates_of_others(spark, tmp_root):
     table = VersionedTable(spark, tmp_root)
     table.write(spark.createDataFrame([(1, "a", 1), (2, "b", 2), (3, None, 3)], "id long, name string, year int"))

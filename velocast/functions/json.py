@@ -52,15 +52,16 @@ def has_brace_strings(doc: Column) -> Column:
     return doc.contains('"{') | doc.contains('"\\u007')
 
 
-def element_texts(elements: Column, doc: Column, path: str) -> Column:
+def element_texts(elements: Column, doc: Column, path: str, brace_strings: Column | None = None) -> Column:
     """The JSON texts of an array's elements, as the reader found them at `path` of `doc`.
 
     The reader gives an object and a string with the same characters the same text. If there may be such
-    strings, the array is read again as VARIANT, so that a string keeps its quotes.
+    strings, the array is read again as VARIANT, so that a string keeps its quotes. `brace_strings` is
+    `has_brace_strings(doc)`, where a caller already has it.
     """
     values = F.try_variant_get(F.try_parse_json(doc), path, "array<variant>")
     texts = F.transform(values, lambda v: F.when(F.schema_of_variant(v) != "VOID", F.to_json(v)))
-    return F.when(has_brace_strings(doc), F.coalesce(texts, elements)).otherwise(elements)
+    return F.when(has_brace_strings(doc) if brace_strings is None else brace_strings, F.coalesce(texts, elements)).otherwise(elements)
 
 
 def record_reason(value: Column, text: Column) -> Column:

@@ -76,10 +76,10 @@ def strict_field(parsed: Column, name: str, containers: Column) -> Column:
 def _bike_field(bike: Column, name: str) -> Column:
     doc = payload_text(F.col("value"))
     if name in ("public_images", "components"):
-        return element_texts(bike.getField(name), doc, f"$.bike.{name}").alias(name)
+        return element_texts(bike.getField(name), doc, f"$.bike.{name}", F.col("_brace")).alias(name)
     if name == "stolen_record":
         kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(doc), f"$.bike.{name}", "variant"))
-        string = has_brace_strings(doc) & (kind == "STRING")
+        string = F.col("_brace") & (kind == "STRING")
         return F.when(~F.coalesce(string, F.lit(False)), bike.getField(name)).alias(name)
     if name in STRICT_TEXT_KEYS:
         return strict_field(bike, name, F.col("_ctr")).alias(name)
@@ -91,8 +91,10 @@ def _stage(feed: DataFrame, fields: list[str], carry: Sequence[str], value_col:
         *carry, F.col(value_col).alias("value"), parse_envelope(F.col(value_col), fields).alias("_env")
     )
     strict = [f for f in fields if f in STRICT_TEXT_KEYS]
-    containers = containers_among(F.col("_env.bike"), payload_text(F.col("value")), strict, "$.bike")
-    return staged.select(*carry, "value", "_env", containers.alias("_ctr"))
+    doc = payload_text(F.col("value"))
+    containers = containers_among(F.col("_env.bike"), doc, strict, "$.bike")
+    # The search goes through the whole text, so it is done once for all fields that need it.
+    return staged.select(*carry, "value", "_env", containers.alias("_ctr"), has_brace_strings(doc).alias("_brace"))
 
 
 def _valid_condition() -> Column:

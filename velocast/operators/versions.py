@@ -7,6 +7,7 @@ Layout under `root`:
   and its new value as text (cast to the column's type when read);
 * `replaced/` the new rows of conditional updates and undos, each with the row it replaces;
 * `deleted/` deleted rows as they were;
+* `adopted/` the files of a stored table that version 0 takes over where they are;
 * `commits/` one row per version: version, operation, op_id, rows_inserted,
   rows_updated, rows_deleted.
 
@@ -23,12 +24,13 @@ write in progress; use a transactional table format when that is needed.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -82,6 +84,7 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = key
+        self._adopted: Row | None = None
 
     # -- storage ---------------------------------------------------------------
     def commits(self) -> DataFrame:
@@ -102,8 +105,26 @@ class VersionedTable:
         done = self.commits().where(F.col("operation").isin(*WRITTEN_BY[folder]) & (F.col("version") <= upto))
         if done.isEmpty():
             return None
+        adopted = self._adopted_rows() if folder == "rows" else None
+        if adopted is not None and not fs.has_data_files(self.spark, f"{self.root}/{folder}"):
+            return adopted
         rows = self.spark.read.parquet(f"{self.root}/{folder}").where(F.col("_version") <= upto)
-        return rows.join(done.select(F.col("txn").alias("_txn")), "_txn", "left_semi").drop("_txn")
+        rows = rows.join(done.select(F.col("txn").alias("_txn")), "_txn", "left_semi").drop("_txn")
+        return rows if adopted is None else adopted.unionByName(rows)
+
+    def _adopted_rows(self) -> DataFrame | None:
+        """Rows of the adopted files, each numbered by its file and its place there; None if there are none."""
+        if self._adopted is None and fs.has_data_files(self.spark, f"{self.root}/adopted"):
+            done = self.commits().select(F.col("txn").alias("_txn"))
+            self._adopted = self.spark.read.parquet(f"{self.root}/adopted").join(done, "_txn", "left_semi").first()
+        if self._adopted is None:
+            return None
+        schema = T.StructType.fromJson(json.loads(self._adopted["schema"]))
+        rows = self.spark.read.schema(schema).parquet(self._adopted["location"])
+        rows = rows.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_at"))
+        files = self.spark.read.parquet(f"{self.root}/adopted/_txn={self._adopted['_txn']}").select("_file", "_number")
+        row = (F.shiftleft("_number", 40) + F.col("_at")).alias("_row")
+        return rows.join(F.broadcast(files), "_file").select(*rows.columns[:-2], F.lit(0).cast("long").alias("_version"), row)
 
     def _committed_rows(self, upto: int) -> DataFrame:
         """Stored rows, with the version that replaced or deleted each in `_until`."""
@@ -157,6 +178,26 @@ class VersionedTable:
         self._commit(txn, self.spark.createDataFrame([(v, "write", None, n, 0)], row))
         return v
 
+    def adopt(self, location: str, schema: T.StructType) -> int:
+        """Take the Parquet table stored at `location` as version 0 of a new table; its files are not copied.
+
+        They must stay as they are. Files added there later don't belong to this table.
+        """
+        if self.last_version() is not None:
+            raise ValueError("only a new table can adopt stored files")
+        txn = f"t{uuid.uuid4().hex}"
+        folder = f"{self.root}/adopted/_txn={txn}"
+        stored = self.spark.read.schema(schema).parquet(location)
+        files = stored.groupBy(F.col("_metadata.file_path").alias("_file")).agg(F.count(F.lit(1)).alias("rows"))
+        # One row per file.
+        number = F.row_number().over(Window.orderBy("_file")).cast("long")
+        about = {"_number": number, "location": F.lit(location), "schema": F.lit(schema.json())}
+        files.withColumns(about).write.parquet(folder)
+        n = self.spark.read.parquet(folder).agg(F.sum("rows")).first()[0] or 0
+        row = "version long, operation string, op_id long, rows_inserted long, rows_updated long"
+        self._commit(txn, self.spark.createDataFrame([(0, "write", None, n, 0)], row))
+        return 0
+
     def update_by_key(
         self,
         updates: DataFrame,

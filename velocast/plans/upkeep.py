@@ -28,12 +28,16 @@ REPAIRED_BATCH = -1
 
 
 def versioned_tables(spark: SparkSession, base_dir: str) -> dict[str, VersionedTable]:
-    """The tables of the ingest, each as version 0 of a new versioned table."""
+    """The tables of the ingest, each as version 0 of a new versioned table, which reads the stored files in place."""
     stored, root = run_ingest(spark, base_dir), scratch_dir(spark, "upkeep")
     tables = {}
     for name in TABLES:
         tables[name] = VersionedTable(spark, f"{root}/{name}", key=KEYS.get(name, "offset"))
-        tables[name].write(read_table_or_empty(spark, stored, name))
+        rows = read_table_or_empty(spark, stored, name)
+        if fs.has_data_files(spark, f"{stored}/{name}"):
+            tables[name].adopt(f"{stored}/{name}", rows.schema)
+        else:
+            tables[name].write(rows)
     return tables
 
 

@@ -98,7 +98,7 @@ def write_micro_batch(
     loaded_at = datetime.now(timezone.utc)
     decoded = decoded_records(batch)
     if len(tables) > 1:
-        decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
+        decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     frames = tables_of(decoded)
     try:
         for name in tables:
