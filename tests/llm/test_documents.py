@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from velocast.llm import private_data, queries, token_store
 from velocast.llm.decontamination import benchmark_overlap
-from velocast.llm.mixing import mix, plan_mix
+from velocast.llm.mixing import mix, plan_mix, taken_texts
 from velocast.llm.near_duplicates import near_duplicates
 from velocast.llm.private_data import find_private_data, luhn, redact_private_data
 from velocast.llm.quality_model import score_quality
@@ -328,6 +328,16 @@ def test_looser_forms_are_learned_from_all_documents(spark, monkeypatch):
     assert seen == [21_000]
 
 
+def test_mix_moves_only_texts_that_it_takes(spark):
+    rows = [(i, "a b c", "abc"[i % 3]) for i in range(300)] + ODD
+    docs = odd_docs(spark, rows)
+    weights = queries.source_weights()
+    taken = {tuple(r) for r in plan_mix(docs, *weights).where("copies > 0").select("doc_id", "source", "size").collect()}
+    sized = taken_texts(docs, plan_mix(docs, *weights))
+    assert {(r["doc_id"], r["source"], r["_words"]) for r in sized.collect()} == taken
+    assert len(taken) < len({r[::2] for r in rows})
+
+
 def test_taken_words_are_counted_in_the_mix(spark, tmp_root, monkeypatch):
     spark.createDataFrame([(1, "a", "one two"), (2, None, "three"), (2, None, "three")], "doc_id long, source string, text string").write.parquet(
         f"{tmp_root}/documents.parquet"

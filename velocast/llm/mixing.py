@@ -22,6 +22,11 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def place(size: str) -> Column:
+    """Where a document stands in the fixed random order of its source."""
+    return F.struct(F.xxhash64("doc_id", size).alias("at"), F.col("doc_id").alias("doc_id"), F.col(size).alias("size"))
+
+
 def source_targets(sizes: DataFrame, first: Column, last: Column, most: float) -> DataFrame:
     """(source, source_size, first, last, target) from (source, source_size), one row per source.
 
@@ -77,6 +82,17 @@ def plan_mix(docs: DataFrame, first: Column, last: Column, most: float = 3.0) ->
     )
 
 
+def taken_texts(docs: DataFrame, plan: DataFrame) -> DataFrame:
+    """The rows of `docs` that the mix takes at least once, with their size in `_words`; no text is moved for it.
+
+    Within a source, the documents taken stand before all others, so the last one of each source is all there is to know.
+    """
+    ends = plan.where("copies > 0").groupBy(F.col("source").alias("_of")).agg(F.max(place("size")).alias("_end"))
+    taken = F.col("source").eqNullSafe(F.col("_of")) & (place("_words") <= F.col("_end"))
+    # One row per source.
+    return docs.withColumn("_words", word_count(F.col("text"))).join(F.broadcast(ends), taken).drop("_of", "_end")
+
+
 def mix(docs: DataFrame, first: Column, last: Column, most: float = 3.0) -> DataFrame:
     """The documents in training order, each as often as the mix takes it, with the columns of `docs`."""
     plan = plan_mix(docs, first, last, most).where("copies > 0")
@@ -87,6 +103,5 @@ def mix(docs: DataFrame, first: Column, last: Column, most: float = 3.0) -> Data
         due(F.least(F.lit(1.0), part)).alias("_due"),
     )
     same = F.col("doc_id").eqNullSafe(F.col("_doc")) & F.col("source").eqNullSafe(F.col("_source"))
-    sized = docs.withColumn("_words", word_count(F.col("text")))
-    mixed = sized.join(turns, same & (F.col("_words") == F.col("_size")))
+    mixed = taken_texts(docs, plan).join(turns, same & (F.col("_words") == F.col("_size")))
     return mixed.orderBy("_due", F.xxhash64("doc_id")).select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -72,7 +72,7 @@ def document_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     The mix is stored in training order, and the words are counted in what was stored.
     """
     docs, path = read_table(spark, base_dir, "documents"), scratch_dir(spark, "mix")
-    mix(docs, *source_weights()).write.parquet(path)
+    mix(docs, *source_weights()).write.parquet(path, compression="zstd")
     taken = spark.read.parquet(path).groupBy(
         F.col("doc_id").alias("_doc"), F.col("source").cast("string").alias("_source"), word_count(F.col("text")).alias("_size")
     ).agg(F.count(F.lit(1)).alias("times"))
